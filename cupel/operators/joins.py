@@ -1,8 +1,8 @@
 """Joins that broadcast only what is known to be small, and split hot keys otherwise."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
 from cupel.operators.skew import HotKeys
 from cupel.session import BROADCAST_BYTES, setting
@@ -92,16 +92,22 @@ def as_of_join(events: DataFrame, versions: DataFrame, key: str, event_time: str
 
 
 def measured_bytes(table: DataFrame) -> int:
-    """The uncompressed size of a flat table, counted from its rows."""
-    row_bytes = F.lit(_ROW_BYTES + _FIELD_BYTES * len(table.schema))
-    for column in table.schema:
-        if not isinstance(column.dataType, AtomicType):
-            raise TypeError(f"can't measure the nested column {column.name}")
-        if isinstance(column.dataType, (StringType, BinaryType)):
-            row_bytes += F.coalesce(F.octet_length(column.name), F.lit(0))
+    """The uncompressed size of a table, counted from its rows."""
+    row_bytes = sum(map(_content_bytes, table.schema), F.lit(_ROW_BYTES + _FIELD_BYTES * len(table.schema)))
     return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def _content_bytes(column: StructField) -> Column:
+    match column.dataType:
+        case StringType() | BinaryType():
+            return F.coalesce(F.octet_length(column.name), F.lit(0))
+        case ArrayType(elementType=NumericType()):
+            return F.coalesce(F.array_size(column.name) * _FIELD_BYTES, F.lit(0))
+        case AtomicType():
+            return F.lit(0)
+    raise TypeError(f"can't measure the nested column {column.name}")
+
+
 def _spark_will_broadcast(table: DataFrame) -> bool:
     """Whether the table's files are under Spark's own broadcast threshold, which saves measuring it."""
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

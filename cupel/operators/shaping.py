@@ -1,4 +1,4 @@
-"""Putting several results into one table."""
+"""Putting several results into one table, and laying rows out."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.session import shuffle_partitions
+
 
 def labelled(rows: DataFrame, **labels: object) -> DataFrame:
     """`rows` with constant columns in front that say where they come from."""
@@ -21,3 +23,11 @@ def merge_by_key(frames: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Merge frames that each have one row per key and their own columns. Unlike in a join, null is a key too."""
     rows = stack(frames)
     return rows.groupBy(*keys).agg(*(F.max(name).alias(name) for name in rows.columns if name not in keys))
+
+
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Share rows out over all shuffle partitions before a step that multiplies them.
+
+    Adaptive execution sizes tasks by their input, and would leave few rows with a large result to one task.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *by)
