@@ -22,17 +22,17 @@ def frequent_sets(
     `lines` has a `basket` and an `item`. A set is frequent if at least `least_baskets`, and one in `one_in` of
     all baskets, hold it.
     """
-    contents = materialize(lines.distinct())
-    all_baskets = contents.select("basket").distinct().count()
+    all_baskets = lines.select("basket").distinct().count()
     threshold = max(least_baskets, -(-all_baskets // one_in))
-    frequent_items = contents.groupBy("item").count().where(F.col("count") >= threshold)
-    numbers = number_rows(frequent_items, ["count", "item"], "number").drop("count")
+    # An item has at least as many lines as baskets, so counting lines misses none and needs no distinct count.
+    common_items = lines.groupBy("item").count().where(F.col("count") >= threshold)
+    numbers = number_rows(common_items, ["count", "item"], "number").drop("count")
 
-    # At most `one_in` times the mean basket size of items can be frequent, which bounds even the largest basket.
+    # At most `one_in` times the mean lines per basket can be common items, which bounds even the largest basket.
     baskets = materialize(
-        lookup(contents, numbers, "item", "inner")
+        lookup(lines, numbers, "item", "inner")
         .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("number")).alias("items"))
+        .agg(F.sort_array(F.collect_set("number")).alias("items"))
         .where(F.size("items") > 1)
     )
     pairs = _split_by_size(baskets, ordinary_lines).frequent_pairs(threshold)

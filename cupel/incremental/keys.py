@@ -16,7 +16,7 @@ def extend_key_map(key_map: Table, records: DataFrame, load_number: int) -> int:
     next_key = (known.agg(F.max("customer_key")).first()[0] or 0) + 1
     ids = records.select(F.col("cst_id").alias("customer_id")).dropna().distinct()
     numbered = number_rows(ids.join(known, "customer_id", "left_anti"), ["customer_id"], "customer_key", next_key)
-    return key_map.replace_part(numbered.withColumn("first_load", F.lit(load_number)), f"from-{next_key}")
+    return key_map.replace_parts(numbered.withColumn("first_load", F.lit(load_number)), f"from-{next_key}")
 
 
 def compare_with_renumbering(keys: DataFrame) -> DataFrame:

@@ -28,8 +28,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order, *also: Col
 
     It is an aggregate and not a window, so each task sends on at most one row per key.
     """
-    others = [name for name in rows.columns if name not in keys]
-    ranking = [_column(column).alias(f"_rank_{index}") for index, column in enumerate(order)]
+    ranking = [column if isinstance(column, str) else column.alias(f"_by_{at}") for at, column in enumerate(order)]
+    placed = {*keys, *(column for column in order if isinstance(column, str))}
+    others = [name for name in rows.columns if name not in placed]
     firsts = rows.groupBy(*keys).agg(F.min(F.struct(*ranking, *others)).alias("_first"), *also)
     extras = firsts.columns[len(keys) + 1 :]
     return firsts.select(*(name if name in keys else f"_first.{name}" for name in rows.columns), *extras)
@@ -131,7 +132,3 @@ def _join_summaries(rows: DataFrame, summaries: DataFrame, keys: Sequence[str])
     renamed = summaries.withColumnsRenamed({name: f"_of_{name}" for name in names})
     same_range = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in names]
     return rows.join(F.broadcast(renamed), same_range, "left")
-
-
-def _column(column: Column | str) -> Column:
-    return F.col(column) if isinstance(column, str) else column

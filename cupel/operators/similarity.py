@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.operators.joins import lookup
 from cupel.operators.shaping import spread
+from cupel.sources.scratch import materialize
 
 
 def near_texts(rows: DataFrame, column: str, exact_prefix: int = 0) -> DataFrame:
@@ -12,11 +14,17 @@ def near_texts(rows: DataFrame, column: str, exact_prefix: int = 0) -> DataFrame
     That includes every pair one insertion, deletion, replacement or swap of neighbours apart. Texts meet only
     on such a shortened form, and the alphabet and the length bound how many different texts can share one.
     """
-    texts = spread(rows.select(column).distinct(), column)
-    # Dropping the position after the end leaves the text whole.
-    positions = F.sequence(F.lit(exact_prefix + 1), F.length(column) + 1)
-    shortened = F.overlay(column, F.lit(""), "dropped", 1)
-    forms = texts.select(column, F.explode(positions).alias("dropped")).select(F.xxhash64(shortened), column)
-    # Spark estimates the forms to be as small as the texts, and would broadcast them without the hint.
-    pairs = forms.toDF("form", "text_a").join(forms.toDF("form", "text_b").hint("merge"), "form")
+    texts = spread(rows.select(F.col(column).alias("text")).distinct(), "text")
+    # Dropping the place after the end leaves the text whole. Of a run of equal characters, only one is dropped.
+    place = F.explode(F.sequence(F.lit(exact_prefix + 1), F.length("text") + 1))
+    dropped, following = F.substring("text", "place", 1), F.substring("text", F.col("place") + 1, 1)
+    forms = (
+        texts.withColumn("place", place)
+        .where((dropped == "") | (dropped != following))
+        .select(F.xxhash64(F.overlay("text", F.lit(""), "place", 1)).alias("form"), "text")
+    )
+    # Few forms are shared, and finding those shuffles only hashes.
+    shared = materialize(forms.groupBy("form").count().where(F.col("count") > 1).select("form"))
+    holders = materialize(lookup(forms, shared, "form", "inner"))
+    pairs = holders.toDF("form", "text_a").join(holders.toDF("form", "text_b"), "form")
     return pairs.where(F.col("text_a") < F.col("text_b")).select("text_a", "text_b").distinct()

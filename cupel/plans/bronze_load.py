@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.plans.loading import LoadReport, RefusedInput, Replacement, run_load
+from cupel.plans.loading import LoadReport, RefusedInput, run_load
 from cupel.schemas import BRONZE, BRONZE_SCHEMAS, EXTRACT_NAMES, TEXT, schema_of
 from cupel.sources.extracts import find_files, parse_lines, read_lines
-from cupel.sources.tables import WHOLE, Table
+from cupel.sources.tables import Draft, Table
 from cupel.sources.warehouse import OPERATIONS, Warehouse
 
 MAX_BAD_LINES_PER_FILE = 10
@@ -40,10 +40,10 @@ def load_bronze(
     """
     files = find_files(warehouse.spark, source_dir)
 
-    def prepare(name: str, table: Table) -> Replacement:
+    def prepare(name: str, table: Table) -> Draft:
         if not files[name]:
             message = f"the source folder has no file for the extract {EXTRACT_NAMES[name]}"
-            raise RefusedInput(message, "MISSING_EXTRACT", _NO_DATA, {"good_lines": 0, "bad_lines": 0})
+            raise RefusedInput(message, "MISSING_EXTRACT", _NO_DATA)
         lines = read_extract(warehouse.spark, files[name], name)
         return _sort_out(lines, table, _reject_table(warehouse, name), max_bad_lines)
 
@@ -59,26 +59,15 @@ def _reject_table(warehouse: Warehouse, name: str) -> Table:
     return warehouse.table(OPERATIONS, f"rejected_{name}", REJECT_SCHEMA)
 
 
-def _sort_out(lines: DataFrame, table: Table, rejects: Table, max_bad_lines: int) -> Replacement:
-    """Write good and bad lines to separate folders in one pass, so that the files are parsed only once."""
+def _sort_out(lines: DataFrame, table: Table, rejects: Table, max_bad_lines: int) -> Draft:
     is_bad = F.col("reason").isNotNull()
-    draft = table.draft(
-        lines.withColumns({name: F.when(is_bad, F.col(name)) for name in ("source_file", "line_text")}),
-        split_by=F.when(is_bad, "bad").otherwise("good"),
-        bad_lines=F.count("reason"),
-    )
-    bad_lines = draft.counts["bad_lines"]
-    good_lines = draft.rows - bad_lines
-    counts = {"good_lines": good_lines, "bad_lines": bad_lines}
-    if bad_lines:
-        rejects.replace(table.spark.read.schema(REJECT_SCHEMA).parquet(f"{table.data_folder}/{draft.part('bad')}"))
-    else:
-        rejects.clear()
-    if bad_lines > max_bad_lines:
+    only_if_bad = {name: F.when(is_bad, F.col(name)) for name in ("source_file", "line_text")}
+    draft = table.draft_accepted(lines.withColumns(only_if_bad), is_bad, rejects)
+    if draft.rejected > max_bad_lines:
         per_file = rejects.read().groupBy("source_file").count()
         worst_file, most = per_file.orderBy(F.desc("count"), "source_file").first()
         if most > max_bad_lines:
             draft.folder.remove()
             message = f"{posixpath.basename(worst_file)} has {most} bad lines, and {max_bad_lines} are tolerated"
-            raise RefusedInput(message, "TOO_MANY_BAD_LINES", _BAD_DATA, counts)
-    return Replacement(draft, {WHOLE: draft.part("good")} if good_lines else {}, good_lines, counts)
+            raise RefusedInput(message, "TOO_MANY_BAD_LINES", _BAD_DATA, draft.rows, draft.rejected)
+    return draft

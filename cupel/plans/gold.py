@@ -107,8 +107,14 @@ class Dimension:
     # Rows are numbered in this order. It goes on past the natural key so that ties come out the same each time.
     key_order: tuple[str, ...]
     build_rows: Callable[[Layer], DataFrame]
+    # A sales line's `line_column` holds the `natural_column` of its rows, in the form given by `compared_as`.
     line_column: str
-    natural_key: Callable[[], Column]
+    natural_column: str
+    compared_as: Callable[[str], Column]
+
+    def natural_key(self) -> Column:
+        """The value by which sales lines find a row, under the name that it has in the lines."""
+        return self.compared_as(self.natural_column).alias(self.line_column)
 
 
 PRODUCT_DIMENSION = Dimension(
@@ -121,7 +127,8 @@ PRODUCT_DIMENSION = Dimension(
     ),
     build_rows=product_rows,
     line_column="sold_product",
-    natural_key=lambda: match_key("product_number"),
+    natural_column="product_number",
+    compared_as=match_key,
 )
 CUSTOMER_DIMENSION = Dimension(
     name="dim_customers",
@@ -130,7 +137,8 @@ CUSTOMER_DIMENSION = Dimension(
     key_order=("customer_id", "country", "gender", "birthdate"),
     build_rows=customer_rows,
     line_column="buyer",
-    natural_key=lambda: F.col("customer_id"),
+    natural_column="customer_id",
+    compared_as=F.col,
 )
 DIMENSIONS = (PRODUCT_DIMENSION, CUSTOMER_DIMENSION)
 
@@ -163,24 +171,19 @@ class Link:
 
 
 class Star:
-    """The gold layer over one state of silver. A dimension is numbered only when needed, and only once."""
+    """The gold layer over one state of silver. Each query builds only as much of it as it shows."""
 
     def __init__(self, silver: Layer):
         self._silver = silver
-        self._unnumbered: dict[str, DataFrame] = {}
-        self._numbered: dict[str, DataFrame] = {}
-
-    def rows(self, dimension: Dimension) -> DataFrame:
-        """A dimension without its surrogate key, which saves sorting it."""
-        if dimension.name not in self._unnumbered:
-            self._unnumbered[dimension.name] = dimension.build_rows(self._silver)
-        return self._unnumbered[dimension.name]
 
-    def keyed(self, dimension: Dimension) -> DataFrame:
-        """A dimension with its surrogate key, which runs from 1 without gaps and so shifts as data changes."""
-        if dimension.name not in self._numbered:
-            self._numbered[dimension.name] = number_rows(self.rows(dimension), dimension.key_order, dimension.key)
-        return self._numbered[dimension.name]
+    def keyed(self, dimension: Dimension, columns: Sequence[str] | None = None) -> DataFrame:
+        """A dimension, or some of its `columns`, under its key, which has no gaps and so shifts as data changes."""
+        columns = columns or dimension.columns
+        # Rows that agree up to the last column shown can swap keys unnoticed, so the sort can end there.
+        shown = [place for place, name in enumerate(dimension.key_order) if name in columns]
+        order = dimension.key_order[: max(shown, default=0) + 1]
+        rows = dimension.build_rows(self._silver).select(*dict.fromkeys([*order, *columns]))
+        return number_rows(rows, order, dimension.key).select(dimension.key, *columns)
 
     def lines(self) -> DataFrame:
         """The sales lines before any dimension is attached."""
@@ -188,12 +191,15 @@ class Star:
 
     def link(self, dimension: Dimension, attributes: Sequence[str]) -> Link:
         """The link that supplies those of the `attributes` that are in this dimension."""
-        wanted = [name for name in attributes if name == dimension.key or name in dimension.columns]
-        natural_key = dimension.natural_key().alias(dimension.line_column)
-        if dimension.key in wanted:
-            entries = self.keyed(dimension).select(natural_key, *wanted, F.lit(1).alias("_rows"))
+        wanted = [name for name in attributes if name in dimension.columns]
+        natural_key = dimension.natural_key()
+        if dimension.key in attributes:
+            keyed = self.keyed(dimension, list(dict.fromkeys([dimension.natural_column, *wanted])))
+            wanted.append(dimension.key)
+            entries = keyed.select(natural_key, *wanted, F.lit(1).alias("_rows"))
         else:
-            entries = materialize(self.rows(dimension).groupBy(natural_key, *wanted).agg(F.count("*").alias("_rows")))
+            rows = dimension.build_rows(self._silver)
+            entries = materialize(rows.groupBy(natural_key, *wanted).agg(F.count("*").alias("_rows")))
         return Link(dimension.line_column, wanted, entries)
 
     def links(self, *attributes: str) -> list[Link]:

@@ -92,8 +92,8 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
         report = report_of(partial(load_bronze, warehouse, source_dir, day.isoformat()))
         rows_after = warehouse.row_counts(BRONZE)
         for number, step in enumerate(report.steps, start=1):
-            lines = step.counts.get("good_lines"), step.counts.get("bad_lines")
-            records.append((day, step.table_name, number, step.status, *lines, rows_after[step.table_name]))
+            name = step.table_name
+            records.append((day, name, number, step.status, step.good_rows, step.bad_rows, rows_after[name]))
     schema = schema_of(
         delivery_date=DATE,
         table_name=TEXT,
@@ -168,9 +168,10 @@ def silver_erp_px_cat_g1v2(spark: SparkSession, data_dir: str, load_time: dateti
 
 def silver_load(spark: SparkSession, data_dir: str, load_time: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Load all of silver, and report per table the rows read and written and the gaps that remain."""
-    warehouse, bronze = scratch_warehouse(spark), read_bronze(spark, data_dir)
-    report = load_silver(warehouse, load_time, bronze=bronze)
-    silver = warehouse.layer(SILVER)
+    warehouse = scratch_warehouse(spark)
+    warehouse.attach_bronze(data_dir)
+    report = load_silver(warehouse, load_time)
+    bronze, silver = warehouse.layer(BRONZE), warehouse.layer(SILVER)
     figures = []
     for number, step in enumerate(report.steps, start=1):
         name = step.table_name
@@ -183,7 +184,7 @@ def silver_load(spark: SparkSession, data_dir: str, load_time: datetime = SNAPSH
 def silver_load_restart(spark: SparkSession, data_dir: str, load_time: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Reload silver strictly after the CRM's next batch, then finish leniently whatever that left undone."""
     warehouse = scratch_warehouse(spark)
-    warehouse.append(BRONZE, read_bronze(spark, data_dir))
+    warehouse.attach_bronze(data_dir)
     load_silver(warehouse, load_time)
     warehouse.append(BRONZE, read_changes(spark, data_dir))
     runs = {
@@ -200,9 +201,10 @@ def silver_load_restart(spark: SparkSession, data_dir: str, load_time: datetime
 
 def silver_checked_append(spark: SparkSession, data_dir: str, load_time: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Run the hand-run load on a silver layer that is already full, and report its counts and findings."""
-    warehouse, bronze = scratch_warehouse(spark), read_bronze(spark, data_dir)
-    load_silver(warehouse, load_time, bronze=bronze)
-    results = append_with_checks(warehouse, load_time, bronze=bronze)
+    warehouse = scratch_warehouse(spark)
+    warehouse.attach_bronze(data_dir)
+    load_silver(warehouse, load_time)
+    results = append_with_checks(warehouse, load_time)
     schema = schema_of(
         table_name=TEXT,
         rows_before=BIGINT,
@@ -237,7 +239,7 @@ def gold_sales_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_publish_views(spark: SparkSession, data_dir: str, load_time: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Publish the views once, and count their rows and gaps before and after loading the CRM's next batch."""
     with named_scratch_warehouse(spark) as warehouse:
-        warehouse.append(BRONZE, read_bronze(spark, data_dir))
+        warehouse.attach_bronze(data_dir)
         load_silver(warehouse, load_time)
         publish_views(warehouse)
         records = _view_completeness(warehouse, stage=1)

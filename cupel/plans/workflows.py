@@ -14,7 +14,6 @@ from cupel.plans.views import publish_views
 from cupel.quality.report import REPORT_SCHEMA, Inspection
 from cupel.schemas import BRONZE, CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, SILVER
 from cupel.session import side_by_side
-from cupel.sources.inputs import Layer
 from cupel.sources.tables import Table
 from cupel.sources.warehouse import OPERATIONS, Warehouse
 
@@ -64,17 +63,14 @@ def latest_findings(warehouse: Warehouse) -> DataFrame:
 
 
 def append_with_checks(
-    warehouse: Warehouse,
-    load_time: datetime,
-    redefine: Collection[str] = (PRODUCTS, SALES),
-    bronze: Layer | None = None,
+    warehouse: Warehouse, load_time: datetime, redefine: Collection[str] = (PRODUCTS, SALES)
 ) -> list[CheckedAppend]:
     """For each table, check bronze, add its cleaned rows to silver, and check silver as it then is.
 
     This is the load that one runs by hand while working on the rules. It doesn't empty silver, so rows that are
     there already get doubled, except in the tables to `redefine`. Findings never block an insert.
     """
-    bronze = bronze or warehouse.layer(BRONZE)
+    bronze = warehouse.layer(BRONZE)
     cleaned = silver_layer(bronze, load_time)
 
     def violations(layer: str, name: str) -> int:

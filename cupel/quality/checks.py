@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions import faults
+from cupel.functions.dates import names_a_day
 from cupel.functions.text import match_key
 from cupel.operators.joins import not_in
 from cupel.plans.silver import repair_amounts
-from cupel.schemas import SALES_DATES
+from cupel.schemas import BRONZE, SALES_DATES, SILVER
 
 
 def sales_dates_out_of_order() -> Column:
@@ -53,6 +54,23 @@ def implausible_sales_dates(raw_sales: DataFrame) -> DataFrame:
     )
 
 
+def misordered_sales(raw_sales: DataFrame) -> DataFrame:
+    """The lines whose dates are out of order in each `layer`, with the dates as yyyyMMdd integers.
+
+    Cleansing only blanks the numbers that are no date. So silver's offenders are among bronze's, and one scan does.
+    """
+    in_bronze = F.struct(F.lit(BRONZE).alias("layer"), *SALES_DATES)
+    real_dates = [F.when(names_a_day(F.col(name)), F.col(name)).alias(name) for name in SALES_DATES]
+    in_silver = F.struct(F.lit(SILVER).alias("layer"), *real_dates)
+    line = ("sls_ord_num", "sls_prd_key", "sls_cust_id")
+    return (
+        raw_sales.where(sales_dates_out_of_order())
+        .select(*line, F.inline(F.array(in_bronze, in_silver)))
+        .where(sales_dates_out_of_order())
+        .select("layer", *line, *SALES_DATES)
+    )
+
+
 def amount_repairs(sales: DataFrame) -> DataFrame:
     """Each distinct combination of amount, quantity and price, next to what the repair makes of it."""
     combinations = sales.select("sls_sales", "sls_quantity", "sls_price").distinct()

@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions.dates import date_to_number
 from cupel.functions.faults import is_implausible_birthdate
 from cupel.functions.text import match_key
 from cupel.operators.ordering import rank_within
@@ -14,17 +13,7 @@ from cupel.plans.gold import read_star
 from cupel.plans.silver import customer_precedence, read_silver, silver_layer
 from cupel.quality import checks, profiles, relationships, sales
 from cupel.quality.report import DISPLAYED_TEXT, PRIMARY_KEYS, Inspection
-from cupel.schemas import (
-    BRONZE,
-    CATEGORIES,
-    CUSTOMERS,
-    DEMOGRAPHICS,
-    LOCATIONS,
-    PRODUCTS,
-    SALES,
-    SALES_DATES,
-    SILVER,
-)
+from cupel.schemas import BRONZE, CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, SILVER
 from cupel.sources.inputs import SNAPSHOT_TIME, Layer, read_bronze
 from cupel.sources.tables import Table
 
@@ -78,13 +67,7 @@ def check_product_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_sales_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines ordered after they were shipped or due, in each layer, with all dates as yyyyMMdd integers."""
-    found = {
-        layer: tables[SALES].where(checks.sales_dates_out_of_order())
-        for layer, tables in _layers(spark, data_dir).items()
-    }
-    found[SILVER] = found[SILVER].withColumns({name: date_to_number(name) for name in SALES_DATES})
-    shown = ("sls_ord_num", "sls_prd_key", "sls_cust_id", *SALES_DATES)
-    return stack(labelled(lines.select(*shown), layer=layer) for layer, lines in found.items())
+    return checks.misordered_sales(read_bronze(spark, data_dir)[SALES])
 
 
 def check_sales_int_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,8 +119,7 @@ def profile_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, exact distinct values, range and longest text of every raw column."""
-    bronze = read_bronze(spark, data_dir)
-    return stack(labelled(profiles.column_statistics(rows), table_name=name) for name, rows in bronze.items())
+    return profiles.column_statistics(read_bronze(spark, data_dir))
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

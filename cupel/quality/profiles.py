@@ -1,16 +1,18 @@
 """Descriptions of what columns hold, exact or estimated, for deciding which rules and checks are needed."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
 from cupel.functions.numbers import total
 from cupel.functions.text import UNKNOWN
-from cupel.operators.shaping import labelled, stack
+from cupel.operators.shaping import stack
 from cupel.operators.sketches import distinct_sketch, merge_group
-from cupel.schemas import TEXT, TIMESTAMP
+from cupel.schemas import INT, TEXT, TIMESTAMP, schema_of
+from cupel.sources.scratch import small_frame
 
 # The frequent-items sketch counts to within 3.5 / (its slots) of all rows, here under a tenth of a percent.
 _TRACKED_KEYS = 3000
@@ -30,35 +32,44 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return values.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
 
 
-def column_statistics(rows: DataFrame) -> DataFrame:
-    """Per column: rows, nulls, exact distinct values, the least and greatest value, and the longest text."""
-    return stack(_statistics(rows, column) for column in rows.schema)
+def column_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: rows, nulls, exact distinct values, the least and greatest value, the longest text."""
+    columns_by_type = defaultdict(list)
+    for name, rows in tables.items():
+        for column in rows.schema:
+            columns_by_type[column.dataType].append((name, column.name))
+    return stack(_statistics(tables, columns, data_type) for data_type, columns in columns_by_type.items())
 
 
-def _statistics(rows: DataFrame, column: StructField) -> DataFrame:
-    """Each column is read and counted by itself, in its own type, so only its distinct values are shuffled."""
-    value = F.col(column.name)
+def _statistics(tables: Mapping[str, DataFrame], columns: Sequence[tuple[str, str]], data_type: DataType) -> DataFrame:
+    """Columns of one type are counted together. Values keep their type, and only distinct ones are shuffled."""
+    value, place = F.col("value"), F.col("place")
+    values = [
+        tables[table].select(F.lit(index).alias("place"), F.lit(1).alias("rows"), F.col(name).alias("value"))
+        for index, (table, name) in enumerate(columns)
+    ]
+    # A row that counts for nothing keeps the columns of an empty table in the result.
+    listing = [(index, 0) for index in range(len(columns))]
+    values.append(small_frame(values[0].sparkSession, listing, schema_of(place=INT, rows=INT)))
 
     def as_text(extreme: Column) -> Column:
-        if column.dataType == TIMESTAMP:
-            # date_format would pass through the session's time zone.
-            return F.substring_index(extreme.cast("string"), ".", 1)
-        return extreme.cast("string")
-
-    longest = F.max(F.length(value)) if column.dataType == TEXT else F.lit(None).cast("int")
-    statistics = (
-        rows.groupBy(value)
-        .agg(F.count("*").alias("_rows"))
-        .agg(
-            total("_rows").alias("row_count"),
-            total(F.when(value.isNull(), F.col("_rows"))).alias("null_count"),
-            F.count(value).alias("distinct_count"),
-            as_text(F.min(value)).alias("min_value"),
-            as_text(F.max(value)).alias("max_value"),
-            longest.alias("max_length"),
-        )
+        text = extreme.cast("string")
+        # This drops the fraction of a second. date_format would pass through the session's time zone.
+        return F.substring_index(text, ".", 1) if data_type == TIMESTAMP else text
+
+    longest = F.max(F.length(value)) if data_type == TEXT else F.lit(None).cast("int")
+    counts = stack(values).groupBy(place, value).agg(F.sum("rows").alias("rows"))
+    statistics = counts.groupBy(place).agg(
+        F.lit([table for table, _ in columns])[place].alias("table_name"),
+        F.lit([name for _, name in columns])[place].alias("column_name"),
+        F.sum("rows").alias("row_count"),
+        F.sum(F.when(value.isNull(), F.col("rows"))).alias("null_count"),
+        F.count(value).alias("distinct_count"),
+        as_text(F.min(value)).alias("min_value"),
+        as_text(F.max(value)).alias("max_value"),
+        longest.alias("max_length"),
     )
-    return labelled(statistics, column_name=column.name)
+    return statistics.drop("place")
 
 
 def estimated_cardinalities(rows: DataFrame) -> DataFrame:

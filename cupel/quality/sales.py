@@ -25,7 +25,8 @@ def inconsistent_orders(raw_sales: DataFrame) -> DataFrame:
     """Orders that repeat a line or a product, or whose lines disagree on the customer or the order date."""
     lines = raw_sales.where(F.col("sls_ord_num").isNotNull())
     others = [name for name in lines.columns if name != "sls_ord_num"]
-    orders = lines.groupBy("sls_ord_num").agg(
+    suspect_lines = lookup(lines, materialize(_suspect_orders(lines)), "sls_ord_num", "inner")
+    orders = suspect_lines.groupBy("sls_ord_num").agg(
         F.count("*").alias("line_count"),
         (F.count("*") - F.count_distinct(F.struct(*others))).alias("exact_repeats"),
         (F.count("sls_prd_key") - F.count_distinct(match_key("sls_prd_key"))).alias("product_repeats"),
@@ -37,6 +38,20 @@ def inconsistent_orders(raw_sales: DataFrame) -> DataFrame:
     )
 
 
+def _suspect_orders(lines: DataFrame) -> DataFrame:
+    """All inconsistent orders and few others, found without distinct counts, which would shuffle each line five times.
+
+    Each product sets one bit of a mask. An order with as many bits as lines certainly repeats nothing.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(match_key("sls_prd_key")), F.lit(64)))
+    is_suspect = (
+        (F.bit_count(F.bit_or(bit)) < F.count("*"))
+        | (F.min("sls_cust_id") < F.max("sls_cust_id"))
+        | (F.min("sls_order_dt") < F.max("sls_order_dt"))
+    )
+    return lines.groupBy("sls_ord_num").agg(is_suspect.alias("is_suspect")).where("is_suspect").select("sls_ord_num")
+
+
 def reconcile_by_month(raw_sales: DataFrame, star: Star) -> DataFrame:
     """Sales by order month in each layer: what the repairs changed, and what repeated dimension keys added."""
     month = month_of(date_from_number(F.col("sls_order_dt"))).alias("order_month")
@@ -94,9 +109,8 @@ def quarantine_sales(silver: Layer, accepted: Table, quarantine: Table) -> None:
         "unknown_customer": ~F.col("known_customer"),
     }
     reasons = F.concat_ws(",", *(F.when(applies, name) for name, applies in faults.items()))
-    judged = materialize(flagged.select(*ACCEPTED_SCHEMA.names, reasons.alias("reasons")))
-    quarantine.replace(judged.where(F.col("reasons") != ""))
-    accepted.replace(judged.where(F.col("reasons") == ""))
+    judged = flagged.select(*ACCEPTED_SCHEMA.names, reasons.alias("reasons"))
+    accepted.commit(accepted.draft_accepted(judged, F.col("reasons") != "", quarantine))
 
 
 def unusual_prices(sales: DataFrame, factor: int) -> DataFrame:

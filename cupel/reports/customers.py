@@ -9,7 +9,7 @@ from cupel.functions.dates import day_literal, month_number, month_of
 from cupel.functions.numbers import share, total, whole_quotient
 from cupel.operators.joins import lookup
 from cupel.operators.ordering import running_total
-from cupel.plans.gold import CUSTOMER_DIMENSION, Star
+from cupel.plans.gold import Star
 from cupel.sources.scratch import materialize
 
 BEST_SCORE = 5
@@ -17,7 +17,7 @@ BEST_SCORE = 5
 
 def customer_summary(star: Star) -> DataFrame:
     """Orders, products, sales and first and last order of every customer, also those who bought nothing."""
-    products, _ = star.links("product_key", "customer_key")
+    products, customers = star.links("product_key", "customer_key", "customer_id", "country")
     bought = products.attach(star.lines()).groupBy("buyer").agg(
         F.count_distinct("order_number").alias("orders"),
         F.count_distinct("product_key").alias("products"),
@@ -26,10 +26,8 @@ def customer_summary(star: Star) -> DataFrame:
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
-    customers = star.keyed(CUSTOMER_DIMENSION).select(
-        CUSTOMER_DIMENSION.natural_key().alias("buyer"), "customer_key", "customer_id", "country"
-    )
-    summary = lookup(customers, materialize(bought), "buyer").drop("buyer").fillna(0)
+    everybody = customers.entries.select("buyer", "customer_key", "customer_id", "country")
+    summary = lookup(everybody, materialize(bought), "buyer").drop("buyer").fillna(0)
     return summary.withColumn("average_order_value", share(F.col("sales_amount"), F.col("orders")))
 
 

@@ -7,13 +7,16 @@ from cupel.functions.numbers import share, total
 from cupel.functions.text import match_key
 from cupel.operators.joins import as_of_join, lookup
 from cupel.operators.ordering import running_total
-from cupel.plans.gold import PRODUCT_DIMENSION, Star, weighted_total
+from cupel.plans.gold import Star, weighted_total
 from cupel.sources.scratch import materialize
 
 # A product is in class A, or else B, while the better-selling ones hold less than this percentage of sales.
 CLASS_A_PERCENT = 80
 CLASS_B_PERCENT = 95
 
+# A type in which a 64-bit sum can be multiplied by a percentage without overflow or rounding.
+_EXACT = "decimal(20, 0)"
+
 
 def best_sellers(star: Star, places: int) -> DataFrame:
     """The first `places` products by sales in each year and category, with their share of its sales."""
@@ -37,7 +40,7 @@ def best_sellers(star: Star, places: int) -> DataFrame:
 
 def product_summary(star: Star) -> DataFrame:
     """Buyers, sales, units and margin at today's cost for every current product, and its ABC class."""
-    _, customers = star.links("product_key", "customer_key")
+    products, customers = star.links("product_key", "product_number", "category", "cost", "customer_key")
     amount, quantity = F.col("sales_amount"), F.col("quantity")
     # The margin is linear in the cost, so lines are summed first and only the sums meet the dimension.
     sold = customers.attach(star.lines()).groupBy("sold_product").agg(
@@ -47,15 +50,14 @@ def product_summary(star: Star) -> DataFrame:
         total(F.when(quantity.isNotNull(), amount)).alias("costed_sales"),
         total(F.when(amount.isNotNull(), quantity)).alias("costed_units"),
     )
-    products = star.keyed(PRODUCT_DIMENSION).withColumn("sold_product", PRODUCT_DIMENSION.natural_key())
     summary = (
-        lookup(products, materialize(sold), "sold_product")
+        lookup(products.entries, materialize(sold), "sold_product")
         .withColumn("margin", F.col("costed_sales") - F.col("costed_units") * F.col("cost"))
         .select("product_key", "product_number", "category", "customers", "sales_amount", "quantity", "margin")
         .fillna(0)
     )
     ranked = running_total(summary, [], [-amount, "product_key"], F.greatest(amount, F.lit(0)))
-    ahead, everything = (F.col("running") - amount) * 100, F.col("total")
+    ahead, everything = (F.col("running") - amount).cast(_EXACT) * 100, F.col("total").cast(_EXACT)
     abc_class = (
         F.when(amount <= 0, "C")
         .when(ahead < everything * CLASS_A_PERCENT, "A")

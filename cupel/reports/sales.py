@@ -1,15 +1,19 @@
 """Sales over time and by segment."""
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.dates import completed_years, month_number, month_of
 from cupel.functions.numbers import share, total
 from cupel.operators.quantiles import percentiles
-from cupel.operators.shaping import merge_by_key
+from cupel.operators.shaping import merge_by_key, stack
 from cupel.plans.gold import Star, weighted_total
 from cupel.sources.scratch import materialize
 
+CUBE_AXES = ("order_year", "category", "country")
+
 
 def key_figures(star: Star) -> DataFrame:
     """The headline figures of the whole star, in one row."""
@@ -64,16 +68,40 @@ def cube(star: Star) -> DataFrame:
 
     `rolled_up` tells a subtotal's null from a real one. It adds 4, 2 and 1 for each of the three that is left out.
     """
-    axes = ("order_year", "category", "country")
-    facts = star.facts("category", "country").withColumn("order_year", F.year("order_date"))
-    cells = facts.cube(*axes).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
+    facts = star.facts("category", "country")
+    cell = F.struct(F.year("order_date").alias("order_year"), "category", "country")
+    sums = facts.groupBy(F.year("order_date").alias("order_year"), "category", "country").agg(
         total("copies").alias("line_count"),
         weighted_total("sales_amount").alias("sales_amount"),
         weighted_total("quantity").alias("quantity"),
-        F.count_distinct("order_number").alias("orders"),
     )
-    return cells.select("rolled_up", *axes, "line_count", "sales_amount", "quantity", "orders")
+    # A distinct count under CUBE would shuffle every line eight times. Instead, orders are counted by the set of
+    # cells that they touch, which is never larger than the report, and only those sets are rolled up.
+    orders = (
+        facts.dropna(subset="order_number")
+        .groupBy("order_number")
+        .agg(F.sort_array(F.collect_set(cell)).alias("cells"))
+        .groupBy("cells")
+        .agg(F.count("*").alias("orders"))
+    )
+    figures = ("line_count", "sales_amount", "quantity", "orders")
+    return (
+        stack([sums.withColumn("cells", F.array(F.struct(*CUBE_AXES))), orders])
+        .select(*figures, F.inline(_groups_of(F.col("cells"))))
+        .groupBy("rolled_up", *CUBE_AXES)
+        .agg(*(total(name).alias(name) for name in figures))
+    )
+
+
+def _groups_of(cells: Column) -> Column:
+    """The distinct groups of the cube, subtotals included, that hold any of the `cells`."""
+
+    def groups(cell: Column) -> Column:
+        choices = [(cell[axis].alias(axis), F.lit(None).alias(axis)) for axis in CUBE_AXES]
+        subsets = enumerate(itertools.product(*choices))
+        return F.array(*(F.struct(F.lit(rolled_up).alias("rolled_up"), *values) for rolled_up, values in subsets))
+
+    return F.array_distinct(F.flatten(F.transform(cells, groups)))
 
 
 def by_demographics(star: Star) -> DataFrame:

@@ -1,15 +1,16 @@
 """Naming stored tables in Spark's catalog. All of them are external, so the catalog never deletes their files."""
 
-import os.path
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType
 
 from cupel.operators.shaping import labelled, stack
 from cupel.schemas import INT, TEXT, schema_of
+from cupel.sources.folders import make_folder
 from cupel.sources.scratch import small_frame
+from cupel.sources.tables import ATTACHED, Table
 
 _VIEW, _EXTERNAL_TABLE = "VIEW", "EXTERNAL"
 
@@ -20,27 +21,25 @@ _COLUMN_LISTING = schema_of(
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create a database unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {quoted(location)}")
 
 
-def point_at(spark: SparkSession, name: str, schema: StructType, folders: Sequence[str]) -> None:
-    """Make `name` read the Parquet files in `folders`. Views on it follow.
+def point_at(name: str, table: Table) -> None:
+    """Make `name` show the present state of `table`. Views on it follow.
 
-    A catalog table has one location, so data that lies in several folders is entered as a view.
+    A catalog table has one location, which its users could write to. So data that is attached or lies in several
+    folders is entered as a view.
     """
-    kind = _kind_of(spark, name)
-    if len(folders) > 1:
-        if kind != _VIEW:
-            drop(spark, name)
-        parent = os.path.commonprefix(folders).rpartition("/")[0]
-        choices = ",".join(folder.removeprefix(f"{parent}/") for folder in folders)
-        columns = ", ".join(schema.names)
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{parent}/{{{choices}}}`")
-    elif kind == _EXTERNAL_TABLE:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(folders[0])}")
-    else:
+    spark, parts, kind = table.spark, table.parts(), _kind_of(table.spark, name)
+    wanted = _VIEW if len(parts) > 1 or ATTACHED in parts else _EXTERNAL_TABLE
+    if kind not in (wanted, None):
         drop(spark, name)
-        spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet LOCATION {_quoted(folders[0])}")
+    if wanted == _VIEW:
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_query_for(table, parts)}")
+    elif kind == wanted:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_location_of(table, parts)}")
+    else:
+        spark.sql(f"CREATE TABLE {name} ({table.schema.toDDL()}) USING parquet LOCATION {_location_of(table, parts)}")
 
 
 def drop(spark: SparkSession, name: str) -> None:
@@ -69,10 +68,26 @@ def describe_tables(spark: SparkSession, databases: Mapping[str, str]) -> DataFr
     return small_frame(spark, columns, _COLUMN_LISTING).join(stack(counts), ["layer", "table_name"])
 
 
-def _kind_of(spark: SparkSession, name: str) -> str | None:
-    return spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
-
-
-def _quoted(text: str) -> str:
+def quoted(text: str) -> str:
+    """`text` as a literal for a SQL statement that takes no parameters."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"
+
+
+def _location_of(table: Table, parts: Mapping[str, str]) -> str:
+    if parts:
+        (folder,) = parts.values()
+        return quoted(f"{table.data_folder}/{folder}")
+    make_folder(table.spark, f"{table.folder}/empty")
+    return quoted(f"{table.folder}/empty")
+
+
+def _query_for(table: Table, parts: Mapping[str, str]) -> str:
+    paths = [parts[ATTACHED]] if ATTACHED in parts else []
+    if own := [folder for label, folder in parts.items() if label != ATTACHED]:
+        paths.append(f"{table.data_folder}/{{{','.join(own)}}}")
+    return " UNION ALL ".join(f"SELECT {', '.join(table.schema.names)} FROM parquet.`{path}`" for path in paths)
+
+
+def _kind_of(spark: SparkSession, name: str) -> str | None:
+    return spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None

@@ -4,39 +4,19 @@ The format has one header line and no quoting. Every comma separates two fields,
 position, an empty field is null, and spaces and quotes are data.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.schemas import (
-    BIGINT,
-    BRONZE_SCHEMAS,
-    DATE,
-    EXTRACT_NAMES,
-    INT,
-    MAX_TEXT_LENGTH,
-    TEXT,
-    TIMESTAMP,
-    schema_of,
-)
+from cupel.schemas import BRONZE_SCHEMAS, EXTRACT_NAMES, TEXT, schema_of
 from cupel.sources.folders import list_names
 from cupel.sources.scratch import small_frame
+from cupel.sources.spellings import ANY_FIELD, field_pattern
 
 FIELD_COUNT, BAD_VALUE, TOO_LONG = "field_count", "bad_value", "too_long"
 
-# How each type must be written. Spark's casts alone would also accept padding, fractions and partial dates.
-_WHOLE_NUMBER = "[+-]?[0-9]+"
-_DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_SPELLINGS = {
-    BIGINT: _WHOLE_NUMBER,
-    INT: _WHOLE_NUMBER,
-    DATE: _DAY,
-    TIMESTAMP: _DAY + "(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?",
-    TEXT: "[^,]+",
-}
-
 
 def find_files(spark: SparkSession, source_dir: str) -> dict[str, list[str]]:
     """The paths that hold each table's extract, in `source_dir` or in one of its folders.
@@ -88,12 +68,8 @@ def read_lines(spark: SparkSession, paths: Sequence[str], schema: StructType) ->
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add the columns of `schema`, read from `line_text`, and `reason`, which is null for a good line.
-
-    The typed columns of a bad line mean nothing.
-    """
-    typed = [_typed_field(index, schema).alias(name) for index, name in enumerate(schema.names)]
-    return _with_fields(lines, len(schema)).select(*lines.columns, *typed, _reason(schema).alias("reason"))
+    """Add `reason`, which is null for a good line, and the columns of `schema`, which are null for a bad one."""
+    return type_fields(lines.withColumn("reason", _reason(schema)), schema)
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -102,34 +78,27 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         F.when(F.col("extract_name") == extract, _reason(BRONZE_SCHEMAS[table]))
         for table, extract in EXTRACT_NAMES.items()
     ]
-    widest = max(len(schema) for schema in BRONZE_SCHEMAS.values())
-    return _with_fields(lines, widest).select(*lines.columns, F.coalesce(*reasons).alias("reason"))
-
+    return lines.withColumn("reason", F.coalesce(*reasons))
 
-def _with_fields(lines: DataFrame, most_fields: int) -> DataFrame:
-    # Coming from a generator, the split is done once per line. As a plain column, it would be copied into
-    # every condition of a later filter.
-    return lines.withColumn("_fields", F.explode(F.array(F.split("line_text", ",", most_fields + 1))))
 
+def type_fields(judged: DataFrame, schema: StructType) -> DataFrame:
+    """Add the columns of `schema`, read from the `line_text` of the lines that have no `reason`."""
+    split = judged.withColumn("_fields", F.when(F.isnull("reason"), F.split("line_text", ",")))
+    fields = {column: F.get("_fields", index) for index, column in enumerate(schema)}
+    typed = [F.when(field != "", field).cast(column.dataType).alias(column.name) for column, field in fields.items()]
+    return split.select(*judged.columns, *typed)
 
-def _field(index: int) -> Column:
-    return F.get("_fields", index)
 
+def _reason(schema: StructType) -> Column:
+    """Why a line is bad, or null. Each pattern asks less than the one before, so most lines need only the first."""
 
-def _typed_field(index: int, schema: StructType) -> Column:
-    field = _field(index)
-    return F.when(field != "", field).try_cast(schema[index].dataType)
-
+    def fits(fields: Iterable[str]) -> Column:
+        return F.col("line_text").rlike(rf"\A{','.join(fields)}\z")
 
-def _reason(schema: StructType) -> Column:
-    """The first thing that is wrong with a line, or null."""
-    spelling = ",".join(f"(?:{_SPELLINGS[column.dataType]})?" for column in schema)
-    bad_value, too_long = ~F.col("line_text").rlike(rf"\A{spelling}\z"), F.lit(False)
-    for index, column in enumerate(schema):
-        if column.dataType == TEXT:
-            too_long |= F.length(_field(index)) > MAX_TEXT_LENGTH
-        else:
-            bad_value |= (_field(index) != "") & _typed_field(index, schema).isNull()
+    types = [column.dataType for column in schema]
     return (
-        F.when(F.size("_fields") != len(schema), FIELD_COUNT).when(bad_value, BAD_VALUE).when(too_long, TOO_LONG)
+        F.when(fits(map(field_pattern, types)), None)
+        .when(fits(ANY_FIELD if kind == TEXT else field_pattern(kind) for kind in types), TOO_LONG)
+        .when(fits(ANY_FIELD for _ in types), BAD_VALUE)
+        .otherwise(FIELD_COUNT)
     )

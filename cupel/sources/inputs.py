@@ -55,5 +55,10 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, ARCHIVE_NAME, ARCHIVE_SCHEMA)
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """The Parquet file, or folder of them, that holds one of a data folder's tables."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))

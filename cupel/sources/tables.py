@@ -1,7 +1,7 @@
 """Parquet tables that can be replaced without ever being empty or half written.
 
-Spark's own overwrite deletes the old files first, so a failed job loses the table. Here new rows go to a
-new folder, and a one-line note then says which folders make up the table.
+Spark's own overwrite deletes the old files first, so a failed job loses the table. Here Spark writes new rows
+to a new folder, and a one-line note then says which folders make up the table.
 """
 
 import uuid
@@ -12,46 +12,41 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.sources.folders import Journal, OwnFolder, list_names, make_folder
+from cupel.sources.folders import Journal, OwnFolder, absolute, list_names
 from cupel.sources.scratch import scratch_folder, small_frame
 
 WHOLE = "all"
+# The label of Parquet files that belong to someone else. Unlike other parts, they are noted with their full path.
+ATTACHED = "attached"
+
+_REJECTED = "rejected"
 _PART = "part"
 
 
 @dataclass(frozen=True)
 class Draft:
-    """Rows that are written but not yet visible in their table."""
+    """Rows that are written but not yet visible in their table, and how many others were `rejected` on the way."""
 
     folder: OwnFolder
-    counts: Mapping[str, int]
-
-    @property
-    def rows(self) -> int:
-        """How many rows were written."""
-        return self.counts["rows"]
-
-    def part(self, label: str) -> str:
-        """The folder of one part of a split draft, in the form that `Table.commit` takes."""
-        return f"{self.folder.name}/{_PART}={label}"
+    parts: Mapping[str, str]
+    rows: int
+    rejected: int = 0
 
 
 class Table:
     """A stored table with a declared schema, made of labelled parts such as months or stream batches.
 
     Any number of readers may use a table while one writer changes it. A DataFrame from `read` keeps showing
-    the state it was opened on, and stays readable through the next change.
+    the state it was opened on, and stays readable through the next change. New rows are taken by column name,
+    and may be derived from the table itself.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType,
-        on_change: Callable[[], None] = lambda: None,
+        self, spark: SparkSession, folder: str, schema: StructType, on_change: Callable[[], None] = lambda: None
     ):
         self.spark = spark
         self.schema = schema
+        self.folder = folder
         self.data_folder = f"{folder}/data"
         self._journal = Journal(spark, f"{folder}/commits")
         self._on_change = on_change
@@ -66,86 +61,96 @@ class Table:
         """The label of each current part, with its folder below `data_folder`."""
         return self._journal.latest()
 
-    def folders(self, labels: Collection[str] | None = None) -> list[str]:
-        """The paths of the current parts, or of those among them with the given labels."""
-        parts = self.parts().items()
-        return [f"{self.data_folder}/{folder}" for label, folder in parts if labels is None or label in labels]
-
     def read(self, labels: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or only those of some parts."""
-        folders = self.folders(labels)
-        if not folders:
-            return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self._read({label: path for label, path in self.parts().items() if labels is None or label in labels})
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns, taken from `rows` by name, in their declared order and types."""
         return rows.select(*self.schema.names).to(self.schema)
 
-    def replace(self, rows: DataFrame, label: str = WHOLE) -> int:
-        """Make `rows` the whole table, and return their number. They may be derived from the table."""
-        draft = self.draft(self.conform(rows))
-        self.commit({label: draft.folder.name}, draft)
-        return draft.rows
-
-    def replace_part(self, rows: DataFrame, label: str) -> int:
-        """Make `rows` the part with this label, leaving the other parts alone, and return their number."""
-        draft = self.draft(self.conform(rows))
-        self.commit({**self.parts(), label: draft.folder.name}, draft)
+    def replace(self, rows: DataFrame, label: Column | str = WHOLE) -> int:
+        """Make `rows` the whole table, and return their number. A column as `label` names each row's part."""
+        draft = self.draft(rows, label)
+        self.commit(draft)
         return draft.rows
 
-    def replace_parts(self, rows: DataFrame, label: Column, outdated: Collection[str] = ()) -> int:
-        """In one step, drop the `outdated` parts and replace every part that `label` names for some row."""
-        draft = self.draft(self.conform(rows), split_by=label)
-        kept = {name: folder for name, folder in self.parts().items() if name not in outdated}
-        self.commit({**kept, **{name: draft.part(name) for name in self.labels_of(draft)}}, draft)
+    def replace_parts(self, rows: DataFrame, label: Column | str, outdated: Collection[str] = ()) -> int:
+        """Like `replace`, but keep the parts that are neither `outdated` nor named by `label`."""
+        draft = self.draft(rows, label)
+        self.commit(draft, keep=self.parts().keys() - outdated)
         return draft.rows
 
     def append(self, rows: DataFrame) -> int:
-        """Add `rows`, and return their number. Appending twice doubles them.
+        """Add all of `rows` or, on an error, none. Returns their number. Appending twice doubles them."""
+        return self.replace_parts(rows, uuid.uuid4().hex)
 
-        A table of one part stays in one folder, so this is an ordinary Spark append, done by its job commit.
-        """
-        folders = self.folders()
-        if len(folders) != 1:
-            return self.replace_part(rows, uuid.uuid4().hex)
-        counts = _write(self.conform(rows), folders[0])
-        self._on_change()
-        return counts["rows"]
+    def attach(self, parquet_path: str) -> None:
+        """Make existing Parquet files the whole table without copying them. They are only ever read."""
+        self._switch_to({ATTACHED: absolute(self.spark, parquet_path)})
 
     def clear(self) -> None:
         """Make the table empty."""
-        self.commit({})
+        self._switch_to({})
+
+    def draft(self, rows: DataFrame, label: Column | str = WHOLE) -> Draft:
+        """Write `rows` next to the table without changing it."""
+        return self._write(self.conform(rows), label)
+
+    def draft_accepted(self, rows: DataFrame, is_rejected: Column, rejects: "Table") -> Draft:
+        """Draft the rows that pass and make the others the content of `rejects`, computing `rows` only once.
+
+        `rows` must have the columns of both tables in their declared types.
+        """
+        both = self._write(rows, F.when(is_rejected, _REJECTED).otherwise(WHOLE))
+        parts, rejected = dict(both.parts), 0
+        if _REJECTED in parts:
+            rejected = rejects.replace(self._read({_REJECTED: parts.pop(_REJECTED)}, rejects.schema))
+        else:
+            rejects.clear()
+        return Draft(both.folder, parts, both.rows - rejected, rejected)
+
+    def commit(self, draft: Draft, keep: Collection[str] = ()) -> None:
+        """Switch the table to the draft's parts and those of its present ones that are to `keep`."""
+        kept = {label: path for label, path in self.parts().items() if label in keep} if keep else {}
+        self._switch_to({**kept, **draft.parts})
+        self._committed.append(draft.folder)
 
-    def draft(self, rows: DataFrame, split_by: Column | None = None, **tallies: Column) -> Draft:
-        """Write `rows` next to the table without changing it, counting `tallies` in the same pass."""
-        folder = OwnFolder(self.spark, self.data_folder, "rows")
+    def unused_folders(self) -> list[str]:
+        """Folders that the table no longer reads. Those of earlier runs are left for their owner to delete."""
+        in_use = _top_folders(self.parts())
+        return [f"{self.data_folder}/{name}" for name in list_names(self.spark, self.data_folder) if name not in in_use]
+
+    def _read(self, parts: Mapping[str, str], schema: StructType | None = None) -> DataFrame:
+        if not parts:
+            return small_frame(self.spark, [], self.schema)
+        paths = [path if label == ATTACHED else f"{self.data_folder}/{path}" for label, path in parts.items()]
+        return self.spark.read.schema(schema or self.schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame, label: Column | str) -> Draft:
+        folder, written = OwnFolder(self.spark, self.data_folder, "rows"), Observation()
+        rows = rows.observe(written, F.count("*").alias("rows"))
         try:
-            return Draft(folder, _write(rows, folder.path, split_by, **tallies))
+            if isinstance(label, str):
+                rows.write.parquet(folder.path)
+                parts = {label: folder.name}
+            else:
+                rows.withColumn(_PART, label).write.parquet(folder.path, partitionBy=_PART)
+                names = list_names(self.spark, folder.path)
+                parts = {name.removeprefix(f"{_PART}="): f"{folder.name}/{name}" for name in names}
         except Exception:
             folder.remove()
             raise
+        return Draft(folder, parts, written.get["rows"])
 
-    def labels_of(self, draft: Draft) -> list[str]:
-        """The labels that occur in a split draft."""
-        return [name.removeprefix(f"{_PART}=") for name in list_names(self.spark, draft.folder.path)]
-
-    def commit(self, parts: Mapping[str, str], draft: Draft | None = None) -> None:
-        """Switch the table to `parts`, and free what this object wrote before the previous state."""
+    def _switch_to(self, parts: dict[str, str]) -> None:
+        """Note the new state, and free what this object wrote for states before the previous one."""
         in_use = _top_folders(self.parts()) | _top_folders(parts)
-        self._journal.record(dict(parts))
+        self._journal.record(parts)
         self._on_change()
         for folder in [folder for folder in self._committed if folder.name not in in_use]:
             folder.remove()
             self._committed.remove(folder)
-        if draft:
-            self._committed.append(draft.folder)
-
-    def unused_folders(self) -> list[str]:
-        """Folders that the table no longer reads. Those of earlier runs are left for their owner to delete."""
-        in_use = _top_folders(self.parts())
-        names = list_names(self.spark, self.data_folder)
-        return [f"{self.data_folder}/{name}" for name in names if name not in in_use]
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
@@ -157,14 +162,3 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
 
 def _top_folders(parts: Mapping[str, str]) -> set[str]:
     return {folder.partition("/")[0] for folder in parts.values()}
-
-
-def _write(rows: DataFrame, folder: str, split_by: Column | None = None, **tallies: Column) -> dict[str, int]:
-    tallies = {"rows": F.count("*"), **tallies}
-    observation = Observation()
-    observed = rows.observe(observation, *(tally.alias(name) for name, tally in tallies.items()))
-    if split_by is None:
-        observed.write.parquet(folder, mode="append")
-    else:
-        observed.withColumn(_PART, split_by).write.parquet(folder, mode="append", partitionBy=_PART)
-    return observation.get

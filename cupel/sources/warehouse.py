@@ -6,22 +6,19 @@ from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.operators.shaping import labelled, stack
-from cupel.schemas import LAYERS, SCHEMAS, TABLES
+from cupel.schemas import BRONZE, LAYERS, SCHEMAS, TABLES
 from cupel.session import side_by_side
 from cupel.sources import catalog
-from cupel.sources.folders import Journal, OwnFolder, absolute, list_names, make_folder
-from cupel.sources.inputs import Layer, LazyLayer
+from cupel.sources.folders import Journal, OwnFolder, absolute, list_names
+from cupel.sources.inputs import Layer, LazyLayer, table_path
 from cupel.sources.scratch import scratch_folder
 from cupel.sources.tables import Table
 
 # Audit records, rejected lines and check results are kept beside the layers, outside the catalog.
 OPERATIONS = "operations"
-# The folder at which the catalog points while a table has no rows.
-_EMPTY = "empty"
 
 
 class Warehouse:
@@ -85,6 +82,11 @@ class Warehouse:
         """The six tables of bronze or silver, each as it is stored when it is first used."""
         return LazyLayer(lambda name: self.table(layer, name).read())
 
+    def attach_bronze(self, data_dir: str) -> None:
+        """Take the raw tables of a data folder as the bronze layer, where they lie."""
+        for name in TABLES:
+            self.table(BRONZE, name).attach(table_path(data_dir, name))
+
     def append(self, layer: str, tables: Layer) -> None:
         """Add rows to some of a layer's tables."""
         side_by_side(self.spark, lambda name: self.table(layer, name).append(tables[name]), tables)
@@ -123,7 +125,6 @@ class Warehouse:
         return unused
 
     def _enter_in_catalog(self, reset: bool) -> None:
-        make_folder(self.spark, f"{self.folder}/{_EMPTY}")
         for layer, database in self.databases().items():
             catalog.create_database(self.spark, database, f"{self.root}/catalog/{layer}")
             if reset:
@@ -134,9 +135,7 @@ class Warehouse:
 
     def _point_catalog_at(self, layer: str, name: str) -> None:
         if self.name and layer in LAYERS:
-            table = self.table(layer, name)
-            folders = table.folders() or [f"{self.folder}/{_EMPTY}"]
-            catalog.point_at(self.spark, self.qualified(layer, name), table.schema, folders)
+            catalog.point_at(self.qualified(layer, name), self.table(layer, name))
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:

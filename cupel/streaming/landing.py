@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from cupel.sources.folders import list_names, move
+from cupel.sources.folders import list_names, make_folder, move
 from cupel.sources.scratch import scratch_folder
 
 # State that is never evicted outgrows the heap, so it goes to RocksDB unless the session says otherwise.
@@ -47,11 +47,18 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) ->
 
 
 def replay(rows: DataFrame, query: Callable[[DataFrame], DataStreamWriter], arrivals: int = 3) -> None:
-    """Feed all `rows` to a streaming query in several arrivals of random content, restarting it for each."""
+    """Feed all stored `rows` to a streaming query in batches of random content, with a restart after the first."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
     waiting, landing = f"{folder}/waiting", f"{folder}/landing"
     rows.withColumn("arrival", F.floor(F.rand(seed=0) * arrivals)).write.partitionBy("arrival").parquet(waiting)
-    for name in list_names(spark, waiting):
-        move(spark, f"{waiting}/{name}", f"{landing}/{name}")
-        catch_up(spark, query(read_landing(spark, landing, rows.schema)), f"{folder}/checkpoint")
+    make_folder(spark, landing)
+    batches = list_names(spark, waiting)
+    for batches_of_run in (batches[:1], batches[1:]):
+        running = start(spark, query(read_landing(spark, landing, rows.schema)), f"{folder}/checkpoint")
+        try:
+            for name in batches_of_run:
+                move(spark, f"{waiting}/{name}", f"{landing}/{name}")
+                running.processAllAvailable()
+        finally:
+            running.stop()

@@ -11,10 +11,17 @@ from pyspark.sql import functions as F
 
 from cupel.sources.tables import Table
 
+MERGE_AFTER_BATCHES = 100
 
-def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Add a batch's rows as a part of their own."""
-    table.replace_part(rows, _label(batch_id))
+_PREFIX = "batch-"
+
+
+def append_batch(table: Table, rows: DataFrame, batch_id: int, merge_after: int = MERGE_AFTER_BATCHES) -> None:
+    """Add a batch's rows as a part of their own. Earlier batches are merged now and then, against small files."""
+    finished = [label for label in table.parts() if label.startswith(_PREFIX) and label != _label(batch_id)]
+    if len(finished) >= merge_after:
+        table.replace_parts(table.read(finished), f"before-{batch_id}", outdated=finished)
+    table.replace_parts(rows, _label(batch_id))
 
 
 def add_to_totals(table: Table, totals: DataFrame, keys: Sequence[str], batch_id: int) -> None:
@@ -26,4 +33,4 @@ def add_to_totals(table: Table, totals: DataFrame, keys: Sequence[str], batch_id
 
 
 def _label(batch_id: int) -> str:
-    return f"batch-{batch_id}"
+    return f"{_PREFIX}{batch_id}"
