@@ -36,7 +36,8 @@ def frequent_sets(
         .where(F.size("items") > 1)
     )
     pairs = _split_by_size(baskets, ordinary_lines).frequent_pairs(threshold)
-    found = stack([pairs.select(F.array("a", "b").alias("members"), "baskets"), *_larger_sets(baskets, pairs, threshold)])
+    sets_of_two = pairs.select(F.array("a", "b").alias("members"), "baskets")
+    found = stack([sets_of_two, *_larger_sets(baskets, pairs, threshold)])
 
     members = materialize(found.withColumn("number", F.explode("members")))
     named = lookup(members, numbers, "number", "inner").groupBy("members", "baskets")
@@ -44,9 +45,9 @@ def frequent_sets(
 
 
 def _split_by_size(baskets: DataFrame, ordinary_lines: int) -> Baskets:
-    size = F.size("items")
-    oversized = baskets.where(size > ordinary_lines).select("basket", F.explode("items").alias("item"), size.alias("lines"))
-    return Baskets(baskets.where(size <= ordinary_lines), oversized)
+    is_ordinary = F.size("items") <= ordinary_lines
+    one_per_item = ("basket", F.explode("items").alias("item"), F.size("items").alias("lines"))
+    return Baskets(baskets.where(is_ordinary), baskets.where(~is_ordinary).select(*one_per_item))
 
 
 def _larger_sets(baskets: DataFrame, pairs: DataFrame, threshold: int) -> list[DataFrame]:

@@ -14,7 +14,9 @@ def basket_pairs(spark: SparkSession, data_dir: str, least_orders: int = 3) -> D
     return product_affinities(read_bronze(spark, data_dir)[SALES], least_orders)
 
 
-def frequent_product_sets(spark: SparkSession, data_dir: str, least_orders: int = 10, one_in: int = 10_000) -> DataFrame:
+def frequent_product_sets(
+    spark: SparkSession, data_dir: str, least_orders: int = 10, one_in: int = 10_000
+) -> DataFrame:
     """The bundles of any size that are in at least `least_orders`, and in one in `one_in` of all orders."""
     bundles = frequent_sets(ordered_products(read_bronze(spark, data_dir)[SALES]), least_orders, one_in)
     return bundles.select(

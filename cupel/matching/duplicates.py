@@ -28,7 +28,7 @@ def similar_customers(customers: DataFrame) -> DataFrame:
     )
     pairs = alike
     for side in ("a", "b"):
-        pairs = lookup(materialize(pairs), people.toDF(f"text_{side}", side), f"text_{side}", "inner")
+        pairs = lookup(people.toDF(f"text_{side}", side), materialize(pairs), f"text_{side}", "inner")
     return (
         pairs.where(F.col("a") != F.col("b"))
         .select(F.least("a", "b").alias("customer_id_a"), F.greatest("a", "b").alias("customer_id_b"), "edits")

@@ -9,7 +9,7 @@ records compare, and how many such pairs there are, is estimated by expectation
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.dates import date_to_number, day_literal
@@ -17,7 +17,6 @@ from cupel.functions.faults import EARLIEST_BIRTHDATE
 from cupel.functions.text import UNKNOWN
 from cupel.matching.duplicates import with_clusters
 from cupel.operators.joins import lookup
-from cupel.operators.ordering import next_within
 from cupel.operators.similarity import near_texts
 from cupel.sources.scratch import materialize
 
@@ -29,6 +28,7 @@ _SLIP_EDITS = 2
 # The outcomes of comparing one field. A missing value says nothing either way.
 SAME, CLOSE, DIFFERENT, MISSING = range(4)
 
+_STRANGERS_PER_GROUP = 100
 _MOST_ITERATIONS = 200
 
 
@@ -65,13 +65,25 @@ def known_attributes(customers: DataFrame) -> DataFrame:
 
 
 def match_probabilities(people: DataFrame) -> DataFrame:
-    """The pairs `id_a`, `id_b` of stored `known_attributes` that could be one person, with the `probability`."""
+    """The pairs `id_a`, `id_b` of stored `known_attributes` that could be one person, with the `probability`.
+
+    Equal records count as one, under their first id. So even a great many copies give no more pairs than there
+    are copies, and don't make their own name look common.
+    """
     spelling = {name: F.lower(name) for name in FIELDS} | {"birthdate": date_to_number("birthdate").cast("string")}
-    records = people.select("customer_id", F.struct(*(spelling[name].alias(name) for name in FIELDS)).alias("record"))
-    population = people.count()
+    spelled = people.withColumns(spelling)
+    records = materialize(spelled.groupBy(*FIELDS).agg(F.min("customer_id").alias("id"), F.count("*").alias("copies")))
+    population = records.count()
     compared = materialize(_compare(_candidates(records), records, population))
-    model = _fit(compared, _stranger_outcomes(records), population)
-    return compared.select("id_a", "id_b", model.probability().alias("probability"))
+    model = _fit(compared, _stranger_outcomes(records, population), population)
+    scored = compared.select("id_a", "id_b", model.probability().alias("probability"))
+
+    # A repeated record was compared with itself, which gives the probability for each of its copies.
+    content = F.to_json(F.struct(*FIELDS)).alias("content")
+    repeated = records.where(F.col("copies") > 1).select(F.col("id").alias("id_a"), content)
+    repeated = materialize(repeated.join(scored.where("id_a = id_b").drop("id_b"), "id_a"))
+    copies = lookup(spelled.select(F.col("customer_id").alias("id_b"), content), repeated, "content", "inner")
+    return materialize(scored.unionByName(copies.drop("content")).where("id_a <> id_b"))
 
 
 def master_records(people: DataFrame, matches: DataFrame) -> DataFrame:
@@ -100,29 +112,17 @@ def master_records(people: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def _candidates(records: DataFrame) -> DataFrame:
-    """The pairs whose name and birthdate, written as one text, are equal or a slip apart.
+    """The pairs of records whose name and birthdate, written as one text, are equal or a slip apart.
 
-    Equal records are compared with the first of them only, and that one stands for them towards all others.
-    So even a great many copies of a record give no more pairs than there are copies.
+    Records that lack one of these take no part: in a large population, the rest can't tell namesakes apart.
     """
-    flat = records.select("customer_id", "record.*").dropna(subset=list(_TYPED_FIELDS))
-    flat = flat.withColumns({"text": F.concat_ws(" ", *_TYPED_FIELDS), "content": F.to_json(F.struct(*FIELDS))})
-    firsts = materialize(
-        flat.groupBy("content", "text", *FIELDS).agg(F.min("customer_id").alias("id"), F.count("*").alias("copies"))
-    )
-
-    def side(rows: DataFrame, suffix: str, *keep: str) -> DataFrame:
-        return rows.select(*keep, *(F.col(name).alias(f"{name}_{suffix}") for name in ("id", "text", *FIELDS)))
-
-    repeated = side(firsts.where(F.col("copies") > 1), "a", "content")
-    equal = lookup(side(flat.withColumnRenamed("customer_id", "id"), "b", "content"), repeated, "content", "inner")
-
-    shared = firsts.groupBy("text").count().where(F.col("count") > 1).select("text", "text")
-    alike = near_texts(firsts, "text").union(shared)
-    for suffix in ("a", "b"):
-        alike = lookup(materialize(alike), side(firsts, suffix), f"text_{suffix}", "inner")
-    pairs = equal.drop("content").unionByName(alike)
-    return pairs.where((F.col("text_a") < F.col("text_b")) | (F.col("id_a") < F.col("id_b")))
+    complete = records.dropna(subset=list(_TYPED_FIELDS)).withColumn("text", F.concat_ws(" ", *_TYPED_FIELDS))
+    shared = complete.groupBy("text").agg(F.sum("copies").alias("people")).where(F.col("people") > 1)
+    pairs = near_texts(complete, "text").union(shared.select("text", "text"))
+    for side in ("a", "b"):
+        holders = complete.select(*(F.col(name).alias(f"{name}_{side}") for name in ("id", "text", *FIELDS)))
+        pairs = lookup(holders, materialize(pairs), f"text_{side}", "inner")
+    return pairs.where((F.col("text_a") < F.col("text_b")) | (F.col("id_a") <= F.col("id_b")))
 
 
 def _outcome(name: str, a: Column, b: Column) -> Column:
@@ -138,8 +138,8 @@ def _tagged(name: str, value: Column) -> Column:
 
 def _compare(pairs: DataFrame, records: DataFrame, population: int) -> DataFrame:
     """Each pair's outcome per field, and its `rarity`: minus the log of the chance to share what it shares."""
-    values = F.array(*(_tagged(name, F.col("record")[name]) for name in FIELDS))
-    frequencies = materialize(records.select(F.explode(values).alias("value")).groupBy("value").count())
+    values = F.array(*(_tagged(name, F.col(name)) for name in FIELDS))
+    frequencies = records.select(F.explode(values).alias("value")).groupBy("value").count()
     sides = {name: (F.col(f"{name}_a"), F.col(f"{name}_b")) for name in FIELDS}
     agreements = pairs.select(
         "id_a",
@@ -148,13 +148,14 @@ def _compare(pairs: DataFrame, records: DataFrame, population: int) -> DataFrame
         F.explode(F.array(*(F.when(a == b, _tagged(name, a)) for name, (a, b) in sides.items()))).alias("value"),
     )
     rarity = F.sum(F.coalesce(F.log(population / F.col("count")), F.lit(0.0))).alias("rarity")
-    return lookup(materialize(agreements), frequencies, "value").groupBy("id_a", "id_b", *FIELDS).agg(rarity)
+    weighed = lookup(materialize(agreements), materialize(frequencies), "value")
+    return weighed.groupBy("id_a", "id_b", *FIELDS).agg(rarity)
 
 
-def _stranger_outcomes(records: DataFrame) -> DataFrame:
-    """The outcomes of comparing each record with an arbitrary other one: its neighbour in a shuffled order."""
-    paired = next_within(records, [], [F.xxhash64("customer_id")], "record", "other")
-    return paired.select(*(_outcome(name, F.col("record")[name], F.col("other")[name]) for name in FIELDS))
+def _stranger_outcomes(records: DataFrame, population: int) -> DataFrame:
+    """The outcomes of comparing each record with an arbitrary other one: the next in a small random group."""
+    group = Window.partitionBy(F.pmod(F.xxhash64("id"), F.lit(population // _STRANGERS_PER_GROUP + 1))).orderBy("id")
+    return records.select(*(_outcome(name, F.col(name), F.lead(name).over(group)) for name in FIELDS))
 
 
 def _fit(compared: DataFrame, strangers: DataFrame, population: int) -> LinkageModel:

@@ -40,14 +40,15 @@ def forecast_units(monthly: DataFrame, first_month: date, months: int) -> DataFr
     series = series.withColumn("known", F.when(time.between(-months_used, -1), units))
 
     middle_of_year = F.floor(time / 12) * 12 + 5.5
-    line = F.regr_intercept("known", middle_of_year).over(category) + time * F.regr_slope("known", middle_of_year).over(category)
-    series = series.withColumn("trend", F.greatest(F.coalesce(line, F.mean("known").over(category)), F.lit(0.0)))
+    intercept, slope = (fit("known", middle_of_year).over(category) for fit in (F.regr_intercept, F.regr_slope))
+    trend = F.coalesce(intercept + time * slope, F.mean("known").over(category))
+    series = series.withColumn("trend", F.greatest(trend, F.lit(0.0)))
 
     same_month = Window.partitionBy("category", F.pmod(time, F.lit(12)))
     expected = F.sum(F.when(F.col("known").isNotNull(), F.col("trend"))).over(same_month)
     season = F.coalesce(share(F.sum("known").over(same_month), expected), F.lit(1.0))
     return (
-        series.withColumn("forecast_units", F.col("trend") * season)
+        series.withColumns({"order_month": F.add_months(start, time), "forecast_units": F.col("trend") * season})
         .where(time >= 0)
-        .select("category", F.add_months(start, time).alias("order_month"), units.alias("actual_units"), "forecast_units")
+        .select("category", "order_month", units.alias("actual_units"), "forecast_units")
     )

@@ -4,7 +4,9 @@ Products that are often ordered together with what a customer owns come first. E
 after those by its number of buyers, so a list is only short if the customer already has nearly everything.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.baskets.pairs import Baskets, ordered_products, pairs_with_item_counts
@@ -13,6 +15,7 @@ from cupel.functions.text import match_key
 from cupel.operators.joins import lookup
 from cupel.operators.ordering import number_rows
 from cupel.operators.shaping import labelled, spread, stack
+from cupel.operators.skew import HotKeys
 from cupel.sources.scratch import materialize
 
 # A rule "who orders a also orders b" needs this many shared orders and this confidence, in parts per million.
@@ -29,46 +32,59 @@ _RANKS_PER_ROW = 10_000
 def recommend(sales: DataFrame, places: int) -> DataFrame:
     """For each customer in the clean `sales`, the best `places` of the products that only others have bought."""
     sales = sales.dropna(subset=["sls_cust_id", "sls_prd_key"])
-    bought = sales.select(F.col("sls_cust_id").alias("customer_id"), match_key("sls_prd_key").alias("product")).distinct()
-    bought = materialize(bought)
+    purchases = sales.select(F.col("sls_cust_id").alias("customer_id"), match_key("sls_prd_key").alias("product"))
+    bought = materialize(purchases.distinct())
     # From here on a product is known by its rank in popularity.
     ranks = number_rows(bought.groupBy("product").count(), [-F.col("count"), "product"], "rank").drop("count")
-    rules = materialize(lookup(_rules(sales), ranks.toDF("rank", "offer"), "offer", "inner").drop("offer"))
-
-    offers = stack(
-        [
-            lookup(spread(bought, "customer_id", "product"), rules, "product", "inner"),
-            labelled(_popular_offers(bought, ranks.count(), places), confidence=0),
-            labelled(lookup(bought, ranks, "product", "inner"), is_owned=True),
-        ]
-    )
-    scores = offers.groupBy("customer_id", "rank").agg(F.sum("confidence").alias("score"), F.count("is_owned").alias("owned"))
-    # Filtering on the position right away lets every task cut its rows down to the best few before the shuffle.
-    position = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "rank"))
-    best = scores.where(F.col("owned") == 0).withColumn("position", position).where(F.col("position") <= places)
-    named = lookup(materialize(best.select("customer_id", "position", "rank")), ranks, "rank", "inner")
-    return named.select("customer_id", "position", F.col("product").alias("product_number"))
+    owned = lookup(bought, ranks, "product", "inner").drop("product")
+    rules, products = _rules(sales, ranks), ranks.count()
+
+    def best_offers(owned: DataFrame, *layout: str) -> DataFrame:
+        owned = spread(owned, *layout)
+        by_rule = lookup(owned, rules, "rank", "inner").select("customer_id", "offer", "confidence")
+        popular = _popular_offers(owned, products, places, layout).withColumn("confidence", F.lit(0))
+        ruled_out = labelled(owned.withColumnRenamed("rank", "offer"), is_owned=True)
+        return _best(stack([by_rule, popular, ruled_out]), places)
 
+    # Offers far outnumber purchases. Gathering a customer's purchases in one task spares shuffling their offers.
+    hot = HotKeys.find(bought, F.col("customer_id"))
+    is_hot = hot.contain(F.col("customer_id"))
+    best = best_offers(owned.where(~is_hot), "customer_id")
+    if hot:
+        best = best.unionByName(best_offers(owned.where(is_hot), "customer_id", "rank"))
+    named = lookup(materialize(best), ranks.toDF("offer", "product_number"), "offer", "inner")
+    return named.select("customer_id", "position", "product_number")
 
-def _rules(sales: DataFrame) -> DataFrame:
-    """Rules from a `product` to an `offer`. The least confidence bounds their number by the product's basket size."""
+
+def _rules(sales: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Rules from a product's `rank` to an `offer`. The least confidence bounds their number by its basket size."""
     pairs = pairs_with_item_counts(Baskets.gather(ordered_products(sales)), _LEAST_SHARED_ORDERS)
-    directions = [
-        F.struct(
-            F.col(product).alias("product"),
-            F.col(offer).alias("offer"),
-            whole_quotient(F.col("baskets") * _CERTAINTY, F.col(f"baskets_{product}") + _DOUBT_ORDERS).alias("confidence"),
-        )
-        for product, offer in (("a", "b"), ("b", "a"))
-    ]
-    return materialize(pairs.select(F.inline(F.array(*directions))).where(F.col("confidence") >= _LEAST_CONFIDENCE))
-
-
-def _popular_offers(bought: DataFrame, products: int, places: int) -> DataFrame:
+
+    def rule(product: str, other: str) -> Column:
+        confidence = whole_quotient(F.col("baskets") * _CERTAINTY, F.col(f"baskets_{product}") + _DOUBT_ORDERS)
+        return F.struct(F.col(product).alias("product"), F.col(other).alias("other"), confidence.alias("confidence"))
+
+    rules = pairs.select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
+    rules = materialize(rules.where(F.col("confidence") >= _LEAST_CONFIDENCE))
+    ranked = lookup(lookup(rules, ranks, "product"), ranks.toDF("offer", "other"), "other", keys_like=rules)
+    return materialize(ranked.select("rank", "offer", "confidence"))
+
+
+def _popular_offers(owned: DataFrame, products: int, places: int, layout: Sequence[str]) -> DataFrame:
     """For each customer, enough of the most popular ranks that `places` of them must be new."""
-    last, first = F.col("last"), F.col("first")
-    needs = bought.groupBy("customer_id").agg(F.least(F.count("*") + places, F.lit(products)).alias("last"))
-    # A shared account can own most of the catalog, so its ranks are listed in pieces, by different tasks.
-    pieces = needs.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))))
+    first, last = F.col("rank"), F.col("last")
+    needs = owned.groupBy("customer_id").agg(F.least(F.count("*") + places, F.lit(products)).alias("last"))
+    # A shared account can own most of the catalog, so the ranks are listed in pieces.
+    pieces = needs.withColumn("rank", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))))
     ranks = F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, last))
-    return spread(pieces, "customer_id", "first").select("customer_id", F.explode(ranks).alias("rank"))
+    return spread(pieces, *layout).select("customer_id", F.explode(ranks).alias("offer"))
+
+
+def _best(offers: DataFrame, places: int) -> DataFrame:
+    scores = offers.groupBy("customer_id", "offer").agg(
+        F.sum("confidence").alias("score"), F.count("is_owned").alias("owned")
+    )
+    # Filtering on the position right away lets every task cut its rows down to the best few before any shuffle.
+    position = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "offer"))
+    placed = scores.where(F.col("owned") == 0).select("customer_id", "offer", position.alias("position"))
+    return placed.where(F.col("position") <= places)

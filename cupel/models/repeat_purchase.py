@@ -29,8 +29,8 @@ def repeat_probabilities(sales: DataFrame, cutoff: date, months: int) -> DataFra
 
     examples, returned = training.agg(F.count("*"), F.count_if("ordered_again")).first()
     if 0 < returned < examples:
-        logistic = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=0.001, predictionCol="probability")
-        predicted = logistic.fit(training).transform(current)
+        logistic = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=0.001)
+        predicted = logistic.setPredictionCol("probability").fit(training).transform(current)
     else:
         # With one outcome or none there is nothing to tell customers apart by.
         predicted = current.withColumn("probability", F.lit((returned + 1) / (examples + 2)))

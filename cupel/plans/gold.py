@@ -52,6 +52,7 @@ MEASURE_COLUMNS = {
     "quantity": "sls_quantity",
     "price": "sls_price",
 }
+FACT = "fact_sales"
 FACT_COLUMNS = ("order_number", "product_key", "customer_key", *MEASURE_COLUMNS)
 
 # The dimension columns that the wide reporting table adds to the fact.
@@ -176,13 +177,17 @@ class Star:
     def __init__(self, silver: Layer):
         self._silver = silver
 
+    def rows(self, dimension: Dimension) -> DataFrame:
+        """A dimension without its surrogate key, which saves sorting it."""
+        return dimension.build_rows(self._silver)
+
     def keyed(self, dimension: Dimension, columns: Sequence[str] | None = None) -> DataFrame:
         """A dimension, or some of its `columns`, under its key, which has no gaps and so shifts as data changes."""
         columns = columns or dimension.columns
         # Rows that agree up to the last column shown can swap keys unnoticed, so the sort can end there.
         shown = [place for place, name in enumerate(dimension.key_order) if name in columns]
         order = dimension.key_order[: max(shown, default=0) + 1]
-        rows = dimension.build_rows(self._silver).select(*dict.fromkeys([*order, *columns]))
+        rows = self.rows(dimension).select(*dict.fromkeys([*order, *columns]))
         return number_rows(rows, order, dimension.key).select(dimension.key, *columns)
 
     def lines(self) -> DataFrame:
@@ -198,8 +203,7 @@ class Star:
             wanted.append(dimension.key)
             entries = keyed.select(natural_key, *wanted, F.lit(1).alias("_rows"))
         else:
-            rows = dimension.build_rows(self._silver)
-            entries = materialize(rows.groupBy(natural_key, *wanted).agg(F.count("*").alias("_rows")))
+            entries = materialize(self.rows(dimension).groupBy(natural_key, *wanted).agg(F.count("*").alias("_rows")))
         return Link(dimension.line_column, wanted, entries)
 
     def links(self, *attributes: str) -> list[Link]:
@@ -221,6 +225,16 @@ class Star:
         # The narrower customer columns go first, as they are carried through the second join.
         return products.attach(customers.attach(lines), keys_like=lines)
 
+    def row_counts(self) -> dict[str, DataFrame]:
+        """For each dimension and the fact, a single row that says how many rows it has."""
+        products, customers = self.links()
+        lines = self.lines()
+        return {
+            CUSTOMER_DIMENSION.name: customers.count_all("rows"),
+            PRODUCT_DIMENSION.name: products.count_all("rows"),
+            FACT: products.attach(customers.attach(lines), keys_like=lines).agg(total("copies").alias("rows")),
+        }
+
     def fact_sales(self) -> DataFrame:
         """Every sales line with the keys of its customer and its product's current version, null if unknown."""
         return self.facts("product_key", "customer_key").select(*FACT_COLUMNS)

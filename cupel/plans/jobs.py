@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from cupel.operators.shaping import labelled, merge_by_key, stack
 from cupel.plans.bronze_load import load_bronze, read_extract
-from cupel.plans.gold import CUSTOMER_DIMENSION, PRODUCT_DIMENSION, Star, read_star
+from cupel.plans.dictionary import describe_star
+from cupel.plans.gold import CUSTOMER_DIMENSION, FACT, PRODUCT_DIMENSION, Star, read_star
 from cupel.plans.loading import FAILED, LoadFailed, audit_trail, report_of
 from cupel.plans.silver import silver_layer
 from cupel.plans.silver_load import load_silver, resume_silver
-from cupel.plans.views import FACT_VIEW, publish_views, read_view, wide_sales_from_views
-from cupel.plans.workflows import append_with_checks, run_warehouse
+from cupel.plans.views import publish_views, read_view, wide_sales_from_views
+from cupel.plans.workflows import STORED_PREFIX, append_with_checks, run_warehouse, store_star
 from cupel.quality.profiles import gap_counts
 from cupel.schemas import (
     BIGINT,
@@ -45,6 +46,13 @@ from cupel.sources.scratch import scratch_folder, small_frame
 from cupel.sources.tables import stored
 from cupel.sources.warehouse import Warehouse, named_scratch_warehouse, scratch_warehouse
 
+# How to tell, in each part of the star, a row that found no partner in a lookup.
+_UNMATCHED = {
+    CUSTOMER_DIMENSION.name: "country IS NULL",
+    PRODUCT_DIMENSION.name: "category IS NULL",
+    FACT: "product_key IS NULL OR customer_key IS NULL",
+}
+
 
 def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
     """Install a warehouse, fill its bronze layer, reset it, and list the columns of the tables it then has."""
@@ -250,18 +258,31 @@ def gold_publish_views(spark: SparkSession, data_dir: str, load_time: datetime =
     return small_frame(spark, records, schema)
 
 
-def _view_completeness(warehouse: Warehouse, stage: int) -> list[tuple]:
-    """Per view, its rows and how many of them found no partner in a lookup."""
-    gaps = {
-        CUSTOMER_DIMENSION.name: F.isnull("country"),
-        PRODUCT_DIMENSION.name: F.isnull("category"),
-        FACT_VIEW: F.isnull("product_key") | F.isnull("customer_key"),
-    }
+def gold_store_star(spark: SparkSession, data_dir: str, load_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Write the star as three tables, for data too large to rebuild per query, and count their rows and gaps."""
+    warehouse = scratch_warehouse(spark)
+    warehouse.attach_bronze(data_dir)
+    load_silver(warehouse, load_time)
+    return stack(
+        labelled(_completeness(view, table.read()), table_name=STORED_PREFIX + view)
+        for view, table in store_star(warehouse).items()
+    )
+
+
+def gold_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type and meaning of every gold column, with how often it is null, for those who query the star."""
+    return describe_star(read_star(spark, data_dir))
+
 
+def _completeness(view: str, rows: DataFrame) -> DataFrame:
+    return rows.agg(F.count("*").alias("row_count"), F.count_if(F.expr(_UNMATCHED[view])).alias("incomplete_rows"))
+
+
+def _view_completeness(warehouse: Warehouse, stage: int) -> list[tuple]:
     def count(view: str) -> tuple:
-        return stage, view, *read_view(warehouse, view).agg(F.count("*"), F.count_if(gaps[view])).first()
+        return stage, view, *_completeness(view, read_view(warehouse, view)).first()
 
-    return side_by_side(warehouse.spark, count, gaps)
+    return side_by_side(warehouse.spark, count, _UNMATCHED)
 
 
 def _refresh(spark: SparkSession, data_dir: str, name: str, load_time: datetime, strict: bool = False) -> DataFrame:
@@ -277,7 +298,8 @@ def _restore(archive: DataFrame) -> dict[date, str]:
 def _ingest(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """For each named table, store and return the good lines of all its files, however many lines are bad."""
     wanted = F.col("extract_name").isin(*(EXTRACT_NAMES[name] for name in names))
-    deliveries = [find_files(spark, folder) for folder in _restore(read_archive(spark, data_dir).where(wanted)).values()]
+    source_dirs = _restore(read_archive(spark, data_dir).where(wanted))
+    deliveries = [find_files(spark, folder) for folder in source_dirs.values()]
 
     def ingest(name: str) -> DataFrame:
         lines = read_extract(spark, [path for files in deliveries for path in files[name]], name)

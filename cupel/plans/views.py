@@ -7,10 +7,13 @@ A stored view is SQL text and can't write intermediate results, so it can't use
 from pyspark.sql import DataFrame
 
 from cupel.functions.text import UNKNOWN
+from cupel.operators.joins import lookup
+from cupel.plans.dictionary import DESCRIPTIONS
 from cupel.plans.gold import (
     CUSTOMER_COLUMNS,
     CUSTOMER_DIMENSION,
     DIMENSIONS,
+    FACT,
     FACT_COLUMNS,
     MEASURE_COLUMNS,
     PRODUCT_COLUMNS,
@@ -18,14 +21,12 @@ from cupel.plans.gold import (
     WIDE_ATTRIBUTES,
     Dimension,
 )
-from cupel.operators.joins import lookup
 from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, GOLD, LOCATIONS, PRODUCTS, SALES, SILVER
 from cupel.session import side_by_side
+from cupel.sources.catalog import quoted
 from cupel.sources.scratch import materialize
 from cupel.sources.warehouse import Warehouse
 
-FACT_VIEW = "fact_sales"
-
 # A view numbers its rows in up to 2 ** 12 ranges at once.
 _RANGE_BITS = 12
 
@@ -36,10 +37,11 @@ def publish_views(warehouse: Warehouse) -> None:
     definitions = {
         CUSTOMER_DIMENSION.name: _customer_view(silver),
         PRODUCT_DIMENSION.name: _product_view(silver),
-        FACT_VIEW: _fact_view(silver, gold),
+        FACT: _fact_view(silver, gold),
     }
     for name, query in definitions.items():
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {gold}.{name} AS {query}")
+        columns = ", ".join(f"{column} COMMENT {quoted(meaning)}" for column, meaning in DESCRIPTIONS[name].items())
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {gold}.{name} ({columns}) AS {query}")
 
 
 def read_view(warehouse: Warehouse, name: str) -> DataFrame:
@@ -49,7 +51,7 @@ def read_view(warehouse: Warehouse, name: str) -> DataFrame:
 
 def wide_sales_from_views(warehouse: Warehouse) -> DataFrame:
     """The fact view joined to both dimension views by surrogate key. Silver must not be reloaded meanwhile."""
-    names = [FACT_VIEW, *(dimension.name for dimension in DIMENSIONS)]
+    names = [FACT, *(dimension.name for dimension in DIMENSIONS)]
     fact, *dimension_rows = side_by_side(warehouse.spark, lambda name: materialize(read_view(warehouse, name)), names)
     wide = fact
     for dimension, rows in zip(DIMENSIONS, dimension_rows, strict=True):

@@ -1,22 +1,26 @@
-"""Loads and checks put together: the nightly run from files to gold, and the hand-run load of silver."""
+"""Loads and checks put together: the nightly run from files to gold, storing gold, and the hand-run load."""
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from cupel.plans.bronze_load import load_bronze
+from cupel.plans.gold import DIMENSIONS, FACT, Star
 from cupel.plans.loading import LoadReport
 from cupel.plans.silver import silver_layer
 from cupel.plans.silver_load import load_silver
 from cupel.plans.views import publish_views
 from cupel.quality.report import REPORT_SCHEMA, Inspection
-from cupel.schemas import BRONZE, CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, SILVER
+from cupel.schemas import BRONZE, CATEGORIES, CUSTOMERS, DEMOGRAPHICS, GOLD, LOCATIONS, PRODUCTS, SALES, SILVER
 from cupel.session import side_by_side
-from cupel.sources.tables import Table
+from cupel.sources.tables import Draft, Table
 from cupel.sources.warehouse import OPERATIONS, Warehouse
 
+STORED_PREFIX = "stored_"
+
 # Locations are checked against the silver customers, so they wait for them. The other tables stand alone.
 _APPEND_SEQUENCES = ((CUSTOMERS, LOCATIONS), (PRODUCTS,), (SALES,), (DEMOGRAPHICS,), (CATEGORIES,))
 
@@ -50,6 +54,26 @@ def run_warehouse(
     return [bronze_report, silver_report]
 
 
+def store_star(warehouse: Warehouse) -> dict[str, Table]:
+    """Write the rows of each gold view to a table `stored_<view>` beside it, and return the tables by view.
+
+    A view numbers and joins everything again for each query. These tables do that once, and don't follow silver.
+    All three are written before any is switched over, so a failed write leaves their keys in agreement.
+    """
+    star = Star(warehouse.layer(SILVER))
+    builders = {FACT: star.fact_sales, **{dimension.name: partial(star.keyed, dimension) for dimension in DIMENSIONS}}
+
+    def draft(view: str) -> tuple[Table, Draft]:
+        rows = builders[view]()
+        table = warehouse.table(GOLD, STORED_PREFIX + view, rows.schema)
+        return table, table.draft(rows)
+
+    drafts = side_by_side(warehouse.spark, draft, builders)
+    for table, rows in drafts:
+        table.commit(rows)
+    return {view: table for view, (table, _) in zip(builders, drafts, strict=True)}
+
+
 def check_warehouse(warehouse: Warehouse, today: date) -> DataFrame:
     """Run all checks on the stored bronze and silver tables, keep the report and return it."""
     inspection = Inspection(warehouse.layer(BRONZE), warehouse.layer(SILVER), today)

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from cupel.functions.faults import is_implausible_birthdate
 from cupel.functions.text import match_key
-from cupel.operators.ordering import rank_within
+from cupel.operators.ordering import first_per_key, rank_within
 from cupel.operators.shaping import labelled, stack
-from cupel.plans.gold import read_star
+from cupel.plans.gold import Star, read_star
 from cupel.plans.silver import customer_precedence, read_silver, silver_layer
 from cupel.quality import checks, profiles, relationships, sales
+from cupel.quality.deliveries import volume_drift
 from cupel.quality.report import DISPLAYED_TEXT, PRIMARY_KEYS, Inspection
-from cupel.schemas import BRONZE, CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, SILVER
-from cupel.sources.inputs import SNAPSHOT_TIME, Layer, read_bronze
+from cupel.schemas import BRONZE, CATEGORIES, CUSTOMERS, DEMOGRAPHICS, GOLD, LOCATIONS, PRODUCTS, SALES, SILVER
+from cupel.sources.inputs import SNAPSHOT_TIME, Layer, read_archive, read_bronze
 from cupel.sources.tables import Table
 
 # The columns that should hold only a few known values.
@@ -107,6 +108,26 @@ def customer_recency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.withColumn("kept", (F.col("flag_last") == 1) & F.col("cst_id").isNotNull())
 
 
+def preview_latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw record that wins for each customer id, before cleansing. Records without an id form one group."""
+    return first_per_key(read_bronze(spark, data_dir)[CUSTOMERS], ["cst_id"], customer_precedence())
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of every table in all three layers: the first thing to look at after a load."""
+    layers = _layers(spark, data_dir)
+    counts = {(layer, name): rows.groupBy().count() for layer in layers for name, rows in layers[layer].items()}
+    counts |= {(GOLD, name): count for name, count in Star(layers[SILVER]).row_counts().items()}
+    return stack(
+        labelled(count.toDF("row_count"), layer=layer, table_name=name) for (layer, name), count in counts.items()
+    )
+
+
+def check_delivery_volumes(spark: SparkSession, data_dir: str, tolerated_percent: int = 20) -> DataFrame:
+    """Each night's lines per extract against the night before, to catch an export that is missing or cut short."""
+    return volume_drift(read_archive(spark, data_dir), tolerated_percent)
+
+
 def profile_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings in each coded column before and after cleansing, sorted, to see which still need a rule."""
     layers = _layers(spark, data_dir)

@@ -74,9 +74,9 @@ def _statistics(tables: Mapping[str, DataFrame], columns: Sequence[tuple[str, st
 
 def estimated_cardinalities(rows: DataFrame) -> DataFrame:
     """Per column: the exact number of values and an estimate of the distinct ones. Only sketches are shuffled."""
-    partial = rows.groupBy(merge_group()).agg(
-        *(F.struct(F.count(name).alias("filled"), distinct_sketch(name).alias("sketch")).alias(name) for name in rows.columns)
-    )
+
+    def summary(name: str) -> Column:
+        return F.struct(F.count(name).alias("filled"), distinct_sketch(name).alias("sketch")).alias(name)
 
     def merged(name: str) -> Column:
         filled = total(f"{name}.filled")
@@ -87,6 +87,7 @@ def estimated_cardinalities(rows: DataFrame) -> DataFrame:
             F.least(estimate, filled).alias("distinct_estimate"),
         )
 
+    partial = rows.groupBy(merge_group()).agg(*map(summary, rows.columns))
     return partial.agg(F.array(*map(merged, rows.columns)).alias("columns")).select(F.inline("columns"))
 
 

@@ -23,10 +23,10 @@ typed AS (
     FROM cells
 )
 SELECT
-    table_name, column_name, count(*) AS row_count, count(*) - count(value) AS null_count,
+    table_name, column_name, count(is_time) AS row_count, row_count - count(value) AS null_count,
     count(DISTINCT value) AS distinct_count,
     coalesce(min(number)::TEXT, min(shown)) AS min_value,
     coalesce(max(number)::TEXT, max(shown)) AS max_value,
     (max(length(value)) FILTER (NOT is_number AND NOT is_time))::INTEGER AS max_length
-FROM typed
-GROUP BY ALL
+FROM information_schema.columns JOIN load_steps USING (table_name) LEFT JOIN typed USING (table_name, column_name)
+GROUP BY table_name, column_name

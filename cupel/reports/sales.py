@@ -133,7 +133,8 @@ def shipping_times(star: Star) -> DataFrame:
     histogram = materialize(
         star.facts("country")
         .dropna(subset="order_date")
-        .groupBy(month_of("order_date").alias("order_month"), "country", F.when(lead_time >= 0, lead_time).alias("days"))
+        .withColumns({"order_month": month_of("order_date"), "days": F.when(lead_time >= 0, lead_time)})
+        .groupBy(*groups, days)
         .agg(
             total("copies").alias("lines"),
             lines_where(F.isnull("shipping_date")).alias("unshipped"),

@@ -17,11 +17,13 @@ from cupel.sources.spellings import ANY_FIELD, field_pattern
 
 FIELD_COUNT, BAD_VALUE, TOO_LONG = "field_count", "bad_value", "too_long"
 
+_FILE_ENDINGS = ("csv", "csv.gz", "csv.bz2")
+
 
 def find_files(spark: SparkSession, source_dir: str) -> dict[str, list[str]]:
     """The paths that hold each table's extract, in `source_dir` or in one of its folders.
 
-    An extract is the file `<extract>.csv`, or all files in the folder `<extract>` or
+    An extract is the file `<extract>.csv`, which may be compressed, or all files in the folder `<extract>` or
     `extract_name=<extract>`, in any letter case. A table whose extract is missing gets no paths.
     """
     table_of = {extract: table for table, extract in EXTRACT_NAMES.items()}
@@ -29,9 +31,10 @@ def find_files(spark: SparkSession, source_dir: str) -> dict[str, list[str]]:
 
     def search(folder: str, levels: int) -> None:
         for name in list_names(spark, folder):
-            path, plain = f"{folder}/{name}", name.lower()
-            table = table_of.get(plain.removeprefix("extract_name=").removesuffix(".csv"))
-            if table and (plain.endswith(".csv") or list_names(spark, path)):
+            path = f"{folder}/{name}"
+            extract, _, ending = name.lower().removeprefix("extract_name=").partition(".")
+            table = table_of.get(extract)
+            if table and (ending in _FILE_ENDINGS if ending else list_names(spark, path)):
                 found[table].append(path)
             elif levels > 1:
                 search(path, levels - 1)

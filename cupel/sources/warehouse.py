@@ -1,5 +1,6 @@
 """A warehouse: three layers of stored tables under one root folder, optionally named in the catalog."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -25,16 +26,17 @@ class Warehouse:
     """The bronze, silver and gold layers under `root`.
 
     Everything that defines the warehouse's state is in storage, so a new process continues where an earlier
-    one stopped by calling `set_up` on the same root. With a `name`, the layers are also the databases
-    `<name>_bronze`, `<name>_silver` and `<name>_gold`, where analysts can query them with SQL.
+    one stopped by calling `set_up` on the same root. With a `catalog_prefix`, which may be empty, the layers are
+    also the databases `<prefix>bronze`, `<prefix>silver` and `<prefix>gold`, for analysts to query with SQL.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str | None = None):
-        if name is not None and not (name.isascii() and name.isidentifier()):
-            raise ValueError(f"a warehouse name has only letters, digits and underscores, unlike {name!r}")
+    def __init__(self, spark: SparkSession, root: str, catalog_prefix: str | None = None):
+        if not re.fullmatch(r"\w*", catalog_prefix or "", re.ASCII):
+            raise ValueError(f"a catalog prefix has only letters, digits and underscores, unlike {catalog_prefix!r}")
         self.spark = spark
         self.root = absolute(spark, root)
-        self.name = name
+        self.is_in_catalog = catalog_prefix is not None
+        self._catalog_prefix = catalog_prefix
         self._installations = Journal(spark, f"{self.root}/installations")
         self._folder: str | None = None
         self._own_folder: OwnFolder | None = None
@@ -61,7 +63,7 @@ class Warehouse:
             self._installations.record({"folder": installation})
         self._folder = f"{self.root}/{installation}"
         self._tables.clear()
-        if self.name:
+        if self.is_in_catalog:
             self._enter_in_catalog(reset)
         if dropped:
             dropped.remove()
@@ -93,7 +95,7 @@ class Warehouse:
 
     def redefine(self, layer: str, name: str) -> Table:
         """Drop one of the declared tables and define it anew, empty and with today's schema."""
-        if self.name:
+        if self.is_in_catalog:
             catalog.drop(self.spark, self.qualified(layer, name))
         table = self.table(layer, name)
         table.clear()
@@ -106,9 +108,9 @@ class Warehouse:
 
     def databases(self) -> dict[str, str]:
         """The catalog's name for each layer."""
-        if not self.name:
-            raise RuntimeError("a warehouse without a name is not in the catalog")
-        return {layer: f"{self.name}_{layer}" for layer in LAYERS}
+        if not self.is_in_catalog:
+            raise RuntimeError("a warehouse without a catalog prefix is not in the catalog")
+        return {layer: self._catalog_prefix + layer for layer in LAYERS}
 
     def qualified(self, layer: str, name: str) -> str:
         """The catalog's name for a table or view."""
@@ -134,7 +136,7 @@ class Warehouse:
                 self._point_catalog_at(layer, name)
 
     def _point_catalog_at(self, layer: str, name: str) -> None:
-        if self.name and layer in LAYERS:
+        if self.is_in_catalog and layer in LAYERS:
             catalog.point_at(self.qualified(layer, name), self.table(layer, name))
 
 
@@ -149,7 +151,7 @@ def named_scratch_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
 
     DataFrames that were opened from its tables and views stay readable afterwards.
     """
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex}")
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex}_")
     try:
         yield warehouse.set_up()
     finally:

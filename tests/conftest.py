@@ -8,13 +8,16 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cupel.session import build_session
-from tests.support import AS_IF_LARGE, settings
+from cupel.sources.warehouse import Warehouse, named_scratch_warehouse
+from tests.awkward import awkward_tables
+from tests.support import AS_IF_LARGE, settings, write_data_folder
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
-        "local[*]",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
@@ -44,3 +47,20 @@ def small_data() -> str:
 @pytest.fixture(scope="session")
 def medium_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def warehouse(spark: SparkSession) -> Iterator[Warehouse]:
+    """An empty warehouse that is in the catalog."""
+    with named_scratch_warehouse(spark) as named:
+        yield named

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cupel.schemas import ARCHIVE_NAME, ARCHIVE_SCHEMA, BRONZE_SCHEMAS, CHANGE_BATCH_NAMES
+from cupel.schemas import ARCHIVE_NAME, ARCHIVE_SCHEMA, BRONZE_SCHEMAS, CHANGE_BATCH_NAMES, EXTRACT_NAMES
 from cupel.session import BROADCAST_BYTES, HOT_KEY_ROWS
 from cupel.sources.scratch import small_frame
 
@@ -66,6 +66,16 @@ def write_data_folder(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def write_extracts(folder: Path, **lines: Iterable[str] | None) -> str:
+    """A source folder with these lines per table. Other tables get only a header, and None leaves the file out."""
+    folder.mkdir(parents=True)
+    for name, extract in EXTRACT_NAMES.items():
+        if (content := lines.get(name, [])) is not None:
+            text = "\r\n".join([",".join(BRONZE_SCHEMAS[name].names), *content])
+            (folder / f"{extract}.csv").write_bytes(text.encode())
+    return str(folder)
+
+
 def sql_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection in which a data folder's tables are views."""
     connection = duckdb.connect()
