@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.sources.archive import data_lines
-from cupel.sources.extracts import judge_lines
+from cupel.sources.extracts import validate_lines
 
 
 def changed_lines(archive: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def changed_lines(archive: DataFrame) -> DataFrame:
         F.count_if(~is_later).alias("copies_before"), F.count_if(is_later).alias("copies_after")
     )
     # Few lines change from night to night, so only those are parsed.
-    changes = judge_lines(counts.where(F.col("copies_before") != F.col("copies_after")))
+    changes = validate_lines(counts.where(F.col("copies_before") != F.col("copies_after")))
     return changes.where(F.col("reason").isNull()).drop("reason").withColumnRenamed("later_date", "delivery_date")
 
 

@@ -7,7 +7,7 @@ SELECT
     later AS delivery_date, extract_name, line_text,
     count(*) FILTER (lines.delivery_date = earlier) AS copies_before,
     count(*) FILTER (lines.delivery_date = later) AS copies_after
-FROM judged_lines AS lines JOIN nights ON lines.delivery_date BETWEEN earlier AND later
+FROM validated_lines AS lines JOIN nights ON lines.delivery_date BETWEEN earlier AND later
 WHERE reason IS NULL
 GROUP BY later, extract_name, line_text
 HAVING copies_before <> copies_after

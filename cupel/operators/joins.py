@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
 from cupel.operators.skew import HotKeys
-from cupel.session import BROADCAST_BYTES, setting
+from cupel.session import BROADCAST_BYTES, setting, shuffle_partitions, side_by_side
 from cupel.sources.scratch import materialize
 
 # What Spark's in-memory row format spends on each field and each row, besides the bytes of text.
@@ -28,11 +28,16 @@ def lookup(
         raise ValueError(f"a lookup is a left or an inner join, not {how!r}")
     if _spark_will_broadcast(table):
         return rows.join(table, key, how)
-    if measured_bytes(table) <= setting(rows.sparkSession, BROADCAST_BYTES):
+    spark, size = rows.sparkSession, measured_bytes(table)
+    limit = setting(spark, BROADCAST_BYTES)
+    if size <= limit:
         return rows.join(F.broadcast(table), key, how)
     table = table.where(F.col(key).isNotNull())
-    hot_in_rows = HotKeys.find(rows if keys_like is None else keys_like, F.col(key))
-    return _sliced_join(rows, table, key, how, hot_in_rows, HotKeys.find(table, F.col(key)))
+    sides = (rows if keys_like is None else keys_like, table)
+    hot_in_rows, hot_in_table = side_by_side(spark, lambda side: HotKeys.find(side, F.col(key)), sides)
+    # Hashing each partition of the table spares sorting the rows, if a partition is small enough for memory.
+    method = "shuffle_hash" if size <= limit * shuffle_partitions(spark) else "merge"
+    return _sliced_join(rows, table, key, how, method, hot_in_rows, hot_in_table)
 
 
 def flag_known(
@@ -115,7 +120,7 @@ def _spark_will_broadcast(table: DataFrame) -> bool:
 
 
 def _sliced_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str, hot_in_rows: HotKeys, hot_in_table: HotKeys
+    rows: DataFrame, table: DataFrame, key: str, how: str, method: str, hot_in_rows: HotKeys, hot_in_table: HotKeys
 ) -> DataFrame:
     value, slice_columns = F.col(key), []
     if hot_in_rows:
@@ -126,7 +131,7 @@ def _sliced_join(
         slice_columns.append("_table_slice")
         table = table.withColumn("_table_slice", hot_in_table.one_slice(value))
         rows = rows.withColumn("_table_slice", hot_in_table.every_slice(value))
-    joined = rows.join(table.withColumn("_found", F.lit(True)), [key, *slice_columns], how)
+    joined = rows.join(table.withColumn("_found", F.lit(True)).hint(method), [key, *slice_columns], how)
     if hot_in_table:
         # Such a key certainly has matches, so a copy that met an empty slice is not an unmatched row.
         joined = joined.where(F.col("_found").isNotNull() | ~hot_in_table.contain(value))

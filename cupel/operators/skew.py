@@ -36,22 +36,11 @@ class HotKeys:
         fewest_rows = max(setting(spark, HOT_KEY_ROWS), 1)
         all_slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
         fraction = min(1.0, _ROWS_TO_SEE / fewest_rows)
-        largest = (
-            rows.select(key.alias("key"))
-            .sample(fraction, seed=0)
-            .rollup("key")
-            .agg(F.grouping("key").alias("is_total"), F.count("*").alias("seen"))
-            .orderBy(F.desc("is_total"), F.desc("seen"))
-            .take(all_slices + 1)
-        )
-        if not largest:
-            return cls()
-        everything, *keys = largest
-        slice_size = max(everything.seen / all_slices, fewest_rows * fraction)
+        counts = rows.select(key.alias("key")).sample(fraction, seed=0).groupBy("key").count()
+        slice_size = counts.agg(F.greatest(F.sum("count") / all_slices, F.lit(fewest_rows * fraction))).scalar()
+        hot = counts.select("key", (F.col("count") / slice_size).alias("slices")).where(F.col("slices") > 1)
         # Powers of two leave few distinct counts, which keeps the expression in `slices` short.
-        return cls(
-            {row.key: 2 ** math.ceil(math.log2(row.seen / slice_size)) for row in keys if row.seen > slice_size}
-        )
+        return cls({value: 2 ** math.ceil(math.log2(slices)) for value, slices in hot.collect()})
 
     def __bool__(self) -> bool:
         return bool(self.slice_counts)

@@ -15,7 +15,7 @@ from cupel.functions.text import match_key, prefer_known
 from cupel.operators.joins import lookup
 from cupel.operators.ordering import number_rows
 from cupel.plans.silver import current_products, read_silver
-from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
+from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, WIDE_ATTRIBUTES
 from cupel.session import side_by_side
 from cupel.sources.inputs import Layer
 from cupel.sources.scratch import materialize
@@ -55,12 +55,6 @@ MEASURE_COLUMNS = {
 FACT = "fact_sales"
 FACT_COLUMNS = ("order_number", "product_key", "customer_key", *MEASURE_COLUMNS)
 
-# The dimension columns that the wide reporting table adds to the fact.
-WIDE_ATTRIBUTES = (
-    *("customer_id", "country", "marital_status", "gender", "birthdate"),
-    *("product_number", "product_name", "category", "subcategory", "product_line", "cost"),
-)
-
 
 def customer_rows(silver: Layer) -> DataFrame:
     """The customer dimension without its key. The CRM is the master; the ERP adds to it and fills in gender."""

@@ -18,7 +18,7 @@ from cupel.plans.loading import FAILED, LoadFailed, audit_trail, report_of
 from cupel.plans.silver import silver_layer
 from cupel.plans.silver_load import load_silver, resume_silver
 from cupel.plans.views import publish_views, read_view, wide_sales_from_views
-from cupel.plans.workflows import STORED_PREFIX, append_with_checks, run_warehouse, store_star
+from cupel.plans.workflows import append_with_checks, export_wide_sales, run_warehouse, store_star
 from cupel.quality.profiles import gap_counts
 from cupel.schemas import (
     BIGINT,
@@ -34,13 +34,14 @@ from cupel.schemas import (
     PRODUCTS,
     SALES,
     SILVER,
+    STORED_PREFIX,
     TEXT,
     schema_of,
 )
 from cupel.session import side_by_side
 from cupel.sources.archive import data_lines, delivery_of, restore_deliveries
 from cupel.sources.catalog import describe_tables
-from cupel.sources.extracts import find_files, judge_lines
+from cupel.sources.extracts import find_files, validate_lines
 from cupel.sources.inputs import SNAPSHOT_TIME, read_archive, read_bronze, read_changes
 from cupel.sources.scratch import scratch_folder, small_frame
 from cupel.sources.tables import stored
@@ -89,7 +90,7 @@ def bronze_ingest_erp(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_reject_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine: every delivered line that doesn't fit its table, with the reason."""
     lines = data_lines(read_archive(spark, data_dir)).drop("line_no")
-    return stored(judge_lines(lines).where(F.col("reason").isNotNull()), "rejected_lines")
+    return stored(validate_lines(lines).where(F.col("reason").isNotNull()), "rejected_lines")
 
 
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +242,7 @@ def gold_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_sales_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the star as one reporting table, with each fact's customer and product attributes."""
-    return stored(read_star(spark, data_dir).wide_sales(), "sales_wide")
+    return export_wide_sales(scratch_warehouse(spark), read_star(spark, data_dir))
 
 
 def gold_publish_views(spark: SparkSession, data_dir: str, load_time: datetime = SNAPSHOT_TIME) -> DataFrame:

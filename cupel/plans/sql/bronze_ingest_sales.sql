@@ -3,5 +3,5 @@ SELECT
     try_cast(fields[4] AS INTEGER) AS sls_order_dt, try_cast(fields[5] AS INTEGER) AS sls_ship_dt,
     try_cast(fields[6] AS INTEGER) AS sls_due_dt, try_cast(fields[7] AS INTEGER) AS sls_sales,
     try_cast(fields[8] AS INTEGER) AS sls_quantity, try_cast(fields[9] AS INTEGER) AS sls_price
-FROM judged_lines
+FROM validated_lines
 WHERE extract_name = 'sales_details' AND reason IS NULL

@@ -1,7 +1,7 @@
 WITH files AS (
     SELECT delivery_date, extract_name, file_no, count(line_text) - count(reason) AS good, count(reason) AS bad
     FROM (SELECT DISTINCT delivery_date, extract_name, file_no FROM extract_lines)
-    LEFT JOIN judged_lines USING (delivery_date, extract_name, file_no)
+    LEFT JOIN validated_lines USING (delivery_date, extract_name, file_no)
     GROUP BY ALL
 ),
 attempts AS (

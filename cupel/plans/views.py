@@ -18,10 +18,9 @@ from cupel.plans.gold import (
     MEASURE_COLUMNS,
     PRODUCT_COLUMNS,
     PRODUCT_DIMENSION,
-    WIDE_ATTRIBUTES,
     Dimension,
 )
-from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, GOLD, LOCATIONS, PRODUCTS, SALES, SILVER
+from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, GOLD, LOCATIONS, PRODUCTS, SALES, SILVER, WIDE_ATTRIBUTES
 from cupel.session import side_by_side
 from cupel.sources.catalog import quoted
 from cupel.sources.scratch import materialize

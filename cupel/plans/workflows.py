@@ -14,13 +14,23 @@ from cupel.plans.silver import silver_layer
 from cupel.plans.silver_load import load_silver
 from cupel.plans.views import publish_views
 from cupel.quality.report import REPORT_SCHEMA, Inspection
-from cupel.schemas import BRONZE, CATEGORIES, CUSTOMERS, DEMOGRAPHICS, GOLD, LOCATIONS, PRODUCTS, SALES, SILVER
+from cupel.schemas import (
+    BRONZE,
+    CATEGORIES,
+    CUSTOMERS,
+    DEMOGRAPHICS,
+    GOLD,
+    LOCATIONS,
+    PRODUCTS,
+    SALES,
+    SILVER,
+    STORED_PREFIX,
+    WIDE_SALES,
+)
 from cupel.session import side_by_side
-from cupel.sources.tables import Draft, Table
+from cupel.sources.tables import Table
 from cupel.sources.warehouse import OPERATIONS, Warehouse
 
-STORED_PREFIX = "stored_"
-
 # Locations are checked against the silver customers, so they wait for them. The other tables stand alone.
 _APPEND_SEQUENCES = ((CUSTOMERS, LOCATIONS), (PRODUCTS,), (SALES,), (DEMOGRAPHICS,), (CATEGORIES,))
 
@@ -62,16 +72,18 @@ def store_star(warehouse: Warehouse) -> dict[str, Table]:
     """
     star = Star(warehouse.layer(SILVER))
     builders = {FACT: star.fact_sales, **{dimension.name: partial(star.keyed, dimension) for dimension in DIMENSIONS}}
-
-    def draft(view: str) -> tuple[Table, Draft]:
-        rows = builders[view]()
-        table = warehouse.table(GOLD, STORED_PREFIX + view, rows.schema)
-        return table, table.draft(rows)
-
-    drafts = side_by_side(warehouse.spark, draft, builders)
-    for table, rows in drafts:
-        table.commit(rows)
-    return {view: table for view, (table, _) in zip(builders, drafts, strict=True)}
+    tables = {view: warehouse.table(GOLD, STORED_PREFIX + view) for view in builders}
+    drafts = side_by_side(warehouse.spark, lambda view: tables[view].draft(builders[view]()), tables)
+    for table, draft in zip(tables.values(), drafts, strict=True):
+        table.commit(draft)
+    return tables
+
+
+def export_wide_sales(warehouse: Warehouse, star: Star | None = None) -> DataFrame:
+    """Replace the gold table `sales_wide` with the wide form of a star, by default the warehouse's, and read it."""
+    table = warehouse.table(GOLD, WIDE_SALES)
+    table.replace((star or Star(warehouse.layer(SILVER))).wide_sales())
+    return table.read()
 
 
 def check_warehouse(warehouse: Warehouse, today: date) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cupel.functions.numbers import share
 from cupel.schemas import EXTRACT_NAMES
 from cupel.sources.archive import data_lines
-from cupel.sources.extracts import judge_lines
+from cupel.sources.extracts import validate_lines
 
 
 def volume_drift(archive: DataFrame, tolerated_percent: int) -> DataFrame:
@@ -18,7 +18,7 @@ def volume_drift(archive: DataFrame, tolerated_percent: int) -> DataFrame:
     An extract is `suspicious` if it has no good lines, or if their number moved by more than `tolerated_percent`.
     """
     keys, good, previous = ["delivery_date", "extract_name"], F.col("good_lines"), F.col("previous_good_lines")
-    counts = judge_lines(data_lines(archive)).groupBy(*keys).agg(
+    counts = validate_lines(data_lines(archive)).groupBy(*keys).agg(
         (F.count("*") - F.count("reason")).alias("good_lines"), F.count("reason").alias("bad_lines")
     )
     extracts = F.explode(F.lit(list(EXTRACT_NAMES.values())))

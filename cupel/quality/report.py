@@ -42,7 +42,7 @@ DISPLAYED_TEXT = {
 
 
 def row_checks(today: date) -> dict[tuple[str, str], dict[str, Column]]:
-    """By layer and table, the checks that judge each row by itself."""
+    """By layer and table, the checks that look at each row by itself."""
 
     def padded(name: str) -> Column:
         return faults.has_stray_spaces(F.col(name))

@@ -109,8 +109,8 @@ def quarantine_sales(silver: Layer, accepted: Table, quarantine: Table) -> None:
         "unknown_customer": ~F.col("known_customer"),
     }
     reasons = F.concat_ws(",", *(F.when(applies, name) for name, applies in faults.items()))
-    judged = flagged.select(*ACCEPTED_SCHEMA.names, reasons.alias("reasons"))
-    accepted.commit(accepted.draft_accepted(judged, F.col("reasons") != "", quarantine))
+    validated = flagged.select(*ACCEPTED_SCHEMA.names, reasons.alias("reasons"))
+    accepted.commit(accepted.draft_accepted(validated, F.col("reasons") != "", quarantine))
 
 
 def unusual_prices(sales: DataFrame, factor: int) -> DataFrame:

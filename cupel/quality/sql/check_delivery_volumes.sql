@@ -1,7 +1,7 @@
 WITH counts AS (
     SELECT delivery_date, extract_name, count(line_text) - count(reason) AS good_lines, count(reason) AS bad_lines
     FROM (SELECT DISTINCT delivery_date FROM extract_lines) JOIN load_steps ON true
-    LEFT JOIN judged_lines USING (delivery_date, extract_name)
+    LEFT JOIN validated_lines USING (delivery_date, extract_name)
     GROUP BY ALL
 ),
 compared AS (

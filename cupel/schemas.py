@@ -122,6 +122,59 @@ SILVER_SCHEMAS = {name: extended(schema, **{LOAD_TIME_COLUMN: TIMESTAMP}) for na
 
 SCHEMAS = {BRONZE: BRONZE_SCHEMAS, SILVER: SILVER_SCHEMAS}
 
+# Gold is three views. These are the tables beside them, which exist once the star has been stored or exported.
+_CUSTOMER_DIMENSION = schema_of(
+    customer_key=BIGINT,
+    customer_id=BIGINT,
+    customer_number=TEXT,
+    first_name=TEXT,
+    last_name=TEXT,
+    country=TEXT,
+    marital_status=TEXT,
+    gender=TEXT,
+    birthdate=DATE,
+    create_date=DATE,
+)
+_PRODUCT_DIMENSION = schema_of(
+    product_key=BIGINT,
+    product_id=BIGINT,
+    product_number=TEXT,
+    product_name=TEXT,
+    category_id=TEXT,
+    category=TEXT,
+    subcategory=TEXT,
+    maintenance=TEXT,
+    cost=INT,
+    product_line=TEXT,
+    start_date=DATE,
+)
+_FACT = schema_of(
+    order_number=TEXT,
+    product_key=BIGINT,
+    customer_key=BIGINT,
+    order_date=DATE,
+    shipping_date=DATE,
+    due_date=DATE,
+    sales_amount=BIGINT,
+    quantity=INT,
+    price=BIGINT,
+)
+# The dimension columns that the wide reporting table adds to the fact.
+WIDE_ATTRIBUTES = (
+    *("customer_id", "country", "marital_status", "gender", "birthdate"),
+    *("product_number", "product_name", "category", "subcategory", "product_line", "cost"),
+)
+_ATTRIBUTES = StructType([*_CUSTOMER_DIMENSION, *_PRODUCT_DIMENSION])
+
+STORED_PREFIX = "stored_"
+WIDE_SALES = "sales_wide"
+GOLD_SCHEMAS = {
+    f"{STORED_PREFIX}dim_customers": _CUSTOMER_DIMENSION,
+    f"{STORED_PREFIX}dim_products": _PRODUCT_DIMENSION,
+    f"{STORED_PREFIX}fact_sales": _FACT,
+    WIDE_SALES: StructType([*_FACT, *(_ATTRIBUTES[name] for name in WIDE_ATTRIBUTES)]),
+}
+
 # Delivered CSV files, kept line by line before any parsing. Line 1 of a file is its header.
 ARCHIVE_NAME = "extract_lines"
 ARCHIVE_SCHEMA = schema_of(

@@ -32,15 +32,13 @@ def restore_deliveries(
     volume = [*_FILE, "volume"]
     lines = archive.withColumn("volume", whole_quotient(F.col("line_no"), lines_per_volume))
     is_header = F.col("line_no") == 1
-    archived_header = F.max(F.when(is_header & F.col("line_text").rlike(r"[^\x00-\x20]"), F.col("line_text")))
-    headers = lines.groupBy(*volume).agg(archived_header.alias("line_text"))
-    headers = headers.withColumn("line_text", F.coalesce("line_text", _expected_header()))
+    without_header = lines.groupBy(*volume).agg(F.bool_or(is_header).alias("has_header")).where(~F.col("has_header"))
+    headers = without_header.select(*volume, F.lit(1).alias("line_no"), _expected_header().alias("line_text"))
     (
-        # A header has no line number here, which sorts it first.
-        lines.where(~is_header)
-        .unionByName(headers, allowMissingColumns=True)
+        lines.withColumn("line_text", _kept_visible(F.col("line_text"), is_header))
+        .unionByName(headers)
         .repartition(*volume)
-        .sortWithinPartitions(*volume, "line_no")
+        .sortWithinPartitions(*volume, ~is_header, "line_no")
         .select(*volume, "line_text")
         .write.partitionBy(*volume)
         .text(folder, lineSep="\r\n")
@@ -54,6 +52,13 @@ def delivery_of(source_file: Column | str) -> Column:
     return F.substring(F.substring_index(source_file, "/delivery_date=", -1), 1, len("yyyy-MM-dd")).cast("date")
 
 
+def _kept_visible(text: Column, is_header: Column) -> Column:
+    """Spark's CSV reader skips mere white space, so a blank header or a line of tabs gets a no-break space."""
+    would_be_skipped = (text < "!") & text.rlike(r"\A[\x00-\x20]*\z")
+    counts_as_line = is_header | (F.trim(text) != "")
+    return F.when(would_be_skipped & counts_as_line, F.concat(text, F.lit("\N{NO-BREAK SPACE}"))).otherwise(text)
+
+
 def _expected_header() -> Column:
     headers = [
         F.when(F.col("extract_name") == extract, header_line(BRONZE_SCHEMAS[table]))

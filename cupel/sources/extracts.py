@@ -17,25 +17,27 @@ from cupel.sources.spellings import ANY_FIELD, field_pattern
 
 FIELD_COUNT, BAD_VALUE, TOO_LONG = "field_count", "bad_value", "too_long"
 
-_FILE_ENDINGS = ("csv", "csv.gz", "csv.bz2")
+# The table that a folder or file of each name holds.
+_FOLDER_NAMES = {extract: table for table, extract in EXTRACT_NAMES.items()}
+_PARTITION_NAMES = {f"extract_name={name}": table for name, table in _FOLDER_NAMES.items()}
+_FILE_NAMES = {f"{name}.csv{codec}": table for name, table in _FOLDER_NAMES.items() for codec in ("", ".gz", ".bz2")}
 
 
 def find_files(spark: SparkSession, source_dir: str) -> dict[str, list[str]]:
     """The paths that hold each table's extract, in `source_dir` or in one of its folders.
 
-    An extract is the file `<extract>.csv`, which may be compressed, or all files in the folder `<extract>` or
-    `extract_name=<extract>`, in any letter case. A table whose extract is missing gets no paths.
+    An extract is the file `<extract>.csv`, which may be compressed, or all files in the folder `<extract>`, in any
+    letter case. So is the partition folder `extract_name=<extract>`. A table without an extract gets no paths.
     """
-    table_of = {extract: table for table, extract in EXTRACT_NAMES.items()}
     found: dict[str, list[str]] = {table: [] for table in EXTRACT_NAMES}
 
     def search(folder: str, levels: int) -> None:
         for name in list_names(spark, folder):
             path = f"{folder}/{name}"
-            extract, _, ending = name.lower().removeprefix("extract_name=").partition(".")
-            table = table_of.get(extract)
-            if table and (ending in _FILE_ENDINGS if ending else list_names(spark, path)):
+            if table := _FILE_NAMES.get(name.lower()):
                 found[table].append(path)
+            elif table := _FOLDER_NAMES.get(name.lower()) or _PARTITION_NAMES.get(name):
+                found[table] += [path] if list_names(spark, path) else []
             elif levels > 1:
                 search(path, levels - 1)
 
@@ -49,7 +51,7 @@ def header_line(schema: StructType) -> str:
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
-    """The `source_file` and `line_text` of every line below `paths`, except headers and blank lines.
+    """The `source_file` and `line_text` of every line below `paths`, except headers and mere white space.
 
     A large file may come as a folder of `volume=<n>` folders, each with a header. They share one `source_file`.
     """
@@ -75,8 +77,8 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     return type_fields(lines.withColumn("reason", _reason(schema)), schema)
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """Add `reason` to lines of mixed extracts in one pass, judging each by the schema of its `extract_name`."""
+def validate_lines(lines: DataFrame) -> DataFrame:
+    """Add `reason` to lines of mixed extracts in one pass, validating each by the schema of its `extract_name`."""
     reasons = [
         F.when(F.col("extract_name") == extract, _reason(BRONZE_SCHEMAS[table]))
         for table, extract in EXTRACT_NAMES.items()
@@ -84,12 +86,12 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("reason", F.coalesce(*reasons))
 
 
-def type_fields(judged: DataFrame, schema: StructType) -> DataFrame:
+def type_fields(validated: DataFrame, schema: StructType) -> DataFrame:
     """Add the columns of `schema`, read from the `line_text` of the lines that have no `reason`."""
-    split = judged.withColumn("_fields", F.when(F.isnull("reason"), F.split("line_text", ",")))
+    split = validated.withColumn("_fields", F.when(F.isnull("reason"), F.split("line_text", ",")))
     fields = {column: F.get("_fields", index) for index, column in enumerate(schema)}
     typed = [F.when(field != "", field).cast(column.dataType).alias(column.name) for column, field in fields.items()]
-    return split.select(*judged.columns, *typed)
+    return split.select(*validated.columns, *typed)
 
 
 def _reason(schema: StructType) -> Column:

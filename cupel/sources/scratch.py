@@ -1,7 +1,8 @@
 """Intermediate results in shared storage, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder. What is written there is removed when the application ends."""
-    shared = shared_folder(spark)
-    if shared not in _application_folders:
-        folder = OwnFolder(spark, shared, "cupel")
-        folder.remove_at_exit()
-        _application_folders[shared] = folder.path
-    return OwnFolder(spark, _application_folders[shared], purpose).path
+    return _new_folder(spark, purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -44,13 +40,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage as a checkpoint does. Being Parquet, the result also has a real size for join
     planning, and later steps read only the columns they need.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "stage")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the files go when the block ends, so that a stream can do it for every batch."""
+    folder = _new_folder(rows.sparkSession, "stage")
+    try:
+        yield _write_and_read(rows, folder.path)
+    finally:
+        folder.remove()
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows, such as the steps of a load, as a literal table that needs no Python worker to read."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    shared = shared_folder(spark)
+    if shared not in _application_folders:
+        folder = OwnFolder(spark, shared, "cupel")
+        folder.remove_at_exit()
+        _application_folders[shared] = folder.path
+    return OwnFolder(spark, _application_folders[shared], purpose)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from cupel.operators.shaping import labelled, stack
-from cupel.schemas import BRONZE, LAYERS, SCHEMAS, TABLES
+from cupel.schemas import BRONZE, GOLD, GOLD_SCHEMAS, LAYERS, SCHEMAS, TABLES
 from cupel.session import side_by_side
 from cupel.sources import catalog
 from cupel.sources.folders import Journal, OwnFolder, absolute, list_names
@@ -70,12 +70,12 @@ class Warehouse:
         return self
 
     def table(self, layer: str, name: str, schema: StructType | None = None) -> Table:
-        """A table of a layer or of `OPERATIONS`. Only the twelve declared ones need no `schema`."""
+        """A table of a layer or of `OPERATIONS`. Only the latter need a `schema`."""
         if (layer, name) not in self._tables:
             self._tables[layer, name] = Table(
                 self.spark,
                 f"{self.folder}/{layer}/{name}",
-                schema or SCHEMAS[layer][name],
+                schema or (GOLD_SCHEMAS if layer == GOLD else SCHEMAS[layer])[name],
                 on_change=partial(self._point_catalog_at, layer, name),
             )
         return self._tables[layer, name]
@@ -132,7 +132,7 @@ class Warehouse:
             if reset:
                 for name in catalog.names_in(self.spark, database):
                     catalog.drop(self.spark, f"{database}.`{name}`")
-            for name in SCHEMAS.get(layer, ()):
+            for name in list_names(self.spark, f"{self.folder}/{GOLD}") if layer == GOLD else TABLES:
                 self._point_catalog_at(layer, name)
 
     def _point_catalog_at(self, layer: str, name: str) -> None:

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH validated AS (
     SELECT
         ordered AS order_date,
         least(sls_order_dt, sls_ship_dt, sls_due_dt) < 19000101
@@ -12,5 +12,5 @@ SELECT
     order_date, count(*) AS line_count, count(*) FILTER (dates) AS bad_dates,
     count(*) FILTER (date_order) AS bad_date_order, count(*) FILTER (amounts) AS bad_amounts,
     count(*) FILTER (dates OR date_order OR amounts) AS faulty_lines
-FROM judged
+FROM validated
 GROUP BY ALL

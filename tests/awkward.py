@@ -83,7 +83,7 @@ _COLUMNS = {
     ),
 }
 _ROW_COUNTS = {CUSTOMERS: 90, PRODUCTS: 50, SALES: 500, DEMOGRAPHICS: 18, LOCATIONS: 15, CATEGORIES: 6}
-_BAD_LINES = ["#", "a;b;c", '"a,b",c,d,e,f,g,h,i,j', "1.5,,,,,,", ",2023-02-30,", "x" * 51 + ",", ",,,2147483648,,,,,"]
+_BAD_LINES = ["\t", "a;b;c", '"a,b",c,d,e,f,g,h,i,j', "1.5,,,,,,", ",2023-02-30,", "x" * 51 + ",", ",,,2147483648,,,,,"]
 
 
 def awkward_tables(seed: int) -> dict[str, list[Sequence]]:
@@ -105,8 +105,16 @@ def _rows(chance: random.Random, name: str, count: int) -> list[Sequence]:
 
 
 def _archive(chance: random.Random) -> list[Sequence]:
-    """Four deliveries: a good one, one with a broken sales file, one without locations, and a good one."""
-    records = []
+    """Five deliveries: good, with a broken sales file, with no known extract, without locations, and good."""
+    records = [
+        (date(2024, 12, 3), "notes", 1, 2, "a,b"),
+        (date(2024, 12, 5), "LOC_A101", 1, 2, "CU-1,DE"),
+        (date(2024, 12, 5), "loc_a101.csv", 1, 2, "CU-1,DE"),
+        (date(2024, 12, 6), "", 1, 1, ""),
+        # A file that has lost its header.
+        (date(2024, 12, 6), "loc_a101", -3, 0, "CU-2,US"),
+        (date(2024, 12, 6), "loc_a101", -3, 2**40, "CU-3,US"),
+    ]
     for name, extract in EXTRACT_NAMES.items():
         export = [as_line(row) for row in _rows(chance, name, _ROW_COUNTS[name] // 2)]
         for day in (1, 2, 5, 6):

@@ -1,4 +1,4 @@
-"""Finding, reading and judging CSV extracts. The corrupted lines are made up for the tests."""
+"""Finding, reading and validating CSV extracts. The corrupted lines are made up for the tests."""
 
 import gzip
 import itertools
@@ -58,7 +58,7 @@ def texts_of(spark, *paths):
 
 
 @pytest.mark.parametrize("table", BRONZE_SCHEMAS)
-def test_lines_are_judged_and_typed_as_by_hand(spark, table):
+def test_lines_are_validated_and_typed_as_by_hand(spark, table):
     schema, chance = BRONZE_SCHEMAS[table], random.Random(0)
     choices = [{TEXT: TEXTS, INT: NUMBERS, BIGINT: NUMBERS}.get(column.dataType, DAYS) for column in schema]
     alone = ["," * at + field + "," * (len(schema) - at - 1) for at, fields in enumerate(choices) for field in fields]

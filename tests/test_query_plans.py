@@ -8,7 +8,7 @@ from cupel.plans.gold import read_star
 from cupel.plans.silver import read_silver
 from cupel.quality import jobs as quality
 from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SALES
-from cupel.sources.extracts import judge_lines
+from cupel.sources.extracts import validate_lines
 from cupel.sources.inputs import read_archive
 from tests.support import AS_IF_LARGE, executed_plan, settings
 
@@ -52,6 +52,6 @@ def test_the_longest_expressions_stay_short_enough_to_be_compiled(spark, small_d
         read_star(spark, small_data).wide_sales().explain("codegen")
         quality.quality_report(spark, small_data).explain("codegen")
         quality.check_sales_date_order(spark, small_data).explain("codegen")
-        judge_lines(read_archive(spark, small_data)).dropna().explain("codegen")
+        validate_lines(read_archive(spark, small_data)).dropna().explain("codegen")
     sizes = map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))
     assert max(sizes) <= LONGEST_COMPILED_METHOD

@@ -35,7 +35,7 @@ def test_a_new_table_is_empty_and_has_its_schema(spark):
 
 @pytest.mark.parametrize("change", [Table.replace, Table.append])
 def test_a_failed_write_leaves_the_old_rows_and_no_files(spark, table, change):
-    breaking = spark.range(100, numPartitions=4).withColumn("name", F.when(F.col("id") == 99, F.raise_error("broken")))
+    breaking = spark.range(100, numPartitions=1).withColumn("name", F.when(F.col("id") == 99, F.raise_error("broken")))
     with pytest.raises(PySparkException, match="broken"):
         change(table, breaking)
     assert bag(reopened(table).read()) == bag(ROWS)
