@@ -58,16 +58,16 @@ def recommend(sales: DataFrame, places: int) -> DataFrame:
 
 def _rules(sales: DataFrame, ranks: DataFrame) -> DataFrame:
     """Rules from a product's `rank` to an `offer`. The least confidence bounds their number by its basket size."""
-    pairs = pairs_with_item_counts(Baskets.gather(ordered_products(sales)), _LEAST_SHARED_ORDERS)
+    lines = lookup(ordered_products(sales), ranks.toDF("rank", "item"), "item", "inner")
+    baskets = Baskets.gather(lines.select("basket", F.col("rank").alias("item")))
 
     def rule(product: str, other: str) -> Column:
         confidence = whole_quotient(F.col("baskets") * _CERTAINTY, F.col(f"baskets_{product}") + _DOUBT_ORDERS)
-        return F.struct(F.col(product).alias("product"), F.col(other).alias("other"), confidence.alias("confidence"))
+        return F.struct(F.col(product).alias("rank"), F.col(other).alias("offer"), confidence.alias("confidence"))
 
-    rules = pairs.select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
-    rules = materialize(rules.where(F.col("confidence") >= _LEAST_CONFIDENCE))
-    ranked = lookup(lookup(rules, ranks, "product"), ranks.toDF("offer", "other"), "other", keys_like=rules)
-    return materialize(ranked.select("rank", "offer", "confidence"))
+    both_ways = F.inline(F.array(rule("a", "b"), rule("b", "a")))
+    rules = pairs_with_item_counts(baskets, _LEAST_SHARED_ORDERS).select(both_ways)
+    return materialize(rules.where(F.col("confidence") >= _LEAST_CONFIDENCE))
 
 
 def _popular_offers(owned: DataFrame, products: int, places: int, layout: Sequence[str]) -> DataFrame:

@@ -1,11 +1,14 @@
 """Joins that broadcast only what is known to be small, and split hot keys otherwise."""
 
+from collections.abc import Callable, Sequence
+from functools import cache, partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
 from cupel.operators.skew import HotKeys
-from cupel.session import BROADCAST_BYTES, setting, shuffle_partitions, side_by_side
+from cupel.session import BROADCAST_BYTES, setting, shuffle_partitions
 from cupel.sources.scratch import materialize
 
 # What Spark's in-memory row format spends on each field and each row, besides the bytes of text.
@@ -26,18 +29,15 @@ def lookup(
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a lookup is a left or an inner join, not {how!r}")
-    if _spark_will_broadcast(table):
-        return rows.join(table, key, how)
-    spark, size = rows.sparkSession, measured_bytes(table)
-    limit = setting(spark, BROADCAST_BYTES)
-    if size <= limit:
-        return rows.join(F.broadcast(table), key, how)
-    table = table.where(F.col(key).isNotNull())
-    sides = (rows if keys_like is None else keys_like, table)
-    hot_in_rows, hot_in_table = side_by_side(spark, lambda side: HotKeys.find(side, F.col(key)), sides)
-    # Hashing each partition of the table spares sorting the rows, if a partition is small enough for memory.
-    method = "shuffle_hash" if size <= limit * shuffle_partitions(spark) else "merge"
-    return _sliced_join(rows, table, key, how, method, hot_in_rows, hot_in_table)
+    return _lookup(rows, table, key, how, partial(HotKeys.find, rows if keys_like is None else keys_like, F.col(key)))
+
+
+def lookup_each(rows: DataFrame, tables: Sequence[DataFrame], key: str) -> DataFrame:
+    """A left `lookup` in each of the `tables` on the same key, whose hot values are sought at most once."""
+    find_hot_keys = cache(partial(HotKeys.find, rows, F.col(key)))
+    for table in tables:
+        rows = _lookup(rows, table, key, "left", find_hot_keys)
+    return rows
 
 
 def flag_known(
@@ -119,6 +119,18 @@ def _spark_will_broadcast(table: DataFrame) -> bool:
     return int(estimate) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _lookup(rows: DataFrame, table: DataFrame, key: str, how: str, find_hot_keys: Callable[[], HotKeys]) -> DataFrame:
+    if _spark_will_broadcast(table):
+        return rows.join(table, key, how)
+    size, limit = measured_bytes(table), setting(rows.sparkSession, BROADCAST_BYTES)
+    if size <= limit:
+        return rows.join(F.broadcast(table), key, how)
+    table = table.where(F.col(key).isNotNull())
+    # Hashing each partition of the table spares sorting the rows, if a partition is small enough for memory.
+    method = "shuffle_hash" if size <= limit * shuffle_partitions(rows.sparkSession) else "merge"
+    return _sliced_join(rows, table, key, how, method, find_hot_keys(), HotKeys.find(table, F.col(key)))
+
+
 def _sliced_join(
     rows: DataFrame, table: DataFrame, key: str, how: str, method: str, hot_in_rows: HotKeys, hot_in_table: HotKeys
 ) -> DataFrame:

@@ -1,11 +1,9 @@
 """Finding nearly equal texts without comparing each with every other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.operators.joins import lookup
 from cupel.operators.shaping import spread
-from cupel.sources.scratch import materialize
 
 
 def near_texts(rows: DataFrame, column: str, exact_prefix: int = 0) -> DataFrame:
@@ -23,8 +21,8 @@ def near_texts(rows: DataFrame, column: str, exact_prefix: int = 0) -> DataFrame
         .where((dropped == "") | (dropped != following))
         .select(F.xxhash64(F.overlay("text", F.lit(""), "place", 1)).alias("form"), "text")
     )
-    # Few forms are shared, and finding those shuffles only hashes.
-    shared = materialize(forms.groupBy("form").count().where(F.col("count") > 1).select("form"))
-    holders = materialize(lookup(forms, shared, "form", "inner"))
-    pairs = holders.toDF("form", "text_a").join(holders.toDF("form", "text_b"), "form")
-    return pairs.where(F.col("text_a") < F.col("text_b")).select("text_a", "text_b").distinct()
+    same_form = Window.partitionBy("form")
+    shared = forms.withColumn("holders", F.count("*").over(same_form)).where(F.col("holders") > 1)
+    gathered = shared.withColumn("others", F.collect_list("text").over(same_form))
+    pairs = gathered.select(F.col("text").alias("text_a"), F.explode("others").alias("text_b"))
+    return pairs.where(F.col("text_a") < F.col("text_b")).distinct()

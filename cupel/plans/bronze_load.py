@@ -2,13 +2,12 @@
 
 import posixpath
 import uuid
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.plans.loading import LoadReport, RefusedInput, run_load
-from cupel.schemas import BRONZE, BRONZE_SCHEMAS, EXTRACT_NAMES, TEXT, schema_of
+from cupel.schemas import BRONZE, EXTRACT_NAMES, TEXT, schema_of
 from cupel.sources.extracts import find_files, parse_lines, read_lines
 from cupel.sources.tables import Draft, Table
 from cupel.sources.warehouse import OPERATIONS, Warehouse
@@ -21,12 +20,6 @@ REJECT_SCHEMA = schema_of(source_file=TEXT, line_text=TEXT, reason=TEXT)
 _NO_DATA, _BAD_DATA = "02000", "22000"
 
 
-def read_extract(spark: SparkSession, paths: Sequence[str], name: str) -> DataFrame:
-    """The lines of a table's extract files, with the table's typed columns and the `reason` of bad lines."""
-    schema = BRONZE_SCHEMAS[name]
-    return parse_lines(read_lines(spark, paths, schema), schema)
-
-
 def load_bronze(
     warehouse: Warehouse,
     source_dir: str,
@@ -44,7 +37,7 @@ def load_bronze(
         if not files[name]:
             message = f"the source folder has no file for the extract {EXTRACT_NAMES[name]}"
             raise RefusedInput(message, "MISSING_EXTRACT", _NO_DATA)
-        lines = read_extract(warehouse.spark, files[name], name)
+        lines = parse_lines(read_lines(warehouse.spark, files[name], table.schema), table.schema)
         return _sort_out(lines, table, _reject_table(warehouse, name), max_bad_lines)
 
     return run_load(warehouse, BRONZE, prepare, batch or uuid.uuid4().hex)

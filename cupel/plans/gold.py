@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.numbers import total
 from cupel.functions.text import match_key, prefer_known
-from cupel.operators.joins import lookup
+from cupel.operators.joins import lookup, lookup_each
 from cupel.operators.ordering import number_rows
 from cupel.plans.silver import current_products, read_silver
 from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, WIDE_ATTRIBUTES
@@ -61,7 +61,7 @@ def customer_rows(silver: Layer) -> DataFrame:
     customers = silver[CUSTOMERS].withColumn("number", match_key("cst_key"))
     demographics = silver[DEMOGRAPHICS].select(match_key("cid").alias("number"), "bdate", "gen")
     locations = silver[LOCATIONS].select(match_key("cid").alias("number"), "cntry")
-    enriched = lookup(lookup(customers, demographics, "number"), locations, "number", keys_like=customers)
+    enriched = lookup_each(customers, [demographics, locations], "number")
     enriched = enriched.withColumn("cst_gndr", prefer_known(F.col("cst_gndr"), F.col("gen")))
     return enriched.select(*_renamed(CUSTOMER_COLUMNS))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.operators.shaping import labelled, merge_by_key, stack
-from cupel.plans.bronze_load import load_bronze, read_extract
+from cupel.plans.bronze_load import load_bronze
 from cupel.plans.dictionary import describe_star
 from cupel.plans.gold import CUSTOMER_DIMENSION, FACT, PRODUCT_DIMENSION, Star, read_star
 from cupel.plans.loading import FAILED, LoadFailed, audit_trail, report_of
@@ -41,7 +41,7 @@ from cupel.schemas import (
 from cupel.session import side_by_side
 from cupel.sources.archive import data_lines, delivery_of, restore_deliveries
 from cupel.sources.catalog import describe_tables
-from cupel.sources.extracts import find_files, validate_lines
+from cupel.sources.extracts import find_files, parse_good_lines, read_lines, validate_lines
 from cupel.sources.inputs import SNAPSHOT_TIME, read_archive, read_bronze, read_changes
 from cupel.sources.scratch import scratch_folder, small_frame
 from cupel.sources.tables import stored
@@ -303,8 +303,8 @@ def _ingest(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     deliveries = [find_files(spark, folder) for folder in source_dirs.values()]
 
     def ingest(name: str) -> DataFrame:
-        lines = read_extract(spark, [path for files in deliveries for path in files[name]], name)
-        good = lines.where(F.col("reason").isNull())
-        return stored(good.select(delivery_of("source_file").alias("delivery_date"), *BRONZE_SCHEMAS[name].names), name)
+        schema, paths = BRONZE_SCHEMAS[name], [path for files in deliveries for path in files[name]]
+        rows = parse_good_lines(read_lines(spark, paths, schema), schema)
+        return stored(rows.select(delivery_of("source_file").alias("delivery_date"), *schema.names), name)
 
     return side_by_side(spark, ingest, names)

@@ -40,15 +40,22 @@ def best_sellers(star: Star, places: int) -> DataFrame:
 
 def product_summary(star: Star) -> DataFrame:
     """Buyers, sales, units and margin at today's cost for every current product, and its ABC class."""
-    products, customers = star.links("product_key", "product_number", "category", "cost", "customer_key")
+    products, customers = star.links("product_key", "product_number", "category", "cost", "customer_id")
     amount, quantity = F.col("sales_amount"), F.col("quantity")
-    # The margin is linear in the cost, so lines are summed first and only the sums meet the dimension.
-    sold = customers.attach(star.lines()).groupBy("sold_product").agg(
-        F.count_distinct("customer_key").alias("customers"),
-        total(amount).alias("sales_amount"),
-        total(quantity).alias("quantity"),
-        total(F.when(quantity.isNotNull(), amount)).alias("costed_sales"),
-        total(F.when(amount.isNotNull(), quantity)).alias("costed_units"),
+    # The margin is linear in the cost, so lines are summed first and only the sums meet the dimensions.
+    measures = {
+        "sales_amount": amount,
+        "quantity": quantity,
+        "costed_sales": F.when(quantity.isNotNull(), amount),
+        "costed_units": F.when(amount.isNotNull(), quantity),
+    }
+    lines = star.lines()
+    purchases = lines.groupBy("sold_product", "buyer", "copies").agg(
+        *(total(measure).alias(name) for name, measure in measures.items())
+    )
+    sold = customers.attach(purchases, keys_like=lines).groupBy("sold_product").agg(
+        weighted_total(F.when(F.col("customer_id").isNotNull(), 1)).alias("customers"),
+        *(weighted_total(name).alias(name) for name in measures),
     )
     summary = (
         lookup(products.entries, materialize(sold), "sold_product")

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from cupel.functions.numbers import whole_quotient
 from cupel.schemas import BRONZE_SCHEMAS, EXTRACT_NAMES
-from cupel.sources.extracts import header_line
+from cupel.sources.extracts import VOLUME_MARK, header_line
 from cupel.sources.folders import list_names
 
 LINES_PER_VOLUME = 250_000
 
-_FILE = ("delivery_date", "extract_name", "file_no")
+_VOLUME = ("delivery_date", "extract_name", "file")
 
 
 def data_lines(archive: DataFrame) -> DataFrame:
@@ -29,18 +29,18 @@ def restore_deliveries(
     Returns the source folder of each delivery, oldest first. A file is written by one task, so one that is
     longer than `lines_per_volume` is cut into volumes that each repeat the header.
     """
-    volume = [*_FILE, "volume"]
-    lines = archive.withColumn("volume", whole_quotient(F.col("line_no"), lines_per_volume))
+    volume_name = F.concat_ws(VOLUME_MARK, "file_no", whole_quotient(F.col("line_no"), lines_per_volume))
+    lines = archive.withColumn("file", volume_name).drop("file_no")
     is_header = F.col("line_no") == 1
-    without_header = lines.groupBy(*volume).agg(F.bool_or(is_header).alias("has_header")).where(~F.col("has_header"))
-    headers = without_header.select(*volume, F.lit(1).alias("line_no"), _expected_header().alias("line_text"))
+    without_header = lines.groupBy(*_VOLUME).agg(F.bool_or(is_header).alias("has_header")).where(~F.col("has_header"))
+    headers = without_header.select(*_VOLUME, F.lit(1).alias("line_no"), _expected_header().alias("line_text"))
     (
         lines.withColumn("line_text", _kept_visible(F.col("line_text"), is_header))
         .unionByName(headers)
-        .repartition(*volume)
-        .sortWithinPartitions(*volume, ~is_header, "line_no")
-        .select(*volume, "line_text")
-        .write.partitionBy(*volume)
+        .repartition(*_VOLUME)
+        .sortWithinPartitions(*_VOLUME, ~is_header, "line_no")
+        .select(*_VOLUME, "line_text")
+        .write.partitionBy(*_VOLUME)
         .text(folder, lineSep="\r\n")
     )
     names = list_names(archive.sparkSession, folder)

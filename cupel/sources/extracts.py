@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.schemas import BRONZE_SCHEMAS, EXTRACT_NAMES, TEXT, schema_of
-from cupel.sources.folders import list_names
+from cupel.sources.folders import has_content, list_names
 from cupel.sources.scratch import small_frame
 from cupel.sources.spellings import ANY_FIELD, field_pattern
 
 FIELD_COUNT, BAD_VALUE, TOO_LONG = "field_count", "bad_value", "too_long"
+VOLUME_MARK = ".volume-"
 
 # The table that a folder or file of each name holds.
 _FOLDER_NAMES = {extract: table for table, extract in EXTRACT_NAMES.items()}
@@ -37,7 +38,7 @@ def find_files(spark: SparkSession, source_dir: str) -> dict[str, list[str]]:
             if table := _FILE_NAMES.get(name.lower()):
                 found[table].append(path)
             elif table := _FOLDER_NAMES.get(name.lower()) or _PARTITION_NAMES.get(name):
-                found[table] += [path] if list_names(spark, path) else []
+                found[table] += [path] if has_content(spark, path) else []
             elif levels > 1:
                 search(path, levels - 1)
 
@@ -53,7 +54,7 @@ def header_line(schema: StructType) -> str:
 def read_lines(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
     """The `source_file` and `line_text` of every line below `paths`, except headers and mere white space.
 
-    A large file may come as a folder of `volume=<n>` folders, each with a header. They share one `source_file`.
+    A large file may come in pieces named `<file>.volume-<n>`, each with a header. They share one `source_file`.
     """
     if not paths:
         return small_frame(spark, [], schema_of(source_file=TEXT, line_text=TEXT))
@@ -68,13 +69,19 @@ def read_lines(spark: SparkSession, paths: Sequence[str], schema: StructType) ->
         escape="\r",
         recursiveFileLookup=True,
     )
-    source_file = F.substring_index("_metadata.file_path", "/volume=", 1)
+    source_file = F.substring_index("_metadata.file_path", VOLUME_MARK, 1)
     return lines.select(source_file.alias("source_file"), lines[0].alias("line_text"))
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add `reason`, which is null for a good line, and the columns of `schema`, which are null for a bad one."""
-    return type_fields(lines.withColumn("reason", _reason(schema)), schema)
+    good_text = F.when(F.isnull("reason"), F.col("line_text"))
+    return _with_typed_fields(lines.withColumn("reason", _reason(schema)), good_text, schema)
+
+
+def parse_good_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Only the good lines, with the columns of `schema` added."""
+    return _with_typed_fields(lines.where(_reason(schema).isNull()), F.col("line_text"), schema)
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
@@ -86,12 +93,10 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("reason", F.coalesce(*reasons))
 
 
-def type_fields(validated: DataFrame, schema: StructType) -> DataFrame:
-    """Add the columns of `schema`, read from the `line_text` of the lines that have no `reason`."""
-    split = validated.withColumn("_fields", F.when(F.isnull("reason"), F.split("line_text", ",")))
+def _with_typed_fields(lines: DataFrame, good_text: Column, schema: StructType) -> DataFrame:
     fields = {column: F.get("_fields", index) for index, column in enumerate(schema)}
     typed = [F.when(field != "", field).cast(column.dataType).alias(column.name) for column, field in fields.items()]
-    return split.select(*validated.columns, *typed)
+    return lines.withColumn("_fields", F.split(good_text, ",")).select(*lines.columns, *typed)
 
 
 def _reason(schema: StructType) -> Column:

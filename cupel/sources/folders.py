@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,13 +14,21 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def _visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    file_system, path = _locate(spark, folder)
+    if file_system.isDirectory(path):
+        names = (status.getPath().getName() for status in file_system.listStatus(path))
+        yield from (name for name in names if not name.startswith(("_", ".")))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. A missing folder is empty, and so is a file."""
-    file_system, path = _locate(spark, folder)
-    if not file_system.isDirectory(path):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(path))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(_visible_names(spark, folder))
+
+
+def has_content(spark: SparkSession, folder: str) -> bool:
+    """Whether `list_names` would list anything, without fetching every name."""
+    return any(_visible_names(spark, folder))
 
 
 def absolute(spark: SparkSession, path: str) -> str:

@@ -11,7 +11,7 @@ from cupel.operators.shaping import labelled, merge_by_key
 from cupel.schemas import BIGINT, BRONZE_SCHEMAS, DATE, EXTRACT_NAMES, TEXT, schema_of
 from cupel.session import side_by_side
 from cupel.sources.archive import data_lines
-from cupel.sources.extracts import validate_lines, parse_lines
+from cupel.sources.extracts import parse_good_lines, validate_lines
 from cupel.sources.tables import Table
 from cupel.streaming.sinks import append_batch
 
@@ -50,4 +50,4 @@ def _rows_for(name: str, lines: DataFrame) -> DataFrame:
     if name == QUARANTINE:
         return validate_lines(lines).where(F.col("reason").isNotNull())
     own = lines.where(F.col("extract_name") == EXTRACT_NAMES[name])
-    return parse_lines(own, BRONZE_SCHEMAS[name]).where(F.col("reason").isNull())
+    return parse_good_lines(own, BRONZE_SCHEMAS[name])

@@ -1,4 +1,7 @@
-"""Daily figures that follow a stream of raw sales lines. A late line updates the day on which it was ordered."""
+"""Daily figures that follow a stream of raw sales lines. A late line updates the day on which it was ordered.
+
+The figures are sums with a few rows per calendar day, so the stored table is all the state that they need.
+"""
 
 from functools import reduce
 from operator import or_
@@ -56,8 +59,10 @@ def track_faults(raw_lines: DataFrame, table: Table) -> DataStreamWriter:
         "bad_amounts": sales_amounts_faulty(),
     }
     faults["faulty_lines"] = reduce(or_, faults.values())
-    days = raw_lines.groupBy(date_from_number(F.col("sls_order_dt")).alias("order_date")).agg(
-        F.count("*").alias("line_count"), *(F.count_if(fails).alias(name) for name, fails in faults.items())
-    )
-    # There is one row per calendar day, few enough to store them all again after each batch.
-    return days.writeStream.outputMode("complete").foreachBatch(lambda counts, batch_id: table.replace(counts))
+    counts = [F.count("*").alias("line_count"), *(F.count_if(fails).alias(name) for name, fails in faults.items())]
+    day = date_from_number(F.col("sls_order_dt")).alias("order_date")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        add_to_totals(table, batch.groupBy(day).agg(*counts), ["order_date"], batch_id)
+
+    return raw_lines.writeStream.foreachBatch(write)
