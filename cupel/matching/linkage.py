@@ -105,7 +105,7 @@ def master_records(people: DataFrame, matches: DataFrame) -> DataFrame:
         lookup(members, materialize(merged), "master_id")
         .join(evidence, "customer_id", "left")
         .select(
-            *("customer_id", "master_id", "cluster_size", "match_probability"),
+            "customer_id", "master_id", "cluster_size", "match_probability",
             *(F.coalesce(f"merged_{name}", name).alias(name) for name in FIELDS),
         )
     )

@@ -3,18 +3,14 @@
 from collections.abc import Callable, Sequence
 from functools import cache, partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
+from cupel.operators.sizes import measured_bytes, spark_would_broadcast
 from cupel.operators.skew import HotKeys
 from cupel.session import BROADCAST_BYTES, setting, shuffle_partitions
 from cupel.sources.scratch import materialize
 
-# What Spark's in-memory row format spends on each field and each row, besides the bytes of text.
-_FIELD_BYTES = 8
-_ROW_BYTES = 16
-
 
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, how: str = "left", keys_like: DataFrame | None = None
@@ -96,31 +92,8 @@ def as_of_join(events: DataFrame, versions: DataFrame, key: str, event_time: str
     )
 
 
-def measured_bytes(table: DataFrame) -> int:
-    """The uncompressed size of a table, counted from its rows."""
-    row_bytes = sum(map(_content_bytes, table.schema), F.lit(_ROW_BYTES + _FIELD_BYTES * len(table.schema)))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
-
-
-def _content_bytes(column: StructField) -> Column:
-    match column.dataType:
-        case StringType() | BinaryType():
-            return F.coalesce(F.octet_length(column.name), F.lit(0))
-        case ArrayType(elementType=NumericType()):
-            return F.coalesce(F.array_size(column.name) * _FIELD_BYTES, F.lit(0))
-        case AtomicType():
-            return F.lit(0)
-    raise TypeError(f"can't measure the nested column {column.name}")
-
-
-def _spark_will_broadcast(table: DataFrame) -> bool:
-    """Whether the table's files are under Spark's own broadcast threshold, which saves measuring it."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def _lookup(rows: DataFrame, table: DataFrame, key: str, how: str, find_hot_keys: Callable[[], HotKeys]) -> DataFrame:
-    if _spark_will_broadcast(table):
+    if spark_would_broadcast(table):
         return rows.join(table, key, how)
     size, limit = measured_bytes(table), setting(rows.sparkSession, BROADCAST_BYTES)
     if size <= limit:

@@ -8,12 +8,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.operators.sizes import estimated_bytes
 from cupel.session import HOT_KEY_ROWS, setting, shuffle_partitions
 
 # Slices are several times smaller than a partition, so that two of them landing together does no harm.
 _SLICES_PER_PARTITION = 4
 # How many rows of the smallest hot key the estimate should see.
 _ROWS_TO_SEE = 200
+# Turns the rows of the smallest hot key into a size below which a table isn't worth searching.
+_TYPICAL_ROW_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -34,6 +37,8 @@ class HotKeys:
         """
         spark = rows.sparkSession
         fewest_rows = max(setting(spark, HOT_KEY_ROWS), 1)
+        if estimated_bytes(rows) < fewest_rows * _TYPICAL_ROW_BYTES:
+            return cls()
         all_slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
         fraction = min(1.0, _ROWS_TO_SEE / fewest_rows)
         counts = rows.select(key.alias("key")).sample(fraction, seed=0).groupBy("key").count()

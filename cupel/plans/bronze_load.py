@@ -60,7 +60,7 @@ def _sort_out(lines: DataFrame, table: Table, rejects: Table, max_bad_lines: int
         per_file = rejects.read().groupBy("source_file").count()
         worst_file, most = per_file.orderBy(F.desc("count"), "source_file").first()
         if most > max_bad_lines:
-            draft.folder.remove()
+            draft.discard()
             message = f"{posixpath.basename(worst_file)} has {most} bad lines, and {max_bad_lines} are tolerated"
             raise RefusedInput(message, "TOO_MANY_BAD_LINES", _BAD_DATA, draft.rows, draft.rejected)
     return draft

@@ -117,8 +117,8 @@ PRODUCT_DIMENSION = Dimension(
     key="product_key",
     columns=tuple(PRODUCT_COLUMNS),
     key_order=(
-        *("start_date", "product_number", "product_id", "product_name", "category_id"),
-        *("category", "subcategory", "maintenance", "cost", "product_line"),
+        "start_date", "product_number", "product_id", "product_name", "category_id",
+        "category", "subcategory", "maintenance", "cost", "product_line",
     ),
     build_rows=product_rows,
     line_column="sold_product",

@@ -60,12 +60,13 @@ def wide_sales_from_views(warehouse: Warehouse) -> DataFrame:
 
 
 def _customer_view(silver: str) -> str:
+    """Adaptive execution can't split a hot key in joins that share a shuffle, so each spells the key its own way."""
     columns = {**CUSTOMER_COLUMNS, "gender": f"coalesce(nullif(cst_gndr, '{UNKNOWN}'), gen, '{UNKNOWN}')"}
     rows = f"""
         SELECT {_select_list(columns)}
         FROM {silver}.{CUSTOMERS}
         LEFT JOIN {silver}.{DEMOGRAPHICS} AS demographics ON {_same_key("cst_key", "demographics.cid")}
-        LEFT JOIN {silver}.{LOCATIONS} AS locations ON {_same_key("cst_key", "locations.cid")}"""
+        LEFT JOIN {silver}.{LOCATIONS} AS locations ON rtrim(upper(cst_key)) = rtrim(upper(locations.cid))"""
     leading = f"SELECT struct(cst_id AS customer_id) AS place FROM {silver}.{CUSTOMERS}"
     return _numbered(CUSTOMER_DIMENSION, rows, leading, leading_columns=1)
 

@@ -47,7 +47,7 @@ def cohorts(sales: DataFrame, customers: DataFrame) -> DataFrame:
     # Everybody is active in their first month, so that month's count is the largest.
     size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     return activity.withColumn("cohort_size", size).select(
-        *("cohort_month", "months_since", "cohort_size", "active_customers"),
+        "cohort_month", "months_since", "cohort_size", "active_customers",
         (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
         "sales_amount",
     )

@@ -33,7 +33,7 @@ def best_sellers(star: Star, places: int) -> DataFrame:
     leaders = sold.withColumn("position", F.row_number().over(ranking)).where(F.col("position") <= places)
     totals = sold.groupBy("contest").agg(F.sum("sales_amount").alias("category_sales"))
     return leaders.join(totals, "contest").select(
-        *("order_year", "category", "position", "product_key", "product_number", "product_name", "sales_amount"),
+        "order_year", "category", "position", "product_key", "product_number", "product_name", "sales_amount",
         share(F.col("sales_amount"), F.col("category_sales")).alias("share"),
     )
 

@@ -161,8 +161,8 @@ _FACT = schema_of(
 )
 # The dimension columns that the wide reporting table adds to the fact.
 WIDE_ATTRIBUTES = (
-    *("customer_id", "country", "marital_status", "gender", "birthdate"),
-    *("product_number", "product_name", "category", "subcategory", "product_line", "cost"),
+    "customer_id", "country", "marital_status", "gender", "birthdate",
+    "product_number", "product_name", "category", "subcategory", "product_line", "cost",
 )
 _ATTRIBUTES = StructType([*_CUSTOMER_DIMENSION, *_PRODUCT_DIMENSION])
 

@@ -1,7 +1,7 @@
 """Spark sessions, the library's own settings, and running independent Spark work side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -47,12 +47,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Apply `work` to a handful of items at once, so that a small table's job doesn't idle the cluster.
+def start_all(spark: SparkSession, work: Callable[[Item], Result], items: Collection[Item]) -> list[Future[Result]]:
+    """Start `work` on a handful of items at once, so that a small table's job doesn't idle the cluster."""
+    pool = ThreadPoolExecutor(max_workers=max(len(items), 1))
+    futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    pool.shutdown(wait=False)
+    return futures
 
-    Results keep the order of `items`. All calls finish before the first error, if any, is raised.
-    """
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+
+def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Collection[Item]) -> list[Result]:
+    """The results of `start_all`, in the order of `items`. All calls finish before any error is raised."""
+    futures = start_all(spark, work, items)
+    wait(futures)
     return [future.result() for future in futures]

@@ -32,6 +32,10 @@ class Draft:
     rows: int
     rejected: int = 0
 
+    def discard(self) -> None:
+        """Delete the rows instead of committing them."""
+        self.folder.remove()
+
 
 class Table:
     """A stored table with a declared schema, made of labelled parts such as months or stream batches.

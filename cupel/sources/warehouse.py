@@ -56,6 +56,8 @@ class Warehouse:
         its place. The old files are deleted if this object created them, and left to `unused_folders` if not.
         """
         installation = self._installations.latest().get("folder")
+        if not reset and self._folder == f"{self.root}/{installation}":
+            return self
         dropped = None
         if reset or installation is None:
             dropped, self._own_folder = self._own_folder, OwnFolder(self.spark, self.root, "data")

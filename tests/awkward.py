@@ -25,23 +25,23 @@ _NUMBERS = [f"CU{number}" for number in range(14)]
 _NAMES = ["Ann", "Ann", "ann", "Anna", " Ann", "Ann ", "\tAnn", "Änn", "Анна", '"A"', "A😀n", "", "  ", None]
 _DAYS = [None, date(2020, 2, 29), date(2023, 5, 1), date(2023, 5, 1), date(2023, 5, 2), date(2024, 12, 31)]
 _BIRTHDATES = [
-    *(None, date(1900, 1, 1), date(1923, 12, 31), date(1924, 1, 1), date(2025, 1, 1), date(2025, 1, 2)),
+    None, date(1900, 1, 1), date(1923, 12, 31), date(1924, 1, 1), date(2025, 1, 1), date(2025, 1, 2),
     *[date(1984, 2, 29)] * 8,
 ]
 # The last moment doesn't exist on the clocks of the tests' time zone.
 _MOMENTS = [
-    *(None, datetime(2020, 1, 1), datetime(2020, 1, 1, 18), datetime(2023, 3, 1), datetime(2024, 2, 29)),
+    None, datetime(2020, 1, 1), datetime(2020, 1, 1, 18), datetime(2023, 3, 1), datetime(2024, 2, 29),
     datetime(2024, 9, 29, 2, 30),
 ]
 _PRODUCT_KEYS = [
-    *(None, "", "AA", "aa-bb-p1", "AA-BB-P1 ", " AA-BB-P1", "CC-DD-P2", "ZZ-ZZ-P3", "AA-BB-É1"),
+    None, "", "AA", "aa-bb-p1", "AA-BB-P1 ", " AA-BB-P1", "CC-DD-P2", "ZZ-ZZ-P3", "AA-BB-É1",
     *["AA-BB-P1"] * 8,
     *(f"{'AA-BB' if number % 2 else 'EE-FF'}-P{number}" for number in range(2, 12)),
 ]
 _SOLD = [None, "", "p1", "P1 ", " P1", "NONE", "é1", *["P1"] * 8, *["P2", "P3"] * 4, *(f"P{n}" for n in range(4, 11))]
 _ORDERS = [None, "", "so1", "SO1 ", *["SO1"] * 20, *(f"SO{number}" for number in range(2, 45))]
 _DATE_NUMBERS = [
-    *(None, 0, -1, 5489, -2023010, 202301011, 20230230, 19000229, 20231301, 10000101, 18991231, 20500102),
+    None, 0, -1, 5489, -2023010, 202301011, 20230230, 19000229, 20231301, 10000101, 18991231, 20500102,
     *[20140228, 20140301, 20230228, 20230301, 20231215, 20240229, 20240301, 20240630, 20240701, 20241231] * 3,
 ]
 _AMOUNTS = [None, 0, -20, -25, 1, 25, 2000, 2**31 - 1, -(2**31), *[10, 20] * 6]

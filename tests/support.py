@@ -103,7 +103,7 @@ def assert_same_result(actual: DataFrame, expected: duckdb.DuckDBPyRelation) ->
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan after running the query."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return rows._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
 
 def _nearly_equal(left: Sequence, right: Sequence) -> bool:

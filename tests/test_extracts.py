@@ -14,11 +14,11 @@ from cupel.sources.extracts import find_files, parse_lines, read_lines
 from tests.support import bag, frame, settings
 
 NUMBERS = [
-    *("", "0", "-0", "+7", "007", "-", "+-1", "1.0", "1e3", " 1", "1 ", "١", "0" * 30 + "1", "9" * 30),
+    "", "0", "-0", "+7", "007", "-", "+-1", "1.0", "1e3", " 1", "1 ", "١", "0" * 30 + "1", "9" * 30,
     *(str(sign * 2**bits + step) for bits in (31, 63) for sign in (1, -1) for step in (-1000, -11, -1, 0, 1, 10)),
 ]
 DAYS = [
-    *("", "2024-1-1", "20240101", "2024-01-01 ", "2024-01-01T10:00:00", "12024-01-01"),
+    "", "2024-1-1", "20240101", "2024-01-01 ", "2024-01-01T10:00:00", "12024-01-01",
     *(f"2024-09-29 {time}" for time in ("02:30:00", "23:59:59", "24:00:00", "10:60:00", "10:00:60", "10:00")),
     *(f"{year:04}-02-29" for year in (0, 4, 100, 400, 1900, 1996, 2000, 2023, 2024, 2100)),
     *(f"2023-{month:02}-{day:02}" for month, day in itertools.product(range(14), (0, 1, 28, 29, 30, 31, 32))),

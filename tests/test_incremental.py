@@ -12,7 +12,7 @@ from cupel.incremental.keys import KEY_MAP_SCHEMA, extend_key_map
 from cupel.incremental.products import HISTORY_SCHEMA, history_rows, merge_product_batch
 from cupel.incremental.sales import merge_sales_batch
 from cupel.plain_sql import plain_sql
-from cupel.plans.silver_load import load_silver
+from cupel.plans.silver_load import load_silver, resume_silver
 from cupel.schemas import BRONZE_SCHEMAS, CUSTOMERS, LOAD_TIME_COLUMN, PRODUCTS, SALES, SILVER, SILVER_SCHEMAS
 from cupel.sources.inputs import BATCH_TIME, SNAPSHOT_TIME, read_changes
 from cupel.sources.tables import Table
@@ -25,6 +25,7 @@ def test_applying_a_batch_to_a_warehouse_twice_is_applying_it_once(spark, wareho
     changes, sql = read_changes(spark, awkward_data), sql_over(awkward_data)
     for _ in range(2):
         apply_change_batch(warehouse, changes, "night", BATCH_TIME)
+    assert {step.status for step in resume_silver(warehouse).steps} == {"done"}
 
     silver = {name: spark.table(warehouse.qualified(SILVER, name)) for name in changes}
     assert_same_result(silver[CUSTOMERS], sql.sql(plain_sql("customer_upsert")))

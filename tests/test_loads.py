@@ -6,7 +6,7 @@ import pytest
 
 from cupel.plans.bronze_load import load_bronze, rejected_lines
 from cupel.plans.gold import FACT
-from cupel.plans.loading import WHOLE_LAYER, LoadFailed, audit_trail
+from cupel.plans.loading import WHOLE_LAYER, LoadFailed, audit_trail, run_load
 from cupel.plans.silver_load import load_silver, resume_silver
 from cupel.plans.views import read_view
 from cupel.plans.workflows import latest_findings, run_warehouse
@@ -71,6 +71,24 @@ def test_a_refused_extract_stops_the_load_and_keeps_the_old_rows(warehouse, tmp_
     )
 
 
+def test_a_failure_cancels_the_later_steps_instead_of_waiting_for_them(spark, warehouse):
+    finished = []
+
+    def prepare(name, table):
+        if name == PRODUCTS:
+            raise OSError("disk full")
+        if name == SALES:
+            spark.range(10**11, numPartitions=1).where("xxhash64(id) = 0").count()
+            finished.append(name)
+        return table.draft(table.read())
+
+    with pytest.raises(LoadFailed, match="disk full") as failure:
+        run_load(warehouse, BRONZE, prepare, "night")
+    assert not finished
+    assert not failure.value.is_refusal
+    assert statuses(failure.value.report) == "loaded failed skipped skipped skipped skipped"
+
+
 def test_a_layer_is_audited_for_at_least_as_long_as_its_steps(warehouse, tmp_path):
     load_bronze(warehouse, write_extracts(tmp_path / "night", **ONE_OF_EACH))
     records = {record.table_name: record for record in audit_trail(warehouse).collect()}

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cupel.operators.components import connected_components
-from cupel.operators.joins import as_of_join, flag_known, lookup, measured_bytes, not_in
+from cupel.operators.joins import as_of_join, flag_known, lookup, not_in
 from cupel.operators.ordering import first_per_key, next_within, number_rows, rank_within, running_total
 from cupel.operators.quantiles import percentiles
 from cupel.operators.similarity import near_texts
+from cupel.operators.sizes import measured_bytes
 from cupel.operators.skew import HotKeys
 from cupel.session import BROADCAST_BYTES
 from tests.support import AS_IF_LARGE, bag, executed_plan, frame, settings

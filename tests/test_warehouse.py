@@ -1,5 +1,6 @@
 """Setting up, reopening and resetting a warehouse, and its gold views."""
 
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -11,12 +12,20 @@ from cupel.plans.jobs import warehouse_init
 from cupel.plans.silver_load import load_silver
 from cupel.plans.views import publish_views, read_view
 from cupel.plans.workflows import store_star
-from cupel.schemas import BRONZE, BRONZE_SCHEMAS, GOLD, LOCATIONS, SCHEMAS
+from cupel.schemas import BRONZE, BRONZE_SCHEMAS, CUSTOMERS, DEMOGRAPHICS, GOLD, LOCATIONS, SCHEMAS
 from cupel.sources.catalog import names_in
 from cupel.sources.warehouse import Warehouse
-from tests.support import AS_IF_LARGE, bag, executed_plan, frame, settings
+from tests.support import AS_IF_LARGE, bag, executed_plan, frame, settings, write_data_folder
 
 PLACES = [("CU-1", "DE")]
+TINY_PARTITIONS = {
+    **AS_IF_LARGE,
+    "spark.sql.shuffle.partitions": "64",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
 
 
 def add_places(warehouse):
@@ -86,12 +95,19 @@ def test_views_and_stored_tables_have_the_rows_of_the_star(spark, warehouse, awk
 
 def test_the_fact_view_lets_spark_split_a_hot_customer(spark, warehouse, medium_data):
     load_and_publish(warehouse, medium_data)
-    tiny_partitions = {
-        "spark.sql.shuffle.partitions": "64",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with settings(spark, {**AS_IF_LARGE, **tiny_partitions}):
+    with settings(spark, TINY_PARTITIONS):
         assert "SortMergeJoin(skew=true) [sls_cust_id" in executed_plan(read_view(warehouse, FACT))
+
+
+def test_the_customer_view_lets_spark_split_a_hot_number_in_both_joins(spark, warehouse, tmp_path):
+    numbers = [f"CU{index}" for index in range(20_000)]
+    tables = {
+        CUSTOMERS: [(index, number if index % 3 else None, *[None] * 5) for index, number in enumerate(numbers)],
+        DEMOGRAPHICS: [(number, None, "F") for number in numbers],
+        LOCATIONS: [(number, "DE") for number in numbers],
+    }
+    with settings(spark, TINY_PARTITIONS):
+        load_and_publish(warehouse, write_data_folder(tmp_path, **tables))
+        customers = read_view(warehouse, "dim_customers")
+        assert len(set(re.findall(r"SortMergeJoin\(skew=true\) \[(upper|rtrim)", executed_plan(customers)))) == 2
+        assert customers.where("customer_key = customer_id + 1").count() == len(numbers)
