@@ -21,9 +21,11 @@ from cupel.operators.similarity import near_texts
 from cupel.sources.scratch import materialize
 
 FIELDS = ("first_name", "last_name", "birthdate", "gender", "country")
-# Fields that are typed in, and so can be off by a slip of this many edits.
-_TYPED_FIELDS = ("first_name", "last_name", "birthdate")
+# Names are typed in, and so can be off by a slip of this many edits.
+_NAMES = ("first_name", "last_name")
 _SLIP_EDITS = 2
+# Stands in for a birthdate, written as yyyyMMdd, where records are to meet by name alone.
+_ANY_DAY = "????????"
 
 # The outcomes of comparing one field. A missing value says nothing either way.
 SAME, CLOSE, DIFFERENT, MISSING = range(4)
@@ -112,22 +114,30 @@ def master_records(people: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def _candidates(records: DataFrame) -> DataFrame:
-    """The pairs of records whose name and birthdate, written as one text, are equal or a slip apart.
+    """The pairs of records with names at most a slip apart, and the same birthdate or a missing one.
 
-    Records that lack one of these take no part: in a large population, the rest can't tell namesakes apart.
+    Without a birthdate, a name that has several other bearers points to none of them, so it links nothing.
     """
-    complete = records.dropna(subset=list(_TYPED_FIELDS)).withColumn("text", F.concat_ws(" ", *_TYPED_FIELDS))
-    shared = complete.groupBy("text").agg(F.sum("copies").alias("people")).where(F.col("people") > 1)
-    pairs = near_texts(complete, "text").union(shared.select("text", "text"))
+    named = records.dropna(subset=list(_NAMES)).withColumn("name", F.concat_ws(" ", *_NAMES))
+    ambiguous = named.groupBy("name").agg(F.count("*").alias("bearers")).where(F.col("bearers") > 2)
+    days = F.array_compact(F.array("birthdate", F.when(F.isnull("bearers"), _ANY_DAY)))
+    entries = lookup(named, materialize(ambiguous), "name").withColumn("day", F.explode(days))
+    entries = materialize(entries.select(F.concat("day", "name").alias("text"), *records.columns))
+
+    shared = entries.groupBy("text").agg(F.sum("copies").alias("people")).where(F.col("people") > 1)
+    pairs = near_texts(entries, "text", exact_prefix=len(_ANY_DAY)).union(shared.select("text", "text"))
     for side in ("a", "b"):
-        holders = complete.select(*(F.col(name).alias(f"{name}_{side}") for name in ("id", "text", *FIELDS)))
+        holders = entries.toDF(*(f"{name}_{side}" for name in entries.columns))
         pairs = lookup(holders, materialize(pairs), f"text_{side}", "inner")
-    return pairs.where((F.col("text_a") < F.col("text_b")) | (F.col("id_a") <= F.col("id_b")))
+
+    is_repeated = (F.col("id_a") == F.col("id_b")) & (F.col("copies_a") > 1)
+    once_each = pairs.where((F.col("text_a") < F.col("text_b")) | (F.col("id_a") < F.col("id_b")) | is_repeated)
+    return once_each.where(~F.col("text_a").startswith(_ANY_DAY) | F.isnull("birthdate_a") | F.isnull("birthdate_b"))
 
 
 def _outcome(name: str, a: Column, b: Column) -> Column:
     outcome = F.when(a.isNull() | b.isNull(), MISSING).when(a == b, SAME)
-    if name in _TYPED_FIELDS:
+    if name in _NAMES:
         outcome = outcome.when(F.levenshtein(a, b) <= _SLIP_EDITS, CLOSE)
     return outcome.otherwise(DIFFERENT).alias(name)
 

@@ -55,6 +55,19 @@ def test_second_registrations_are_merged_and_strangers_are_not(spark, tmp_path):
     assert all(rows[PEOPLE + number].country == people[number]["country"] for number in found)
 
 
+def test_without_a_birthdate_only_a_rare_name_links(spark, tmp_path):
+    chance = random.Random(2)
+    people = [invent_person(chance) for _ in range(PEOPLE)]
+    again = [person | {"born": None} for person in people[:100]] + people[100:200]
+    namesakes = [invent_person(chance) | {"first": "Common", "last": "Name"} for _ in range(5)]
+    data_dir = write_people(tmp_path, [*people, *again, *namesakes, namesakes[0] | {"born": None}])
+    rows = {row.customer_id: row for row in customer_match_model(spark, data_dir).collect()}
+
+    found = [number for number in range(100) if rows[PEOPLE + number].birthdate == people[number]["born"]]
+    assert len(found) >= 90
+    assert {row.cluster_size for row in rows.values() if row.first_name == "Common"} == {1}
+
+
 def test_thousands_of_copies_of_one_person_become_one_cluster(spark, tmp_path):
     chance = random.Random(1)
     people = [invent_person(chance)] * 2000 + [invent_person(chance) for _ in range(4000)]
