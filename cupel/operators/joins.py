@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import cache, partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.sizes import measured_bytes, spark_would_broadcast
@@ -60,36 +60,24 @@ def not_in(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     return matched.where(F.col("_matched").isNull()).select(*rows.columns)
 
 
-def as_of_join(events: DataFrame, versions: DataFrame, key: str, event_time: str, start: str) -> DataFrame:
-    """Give each event the columns of its key's version with the latest `start` up to its `event_time`.
+def as_of_join(events: DataFrame, versions: DataFrame, key: str, day: str, start: str) -> DataFrame:
+    """Give each event the columns of its key's version with the latest `start` up to its `day`, or nulls.
 
-    There must be at most one version per key and start. Events without a version stay, with nulls.
-    Events and versions are sorted into one sequence per key, so the work is linear even where a key has many
-    of both. A hot key's events are sliced, and each slice gets its own copy of the versions.
+    There must be at most one version per key and day, so the calendar bounds a key's timeline. An event looks
+    that up as a single array and bisects it. Events are thus never sorted, and never paired with every version.
     """
-    details = [name for name in versions.columns if name != key]
-    hot = HotKeys.find(events, F.col(key))
-    changes = versions.dropna(subset=[key, start]).select(
-        key,
-        F.col(start).alias(event_time),
-        F.struct(*details).alias("_version"),
-        hot.every_slice(F.col(key)).alias("_slice"),
-    )
-    sequence = (
-        events.withColumn("_slice", hot.one_slice(F.col(key)))
-        .unionByName(changes, allowMissingColumns=True)
-        .withColumn("_is_event", F.col("_version").isNull())
-    )
-    so_far = (
-        Window.partitionBy(key, "_slice")
-        .orderBy(event_time, "_is_event")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        sequence.withColumn("_version", F.last("_version", ignorenulls=True).over(so_far))
-        .where("_is_event")
-        .select(*events.columns, "_version.*")
-    )
+    version = F.struct(start, *(name for name in versions.columns if name not in (key, start)))
+    timeline = F.sort_array(F.collect_list(version)).alias("_timeline")
+    timelines = materialize(versions.dropna(subset=[key, start]).groupBy(key).agg(timeline))
+    longest = timelines.agg(F.max(F.size("_timeline"))).first()[0] or 0
+
+    # The index of the latest version that is known to have started.
+    searching = lookup(events, timelines, key).withColumn("_index", F.lit(-1))
+    for bit in reversed(range(longest.bit_length())):
+        further = F.col("_index") + 2**bit
+        has_started = F.get("_timeline", further)[start] <= F.col(day)
+        searching = searching.withColumn("_index", F.when(has_started, further).otherwise(F.col("_index")))
+    return searching.withColumn("_version", F.get("_timeline", "_index")).select(*events.columns, "_version.*")
 
 
 def _lookup(rows: DataFrame, table: DataFrame, key: str, how: str, find_hot_keys: Callable[[], HotKeys]) -> DataFrame:

@@ -2,7 +2,16 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    BinaryType,
+    DateType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 # What Spark's in-memory row format spends on each field and each row, besides the bytes of text.
 _FIELD_BYTES = 8
@@ -31,6 +40,13 @@ def _content_bytes(column: StructField) -> Column:
             return F.coalesce(F.octet_length(column.name), F.lit(0))
         case ArrayType(elementType=NumericType()):
             return F.coalesce(F.array_size(column.name) * _FIELD_BYTES, F.lit(0))
+        case ArrayType(elementType=StructType() as record) if all(map(_is_fixed_width, record)):
+            # Besides its fields, each record has a place in the array and a set of null marks.
+            return F.coalesce(F.array_size(column.name) * _FIELD_BYTES * (len(record) + 2), F.lit(0))
         case AtomicType():
             return F.lit(0)
     raise TypeError(f"can't measure the nested column {column.name}")
+
+
+def _is_fixed_width(column: StructField) -> bool:
+    return isinstance(column.dataType, NumericType | DateType)

@@ -19,7 +19,8 @@ WHOLE = "all"
 # The label of Parquet files that belong to someone else. Unlike other parts, they are noted with their full path.
 ATTACHED = "attached"
 
-_REJECTED = "rejected"
+_ACCEPTED = "accepted"
+_REJECTED = f"{_ACCEPTED}-false"
 _PART = "part"
 
 
@@ -73,15 +74,17 @@ class Table:
         """The table's columns, taken from `rows` by name, in their declared order and types."""
         return rows.select(*self.schema.names).to(self.schema)
 
-    def replace(self, rows: DataFrame, label: Column | str = WHOLE) -> int:
-        """Make `rows` the whole table, and return their number. A column as `label` names each row's part."""
-        draft = self.draft(rows, label)
+    def replace(self, rows: DataFrame, label: str = WHOLE, split_by: Column | None = None) -> int:
+        """Make `rows` the whole table, and return their number. A split gives parts labelled `<label>-<value>`."""
+        draft = self.draft(rows, label, split_by)
         self.commit(draft)
         return draft.rows
 
-    def replace_parts(self, rows: DataFrame, label: Column | str, outdated: Collection[str] = ()) -> int:
-        """Like `replace`, but keep the parts that are neither `outdated` nor named by `label`."""
-        draft = self.draft(rows, label)
+    def replace_parts(
+        self, rows: DataFrame, label: str, split_by: Column | None = None, outdated: Collection[str] = ()
+    ) -> int:
+        """Like `replace`, but keep the parts that have other labels and are not `outdated`."""
+        draft = self.draft(rows, label, split_by)
         self.commit(draft, keep=self.parts().keys() - outdated)
         return draft.rows
 
@@ -97,16 +100,16 @@ class Table:
         """Make the table empty."""
         self._switch_to({})
 
-    def draft(self, rows: DataFrame, label: Column | str = WHOLE) -> Draft:
+    def draft(self, rows: DataFrame, label: str = WHOLE, split_by: Column | None = None) -> Draft:
         """Write `rows` next to the table without changing it."""
-        return self._write(self.conform(rows), label)
+        return self._write(self.conform(rows), label, split_by)
 
     def draft_accepted(self, rows: DataFrame, is_rejected: Column, rejects: "Table") -> Draft:
         """Draft the rows that pass and make the others the content of `rejects`, computing `rows` only once.
 
-        `rows` must have the columns of both tables in their declared types.
+        `rows` must have the columns of both tables in their declared types, and `is_rejected` is never null.
         """
-        both = self._write(rows, F.when(is_rejected, _REJECTED).otherwise(WHOLE))
+        both = self._write(rows, _ACCEPTED, split_by=~is_rejected)
         parts, rejected = dict(both.parts), 0
         if _REJECTED in parts:
             rejected = rejects.replace(self._read({_REJECTED: parts.pop(_REJECTED)}, rejects.schema))
@@ -131,17 +134,17 @@ class Table:
         paths = [path if label == ATTACHED else f"{self.data_folder}/{path}" for label, path in parts.items()]
         return self.spark.read.schema(schema or self.schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, label: Column | str) -> Draft:
+    def _write(self, rows: DataFrame, label: str, split_by: Column | None) -> Draft:
         folder, written = OwnFolder(self.spark, self.data_folder, "rows"), Observation()
         rows = rows.observe(written, F.count("*").alias("rows"))
         try:
-            if isinstance(label, str):
+            if split_by is None:
                 rows.write.parquet(folder.path)
                 parts = {label: folder.name}
             else:
-                rows.withColumn(_PART, label).write.parquet(folder.path, partitionBy=_PART)
+                rows.withColumn(_PART, split_by).write.parquet(folder.path, partitionBy=_PART)
                 names = list_names(self.spark, folder.path)
-                parts = {name.removeprefix(f"{_PART}="): f"{folder.name}/{name}" for name in names}
+                parts = {name.replace(f"{_PART}=", f"{label}-"): f"{folder.name}/{name}" for name in names}
         except Exception:
             folder.remove()
             raise

@@ -57,8 +57,8 @@ def test_an_order_that_moves_rewrites_only_its_old_and_new_month(spark):
     before = table.parts()
     merge("second", ("B", 20240305), (None, 20240105))
     after = table.parts()
-    assert after.keys() == {"month-2024-01", "month-2024-03", "month-unknown"}
-    assert all(after[label] == before[label] for label in ("month-2024-01", "month-unknown"))
+    assert after.keys() == {"month-202401", "month-202403", "month-0"}
+    assert all(after[label] == before[label] for label in ("month-202401", "month-0"))
     assert bag(table.read().select("sls_ord_num")) == bag(zip("ABC"))
     assert rejects.read().count() == 1
 
