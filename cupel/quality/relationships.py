@@ -76,7 +76,9 @@ def unknown_sales_keys(silver: Layer) -> DataFrame:
             F.min("sls_order_dt").alias("first_order_date"),
             F.max("sls_order_dt").alias("last_order_date"),
         )
-        missing = used.join(known.toDF("missing_key").distinct(), "missing_key", "left_anti")
+        # Spark may move an anti join ahead of the sums, and so gather a hot key. An outer join stays here.
+        matched = used.join(labelled(known.toDF("missing_key").distinct(), is_known=True), "missing_key", "left")
+        missing = matched.where(F.isnull("is_known")).drop("is_known")
         return missing.withColumn("missing_key", F.col("missing_key").cast("string"))
 
     return stack(labelled(unknown(*sides), dimension=name) for name, sides in dimensions.items())

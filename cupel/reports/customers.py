@@ -37,7 +37,7 @@ def cohorts(sales: DataFrame, customers: DataFrame) -> DataFrame:
         sales.dropna(subset="sls_order_dt")
         .groupBy(F.col("sls_cust_id").alias("cst_id"), month_of("sls_order_dt").alias("month"))
         .agg(total("sls_sales").alias("spent"))
-        .join(customers, "cst_id", "left_semi")
+        .join(_ids(customers), "cst_id")
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("cst_id")))
     )
     months_since = (month_number("month") - month_number("cohort_month")).alias("months_since")
@@ -64,8 +64,7 @@ def buying_measures(sales: DataFrame, customers: DataFrame, today: date) -> Data
             total("sls_sales").alias("sales_amount"),
         )
     )
-    known = customers.select(F.col("cst_id").alias("customer_id"))
-    return materialize(measures.join(known, "customer_id", "left_semi"))
+    return materialize(measures.join(_ids(customers).toDF("customer_id"), "customer_id"))
 
 
 def score_customers(measures: DataFrame) -> DataFrame:
@@ -92,3 +91,8 @@ def score_customers(measures: DataFrame) -> DataFrame:
         return rating
 
     return measures.withColumns({name: rated(name) for name in merits})
+
+
+def _ids(customers: DataFrame) -> DataFrame:
+    """Unique ids for an inner join. Spark may move a semi join ahead of the sums, and so gather a hot customer."""
+    return customers.select("cst_id").distinct()

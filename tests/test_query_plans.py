@@ -7,6 +7,7 @@ import pytest
 from cupel.plans.gold import read_star
 from cupel.plans.silver import read_silver
 from cupel.quality import jobs as quality
+from cupel.reports.jobs import cohort_retention
 from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SALES
 from cupel.sources.extracts import validate_lines
 from cupel.sources.inputs import read_archive
@@ -47,6 +48,14 @@ def test_large_dimensions_are_neither_broadcast_nor_gathered(spark, small_data):
     assert "_row_slice" in plan
 
 
+@pytest.mark.parametrize("job", [cohort_retention, quality.check_sales_orphans])
+def test_sales_are_summed_before_any_shuffle_even_if_a_planned_broadcast_is_given_up(spark, small_data, job):
+    with settings(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}):
+        *above_each_scan, _ = executed_plan(job(spark, small_data)).split("FileScan parquet [sls_")
+    assert above_each_scan
+    assert all("partial_sum" in above.rpartition("Exchange")[2] for above in above_each_scan)
+
+
 def test_the_longest_expressions_stay_short_enough_to_be_compiled(spark, small_data, capsys):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         read_star(spark, small_data).wide_sales().explain("codegen")
