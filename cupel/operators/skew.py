@@ -54,13 +54,17 @@ class HotKeys:
         """Whether `key` is hot. Never null."""
         return _is_one_of(key, list(self.slice_counts))
 
+    def by_slice_count(self) -> dict[int, list[Hashable]]:
+        """The hot keys, grouped by their number of slices."""
+        groups = defaultdict(list)
+        for value, count in self.slice_counts.items():
+            groups[count].append(value)
+        return groups
+
     def slices(self, key: Column) -> Column:
         """Into how many slices `key` is cut: 1 for an ordinary key."""
-        keys_by_count = defaultdict(list)
-        for value, count in self.slice_counts.items():
-            keys_by_count[count].append(value)
         slices = F.lit(1)
-        for count, values in keys_by_count.items():
+        for count, values in self.by_slice_count().items():
             slices = F.when(_is_one_of(key, values), count).otherwise(slices)
         return slices
 

@@ -4,10 +4,15 @@ A stored view is SQL text and can't write intermediate results, so it can't use
 `cupel.plans.gold` is built from. The views take their columns and key orders from there and have the same rows.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cupel.functions.text import UNKNOWN
 from cupel.operators.joins import lookup
+from cupel.operators.skew import HotKeys
 from cupel.plans.dictionary import DESCRIPTIONS
 from cupel.plans.gold import (
     CUSTOMER_COLUMNS,
@@ -28,15 +33,50 @@ from cupel.sources.warehouse import Warehouse
 
 # A view numbers its rows in up to 2 ** 12 ranges at once.
 _RANGE_BITS = 12
+# One task picks the range bounds from those that at most this many others propose.
+_PROPOSING_TASKS = 1000
+
+# The SQL form of `cupel.functions.text.match_key`.
+_MATCH_KEY = "upper(rtrim({}))"
+
+
+@dataclass(frozen=True)
+class _ForeignKey:
+    """A key by which a silver table is joined. Its hot values are spread over slices by the `salt` columns."""
+
+    table: str
+    value: str
+    salt: str
+    hot_hashes: HotKeys = field(default_factory=HotKeys)
+
+    def slices(self, key: str) -> str:
+        """SQL for the number of slices of a value of this key."""
+        groups = self.hot_hashes.by_slice_count().items()
+        cases = (f"WHEN xxhash64({key}) IN ({', '.join(map(str, hashes))}) THEN {count}" for count, hashes in groups)
+        return f"CASE {' '.join(cases)} ELSE 1 END"
+
+
+_CUSTOMER_NUMBER = _ForeignKey(CUSTOMERS, _MATCH_KEY.format("cst_key"), salt="cst_id")
+_SOLD_PRODUCT = _ForeignKey(SALES, _MATCH_KEY.format("sls_prd_key"), salt="sls_cust_id, sls_order_dt, sls_due_dt")
+_BUYER = _ForeignKey(SALES, "sls_cust_id", salt="sls_prd_key, sls_order_dt, sls_due_dt")
 
 
 def publish_views(warehouse: Warehouse) -> None:
-    """Create `dim_customers`, `dim_products` and `fact_sales` in the gold layer, replacing earlier ones."""
+    """Create `dim_customers`, `dim_products` and `fact_sales` in the gold layer, replacing earlier ones.
+
+    The views slice the keys that are hot in silver now. One that turns hot later is left to adaptive execution.
+    """
+
+    def with_hot_values(key: _ForeignKey) -> _ForeignKey:
+        rows = warehouse.table(SILVER, key.table).read()
+        return replace(key, hot_hashes=HotKeys.find(rows, F.xxhash64(F.expr(key.value))))
+
+    number, product, buyer = side_by_side(warehouse.spark, with_hot_values, [_CUSTOMER_NUMBER, _SOLD_PRODUCT, _BUYER])
     silver, gold = warehouse.databases()[SILVER], warehouse.databases()[GOLD]
     definitions = {
-        CUSTOMER_DIMENSION.name: _customer_view(silver),
+        CUSTOMER_DIMENSION.name: _customer_view(silver, number),
         PRODUCT_DIMENSION.name: _product_view(silver),
-        FACT: _fact_view(silver, gold),
+        FACT: _fact_view(silver, gold, product, buyer),
     }
     for name, query in definitions.items():
         columns = ", ".join(f"{column} COMMENT {quoted(meaning)}" for column, meaning in DESCRIPTIONS[name].items())
@@ -59,14 +99,10 @@ def wide_sales_from_views(warehouse: Warehouse) -> DataFrame:
     return wide.select(*FACT_COLUMNS, *WIDE_ATTRIBUTES)
 
 
-def _customer_view(silver: str) -> str:
-    """Adaptive execution can't split a hot key in joins that share a shuffle, so each spells the key its own way."""
+def _customer_view(silver: str, number: _ForeignKey) -> str:
     columns = {**CUSTOMER_COLUMNS, "gender": f"coalesce(nullif(cst_gndr, '{UNKNOWN}'), gen, '{UNKNOWN}')"}
-    rows = f"""
-        SELECT {_select_list(columns)}
-        FROM {silver}.{CUSTOMERS}
-        LEFT JOIN {silver}.{DEMOGRAPHICS} AS demographics ON {_same_key("cst_key", "demographics.cid")}
-        LEFT JOIN {silver}.{LOCATIONS} AS locations ON rtrim(upper(cst_key)) = rtrim(upper(locations.cid))"""
+    erp = [(number, f"{silver}.{name}", _MATCH_KEY.format("cid")) for name in (DEMOGRAPHICS, LOCATIONS)]
+    rows = f"SELECT {_select_list(columns)} FROM {_left_joined(f'{silver}.{CUSTOMERS}', erp)}"
     leading = f"SELECT struct(cst_id AS customer_id) AS place FROM {silver}.{CUSTOMERS}"
     return _numbered(CUSTOMER_DIMENSION, rows, leading, leading_columns=1)
 
@@ -75,18 +111,38 @@ def _product_view(silver: str) -> str:
     current = f"(SELECT * FROM {silver}.{PRODUCTS} WHERE prd_end_dt IS NULL)"
     rows = f"""
         SELECT {_select_list(PRODUCT_COLUMNS)}
-        FROM {current} LEFT JOIN {silver}.{CATEGORIES} ON {_same_key("cat_id", "id")}"""
+        FROM {current}
+        LEFT JOIN {silver}.{CATEGORIES} ON {_MATCH_KEY.format("cat_id")} = {_MATCH_KEY.format("id")}"""
     leading = f"SELECT struct(prd_start_dt AS start_date, prd_key AS product_number) AS place FROM {current}"
     return _numbered(PRODUCT_DIMENSION, rows, leading, leading_columns=2)
 
 
-def _fact_view(silver: str, gold: str) -> str:
-    """Both sides of each join come straight from a shuffle, so adaptive execution can split a hot key."""
+def _fact_view(silver: str, gold: str, product: _ForeignKey, buyer: _ForeignKey) -> str:
+    dimensions = [
+        (product, f"{gold}.{PRODUCT_DIMENSION.name}", _MATCH_KEY.format("product_number")),
+        (buyer, f"{gold}.{CUSTOMER_DIMENSION.name}", "customer_id"),
+    ]
     return f"""
         SELECT sls_ord_num AS order_number, product_key, customer_key, {_select_list(MEASURE_COLUMNS)}
-        FROM {silver}.{SALES}
-        LEFT JOIN {gold}.{PRODUCT_DIMENSION.name} ON {_same_key("sls_prd_key", "product_number")}
-        LEFT JOIN {gold}.{CUSTOMER_DIMENSION.name} ON sls_cust_id = customer_id"""
+        FROM {_left_joined(f"{silver}.{SALES}", dimensions)}"""
+
+
+def _left_joined(source: str, lookups: Sequence[tuple[_ForeignKey, str, str]]) -> str:
+    """SQL that joins `source` by each foreign key to a table, on the given key of that table.
+
+    Each join has key columns of its own, because adaptive execution can't split joins that share a shuffle.
+    """
+    added, joins = [], []
+    for place, (foreign_key, table, table_key) in enumerate(lookups):
+        ours, theirs = {"key": foreign_key.value}, {"key": table_key}
+        if foreign_key.hot_hashes:
+            ours["slice"] = f"pmod(hash({foreign_key.salt}), {foreign_key.slices(foreign_key.value)})"
+            theirs["slice"] = f"explode(sequence(0, {foreign_key.slices(table_key)} - 1))"
+        added += [f"{value} AS {name}_{place}" for name, value in ours.items()]
+        columns = ", ".join(f"{value} AS {name}_{place}" for name, value in theirs.items())
+        shared = ", ".join(f"{name}_{place}" for name in ours)
+        joins.append(f"LEFT JOIN (SELECT *, {columns} FROM {table}) USING ({shared})")
+    return f"(SELECT *, {', '.join(added)} FROM {source}) {' '.join(joins)}"
 
 
 def _numbered(dimension: Dimension, rows: str, places: str, leading_columns: int) -> str:
@@ -103,7 +159,10 @@ def _numbered(dimension: Dimension, rows: str, places: str, leading_columns: int
         WITH unnumbered AS ({rows}),
         cuts AS (
             SELECT sort_array(collect_set(place))
-            FROM (SELECT place FROM ({places}) ORDER BY xxhash64(place), place LIMIT {2**_RANGE_BITS - 1})
+            FROM (
+                SELECT place FROM (SELECT /*+ COALESCE({_PROPOSING_TASKS}) */ place FROM ({places}))
+                ORDER BY xxhash64(place), place LIMIT {2**_RANGE_BITS - 1}
+            )
         ),
         ranged AS (
             SELECT * EXCEPT (bounds), aggregate(
@@ -126,8 +185,3 @@ def _numbered(dimension: Dimension, rows: str, places: str, leading_columns: int
 
 def _select_list(columns: dict[str, str]) -> str:
     return ", ".join(f"{source} AS {name}" for name, source in columns.items())
-
-
-def _same_key(left: str, right: str) -> str:
-    """The SQL form of `cupel.functions.text.match_key`."""
-    return f"upper(rtrim({left})) = upper(rtrim({right}))"

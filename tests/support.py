@@ -106,6 +106,11 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
 
+def largest_partition(rows: DataFrame) -> int:
+    """The most rows that any one task of a query's last stage produces."""
+    return max(Counter(row[0] for row in rows.selectExpr("spark_partition_id()", "*").collect()).values())
+
+
 def _nearly_equal(left: Sequence, right: Sequence) -> bool:
     return all(
         a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-11))

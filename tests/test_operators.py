@@ -16,7 +16,7 @@ from cupel.operators.similarity import near_texts
 from cupel.operators.sizes import measured_bytes
 from cupel.operators.skew import HotKeys
 from cupel.session import BROADCAST_BYTES
-from tests.support import AS_IF_LARGE, bag, executed_plan, frame, settings
+from tests.support import AS_IF_LARGE, bag, executed_plan, frame, largest_partition, settings
 
 
 def skewed_pairs(count, seed):
@@ -37,10 +37,6 @@ def sorted_values_by_key(rows):
     return groups
 
 
-def largest_partition(rows):
-    return max(Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect()).values())
-
-
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_lookup_is_a_join(spark, any_size, how):
     rows = frame(spark, skewed_pairs(300, 1), "key int, a int")

@@ -12,12 +12,13 @@ from cupel.plans.jobs import warehouse_init
 from cupel.plans.silver_load import load_silver
 from cupel.plans.views import publish_views, read_view
 from cupel.plans.workflows import store_star
-from cupel.schemas import BRONZE, BRONZE_SCHEMAS, CUSTOMERS, DEMOGRAPHICS, GOLD, LOCATIONS, SCHEMAS
+from cupel.schemas import BRONZE, BRONZE_SCHEMAS, CUSTOMERS, DEMOGRAPHICS, GOLD, LOCATIONS, SALES, SCHEMAS
 from cupel.sources.catalog import names_in
 from cupel.sources.warehouse import Warehouse
-from tests.support import AS_IF_LARGE, bag, executed_plan, frame, settings, write_data_folder
+from tests.support import AS_IF_LARGE, bag, executed_plan, frame, largest_partition, settings, write_data_folder
 
 PLACES = [("CU-1", "DE")]
+SKEWED_ROWS = 20_000
 TINY_PARTITIONS = {
     **AS_IF_LARGE,
     "spark.sql.shuffle.partitions": "64",
@@ -93,21 +94,34 @@ def test_views_and_stored_tables_have_the_rows_of_the_star(spark, warehouse, awk
         assert {column.name: column.metadata["comment"] for column in view.schema} == DESCRIPTIONS[name]
 
 
-def test_the_fact_view_lets_spark_split_a_hot_customer(spark, warehouse, medium_data):
-    load_and_publish(warehouse, medium_data)
-    with settings(spark, TINY_PARTITIONS):
-        assert "SortMergeJoin(skew=true) [sls_cust_id" in executed_plan(read_view(warehouse, FACT))
-
-
-def test_the_customer_view_lets_spark_split_a_hot_number_in_both_joins(spark, warehouse, tmp_path):
-    numbers = [f"CU{index}" for index in range(20_000)]
+@pytest.fixture
+def skewed_data(tmp_path):
+    """A third of the customers have no number, and a third of the lines have the same buyer."""
+    numbers = list(enumerate(f"CU{index}" for index in range(SKEWED_ROWS)))
     tables = {
-        CUSTOMERS: [(index, number if index % 3 else None, *[None] * 5) for index, number in enumerate(numbers)],
-        DEMOGRAPHICS: [(number, None, "F") for number in numbers],
-        LOCATIONS: [(number, "DE") for number in numbers],
+        CUSTOMERS: [(index, number if index % 3 else None, *[None] * 5) for index, number in numbers],
+        DEMOGRAPHICS: [(number, None, "F") for _, number in numbers],
+        LOCATIONS: [(number, "DE") for _, number in numbers],
+        SALES: [(f"SO{index}", f"P{index}", index if index % 3 else 1, *[None] * 6) for index, _ in numbers],
     }
-    with settings(spark, TINY_PARTITIONS):
-        load_and_publish(warehouse, write_data_folder(tmp_path, **tables))
-        customers = read_view(warehouse, "dim_customers")
-        assert len(set(re.findall(r"SortMergeJoin\(skew=true\) \[(upper|rtrim)", executed_plan(customers)))) == 2
-        assert customers.where("customer_key = customer_id + 1").count() == len(numbers)
+    return write_data_folder(tmp_path, **tables)
+
+
+def test_views_slice_the_keys_that_are_hot_when_they_are_published(spark, warehouse, skewed_data):
+    with settings(spark, {**TINY_PARTITIONS, "spark.sql.adaptive.skewJoin.enabled": "false"}):
+        load_and_publish(warehouse, skewed_data)
+        fact, customers = read_view(warehouse, FACT), read_view(warehouse, "dim_customers")
+        assert largest_partition(fact) < SKEWED_ROWS / 10
+        assert fact.where("customer_key IS NOT NULL").count() == SKEWED_ROWS
+        assert customers.where("customer_key = customer_id + 1").count() == SKEWED_ROWS
+
+
+def test_views_let_spark_split_keys_that_turn_hot_later(spark, warehouse, skewed_data):
+    with settings(spark, {**TINY_PARTITIONS, "spark.sql.files.maxRecordsPerFile": "2000"}):
+        publish_views(warehouse)
+        warehouse.attach_bronze(skewed_data)
+        load_silver(warehouse)
+        plan = executed_plan(read_view(warehouse, FACT))
+    # Both joins on the customer number, and the one on the buyer, whose 64-bit key the plan marks with an L.
+    split_keys = re.findall(r"SortMergeJoin\(skew=true\) \[(\w+)#\d+(L?)", plan)
+    assert set(split_keys) == {("key_0", ""), ("key_1", ""), ("key_1", "L")}
