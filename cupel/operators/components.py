@@ -4,29 +4,34 @@ The method is randomised contraction (Bögeholz, Brand and Todor, "In-database c
 ICDE 2020): every node merges into the neighbour with the smallest hash, which about halves the graph each pass.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import lookup
 from cupel.sources.scratch import materialize
 
+Lookup = Callable[..., DataFrame]
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, join: Lookup = lookup) -> DataFrame:
     """Each `node` that is linked to another, with its component's smallest node as `root` and its `size`.
 
-    `edges` has two columns of non-null ids. Their direction and any repeats don't matter.
+    `edges` has two columns of non-null ids. Their direction and any repeats don't matter. `join` is `lookup`, or
+    `shuffled_lookup` for a graph that is expected to be large.
     """
     edges, merges = _stored_edges(edges.toDF("a", "b")), []
     while not merges or not edges.isEmpty():
         merges.append(_merge_targets(edges, seed=len(merges)))
-        edges = _stored_edges(_follow(_follow(edges, "a", merges[-1]), "b", merges[-1], keys_like=edges))
+        edges = _stored_edges(_follow(join, _follow(join, edges, "a", merges[-1]), "b", merges[-1], keys_like=edges))
 
     # From the last pass backwards, so that each join is only as large as the graph of its own pass.
     final = merges.pop()
     for earlier in reversed(merges):
-        final = materialize(_follow(earlier, "target", final))
+        final = materialize(_follow(join, earlier, "target", final))
     components = final.groupBy("target").agg(F.min("node").alias("root"), F.count("*").alias("size"))
-    return lookup(final, materialize(components), "target").drop("target")
+    return join(final, materialize(components), "target").drop("target")
 
 
 def _stored_edges(edges: DataFrame) -> DataFrame:
@@ -43,8 +48,10 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     return materialize(offers.groupBy("node").agg(F.min_by("offer.id", "offer.rank").alias("target")))
 
 
-def _follow(rows: DataFrame, column: str, merges: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
+def _follow(
+    join: Lookup, rows: DataFrame, column: str, merges: DataFrame, keys_like: DataFrame | None = None
+) -> DataFrame:
     """Replace the nodes in `column` by what they merged into."""
     renamed = merges.select(F.col("node").alias(column), F.col("target").alias("_merged_into"))
-    followed = lookup(rows, renamed, column, keys_like=keys_like)
+    followed = join(rows, renamed, column, keys_like=keys_like)
     return followed.withColumn(column, F.coalesce("_merged_into", column)).select(*rows.columns)

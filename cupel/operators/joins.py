@@ -36,6 +36,14 @@ def lookup_each(rows: DataFrame, tables: Sequence[DataFrame], key: str) -> DataF
     return rows
 
 
+def shuffled_lookup(rows: DataFrame, table: DataFrame, key: str, keys_like: DataFrame | None = None) -> DataFrame:
+    """A left `lookup` in a table with one row per key that grows with the data, and so isn't worth measuring."""
+    if spark_would_broadcast(table):
+        return rows.join(table, key, "left")
+    hot_keys = HotKeys.find(rows if keys_like is None else keys_like, F.col(key))
+    return _sliced_join(rows, table.where(F.col(key).isNotNull()), key, "left", "merge", hot_keys, HotKeys())
+
+
 def flag_known(
     rows: DataFrame, parents: DataFrame, key: str, flag: str, keys_like: DataFrame | None = None
 ) -> DataFrame:

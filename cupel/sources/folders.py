@@ -43,6 +43,16 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def write_file(spark: SparkSession, file: str, content: bytes) -> None:
+    """Write a small file under a name that is still free."""
+    file_system, path = _locate(spark, file)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is still free."""
     file_system, source_path = _locate(spark, source)
@@ -104,12 +114,7 @@ class Journal:
     def record(self, note: dict[str, Any]) -> None:
         """Make `note` the newest one."""
         draft = f"{self._folder}/_{uuid.uuid4().hex}"
-        file_system, path = _locate(self._spark, draft)
-        stream = file_system.create(path, False)
-        try:
-            stream.write(json.dumps(note).encode())
-        finally:
-            stream.close()
+        write_file(self._spark, draft, json.dumps(note).encode())
         move(self._spark, draft, self._path(self._newest_number() + 1))
 
     def _path(self, number: int) -> str:

@@ -7,10 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from cupel.session import build_session
+from cupel.session import build_session, settings
 from cupel.sources.warehouse import Warehouse, named_scratch_warehouse
 from tests.awkward import awkward_tables
-from tests.support import AS_IF_LARGE, settings, write_data_folder
+from tests.support import AS_IF_LARGE, write_data_folder
 
 
 @pytest.fixture(scope="session")

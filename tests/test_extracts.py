@@ -9,9 +9,10 @@ from datetime import date, datetime
 import pytest
 
 from cupel.schemas import ARCHIVE_SCHEMA, BIGINT, BRONZE_SCHEMAS, CUSTOMERS, DATE, INT, LOCATIONS, PRODUCTS, SALES, TEXT
+from cupel.session import settings
 from cupel.sources.archive import restore_deliveries
 from cupel.sources.extracts import find_files, parse_lines, read_lines
-from tests.support import bag, frame, settings
+from tests.support import bag, frame
 
 NUMBERS = [
     "", "0", "-0", "+7", "007", "-", "+-1", "1.0", "1e3", " 1", "1 ", "١", "0" * 30 + "1", "9" * 30,

@@ -8,7 +8,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cupel.functions import cleansing, dates, faults, text
-from tests.support import frame, settings
+from cupel.session import settings
+from tests.support import frame
 
 TODAY = date(2025, 1, 1)
 

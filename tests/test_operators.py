@@ -15,8 +15,8 @@ from cupel.operators.quantiles import percentiles
 from cupel.operators.similarity import near_texts
 from cupel.operators.sizes import measured_bytes
 from cupel.operators.skew import HotKeys
-from cupel.session import BROADCAST_BYTES
-from tests.support import AS_IF_LARGE, bag, executed_plan, frame, largest_partition, settings
+from cupel.session import BROADCAST_BYTES, settings
+from tests.support import AS_IF_LARGE, bag, executed_plan, frame, largest_partition
 
 
 def skewed_pairs(count, seed):

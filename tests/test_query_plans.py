@@ -9,9 +9,10 @@ from cupel.plans.silver import read_silver
 from cupel.quality import jobs as quality
 from cupel.reports.jobs import cohort_retention
 from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SALES
+from cupel.session import settings
 from cupel.sources.extracts import validate_lines
 from cupel.sources.inputs import read_archive
-from tests.support import AS_IF_LARGE, executed_plan, settings
+from tests.support import AS_IF_LARGE, executed_plan
 
 # The JVM interprets a longer method instead of compiling it, which is tens of times slower.
 LONGEST_COMPILED_METHOD = 8000

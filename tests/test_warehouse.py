@@ -13,9 +13,10 @@ from cupel.plans.silver_load import load_silver
 from cupel.plans.views import publish_views, read_view
 from cupel.plans.workflows import store_star
 from cupel.schemas import BRONZE, BRONZE_SCHEMAS, CUSTOMERS, DEMOGRAPHICS, GOLD, LOCATIONS, SALES, SCHEMAS
+from cupel.session import settings
 from cupel.sources.catalog import names_in
 from cupel.sources.warehouse import Warehouse
-from tests.support import AS_IF_LARGE, bag, executed_plan, frame, largest_partition, settings, write_data_folder
+from tests.support import AS_IF_LARGE, bag, executed_plan, frame, largest_partition, write_data_folder
 
 PLACES = [("CU-1", "DE")]
 SKEWED_ROWS = 20_000
