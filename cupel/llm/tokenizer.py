@@ -106,11 +106,11 @@ class Tokenizer:
     @cached_property
     def _patterns(self) -> tuple[re.Pattern, re.Pattern]:
         """What matches a word of settled characters, and what matches any other character."""
-        settled = [character for character in map(chr, range(0x10000)) if _is_settled(character)]
+        characters = list(map(chr, range(0x10000)))
         word = _BARE_WORDS if self._folds else _SPACED_WORDS
         for kind in "LN":
-            word = word.replace(rf"\p{{{kind}}}", "".join(c for c in settled if unicodedata.category(c)[0] == kind))
-        return re.compile(word), re.compile(f"[^{re.escape(''.join(settled))}]")
+            word = word.replace(rf"\p{{{kind}}}", "".join(c for c in characters if unicodedata.category(c)[0] == kind))
+        return re.compile(word), re.compile(f"[^{re.escape(''.join(filter(_is_settled, characters)))}]")
 
     @cached_property
     def _library(self) -> tokenizers.Tokenizer:
