@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.links import cut_into_tiles, spanning_forest, with_components
+from cupel.llm.links import spanning_forest, with_components
 from cupel.llm.tasks import per_row
 from cupel.operators.joins import shuffled_lookup
+from cupel.operators.tiles import cut_into_tiles
 from cupel.session import shuffle_partitions
 from cupel.sources.scratch import materialize
 

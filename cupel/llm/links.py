@@ -1,21 +1,14 @@
-"""What the searches for near duplicates share: cutting crowded buckets into tiles, and turning links into groups."""
+"""Turning the links that a search for near duplicates finds into groups."""
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.components import connected_components
-from cupel.operators.joins import lookup, shuffled_lookup
+from cupel.operators.joins import shuffled_lookup
 from cupel.sources.scratch import materialize
 
 
-def cut_into_tiles(rows: DataFrame, bucket: str, member: str, tile_rows: int) -> DataFrame:
-    """Add `tiles`, how many parts of about `tile_rows` distinct members the bucket has, and the row's own `tile`."""
-    crowded = rows.groupBy(bucket).agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("tiles")).where("tiles > 1")
-    counted = lookup(rows, materialize(crowded), bucket).fillna({"tiles": 1})
-    return counted.withColumn("tile", F.pmod(F.xxhash64(member), "tiles").cast("int"))
-
-
 def spanning_forest(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Fewer links than there are nodes that connect the same nodes: each node paired with its smallest relative."""
     nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)

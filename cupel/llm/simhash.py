@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.llm.columns import row_key, text_bytes, unfold, whole_row
-from cupel.llm.links import cut_into_tiles, spanning_forest, with_components
+from cupel.llm.links import spanning_forest, with_components
 from cupel.llm.tasks import Batches, map_batches, per_row
+from cupel.operators.tiles import cut_into_tiles
 from cupel.sources.scratch import materialize
 
 _BITS = 64
