@@ -1,15 +1,16 @@
 """Toxicity by multiple-instance learning: only documents are labelled, but the model judges sentences.
 
-A logistic model over a sentence's words and word beginnings gives the probability that it offends. A document is
-clean only if all its sentences are, so its score is the noisy-or `1 - (1 - leak) × Π(1 - sentence score)`, where the
-leak stands for labels that no sentence explains. Maximising the likelihood of the documents' labels shares the blame
-among their sentences, and the trained model can then point at the offending ones.
+A logistic model over a sentence's words and word beginnings gives the probability that it offends, counted from that
+of a sentence without any telling word, so that mere length never makes a text toxic. A document is clean only if all
+its sentences are, so its score is the noisy-or `1 - (1 - leak) × Π(1 - sentence score)`, where the leak stands for
+labels that no sentence explains. Maximising the likelihood of the documents' labels shares the blame among their
+sentences, and the trained model can then point at the offending ones.
 """
 
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from cupel.llm.tasks import per_row
 from cupel.sources.scratch import materialized, small_frame
 
 # A word is known by its first so many letters, which relates its inflected forms, and by all of them.
-_STEM_LETTERS = (4, 6)
+_STEM_LETTERS = (3, 4, 5, 6, 7)
 _FEATURE_BITS = 24
 _SENTENCE_ENDS = ".!?\n…。！？"
 
@@ -29,25 +30,30 @@ _SENTENCE_ENDS = ".!?\n…。！？"
 _STRETCH = re.compile(rf".{{1,65536}}(?:[{_SENTENCE_ENDS}]|\Z)|.{{1,65536}}\s|.{{65536}}", re.DOTALL)
 
 # A feature gets a weight only if the log-likelihood ratio for its being commoner in toxic documents is this high.
-_LEAST_EVIDENCE = 4.0
+_LEAST_EVIDENCE = 2.5
 # What a unit of weight costs, in log-likelihood, and how the optimiser proceeds.
-_WEIGHT_COST = 0.15
+_WEIGHT_COST = 0.5
 _STEPS = 400
 _STEP_SIZE = 0.2
-_FIRST_BIAS = -7.0
+# The logit of a sentence without any telling word.
+_BIAS = -3.0
 # What a sampled row counts for besides its text.
 _ROW_BYTES = 64
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The `weights` of the sorted hashed `features`, and the logits of a plain sentence and of the leak."""
+    """The `weights` of the sorted hashed `features`, and the logit of the `leak`."""
 
     features: np.ndarray
     weights: np.ndarray
-    bias: float
     leak: float
 
+    @cached_property
+    def known(self) -> "_FeatureSet":
+        """The features in a form that is quick to search. Each process builds it for itself."""
+        return _FeatureSet(self.features)
+
 
 def train_toxicity(
     documents: DataFrame, labels: DataFrame, max_rows: int = 40_000, max_bytes: int = 48 << 20
@@ -107,25 +113,23 @@ def fit_noisy_or(texts: Sequence[bytes], toxic: np.ndarray, counts: np.ndarray)
     No weight is negative, since no word excuses an insult, and each unit of weight has a cost, which leaves most at 0.
     """
     features = _telling_features(texts, toxic)
-    holder, feature, owner, plain_sentences = _occurrences(texts, features)
-    values = np.concatenate([np.zeros(len(features)), [_FIRST_BIAS, _FIRST_BIAS]])
+    holder, feature, owner = _occurrences(texts, features)
+    values = np.append(np.zeros(len(features)), _BIAS)
     drift, spread = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
-        weights, (bias, leak) = values[:-2], values[-2:]
-        logits = bias + np.bincount(holder, weights[feature], len(owner))
-        hazards = _hazard(leak) + plain_sentences * _hazard(bias) + np.bincount(owner, _hazard(logits), len(texts))
+        weights, leak = values[:-1], values[-1]
+        evidence = np.bincount(holder, weights[feature], len(owner))
+        hazards = _hazard(leak) + np.bincount(owner, _sentence_hazard(evidence), len(texts))
         # How the negative log-likelihood grows with each document's hazard, which is -log(1 - score).
         slopes = counts * np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
-        by_sentence = slopes[owner] * _sigmoid(logits)
+        by_sentence = slopes[owner] * _sigmoid(_BIAS + evidence)
         by_weight = np.bincount(feature, by_sentence[holder], len(features)) + _WEIGHT_COST
-        by_bias = by_sentence.sum() + slopes @ plain_sentences * _sigmoid(bias)
-        gradient = np.concatenate([by_weight, [by_bias, slopes.sum() * _sigmoid(leak)]])
+        gradient = np.append(by_weight, slopes.sum() * _sigmoid(leak))
         drift, spread = 0.9 * drift + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
         direction = drift / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
         values -= _STEP_SIZE * (1 - step / _STEPS) * direction
-        values[:-2] = np.maximum(values[:-2], 0)
-    used = values[:-2] > 0
-    return ToxicityModel(features[used], values[:-2][used], float(values[-2]), float(values[-1]))
+        np.maximum(weights, 0, out=weights)
+    return ToxicityModel(features[weights > 0], weights[weights > 0], float(values[-1]))
 
 
 @dataclass(frozen=True)
@@ -172,34 +176,39 @@ def _telling_features(texts: Sequence[bytes], toxic: np.ndarray) -> np.ndarray:
 
 
 def _occurrences(texts: Sequence[bytes], features: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each occurrence's sentence and feature, each such sentence's text, and each text's number of other sentences."""
+    """Each occurrence's sentence and feature, and for each such sentence its text."""
     holders, found, owners = [np.zeros(0, int)], [np.zeros(0, int)], []
-    plain_sentences = np.zeros(len(texts))
+    known = _FeatureSet(features)
     for row, text in enumerate(texts):
         for sentences in _sentences(text):
-            holder, feature = _known(features, sentences)
+            holder, feature = known.occurrences(sentences)
             marked, holder = np.unique(holder, return_inverse=True)
             holders.append(len(owners) + holder)
             found.append(feature)
             owners += [row] * len(marked)
-            plain_sentences[row] += len(sentences.starts) - len(marked)
-    return np.concatenate(holders), np.concatenate(found), np.array(owners, int), plain_sentences
+    return np.concatenate(holders), np.concatenate(found), np.array(owners, int)
+
+
+class _FeatureSet:
+    """Some sorted features, with a table of one flag per possible feature that dismisses all others at once."""
 
+    def __init__(self, features: np.ndarray):
+        self._features = features
+        self._is_member = np.zeros(1 << _FEATURE_BITS, bool)
+        self._is_member[features] = True
 
-def _known(features: np.ndarray, sentences: _Sentences) -> tuple[np.ndarray, np.ndarray]:
-    """For each occurrence of one of the sorted `features`, its sentence and its index among them."""
-    at = np.searchsorted(features, sentences.features)
-    is_known = at < len(features)
-    is_known[is_known] = features[at[is_known]] == sentences.features[is_known]
-    return sentences.holder[is_known], at[is_known]
+    def occurrences(self, sentences: _Sentences) -> tuple[np.ndarray, np.ndarray]:
+        """For each occurrence of one of the features, its sentence and its index among them."""
+        found = np.flatnonzero(self._is_member[sentences.features])
+        return sentences.holder[found], np.searchsorted(self._features, sentences.features[found])
 
 
 def _judge(model: ToxicityModel, text: bytes, threshold: float) -> tuple[float, list[tuple[int, int, float]]]:
     parts = [np.zeros((3, 0))]
     for sentences in _sentences(text):
-        holder, feature = _known(model.features, sentences)
-        logits = model.bias + np.bincount(holder, model.weights[feature], len(sentences.starts))
-        parts.append([sentences.starts, sentences.ends, _hazard(logits)])
+        holder, feature = model.known.occurrences(sentences)
+        evidence = np.bincount(holder, model.weights[feature], len(sentences.starts))
+        parts.append([sentences.starts, sentences.ends, _sentence_hazard(evidence)])
     starts, ends, hazards = np.hstack(parts)
     total = _hazard(model.leak) + hazards.sum()
     worst_first = np.argsort(-hazards, kind="stable")
@@ -228,5 +237,9 @@ def _hazard(logit: np.ndarray | float) -> np.ndarray:
     return np.logaddexp(0, logit)
 
 
+def _sentence_hazard(evidence: np.ndarray) -> np.ndarray:
+    return _hazard(_BIAS + evidence) - _hazard(_BIAS)
+
+
 def _sigmoid(logit: np.ndarray | float) -> np.ndarray:
     return -np.expm1(-_hazard(logit))
