@@ -1,8 +1,7 @@
 """Proposing a category for products whose category code is missing from the ERP's lookup."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +9,9 @@ TRAIN, TEST, UNKNOWN = "train", "test", "unknown"
 
 # One in this many categorized products is kept from the model, to show how often it is right.
 _TEST_ONE_IN = 5
+# Clues are hashed, so none is left out however many there are. Most slots stay empty, hence the light smoothing.
+_FEATURE_SLOTS = 1 << 15
+_SMOOTHING = 0.05
 
 
 def predict_categories(products: DataFrame) -> DataFrame:
@@ -17,17 +19,14 @@ def predict_categories(products: DataFrame) -> DataFrame:
     role = F.when(F.isnull("category"), UNKNOWN).when(F.col("product_key") % _TEST_ONE_IN == 0, TEST).otherwise(TRAIN)
     shown = ("product_key", "product_name", "category", "role")
     rows = products.withColumns({"category": F.trim("category"), "role": role, "clues": _clues()})
+    rows = HashingTF(inputCol="clues", outputCol="features", numFeatures=_FEATURE_SLOTS, binary=True).transform(rows)
     training = rows.where(F.col("role") == TRAIN)
     if training.isEmpty():
         return rows.select(*shown, F.lit(None).cast("string").alias("predicted_category"))
 
-    stages = [
-        StringIndexer(inputCol="category", outputCol="label"),
-        CountVectorizer(inputCol="clues", outputCol="features", binary=True),
-        NaiveBayes(),
-    ]
-    model = Pipeline(stages=stages).fit(training)
-    to_name = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=model.stages[0].labels)
+    names = StringIndexer(inputCol="category", outputCol="label").fit(training)
+    model = NaiveBayes(smoothing=_SMOOTHING).fit(names.transform(training))
+    to_name = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=names.labels)
     return to_name.transform(model.transform(rows)).select(*shown, "predicted_category")
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cupel.functions.dates import day_literal
 from cupel.models.categories import predict_categories
 from cupel.models.demand import forecast_units, monthly_units
-from cupel.models.recommendations import recommend
-from cupel.models.repeat_purchase import repeat_probabilities
+from cupel.models.recommendations import LEAST_CONFIDENCE, LEAST_SHARED_ORDERS, recommend
+from cupel.models.repeat_purchase import TRAINING_PERIODS, repeat_probabilities
 from cupel.models.segments import segment_customers
 from cupel.plans.gold import PRODUCT_DIMENSION, read_star
 from cupel.plans.silver import read_silver
@@ -40,15 +40,24 @@ def category_demand_forecast(
 
 
 def repeat_purchase_model(
-    spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF, months: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = BACKTEST_CUTOFF,
+    months: int = 6,
+    training_periods: int = TRAINING_PERIODS,
 ) -> DataFrame:
     """Each customer's probability of ordering again within `months` of `cutoff`, to spot those drifting away."""
-    return repeat_probabilities(read_silver(spark, data_dir)[SALES], cutoff, months)
+    return repeat_probabilities(read_silver(spark, data_dir)[SALES], cutoff, months, training_periods)
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF, places: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = BACKTEST_CUTOFF,
+    places: int = 5,
+    least_orders: int = LEAST_SHARED_ORDERS,
+    least_confidence: float = LEAST_CONFIDENCE,
 ) -> DataFrame:
     """The new products to offer each customer, best first, learned from the orders before `cutoff`."""
     sales = read_silver(spark, data_dir)[SALES]
-    return recommend(sales.where(F.col("sls_order_dt") < day_literal(cutoff)), places)
+    return recommend(sales.where(F.col("sls_order_dt") < day_literal(cutoff)), places, least_orders, least_confidence)

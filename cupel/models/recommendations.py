@@ -18,10 +18,10 @@ from cupel.operators.shaping import labelled, spread, stack
 from cupel.operators.skew import HotKeys
 from cupel.sources.scratch import materialize
 
-# A rule "who orders a also orders b" needs this many shared orders and this confidence, in parts per million.
-# Whole numbers make the sums, and so the ranking, the same in any order of adding.
-_LEAST_SHARED_ORDERS = 3
-_LEAST_CONFIDENCE = 20_000
+# By default, a rule "who orders a also orders b" needs this many shared orders and this confidence.
+LEAST_SHARED_ORDERS = 3
+LEAST_CONFIDENCE = 0.02
+# Confidences are kept in parts per million, which makes their sums, and so the ranking, the same in any order.
 _CERTAINTY = 1_000_000
 # Counting this many more orders without b keeps a product with very few orders from giving confident rules.
 _DOUBT_ORDERS = 5
@@ -29,15 +29,24 @@ _DOUBT_ORDERS = 5
 _RANKS_PER_ROW = 10_000
 
 
-def recommend(sales: DataFrame, places: int) -> DataFrame:
-    """For each customer in the clean `sales`, the best `places` of the products that only others have bought."""
+def recommend(
+    sales: DataFrame,
+    places: int,
+    least_orders: int = LEAST_SHARED_ORDERS,
+    least_confidence: float = LEAST_CONFIDENCE,
+) -> DataFrame:
+    """For each customer in the clean `sales`, the best `places` of the products that only others have bought.
+
+    One product speaks for another if they share `least_orders`, and that is `least_confidence` of its own orders.
+    Weaker ties are mostly chance, and predict less than popularity does.
+    """
     sales = sales.dropna(subset=["sls_cust_id", "sls_prd_key"])
     purchases = sales.select(F.col("sls_cust_id").alias("customer_id"), match_key("sls_prd_key").alias("product"))
     bought = materialize(purchases.distinct())
     # From here on a product is known by its rank in popularity.
     ranks = number_rows(bought.groupBy("product").count(), [-F.col("count"), "product"], "rank").drop("count")
     owned = lookup(bought, ranks, "product", "inner").drop("product")
-    rules, products = _rules(sales, ranks), ranks.count()
+    rules, products = _rules(sales, ranks, least_orders, least_confidence), ranks.count()
 
     def best_offers(owned: DataFrame, *layout: str) -> DataFrame:
         owned = spread(owned, *layout)
@@ -56,8 +65,8 @@ def recommend(sales: DataFrame, places: int) -> DataFrame:
     return named.select("customer_id", "position", "product_number")
 
 
-def _rules(sales: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Rules from a product's `rank` to an `offer`. The least confidence bounds their number by its basket size."""
+def _rules(sales: DataFrame, ranks: DataFrame, least_orders: int, least_confidence: float) -> DataFrame:
+    """Rules from a product's `rank` to an `offer`, with their `confidence`."""
     lines = lookup(ordered_products(sales), ranks.toDF("rank", "item"), "item", "inner")
     baskets = Baskets.gather(lines.select("basket", F.col("rank").alias("item")))
 
@@ -66,8 +75,8 @@ def _rules(sales: DataFrame, ranks: DataFrame) -> DataFrame:
         return F.struct(F.col(product).alias("rank"), F.col(other).alias("offer"), confidence.alias("confidence"))
 
     both_ways = F.inline(F.array(rule("a", "b"), rule("b", "a")))
-    rules = pairs_with_item_counts(baskets, _LEAST_SHARED_ORDERS).select(both_ways)
-    return materialize(rules.where(F.col("confidence") >= _LEAST_CONFIDENCE))
+    rules = pairs_with_item_counts(baskets, least_orders).select(both_ways)
+    return materialize(rules.where(F.col("confidence") >= round(least_confidence * _CERTAINTY)))
 
 
 def _popular_offers(owned: DataFrame, products: int, places: int, layout: Sequence[str]) -> DataFrame:

@@ -15,15 +15,19 @@ from cupel.functions.dates import day_literal
 from cupel.sources.scratch import materialize
 
 # Two half years cover a whole year, so that the season doesn't bias the probabilities.
-_TRAINING_PERIODS = 2
-# Longer spans than this come from mistyped years, and say no more than this one does.
-_LONGEST_SPAN_DAYS = 4 * 365
+TRAINING_PERIODS = 2
 _RECENT_DAYS = (91, 182, 365)
 
 
-def repeat_probabilities(sales: DataFrame, cutoff: date, months: int) -> DataFrame:
-    """Per customer with orders before `cutoff`: whether they `ordered_again` within `months`, and the prediction."""
-    states = materialize(_customer_states(sales, cutoff, months)).withColumn("features", _features())
+def repeat_probabilities(
+    sales: DataFrame, cutoff: date, months: int, training_periods: int = TRAINING_PERIODS
+) -> DataFrame:
+    """Per customer with orders before `cutoff`: whether they `ordered_again` within `months`, and the prediction.
+
+    The examples are all customers as they were 1 to `training_periods` times `months` before the cutoff. Each
+    example, like each prediction, rests on the customer's whole history until then.
+    """
+    states = materialize(_customer_states(sales, cutoff, months, training_periods)).withColumn("features", _features())
     training = states.where(F.col("periods_back") > 0).withColumn("label", F.col("ordered_again").cast("double"))
     current = states.where(F.col("periods_back") == 0)
 
@@ -37,10 +41,10 @@ def repeat_probabilities(sales: DataFrame, cutoff: date, months: int) -> DataFra
     return predicted.select("customer_id", "ordered_again", "probability")
 
 
-def _customer_states(sales: DataFrame, cutoff: date, months: int) -> DataFrame:
+def _customer_states(sales: DataFrame, cutoff: date, months: int, periods: int) -> DataFrame:
     """Each customer's record at the cutoff and at whole periods before it, with what the next period brought."""
     days = sales.select(F.col("sls_cust_id").alias("customer_id"), "sls_order_dt").dropna().distinct()
-    days = days.withColumn("periods_back", F.explode(F.sequence(F.lit(0), F.lit(_TRAINING_PERIODS))))
+    days = days.withColumn("periods_back", F.explode(F.sequence(F.lit(0), F.lit(periods))))
     start = F.add_months(day_literal(cutoff), -months * F.col("periods_back"))
     end = F.add_months(day_literal(cutoff), months * (1 - F.col("periods_back")))
     age = F.datediff(start, "sls_order_dt")
@@ -59,8 +63,9 @@ def _customer_states(sales: DataFrame, cutoff: date, months: int) -> DataFrame:
 
 
 def _features() -> Column:
-    since_last, since_first = (F.least(name, F.lit(_LONGEST_SPAN_DAYS)) for name in ("since_last", "since_first"))
+    """Logarithms throughout, so that the century since a mistyped year doesn't outweigh everything else."""
+    since_last, since_first = F.col("since_last"), F.col("since_first")
     # The orders that the customer's earlier pace would have brought during the present silence.
     missed = since_last * F.col("order_days") / (since_first - since_last + _RECENT_DAYS[0])
     counts = ["order_days", *(f"order_days_in_{span}" for span in _RECENT_DAYS)]
-    return array_to_vector(F.array(since_last / 365, *map(F.log1p, [since_last, since_first, missed, *counts])))
+    return array_to_vector(F.array(*map(F.log1p, [since_last / 365, since_last, since_first, missed, *counts])))

@@ -1,10 +1,14 @@
 """Grouping customers who buy alike."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 MEASURES = ("recency_days", "orders", "sales_amount")
 
 # Learning ends once no centre moves by more than this many standard deviations.
@@ -22,6 +26,8 @@ def segment_customers(measures: DataFrame, segments: int) -> DataFrame:
     logarithms = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
     points = measures.withColumn("features", array_to_vector(F.array(*_standardized(measures, logarithms))))
     model = KMeans(k=segments, seed=1, tol=_SETTLED, maxIter=_MOST_ITERATIONS).fit(points)
+    if model.summary.numIter == _MOST_ITERATIONS:
+        log.warning("the segments had not settled after %d iterations", _MOST_ITERATIONS)
     return model.transform(points).select(*measures.columns, (F.col("prediction") + 1).alias("segment"))
 
 
