@@ -1,19 +1,21 @@
 """Joins that broadcast only what is known to be small, and split hot keys otherwise."""
 
-from collections.abc import Callable, Sequence
-from functools import cache, partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.sizes import measured_bytes, spark_would_broadcast
-from cupel.operators.skew import HotKeys
+from cupel.operators.sizes import estimated_bytes, input_bytes, measured_bytes, spark_would_broadcast
+from cupel.operators.skew import HotKeys, KeyProbe
 from cupel.session import BROADCAST_BYTES, setting, shuffle_partitions
 from cupel.sources.scratch import materialize
 
+# A table that Spark estimates at this many times the broadcast limit isn't measured.
+_FAR_TOO_LARGE = 16
+
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "left", keys_like: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", keys_like: DataFrame | KeyProbe | None = None
 ) -> DataFrame:
     """The same result as `rows.join(table, key, how)` for a left or inner join, without an oversized task.
 
@@ -21,18 +23,29 @@ def lookup(
     into slices, and the other side's rows with those keys are copied to every slice.
 
     Choosing between the two reads the inputs an extra time. So `table` should be stored or cheap, and if
-    `rows` is costly, `keys_like` can name a cheaper DataFrame whose keys are distributed in the same way.
+    `rows` is costly, `keys_like` can name a cheaper DataFrame whose keys are distributed in the same way, or a
+    probe of one that several lookups share.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a lookup is a left or an inner join, not {how!r}")
-    return _lookup(rows, table, key, how, partial(HotKeys.find, rows if keys_like is None else keys_like, F.col(key)))
+    probe = keys_like if isinstance(keys_like, KeyProbe) else KeyProbe(rows if keys_like is None else keys_like, key)
+    if spark_would_broadcast(table):
+        return rows.join(table, key, how)
+    size, limit = estimated_bytes(table), setting(rows.sparkSession, BROADCAST_BYTES)
+    is_measured = min(size, input_bytes(table) or 0) <= limit * _FAR_TOO_LARGE
+    if is_measured and (size := measured_bytes(table)) <= limit:
+        return rows.join(F.broadcast(table), key, how)
+    table = table.where(F.col(key).isNotNull())
+    # Hashing each partition of the table spares sorting the rows, if a partition is small enough for memory.
+    method = "shuffle_hash" if is_measured and size <= limit * shuffle_partitions(rows.sparkSession) else "merge"
+    return _sliced_join(rows, table, key, how, method, probe.hot_keys(key), HotKeys.find(table, F.col(key)))
 
 
 def lookup_each(rows: DataFrame, tables: Sequence[DataFrame], key: str) -> DataFrame:
     """A left `lookup` in each of the `tables` on the same key, whose hot values are sought at most once."""
-    find_hot_keys = cache(partial(HotKeys.find, rows, F.col(key)))
+    probe = KeyProbe(rows, key)
     for table in tables:
-        rows = _lookup(rows, table, key, "left", find_hot_keys)
+        rows = lookup(rows, table, key, keys_like=probe)
     return rows
 
 
@@ -88,18 +101,6 @@ def as_of_join(events: DataFrame, versions: DataFrame, key: str, day: str, start
     return searching.withColumn("_version", F.get("_timeline", "_index")).select(*events.columns, "_version.*")
 
 
-def _lookup(rows: DataFrame, table: DataFrame, key: str, how: str, find_hot_keys: Callable[[], HotKeys]) -> DataFrame:
-    if spark_would_broadcast(table):
-        return rows.join(table, key, how)
-    size, limit = measured_bytes(table), setting(rows.sparkSession, BROADCAST_BYTES)
-    if size <= limit:
-        return rows.join(F.broadcast(table), key, how)
-    table = table.where(F.col(key).isNotNull())
-    # Hashing each partition of the table spares sorting the rows, if a partition is small enough for memory.
-    method = "shuffle_hash" if size <= limit * shuffle_partitions(rows.sparkSession) else "merge"
-    return _sliced_join(rows, table, key, how, method, find_hot_keys(), HotKeys.find(table, F.col(key)))
-
-
 def _sliced_join(
     rows: DataFrame, table: DataFrame, key: str, how: str, method: str, hot_in_rows: HotKeys, hot_in_table: HotKeys
 ) -> DataFrame:

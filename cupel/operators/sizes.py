@@ -23,6 +23,13 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def input_bytes(table: DataFrame) -> int | None:
+    """The size of the files that a table is computed from, or None if Spark doesn't know that of some input."""
+    leaves = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
+    return size if size < table.sparkSession._jconf.defaultSizeInBytes() else None
+
+
 def spark_would_broadcast(table: DataFrame) -> bool:
     """Whether the table is under the session's own threshold for broadcasting."""
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -4,11 +4,12 @@ import math
 from collections import defaultdict
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.sizes import estimated_bytes
+from cupel.operators.sizes import estimated_bytes, input_bytes
 from cupel.session import HOT_KEY_ROWS, setting, shuffle_partitions
 
 # Slices are several times smaller than a partition, so that two of them landing together does no harm.
@@ -17,6 +18,8 @@ _SLICES_PER_PARTITION = 4
 _ROWS_TO_SEE = 200
 # Turns the rows of the smallest hot key into a size below which a table isn't worth searching.
 _TYPICAL_ROW_BYTES = 32
+# Turns the size of a table's files into a number of rows that it has at least.
+_LARGEST_ROW_BYTES = 256
 
 
 @dataclass(frozen=True)
@@ -30,22 +33,8 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, key: Column) -> "HotKeys":
-        """Estimate the hot keys in one pass over the key column. Null is a key like any other.
-
-        A key is hot if it holds more than one slice's share of the rows, so their number is bounded by the
-        number of slices, however large the table is.
-        """
-        spark = rows.sparkSession
-        fewest_rows = max(setting(spark, HOT_KEY_ROWS), 1)
-        if estimated_bytes(rows) < fewest_rows * _TYPICAL_ROW_BYTES:
-            return cls()
-        all_slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
-        fraction = min(1.0, _ROWS_TO_SEE / fewest_rows)
-        counts = rows.select(key.alias("key")).sample(fraction, seed=0).groupBy("key").count()
-        slice_size = counts.agg(F.greatest(F.sum("count") / all_slices, F.lit(fewest_rows * fraction))).scalar()
-        hot = counts.select("key", (F.col("count") / slice_size).alias("slices")).where(F.col("slices") > 1)
-        # Powers of two leave few distinct counts, which keeps the expression in `slices` short.
-        return cls({value: 2 ** math.ceil(math.log2(slices)) for value, slices in hot.collect()})
+        """The hot keys of one column or expression. See `KeyProbe`."""
+        return KeyProbe(rows.select("*", key.alias("_probed")), "_probed").hot_keys("_probed")
 
     def __bool__(self) -> bool:
         return bool(self.slice_counts)
@@ -81,6 +70,47 @@ class HotKeys:
         return F.explode(F.sequence(F.lit(0), self.slices(key) - 1))
 
 
+class KeyProbe:
+    """Estimates the hot keys of some columns in a single pass, once the first of them is asked for.
+
+    Null is a key like any other. A key is hot if it holds more than one slice's share of the rows. So both the
+    number of hot keys and the size of the sample are bounded by the number of slices, however large the table is.
+    """
+
+    def __init__(self, rows: DataFrame, *columns: str):
+        self._rows = rows
+        self._columns = columns
+
+    def hot_keys(self, column: str) -> HotKeys:
+        """The hot keys of one of the columns."""
+        return HotKeys(self._slice_counts[column])
+
+    @cached_property
+    def _slice_counts(self) -> dict[str, dict[Hashable, int]]:
+        rows, spark = self._rows, self._rows.sparkSession
+        found: dict[str, dict[Hashable, int]] = {column: {} for column in self._columns}
+        fewest_rows = max(setting(spark, HOT_KEY_ROWS), 1)
+        if estimated_bytes(rows) < fewest_rows * _TYPICAL_ROW_BYTES:
+            return found
+        all_slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
+        least_slice_rows = (input_bytes(rows) or 0) / _LARGEST_ROW_BYTES / all_slices
+        fraction = min(1.0, _ROWS_TO_SEE / max(fewest_rows, least_slice_rows))
+
+        def alone(column: str) -> Column:
+            values = (F.when(F.lit(other == column), F.col(other)).alias(other) for other in self._columns)
+            return F.struct(F.lit(column).alias("_column"), *values)
+
+        sample = rows.select(*self._columns).sample(fraction, seed=0)
+        keys = sample.select(F.inline(F.array(*map(alone, self._columns))))
+        counts = keys.groupBy(*keys.columns).agg(F.count("*").alias("_seen"))
+        even_share = F.sum("_seen") / len(self._columns) / all_slices
+        slice_size = counts.agg(F.greatest(even_share, F.lit(fewest_rows * fraction))).scalar()
+        for key in counts.withColumn("_slices", F.col("_seen") / slice_size).where("_slices > 1").collect():
+            # Powers of two leave few distinct counts, which keeps the expression in `slices` short.
+            found[key["_column"]][key[key["_column"]]] = 2 ** math.ceil(math.log2(key["_slices"]))
+        return found
+
+
 def _is_one_of(key: Column, values: Sequence[Hashable]) -> Column:
     known = [value for value in values if value is not None]
     return F.when(key.isNull(), None in values).otherwise(key.isin(known))

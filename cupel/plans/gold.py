@@ -14,6 +14,7 @@ from cupel.functions.numbers import total
 from cupel.functions.text import match_key, prefer_known
 from cupel.operators.joins import lookup, lookup_each
 from cupel.operators.ordering import number_rows
+from cupel.operators.skew import KeyProbe
 from cupel.plans.silver import current_products, read_silver
 from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, WIDE_ATTRIBUTES
 from cupel.session import side_by_side
@@ -146,7 +147,7 @@ class Link:
     attributes: Sequence[str]
     entries: DataFrame
 
-    def attach(self, lines: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
+    def attach(self, lines: DataFrame, keys_like: DataFrame | KeyProbe | None = None) -> DataFrame:
         """Add the attributes to sales lines, or to sums of them, and multiply their `copies`."""
         entries = self.entries
         if not self.attributes:
@@ -161,10 +162,23 @@ class Link:
 
     def count_reached(self, lines: DataFrame, name: str, *by: str) -> DataFrame:
         """How many dimension rows the lines of each group lead to, which is their distinct surrogate keys."""
-        keys = lines.select(*by, self.line_column).distinct()
+        keys = lines.select(*by, self.line_column).dropna(subset=self.line_column).distinct()
         return keys.join(self.entries, self.line_column).groupBy(*by).agg(total("_rows").alias(name))
 
 
+def attach_both(lines: DataFrame, products: Link, customers: Link) -> DataFrame:
+    """Attach both dimensions to sales lines, which are searched for hot keys at most once."""
+    probe = KeyProbe(lines, products.line_column, customers.line_column)
+    # The narrower customer columns go first, as they are carried through the second join.
+    return products.attach(customers.attach(lines, probe), probe)
+
+
+def keyed_link(dimension: Dimension, keyed: DataFrame, attributes: Sequence[str] = ()) -> Link:
+    """The link that supplies the key of a stored dimension, and those of the `attributes` that it has."""
+    wanted = [*(name for name in attributes if name in dimension.columns), dimension.key]
+    return Link(dimension.line_column, wanted, keyed.select(dimension.natural_key(), *wanted, F.lit(1).alias("_rows")))
+
+
 class Star:
     """The gold layer over one state of silver. Each query builds only as much of it as it shows."""
 
@@ -191,14 +205,11 @@ class Star:
     def link(self, dimension: Dimension, attributes: Sequence[str]) -> Link:
         """The link that supplies those of the `attributes` that are in this dimension."""
         wanted = [name for name in attributes if name in dimension.columns]
-        natural_key = dimension.natural_key()
         if dimension.key in attributes:
             keyed = self.keyed(dimension, list(dict.fromkeys([dimension.natural_column, *wanted])))
-            wanted.append(dimension.key)
-            entries = keyed.select(natural_key, *wanted, F.lit(1).alias("_rows"))
-        else:
-            entries = materialize(self.rows(dimension).groupBy(natural_key, *wanted).agg(F.count("*").alias("_rows")))
-        return Link(dimension.line_column, wanted, entries)
+            return keyed_link(dimension, keyed, wanted)
+        entries = self.rows(dimension).groupBy(dimension.natural_key(), *wanted).agg(F.count("*").alias("_rows"))
+        return Link(dimension.line_column, wanted, materialize(entries))
 
     def links(self, *attributes: str) -> list[Link]:
         """The product link and the customer link, which together supply the named dimension columns."""
@@ -214,19 +225,15 @@ class Star:
         Reports weigh their sums by `copies`. That spares them every part of the star they don't show. With both
         surrogate keys among the `attributes`, `copies` is always 1.
         """
-        products, customers = self.links(*attributes)
-        lines = self.lines()
-        # The narrower customer columns go first, as they are carried through the second join.
-        return products.attach(customers.attach(lines), keys_like=lines)
+        return attach_both(self.lines(), *self.links(*attributes))
 
     def row_counts(self) -> dict[str, DataFrame]:
         """For each dimension and the fact, a single row that says how many rows it has."""
         products, customers = self.links()
-        lines = self.lines()
         return {
             CUSTOMER_DIMENSION.name: customers.count_all("rows"),
             PRODUCT_DIMENSION.name: products.count_all("rows"),
-            FACT: products.attach(customers.attach(lines), keys_like=lines).agg(total("copies").alias("rows")),
+            FACT: attach_both(self.lines(), products, customers).agg(total("copies").alias("rows")),
         }
 
     def fact_sales(self) -> DataFrame:

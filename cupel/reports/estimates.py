@@ -43,7 +43,10 @@ def active_buyers(summaries: DataFrame) -> DataFrame:
 
 
 def order_value_quantiles(sales: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Per year, the order values at the given percents. An order belongs to the year of its earliest line."""
+    """Per year, the order values at the given percents. An order belongs to the year of its earliest line.
+
+    The sketch holds doubles, so a value above 2 ** 53 comes back rounded to the nearest one.
+    """
     orders = (
         sales.dropna(subset="sls_ord_num")
         .groupBy("sls_ord_num")

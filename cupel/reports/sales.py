@@ -1,6 +1,7 @@
 """Sales over time and by segment."""
 
 import itertools
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from cupel.functions.dates import completed_years, month_number, month_of
 from cupel.functions.numbers import share, total
 from cupel.operators.quantiles import percentiles
 from cupel.operators.shaping import merge_by_key, stack
-from cupel.plans.gold import Star, weighted_total
+from cupel.plans.gold import Star, attach_both, weighted_total
 from cupel.sources.scratch import materialize
 
 CUBE_AXES = ("order_year", "category", "country")
@@ -20,7 +21,7 @@ def key_figures(star: Star) -> DataFrame:
     products, customers = star.links()
     lines = star.lines()
     priced_lines = F.sum(F.when(F.col("price").isNotNull(), F.col("copies")))
-    totals = products.attach(customers.attach(lines), keys_like=lines).agg(
+    totals = attach_both(lines, products, customers).agg(
         total("copies").alias("line_count"),
         weighted_total("sales_amount").alias("total_sales"),
         weighted_total("quantity").alias("total_quantity"),
@@ -28,11 +29,12 @@ def key_figures(star: Star) -> DataFrame:
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
+    keys = _distinct_values(lines, ["order_number", "buyer", "sold_product"])
     figures = [
         totals,
-        lines.agg(F.count_distinct("order_number").alias("orders")),
-        customers.count_reached(lines, "buying_customers"),
-        products.count_reached(lines, "sold_products"),
+        keys.agg(F.count("order_number").alias("orders")),
+        customers.count_reached(keys, "buying_customers"),
+        products.count_reached(keys, "sold_products"),
         customers.count_all("customers"),
         products.count_all("products"),
     ]
@@ -43,12 +45,13 @@ def monthly_trend(star: Star) -> DataFrame:
     """Sales, orders and customers per month, with the year to date and the change on the same month before."""
     products, customers = star.links()
     lines = star.lines().withColumn("order_month", month_of("order_date")).dropna(subset="order_month")
-    facts = products.attach(customers.attach(lines), keys_like=lines)
+    facts = attach_both(lines, products, customers)
+    keys = _distinct_values(lines, ["order_number", "buyer"], "order_month")
     months = merge_by_key(
         [
             facts.groupBy("order_month").agg(weighted_total("sales_amount").alias("sales_amount")),
-            lines.groupBy("order_month").agg(F.count_distinct("order_number").alias("orders")),
-            customers.count_reached(lines, "customers", "order_month"),
+            keys.groupBy("order_month").agg(F.count("order_number").alias("orders")),
+            customers.count_reached(keys, "customers", "order_month"),
         ],
         ["order_month"],
     ).fillna({"customers": 0})
@@ -68,31 +71,35 @@ def cube(star: Star) -> DataFrame:
 
     `rolled_up` tells a subtotal's null from a real one. It adds 4, 2 and 1 for each of the three that is left out.
     """
-    facts = star.facts("category", "country")
-    cell = F.struct(F.year("order_date").alias("order_year"), "category", "country")
-    sums = facts.groupBy(F.year("order_date").alias("order_year"), "category", "country").agg(
-        total("copies").alias("line_count"),
-        weighted_total("sales_amount").alias("sales_amount"),
-        weighted_total("quantity").alias("quantity"),
-    )
+    facts = star.facts("category", "country").withColumn("order_year", F.year("order_date"))
+    measures = {"line_count": total("copies"), **{name: weighted_total(name) for name in ("sales_amount", "quantity")}}
+    by_order = facts.groupBy("order_number", *CUBE_AXES).agg(*(value.alias(name) for name, value in measures.items()))
+    by_order, cell = materialize(by_order), F.struct(*CUBE_AXES)
+    sums = by_order.groupBy(*CUBE_AXES).agg(*(F.sum(name).alias(name) for name in measures))
     # A distinct count under CUBE would shuffle every line eight times. Instead, orders are counted by the set of
     # cells that they touch, which is never larger than the report, and only those sets are rolled up.
     orders = (
-        facts.dropna(subset="order_number")
+        by_order.dropna(subset="order_number")
         .groupBy("order_number")
         .agg(F.sort_array(F.collect_set(cell)).alias("cells"))
         .groupBy("cells")
         .agg(F.count("*").alias("orders"))
     )
-    figures = ("line_count", "sales_amount", "quantity", "orders")
+    figures = (*measures, "orders")
     return (
-        stack([sums.withColumn("cells", F.array(F.struct(*CUBE_AXES))), orders])
+        stack([sums.withColumn("cells", F.array(cell)), orders])
         .select(*figures, F.inline(_groups_of(F.col("cells"))))
         .groupBy("rolled_up", *CUBE_AXES)
         .agg(*(total(name).alias(name) for name in figures))
     )
 
 
+def _distinct_values(lines: DataFrame, columns: Sequence[str], *by: str) -> DataFrame:
+    """The distinct values of several columns per group, from one scan. Each row fills only one of the `columns`."""
+    alone = [F.struct(*(F.when(F.lit(name == own), F.col(name)).alias(name) for name in columns)) for own in columns]
+    return materialize(lines.select(*by, F.inline(F.array(*alone))).distinct())
+
+
 def _groups_of(cells: Column) -> Column:
     """The distinct groups of the cube, subtotals included, that hold any of the `cells`."""
 

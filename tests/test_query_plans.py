@@ -5,9 +5,10 @@ import re
 import pytest
 
 from cupel.plans.gold import read_star
+from cupel.plans.jobs import gold_fact_sales, gold_sales_wide
 from cupel.plans.silver import read_silver
 from cupel.quality import jobs as quality
-from cupel.reports.jobs import cohort_retention
+from cupel.reports.jobs import cohort_retention, monthly_sales_trend, sales_cube, sales_key_figures
 from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SALES
 from cupel.session import settings
 from cupel.sources.extracts import validate_lines
@@ -57,6 +58,22 @@ def test_sales_are_summed_before_any_shuffle_even_if_a_planned_broadcast_is_give
     assert all("partial_sum" in above.rpartition("Exchange")[2] for above in above_each_scan)
 
 
+@pytest.mark.parametrize(
+    ("job", "most_scans"),
+    [(gold_fact_sales, 2), (gold_sales_wide, 2), (sales_cube, 2), (sales_key_figures, 3), (monthly_sales_trend, 3)],
+)
+def test_large_sales_are_read_only_a_few_times_in_all(spark, small_data, monkeypatch, job, most_scans):
+    executed, frames = [], type(spark.range(0))
+    collect, write = frames.collect, frames.write.fget
+    monkeypatch.setattr(frames, "collect", lambda rows: executed.append(rows) or collect(rows))
+    monkeypatch.setattr(frames, "write", property(lambda rows: executed.append(rows) or write(rows)))
+    with settings(spark, AS_IF_LARGE):
+        job(spark, small_data).collect()
+        monkeypatch.undo()
+        plans = [executed_plan(rows) for rows in executed if any(SALES in file for file in rows.inputFiles())]
+    assert 0 < sum(plan.count("FileScan parquet [sls_") for plan in plans) <= most_scans
+
+
 def test_the_longest_expressions_stay_short_enough_to_be_compiled(spark, small_data, capsys):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         read_star(spark, small_data).wide_sales().explain("codegen")
