@@ -2,51 +2,57 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cupel.functions.dates import day_literal, month_number, month_of
 from cupel.functions.numbers import share
-from cupel.plans.gold import Star, weighted_total
+from cupel.plans.gold import Star, attach_both, weighted_total
 from cupel.sources.scratch import materialize
 
-# Older months say little about the coming ones, and leaving them out also drops mistyped years such as 1899.
-_YEARS_OF_HISTORY = 3
+# A month counts half as much as one this many months later. Mistyped years such as 1899 thus fade to nothing.
+HALF_LIFE_MONTHS = 24
 
 
 def monthly_units(star: Star) -> DataFrame:
     """The `units` sold per known `category` and `order_month`. Returns and missing quantities don't count."""
-    products, customers = star.links("category")
     lines = star.lines().where(F.col("order_date").isNotNull() & (F.col("quantity") > 0))
-    facts = products.attach(customers.attach(lines), keys_like=lines).dropna(subset="category")
+    facts = attach_both(lines, *star.links("category")).dropna(subset="category")
     months = facts.groupBy("category", month_of("order_date").alias("order_month"))
     return materialize(months.agg(weighted_total("quantity").alias("units")))
 
 
-def forecast_units(monthly: DataFrame, first_month: date, months: int) -> DataFrame:
-    """Forecast `months` from `first_month` on for each category that sold before it, beside the actual units."""
+def forecast_units(
+    monthly: DataFrame, first_month: date, months: int, half_life: float = HALF_LIFE_MONTHS
+) -> DataFrame:
+    """Forecast `months` from `first_month` on for each category that sold before it, beside the actual units.
+
+    Every month since a category's first sale is learned from, with a weight that halves every `half_life` months.
+    """
     start = month_of(day_literal(first_month))
     # Time counts months from the first one to forecast, so history is where it is negative.
-    time, units = F.col("time"), F.col("units")
+    time, units, weight = F.col("time"), F.col("units"), F.col("weight")
     sold = monthly.select("category", "units", (month_number("order_month") - month_number(start)).alias("time"))
-    timeline = F.explode(F.sequence(F.lit(-12 * _YEARS_OF_HISTORY), F.lit(months - 1))).alias("time")
-    grid = sold.where(time < 0).select("category").distinct().select("category", timeline)
+    spans = sold.where(time < 0).groupBy("category").agg(F.min(time).alias("first"), F.mean(units).alias("usual"))
+    grid = spans.withColumn("time", F.explode(F.sequence("first", F.lit(months - 1))))
     series = grid.join(sold, ["category", "time"], "left").fillna({"units": 0})
 
     category = Window.partitionBy("category")
-    # Whole years since the first sale keep the season out of the trend. A younger category gets a flat one.
-    months_selling = -F.min(F.when((time < 0) & (units > 0), time)).over(category)
-    months_used = F.when(months_selling < 12, months_selling).otherwise(months_selling - months_selling % 12)
-    series = series.withColumn("known", F.when(time.between(-months_used, -1), units))
-
-    middle_of_year = F.floor(time / 12) * 12 + 5.5
-    intercept, slope = (fit("known", middle_of_year).over(category) for fit in (F.regr_intercept, F.regr_slope))
-    trend = F.coalesce(intercept + time * slope, F.mean("known").over(category))
+    same_month = Window.partitionBy("category", F.pmod(time, F.lit(12)))
+    # A stray early line doesn't open the business, so months count in full once a usual month's units are sold.
+    established = F.least(F.sum(units).over(category.orderBy(time)) / F.col("usual"), F.lit(1.0)) ** 2
+    series = series.withColumn("weight", F.when(time < 0, established * F.pow(2, time / half_life)))
+
+    def mean(value: Column, months_of: WindowSpec) -> Column:
+        return share(F.sum(weight * value).over(months_of), F.sum(weight).over(months_of))
+
+    # Comparing each calendar month only with itself keeps the season out of the slope. A first year gives none.
+    series = series.withColumn("later", time - mean(time, same_month))
+    rise, run = (F.sum(weight * F.col("later") * value).over(category) for value in (units, F.col("later")))
+    trend = mean(units, category) + (time - mean(time, category)) * rise / F.greatest(run, F.lit(1))
     series = series.withColumn("trend", F.greatest(trend, F.lit(0.0)))
 
-    same_month = Window.partitionBy("category", F.pmod(time, F.lit(12)))
-    expected = F.sum(F.when(F.col("known").isNotNull(), F.col("trend"))).over(same_month)
-    season = F.coalesce(share(F.sum("known").over(same_month), expected), F.lit(1.0))
+    season = F.coalesce(share(mean(units, same_month), mean(F.col("trend"), same_month)), F.lit(1.0))
     return (
         series.withColumns({"order_month": F.add_months(start, time), "forecast_units": F.col("trend") * season})
         .where(time >= 0)

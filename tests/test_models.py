@@ -1,11 +1,14 @@
 """The models beat simple baselines on data that they haven't seen, and can't see past their cutoff."""
 
+from datetime import date
 from pathlib import Path
 
 import numpy as np
 import pytest
 
 from cupel.models import jobs
+from cupel.models.categories import predict_categories
+from cupel.models.demand import forecast_units
 from cupel.models.recommendations import recommend
 from cupel.plain_sql import plain_sql
 from cupel.schemas import SALES
@@ -54,6 +57,40 @@ def test_the_forecast_beats_last_years_mean(spark, medium_data):
     assert error < 0.6 * sum(abs(row.actual_units - means[row.category]) for row in rows)
 
 
+def forecast_of(spark, **histories):
+    """Six months of forecast for each named history of monthly units, which ends with June 2024."""
+    rows = [
+        (name, date((month := 2024 * 12 + 5 - age) // 12, month % 12 + 1, 1), units)
+        for name, history in histories.items()
+        for age, units in enumerate(reversed(history))
+        if units
+    ]
+    monthly = frame(spark, rows, "category string, order_month date, units bigint")
+    ordered = sorted(forecast_units(monthly, date(2024, 7, 1), 6).collect())
+    return {name: [row.forecast_units for row in ordered if row.category == name] for name in histories}
+
+
+def test_a_ramp_of_any_length_is_continued_despite_a_mistyped_year(spark):
+    ramp, year = list(range(100, 2400, 100)), [10, 10, 10, 10, 10, 90] * 2
+    forecasts = forecast_of(spark, ramp=ramp, short=ramp[10:], stray=[3, *[0] * 1400, *ramp], seasonal=year[3:] + year)
+    for name in ("ramp", "short", "stray"):
+        assert forecasts[name] == pytest.approx(range(2400, 3000, 100), rel=0.02)
+    assert forecasts["seasonal"] == pytest.approx(year[:6])
+
+
+def test_the_oldest_months_still_count(spark):
+    forecasts = forecast_of(spark, flat=[100] * 42, once_higher=[300] * 6 + [100] * 36)
+    assert forecasts["flat"] == pytest.approx([100] * 6)
+    assert forecasts["once_higher"] != pytest.approx(forecasts["flat"], rel=0.01)
+
+
+def test_a_product_without_a_category_gets_one_by_its_name(spark):
+    names = [(1, "Dome tent", "Shelter"), (2, "Gas stove", "Kitchen"), (3, "Big tent", None), (5, "Stove", "Unseen")]
+    products = frame(spark, names, "product_key bigint, product_name string, category string")
+    predicted = predict_categories(products.selectExpr("*", "'Road' AS product_line", "0 AS cost"))
+    assert [row.predicted_category for row in sorted(predicted.collect())] == ["Shelter", "Kitchen"] * 2
+
+
 def test_repeat_buyers_get_higher_and_calibrated_probabilities(spark, medium_data):
     customers = jobs.repeat_purchase_model(spark, medium_data).toPandas()
     lost, returned = (group.to_numpy() for _, group in customers.groupby("ordered_again").probability)
