@@ -9,6 +9,7 @@ from cupel.functions.text import match_key
 from cupel.operators.components import connected_components
 from cupel.operators.joins import lookup
 from cupel.operators.similarity import near_texts
+from cupel.operators.tiles import member_pairs
 from cupel.sources.scratch import materialize
 
 
@@ -26,14 +27,9 @@ def similar_customers(customers: DataFrame) -> DataFrame:
         .withColumn("edits", F.levenshtein("text_a", "text_b"))
         .where(F.col("edits") <= 1)
     )
-    pairs = alike
-    for side in ("a", "b"):
-        pairs = lookup(people.toDF(f"text_{side}", side), materialize(pairs), f"text_{side}", "inner")
-    return (
-        pairs.where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("customer_id_a"), F.greatest("a", "b").alias("customer_id_b"), "edits")
-        .distinct()
-    )
+    pairs = member_pairs(alike.toDF("group_a", "group_b", "edits"), people.toDF("group", "member"))
+    # Two ids that both have several birthdates can meet more than once.
+    return pairs.select(F.col("a").alias("customer_id_a"), F.col("b").alias("customer_id_b"), "edits").distinct()
 
 
 def number_clusters(records: DataFrame) -> DataFrame:

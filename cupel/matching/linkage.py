@@ -6,6 +6,7 @@ weighs more than agreeing on a common one. How strangers compare is counted from
 records compare, and how many such pairs there are, is estimated by expectation maximisation.
 """
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,15 +18,19 @@ from cupel.functions.faults import EARLIEST_BIRTHDATE
 from cupel.functions.text import UNKNOWN
 from cupel.matching.duplicates import with_clusters
 from cupel.operators.joins import lookup
+from cupel.operators.shaping import stack
 from cupel.operators.similarity import near_texts
+from cupel.session import side_by_side
 from cupel.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 FIELDS = ("first_name", "last_name", "birthdate", "gender", "country")
 # Names are typed in, and so can be off by a slip of this many edits.
 _NAMES = ("first_name", "last_name")
 _SLIP_EDITS = 2
-# Stands in for a birthdate, written as yyyyMMdd, where records are to meet by name alone.
-_ANY_DAY = "????????"
+# Birthdates are compared as the digits yyyyMMdd.
+_DAY_DIGITS = 8
 
 # The outcomes of comparing one field. A missing value says nothing either way.
 SAME, CLOSE, DIFFERENT, MISSING = range(4)
@@ -41,12 +46,12 @@ class LinkageModel:
     prior: float
     weights: np.ndarray
 
-    def probability(self) -> Column:
-        """The probability for a pair with an outcome per field and a `rarity`."""
+    def odds(self) -> Column:
+        """The odds for a pair with an outcome per field and a `rarity`."""
         log_odds = F.col("rarity") + self.prior
         for name, weights in zip(FIELDS, self.weights.tolist(), strict=True):
             log_odds += F.lit(weights)[F.col(name)]
-        return 1 / (1 + F.exp(-log_odds))
+        return F.exp(log_odds)
 
 
 def known_attributes(customers: DataFrame) -> DataFrame:
@@ -77,8 +82,8 @@ def match_probabilities(people: DataFrame) -> DataFrame:
     records = materialize(spelled.groupBy(*FIELDS).agg(F.min("customer_id").alias("id"), F.count("*").alias("copies")))
     population = records.count()
     compared = materialize(_compare(_candidates(records), records, population))
-    model = _fit(compared, _stranger_outcomes(records, population), population)
-    scored = compared.select("id_a", "id_b", model.probability().alias("probability"))
+    model = _fit(compared.where("bearers = 1"), _stranger_outcomes(records, population), population)
+    scored = _with_probability(compared.withColumn("odds", model.odds()))
 
     # A repeated record was compared with itself, which gives the probability for each of its copies.
     content = F.to_json(F.struct(*FIELDS)).alias("content")
@@ -114,31 +119,81 @@ def master_records(people: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def _candidates(records: DataFrame) -> DataFrame:
-    """The pairs of records with names at most a slip apart, and the same birthdate or a missing one.
+    """The pairs of records that could be one person, with each field as `<field>_a` and `<field>_b`.
 
-    Without a birthdate, a name that has several other bearers points to none of them, so it links nothing.
+    They have names at most a slip apart and the same birthdate or a missing one, or else the same names and
+    birthdates a slip apart. Side b stands for `bearers` records, of which `id_b` is the first.
     """
-    named = records.dropna(subset=list(_NAMES)).withColumn("name", F.concat_ws(" ", *_NAMES))
-    ambiguous = named.groupBy("name").agg(F.count("*").alias("bearers")).where(F.col("bearers") > 2)
-    days = F.array_compact(F.array("birthdate", F.when(F.isnull("bearers"), _ANY_DAY)))
-    entries = lookup(named, materialize(ambiguous), "name").withColumn("day", F.explode(days))
-    entries = materialize(entries.select(F.concat("day", "name").alias("text"), *records.columns))
+    named = records.dropna(subset=list(_NAMES)).withColumns({"name": _full_name(), "bearers": F.lit(1)})
+    passes = [_born_the_same_day, _born_a_slip_apart, _one_without_birthdate]
+    return stack(side_by_side(records.sparkSession, lambda find: find(named), passes))
+
 
+def _born_the_same_day(named: DataFrame) -> DataFrame:
+    entries = named.dropna(subset="birthdate").withColumn("text", F.concat("birthdate", "name"))
     shared = entries.groupBy("text").agg(F.sum("copies").alias("people")).where(F.col("people") > 1)
-    pairs = near_texts(entries, "text", exact_prefix=len(_ANY_DAY)).union(shared.select("text", "text"))
-    for side in ("a", "b"):
+    texts = near_texts(entries, "text", exact_prefix=_DAY_DIGITS).union(shared.select("text", "text"))
+    return _holders(texts, entries, entries).where((F.col("text_a") < F.col("text_b")) | _is_first_or_repeated())
+
+
+def _born_a_slip_apart(named: DataFrame) -> DataFrame:
+    entries = named.dropna(subset="birthdate").withColumn("text", F.concat(F.md5("name"), "birthdate"))
+    pairs = _holders(near_texts(entries, "text", exact_prefix=32), entries, entries)
+    return pairs.where(_is_mistyped_day(F.col("birthdate_a"), F.col("birthdate_b")))
+
+
+def _one_without_birthdate(named: DataFrame) -> DataFrame:
+    """Side a lacks the birthdate. To it, records that differ in nothing else are alike, so it meets them as one."""
+    alike = named.groupBy("name", *_NAMES, "gender", "country", F.isnull("birthdate").alias("undated")).agg(
+        *(F.min(name).alias(name) for name in ("id", "birthdate", "copies")), F.count("*").alias("bearers")
+    )
+    groups = materialize(alike.withColumn("text", F.col("name")))
+    undated, near = groups.where("undated"), materialize(near_texts(groups, "text"))
+    texts = near.union(near.select("text_b", "text_a")).union(undated.select("text", "name").distinct())
+    return _holders(texts, undated, groups).where(~F.col("undated_b") | _is_first_or_repeated())
+
+
+def _holders(texts: DataFrame, of_a: DataFrame, of_b: DataFrame) -> DataFrame:
+    """Turn pairs `text_a`, `text_b` into the pairs of entries that have these texts."""
+    for side, entries in (("a", of_a), ("b", of_b)):
         holders = entries.toDF(*(f"{name}_{side}" for name in entries.columns))
-        pairs = lookup(holders, materialize(pairs), f"text_{side}", "inner")
+        texts = lookup(holders, materialize(texts), f"text_{side}", "inner")
+    return texts
+
+
+def _is_first_or_repeated() -> Column:
+    return (F.col("id_a") < F.col("id_b")) | ((F.col("id_a") == F.col("id_b")) & (F.col("copies_a") > 1))
+
 
-    is_repeated = (F.col("id_a") == F.col("id_b")) & (F.col("copies_a") > 1)
-    once_each = pairs.where((F.col("text_a") < F.col("text_b")) | (F.col("id_a") < F.col("id_b")) | is_repeated)
-    return once_each.where(~F.col("text_a").startswith(_ANY_DAY) | F.isnull("birthdate_a") | F.isnull("birthdate_b"))
+def _is_mistyped_day(a: Column, b: Column) -> Column:
+    """Whether one digit differs, or two neighbouring ones are swapped."""
+    swaps = (F.overlay(a, F.reverse(F.substring(a, at, 2)), at) for at in range(1, _DAY_DIGITS))
+    return (F.levenshtein(a, b) == 1) | F.array_contains(F.array(*swaps), b)
+
+
+def _with_probability(pairs: DataFrame) -> DataFrame:
+    """Turn `odds` into a `probability`.
+
+    A record without a birthdate can be only one of the people with different ones whom it resembles. Each such
+    `rival` makes the others less likely, so a name that fits several people equally well links to none of them.
+    """
+    odds, same_record = F.col("odds"), Window.partitionBy("id_a")
+    speaks_for_rival = F.row_number().over(Window.partitionBy("id_a", "rival").orderBy(odds.desc(), "id_b")) == 1
+    claims = pairs.withColumn("claim", F.when(F.col("rival").isNotNull() & speaks_for_rival, odds))
+    all_claims = F.sum(F.col("claim") * F.col("bearers")).over(same_record)
+    own_claim = F.when(F.isnull("rival"), F.max("claim").over(same_record)).otherwise(
+        F.max("claim").over(Window.partitionBy("id_a", "rival"))
+    )
+    against = F.greatest(all_claims - own_claim, F.lit(0.0))
+    return claims.select("id_a", "id_b", (odds / (1 + odds + against)).alias("probability"))
 
 
 def _outcome(name: str, a: Column, b: Column) -> Column:
     outcome = F.when(a.isNull() | b.isNull(), MISSING).when(a == b, SAME)
     if name in _NAMES:
         outcome = outcome.when(F.levenshtein(a, b) <= _SLIP_EDITS, CLOSE)
+    elif name == "birthdate":
+        outcome = outcome.when(_is_mistyped_day(a, b), CLOSE)
     return outcome.otherwise(DIFFERENT).alias(name)
 
 
@@ -147,19 +202,38 @@ def _tagged(name: str, value: Column) -> Column:
 
 
 def _compare(pairs: DataFrame, records: DataFrame, population: int) -> DataFrame:
-    """Each pair's outcome per field, and its `rarity`: minus the log of the chance to share what it shares."""
+    """Each pair's outcome per field, and its `rarity`: minus the log of the chance to share what it shares.
+
+    Some first and last names go together. So a full name is at most as rare as the further people make it who, going
+    by their birthdates, also bear it.
+    """
     values = F.array(*(_tagged(name, F.col(name)) for name in FIELDS))
     frequencies = records.select(F.explode(values).alias("value")).groupBy("value").count()
-    sides = {name: (F.col(f"{name}_a"), F.col(f"{name}_b")) for name in FIELDS}
+    full_names = records.dropna(subset=list(_NAMES)).groupBy(_tagged("name", _full_name()).alias("value"))
+    namesakes = full_names.agg((F.count_distinct("birthdate") - 2).alias("count")).where("count > 0")
+
+    sides = {name: (F.col(f"{name}_a"), F.col(f"{name}_b")) for name in (*FIELDS, "name")}
+    rival = F.when(F.col("bearers_b") == 1, F.col("birthdate_b")).otherwise(F.concat(F.lit("group "), "id_b"))
     agreements = pairs.select(
         "id_a",
         "id_b",
-        *(_outcome(name, a, b) for name, (a, b) in sides.items()),
+        F.col("bearers_b").alias("bearers"),
+        F.when(F.isnull("birthdate_a"), rival).alias("rival"),
+        *(_outcome(name, *sides[name]) for name in FIELDS),
         F.explode(F.array(*(F.when(a == b, _tagged(name, a)) for name, (a, b) in sides.items()))).alias("value"),
     )
-    rarity = F.sum(F.coalesce(F.log(population / F.col("count")), F.lit(0.0))).alias("rarity")
-    weighed = lookup(materialize(agreements), materialize(frequencies), "value")
-    return weighed.groupBy("id_a", "id_b", *FIELDS).agg(rarity)
+
+    def rarity_of(*names: str) -> Column:
+        return F.sum(F.when(F.substring_index("value", "=", 1).isin(*names), F.log(population / F.col("count"))))
+
+    parts = F.least(rarity_of(*_NAMES), rarity_of("name")), rarity_of(*(name for name in FIELDS if name not in _NAMES))
+    rarity = sum(F.coalesce(part, F.lit(0.0)) for part in parts).alias("rarity")
+    weighed = lookup(materialize(agreements), materialize(frequencies.union(namesakes)), "value")
+    return weighed.groupBy("id_a", "id_b", "bearers", "rival", *FIELDS).agg(rarity)
+
+
+def _full_name() -> Column:
+    return F.concat_ws(" ", *_NAMES)
 
 
 def _stranger_outcomes(records: DataFrame, population: int) -> DataFrame:
@@ -187,6 +261,8 @@ def _fit(compared: DataFrame, strangers: DataFrame, population: int) -> LinkageM
         previous, matches = matches, pairs / (1 + np.exp(-log_odds))
         if np.allclose(matches, previous):
             break
+    else:
+        log.warning("the linkage model had not settled after %d iterations", _MOST_ITERATIONS)
     return LinkageModel(float(prior), weights)
 
 

@@ -34,9 +34,9 @@ def member_pairs(group_pairs: DataFrame, members: DataFrame, tile_rows: int = 12
         listed = spread(paired.withColumn(tile, F.explode(tile)), group, tile)
         paired = listed.join(tiles.toDF(group, tile, content), [group, tile])
 
-    is_one_tile = (F.col("group_a") == F.col("group_b")) & (F.col("tile_a") == F.col("tile_b"))
+    is_one_tile = F.expr("group_a = group_b AND tile_a = tile_b")
     return (
-        spread(paired, "group_a", "group_b", "tile_a", "tile_b")
+        spread(paired.where("group_a <> group_b OR tile_a <= tile_b"), "group_a", "group_b", "tile_a", "tile_b")
         .withColumn("a", F.explode("members_a"))
         .withColumn("b", F.explode("members_b"))
         .where(F.when(is_one_tile, F.col("a") < F.col("b")).otherwise(F.col("a") != F.col("b")))

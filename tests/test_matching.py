@@ -4,11 +4,13 @@ import random
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from cupel.matching.jobs import customer_match_model
+from cupel.operators.tiles import member_pairs
 from cupel.plain_sql import plain_sql
 from cupel.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS
-from tests.support import sql_over, write_data_folder
+from tests.support import frame, sql_over, write_data_folder
 
 PEOPLE = 3000
 SYLLABLES = ["ka", "lo", "mi", "ren", "tu", "vas", "zo", "bre", "din", "pha", "sul", "ge"]
@@ -68,6 +70,33 @@ def test_without_a_birthdate_only_a_rare_name_links(spark, tmp_path):
     assert {row.cluster_size for row in rows.values() if row.first_name == "Common"} == {1}
 
 
+def test_missing_and_mistyped_birthdates_are_bridged_but_not_by_a_common_name(spark, tmp_path):
+    chance = random.Random(3)
+    people = [invent_person(chance) for _ in range(PEOPLE)]
+    undated = [person | {"born": None} for person in people[:50]]
+    bare = [person | {"country": None} for person in undated]
+    for person in people[50:100]:
+        person["born"] = person["born"].replace(day=12)
+    mistyped = [one | {"born": one["born"].replace(day=(13, 21)[at % 2])} for at, one in enumerate(people[50:100])]
+    namesakes = [invent_person(chance) | {"first": "Common", "last": "Name"} for _ in range(300)]
+    everyone = [*people, *undated, *bare, *mistyped, *people[100:200], *namesakes, namesakes[0] | {"born": None}]
+    rows = {row.customer_id: row for row in customer_match_model(spark, write_people(tmp_path, everyone)).collect()}
+
+    assert sum(rows[PEOPLE + n].master_id == rows[PEOPLE + 50 + n].master_id == n for n in range(50)) >= 45
+    assert sum(rows[PEOPLE + 50 + n].master_id == n for n in range(50, 100)) >= 48
+    assert rows[len(everyone) - 1].cluster_size == 1
+    assert sum(row.master_id != row.customer_id for row in rows.values() if row.first_name == "Common") <= 6
+
+
+def test_the_pairs_of_thousands_of_equal_identities_are_made_evenly(spark):
+    members = spark.range(3000).selectExpr("'same' AS group", "id AS member")
+    pairs = member_pairs(frame(spark, [("same", "same")], "group_a string, group_b string"), members)
+    made = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.col("b") - F.col("a"))).collect()
+    assert sum(row[1] for row in made) == 4_498_500
+    assert sum(row[2] for row in made) == sum(gap * (3000 - gap) for gap in range(3000))
+    assert max(row[1] for row in made) < 2 * 4_498_500 / 8
+
+
 def test_thousands_of_copies_of_one_person_become_one_cluster(spark, tmp_path):
     chance = random.Random(1)
     people = [invent_person(chance)] * 2000 + [invent_person(chance) for _ in range(4000)]
