@@ -56,21 +56,33 @@ def _larger_sets(baskets: DataFrame, pairs: DataFrame, threshold: int) -> list[D
     The working rows are a set, the `rest` of a basket that could extend it, and how many `baskets` are alike in both.
     """
     partners = materialize(pairs.groupBy("a").agg(F.collect_list("b").alias("partners")).where(F.size("partners") > 1))
-    anchored = baskets.where(F.size("items") > 2).select("items", F.explode("items").alias("a"))
+    contents = materialize(baskets.where(F.size("items") > 2).groupBy("items").agg(F.count("*").alias("baskets")))
+    later = F.slice("items", F.col("index") + 2, F.size("items")).alias("items")
+    anchored = contents.select("*", F.posexplode("items").alias("index", "a")).select("a", later, "baskets")
     singles = lookup(anchored, partners, "a", "inner").select(
         F.array("a").alias("members"),
         F.sort_array(F.array_intersect("items", "partners")).alias("rest"),
-        F.lit(1).alias("baskets"),
+        "baskets",
     )
     # Each of these pairs is frequent, because `rest` holds only partners.
     growing, levels = _grow(singles.where(F.size("rest") > 1)), []
     while not (candidates := materialize(_grow(growing))).isEmpty():
         totals = candidates.groupBy("members").agg(F.sum("baskets").alias("baskets"))
         levels.append(materialize(totals.where(F.col("baskets") >= threshold)))
-        growing = candidates.join(levels[-1], "members", "left_semi")
+        growing = _pruned(candidates, levels[-1])
     return levels
 
 
+def _pruned(candidates: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The frequent candidates. An item stays in their rest only if it is frequent in place of their last member."""
+    stem = F.slice("members", 1, F.size("members") - 1).cast("string").alias("stem")
+    last = F.element_at("members", -1)
+    endings = materialize(frequent.groupBy(stem).agg(F.collect_list(last).alias("endings")))
+    known = lookup(candidates.where(F.size("rest") > 0).select("*", stem), endings, "stem", "inner")
+    rest = F.sort_array(F.array_intersect("rest", "endings")).alias("rest")
+    return known.where(F.array_contains("endings", last)).select("members", rest, "baskets")
+
+
 def _grow(rows: DataFrame) -> DataFrame:
     """Extend each set by each item of its rest in turn."""
     extended = rows.select("*", F.posexplode("rest").alias("index", "item"))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cupel.baskets.itemsets import frequent_sets
 from cupel.baskets.pairs import Baskets
-from tests.support import bag, frame
+from cupel.session import settings
+from tests.support import AS_IF_LARGE, bag, frame
 
 _CHANCE = random.Random(0)
 CONTENTS = [_CHANCE.choices("abcdefghijkl", range(1, 13), k=size) for size in [1, 2, 3, 4] * 8 + [7, 9, 12, 20, 40, 60]]
@@ -45,3 +46,14 @@ def test_a_basket_with_a_billion_pairs_is_counted_without_listing_them(spark):
     huge = spark.range(50_000).select(F.lit("huge").alias("basket"), F.col("id").alias("item"))
     small = frame(spark, itertools.product("xy", (3, 7)), "basket string, item bigint")
     assert bag(Baskets.gather(huge.union(small)).frequent_pairs(3)) == bag([(3, 7, 3)])
+
+
+def test_a_bundle_that_dominates_large_orders_stays_exact(spark):
+    bundle = list("uvwxyz")
+    orders = [[*bundle, *(f"rare{number}-{at}" for at in range(30)), f"group{number % 3}"] for number in range(90)]
+    rows = [(str(order), item) for order, items in enumerate(orders) for item in items]
+    subsets = [subset for size in range(1, 7) for subset in itertools.combinations(bundle, size)]
+    expected = [(subset, 90) for subset in subsets if len(subset) > 1]
+    expected += [((f"group{number}", *subset), 30) for subset in subsets for number in range(3)]
+    with settings(spark, AS_IF_LARGE):
+        assert bag(frequent_sets(frame(spark, rows, "basket string, item string"), 3, 1000)) == bag(expected)
