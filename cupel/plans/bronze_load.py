@@ -37,7 +37,7 @@ def load_bronze(
         if not files[name]:
             message = f"the source folder has no file for the extract {EXTRACT_NAMES[name]}"
             raise RefusedInput(message, "MISSING_EXTRACT", _NO_DATA)
-        lines = parse_lines(read_lines(warehouse.spark, files[name], table.schema), table.schema)
+        lines = parse_lines(read_lines(warehouse.spark, files[name]), table.schema)
         return _sort_out(lines, table, _reject_table(warehouse, name), max_bad_lines)
 
     return run_load(warehouse, BRONZE, prepare, batch or uuid.uuid4().hex)
@@ -55,7 +55,8 @@ def _reject_table(warehouse: Warehouse, name: str) -> Table:
 def _sort_out(lines: DataFrame, table: Table, rejects: Table, max_bad_lines: int) -> Draft:
     is_bad = F.col("reason").isNotNull()
     only_if_bad = {name: F.when(is_bad, F.col(name)) for name in ("source_file", "line_text")}
-    draft = table.draft_accepted(lines.withColumns(only_if_bad), is_bad, rejects)
+    draft, set_aside = table.draft_sorted_out(lines.withColumns(only_if_bad), is_bad, rejects)
+    rejects.commit(set_aside)
     if draft.rejected > max_bad_lines:
         per_file = rejects.read().groupBy("source_file").count()
         worst_file, most = per_file.orderBy(F.desc("count"), "source_file").first()

@@ -1,6 +1,6 @@
 """Checks of the sales lines that look beyond a single raw row."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.dates import date_from_number, month_of
@@ -13,9 +13,10 @@ from cupel.plans.gold import Star, weighted_total
 from cupel.plans.silver import current_products, repair_amounts
 from cupel.quality.checks import sales_amounts_faulty, sales_dates_out_of_order
 from cupel.schemas import CLEAN_SCHEMAS, CUSTOMERS, PRODUCTS, SALES, TEXT, extended
+from cupel.sources.folders import Journal
 from cupel.sources.inputs import Layer
 from cupel.sources.scratch import materialize
-from cupel.sources.tables import Table
+from cupel.sources.tables import Table, commit_together
 
 ACCEPTED_SCHEMA = CLEAN_SCHEMAS[SALES]
 QUARANTINE_SCHEMA = extended(ACCEPTED_SCHEMA, reasons=TEXT)
@@ -94,8 +95,17 @@ def repair_impact(raw_sales: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_tables(spark: SparkSession, folder: str) -> tuple[Table, Table]:
+    """The accepted and the quarantined sales in `folder`, which only ever change together."""
+    journal = Journal(spark, f"{folder}/commits")
+    return (
+        Table(spark, f"{folder}/accepted", ACCEPTED_SCHEMA, shared_journal=journal),
+        Table(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA, shared_journal=journal),
+    )
+
+
 def quarantine_sales(silver: Layer, accepted: Table, quarantine: Table) -> None:
-    """Replace `accepted` with the clean lines that are fit for reporting, and `quarantine` with the rest."""
+    """Replace the `quarantine_tables` with the clean lines that are fit for reporting, and with the rest."""
     lines = silver[SALES].withColumn("product", match_key("sls_prd_key"))
     products = current_products(silver[PRODUCTS]).select(match_key("prd_key").alias("product"))
     customers = silver[CUSTOMERS].select(F.col("cst_id").alias("sls_cust_id"))
@@ -110,7 +120,8 @@ def quarantine_sales(silver: Layer, accepted: Table, quarantine: Table) -> None:
     }
     reasons = F.concat_ws(",", *(F.when(applies, name) for name, applies in faults.items()))
     validated = flagged.select(*ACCEPTED_SCHEMA.names, reasons.alias("reasons"))
-    accepted.commit(accepted.draft_accepted(validated, F.col("reasons") != "", quarantine))
+    fit, unfit = accepted.draft_sorted_out(validated, F.col("reasons") != "", quarantine)
+    commit_together({accepted: fit, quarantine: unfit})
 
 
 def unusual_prices(sales: DataFrame, factor: int) -> DataFrame:

@@ -35,8 +35,7 @@ def restore_deliveries(
     without_header = lines.groupBy(*_VOLUME).agg(F.bool_or(is_header).alias("has_header")).where(~F.col("has_header"))
     headers = without_header.select(*_VOLUME, F.lit(1).alias("line_no"), _expected_header().alias("line_text"))
     (
-        lines.withColumn("line_text", _kept_visible(F.col("line_text"), is_header))
-        .unionByName(headers)
+        lines.unionByName(headers)
         .repartition(*_VOLUME)
         .sortWithinPartitions(*_VOLUME, ~is_header, "line_no")
         .select(*_VOLUME, "line_text")
@@ -52,13 +51,6 @@ def delivery_of(source_file: Column | str) -> Column:
     return F.substring(F.substring_index(source_file, "/delivery_date=", -1), 1, len("yyyy-MM-dd")).cast("date")
 
 
-def _kept_visible(text: Column, is_header: Column) -> Column:
-    """Spark's CSV reader skips mere white space, so a blank header or a line of tabs gets a no-break space."""
-    would_be_skipped = (text < "!") & text.rlike(r"\A[\x00-\x20]*\z")
-    counts_as_line = is_header | (F.trim(text) != "")
-    return F.when(would_be_skipped & counts_as_line, F.concat(text, F.lit("\N{NO-BREAK SPACE}"))).otherwise(text)
-
-
 def _expected_header() -> Column:
     headers = [
         F.when(F.col("extract_name") == extract, header_line(BRONZE_SCHEMAS[table]))

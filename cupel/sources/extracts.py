@@ -4,8 +4,11 @@ The format has one header line and no quoting. Every comma separates two fields,
 position, an empty field is null, and spaces and quotes are data.
 """
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Collection, Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,6 +21,9 @@ from cupel.sources.spellings import ANY_FIELD, field_pattern
 FIELD_COUNT, BAD_VALUE, TOO_LONG = "field_count", "bad_value", "too_long"
 VOLUME_MARK = ".volume-"
 
+# A volume's number ends the name of a file, or that of the partition folder `file=<name>` which stands for one.
+_VOLUME_SUFFIX = re.compile(r"\.volume-\d+$|(/file=[^/]*)\.volume-\d+/[^/]+$")
+
 # The table that a folder or file of each name holds.
 _FOLDER_NAMES = {extract: table for table, extract in EXTRACT_NAMES.items()}
 _PARTITION_NAMES = {f"extract_name={name}": table for name, table in _FOLDER_NAMES.items()}
@@ -51,26 +57,32 @@ def header_line(schema: StructType) -> str:
     return ",".join(schema.names)
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
-    """The `source_file` and `line_text` of every line below `paths`, except headers and mere white space.
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The `source_file` and `line_text` of the lines below `paths`, without each file's first and the blank ones.
 
-    A large file may come in pieces named `<file>.volume-<n>`, each with a header. They share one `source_file`.
+    A blank line is empty or has only spaces. A large file may come in pieces named `<file>.volume-<n>`, each with
+    a header. They share one `source_file`.
     """
+    schema = schema_of(source_file=TEXT, line_text=TEXT)
     if not paths:
-        return small_frame(spark, [], schema_of(source_file=TEXT, line_text=TEXT))
-    # Line breaks can't occur inside a line, so as delimiter and quote they make the CSV reader hand over
-    # whole lines. Naming the column after the expected header makes Spark log a file whose header differs.
-    lines = spark.read.csv(
-        list(paths),
-        schema=StructType().add(header_line(schema), TEXT),
-        header=True,
-        sep="\n",
-        quote="\r",
-        escape="\r",
-        recursiveFileLookup=True,
-    )
-    source_file = F.substring_index("_metadata.file_path", VOLUME_MARK, 1)
-    return lines.select(source_file.alias("source_file"), lines[0].alias("line_text"))
+        return small_frame(spark, [], schema)
+
+    # Spark's CSV reader skips all white space, also when it looks for the header, and its text reader doesn't number
+    # lines. But a task gets the lines of each split in order, so the header is where a file's first split begins.
+    def drop_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_split = None
+        for batch in batches:
+            splits, files = batch["split"].to_numpy(), batch["file_path"].dictionary_encode()
+            opens_split = np.concatenate([[splits[0] != last_split], splits[1:] != splits[:-1]])
+            is_header = opens_split & (batch["file_block_start"].to_numpy() == 0)
+            names = pa.array([_VOLUME_SUFFIX.sub(r"\1", path) for path in files.dictionary.to_pylist()])
+            yield pa.record_batch([names.take(files.indices), batch["line"]], schema.names).filter(~is_header)
+            last_split = splits[-1]
+
+    place = ("_metadata.file_path", "_metadata.file_block_start")
+    lines = spark.read.text(list(paths), recursiveFileLookup=True)
+    placed = lines.select(*place, F.xxhash64(*place).alias("split"), F.make_valid_utf8("value").alias("line"))
+    return placed.mapInArrow(drop_headers, schema).where(F.trim("line_text") != "")
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -79,9 +91,10 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     return _with_typed_fields(lines.withColumn("reason", _reason(schema)), good_text, schema)
 
 
-def parse_good_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Only the good lines, with the columns of `schema` added."""
-    return _with_typed_fields(lines.where(_reason(schema).isNull()), F.col("line_text"), schema)
+def parse_good_lines(lines: DataFrame, schema: StructType, tolerated: Collection[str] = ()) -> DataFrame:
+    """Only the lines that are good, or bad for a `tolerated` reason, with the columns of `schema` added."""
+    is_good = F.coalesce(_reason(schema), F.lit("")).isin("", *tolerated)
+    return _with_typed_fields(lines.where(is_good), F.col("line_text"), schema)
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:

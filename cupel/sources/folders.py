@@ -3,7 +3,7 @@
 import json
 import uuid
 from collections.abc import Iterator
-from typing import Any
+from typing import Any, ClassVar
 
 from pyspark.sql import SparkSession
 
@@ -70,15 +70,33 @@ class OwnFolder:
     This is the only way the library deletes anything: a path that was passed in can never be removed.
     """
 
+    _made: ClassVar[dict[str, "OwnFolder"]] = {}
+
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
         self._spark = spark
         self.name = f"{purpose}-{uuid.uuid4().hex}"
         self.path = f"{parent.rstrip('/')}/{self.name}"
+        # The folders inside this one that were written with it, and that can therefore go by themselves.
+        self.parts: list[str] = []
+        self._made[self.name] = self
+
+    @classmethod
+    def release(cls, name: str) -> bool:
+        """Delete the folder `<name>` or `<name>/<part>` if this run made it, and tell whether it did."""
+        top, _, part = name.partition("/")
+        folder = cls._made.get(top)
+        if folder and not part:
+            folder.remove()
+        elif folder and part in folder.parts:
+            folder._delete(f"{folder.path}/{folder.parts.pop(folder.parts.index(part))}")
+        else:
+            return False
+        return True
 
     def remove(self) -> None:
         """Delete the folder now."""
-        file_system, path = _locate(self._spark, self.path)
-        file_system.delete(path, True)
+        self._delete(self.path)
+        self._made.pop(self.name, None)
 
     def remove_at_exit(self) -> None:
         """Create the folder, and delete it when the application ends."""
@@ -86,6 +104,10 @@ class OwnFolder:
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
 
+    def _delete(self, folder: str) -> None:
+        file_system, path = _locate(self._spark, folder)
+        file_system.delete(path, True)
+
 
 class Journal:
     """A folder of small JSON notes, numbered from 1, in which the newest note counts.

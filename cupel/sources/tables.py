@@ -4,15 +4,22 @@ Spark's own overwrite deletes the old files first, so a failed job loses the tab
 to a new folder, and a one-line note then says which folders make up the table.
 """
 
+import operator
+import posixpath
 import uuid
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
+from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.sources.folders import Journal, OwnFolder, absolute, list_names
+from cupel.functions.dates import time_literal
+from cupel.schemas import LOAD_TIME_COLUMN, TEXT
+from cupel.sources.folders import Journal, OwnFolder, absolute, has_content, list_names
 from cupel.sources.scratch import scratch_folder, small_frame
 
 WHOLE = "all"
@@ -24,9 +31,20 @@ _REJECTED = f"{_ACCEPTED}-false"
 _PART = "part"
 
 
+class TextTooLong(ValueError):
+    """A write was refused whole, because some text is longer than its table allows. `state` is the SQLSTATE."""
+
+    code, state = "TEXT_TOO_LONG", "22001"
+
+    def __init__(self, table: str, column: str, length: int, limit: int):
+        super().__init__(f"{table}.{column} takes {limit} characters, but a value has {length}")
+        self.table = table
+        self.column = column
+
+
 @dataclass(frozen=True)
 class Draft:
-    """Rows that are written but not yet visible in their table, and how many others were `rejected` on the way."""
+    """The next state of a table, whose new `rows` are written but not yet visible. Others may have been `rejected`."""
 
     folder: OwnFolder
     parts: Mapping[str, str]
@@ -34,7 +52,7 @@ class Draft:
     rejected: int = 0
 
     def discard(self) -> None:
-        """Delete the rows instead of committing them."""
+        """Delete the new rows instead of committing them."""
         self.folder.remove()
 
 
@@ -43,18 +61,28 @@ class Table:
 
     Any number of readers may use a table while one writer changes it. A DataFrame from `read` keeps showing
     the state it was opened on, and stays readable through the next change. New rows are taken by column name,
-    and may be derived from the table itself.
+    and may be derived from the table itself. With `max_text`, every write that holds a longer text raises
+    `TextTooLong`. Tables with one `shared_journal` can be switched over together, by `commit_together`.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, on_change: Callable[[], None] = lambda: None
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        on_change: Callable[[], None] = lambda: None,
+        max_text: int | None = None,
+        shared_journal: Journal | None = None,
     ):
         self.spark = spark
         self.schema = schema
         self.folder = folder
+        self.name = posixpath.basename(folder)
         self.data_folder = f"{folder}/data"
-        self._journal = Journal(spark, f"{folder}/commits")
+        self.journal = shared_journal or Journal(spark, f"{folder}/commits")
+        self._shares_journal = shared_journal is not None
         self._on_change = on_change
+        self._max_text = max_text
         self._committed: list[OwnFolder] = []
 
     @classmethod
@@ -62,104 +90,149 @@ class Table:
         """An empty table that lasts as long as the application."""
         return cls(spark, scratch_folder(spark, name), schema)
 
-    def parts(self) -> dict[str, str]:
-        """The label of each current part, with its folder below `data_folder`."""
-        return self._journal.latest()
+    def parts(self, note: Mapping[str, Any] | None = None) -> dict[str, str]:
+        """The label of each part, with its folder below `data_folder`: now, or by an earlier `note` of the journal."""
+        note = self.journal.latest() if note is None else note
+        return dict(note.get(self.name, {}) if self._shares_journal else note)
 
     def read(self, labels: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or only those of some parts."""
-        return self._read({label: path for label, path in self.parts().items() if labels is None or label in labels})
+        parts = self.parts()
+        return self.read_parts(parts if labels is None else {label: parts[label] for label in parts if label in labels})
+
+    def read_parts(self, parts: Mapping[str, str], schema: StructType | None = None) -> DataFrame:
+        """The rows of a draft's parts, or of those that a note names."""
+        if not parts:
+            return small_frame(self.spark, [], schema or self.schema)
+        paths = [path if label == ATTACHED else f"{self.data_folder}/{path}" for label, path in parts.items()]
+        return self.spark.read.schema(schema or self.schema).parquet(*paths)
+
+    def conform(self, rows: DataFrame, load_time: datetime | None = None) -> DataFrame:
+        """The table's columns, taken from `rows` by name, in their declared order and types.
+
+        If the table has a load time and `rows` don't, they get `load_time`, which by default is now.
+        """
+        return _conformed(rows, self.schema, load_time)
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """The table's columns, taken from `rows` by name, in their declared order and types."""
-        return rows.select(*self.schema.names).to(self.schema)
+    def is_too_long(self) -> Column:
+        """Whether a row holds text that the table would refuse. Never null."""
+        return reduce(operator.or_, (size > self._max_text for size in self._text_lengths().values()), F.lit(False))
 
     def replace(self, rows: DataFrame, label: str = WHOLE, split_by: Column | None = None) -> int:
         """Make `rows` the whole table, and return their number. A split gives parts labelled `<label>-<value>`."""
-        draft = self.draft(rows, label, split_by)
-        self.commit(draft)
-        return draft.rows
+        return self.commit(self.draft(rows, label, split_by))
 
     def replace_parts(
         self, rows: DataFrame, label: str, split_by: Column | None = None, outdated: Collection[str] = ()
     ) -> int:
         """Like `replace`, but keep the parts that have other labels and are not `outdated`."""
-        draft = self.draft(rows, label, split_by)
-        self.commit(draft, keep=self.parts().keys() - outdated)
-        return draft.rows
+        return self.commit(self.with_other_parts(self.draft(rows, label, split_by), outdated))
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, load_time: datetime | None = None) -> int:
         """Add all of `rows` or, on an error, none. Returns their number. Appending twice doubles them."""
-        return self.replace_parts(rows, uuid.uuid4().hex)
+        return self.replace_parts(self.conform(rows, load_time), uuid.uuid4().hex)
 
     def attach(self, parquet_path: str) -> None:
         """Make existing Parquet files the whole table without copying them. They are only ever read."""
-        self._switch_to({ATTACHED: absolute(self.spark, parquet_path)})
+        _switch({self: {ATTACHED: absolute(self.spark, parquet_path)}})
 
     def clear(self) -> None:
         """Make the table empty."""
-        self._switch_to({})
+        _switch({self: {}})
 
     def draft(self, rows: DataFrame, label: str = WHOLE, split_by: Column | None = None) -> Draft:
         """Write `rows` next to the table without changing it."""
-        return self._write(self.conform(rows), label, split_by)
+        if split_by is None:
+            return self._write(self.conform(rows), label)
+        rows = rows.withColumn(_PART, split_by)
+        return self._write(_conformed(rows, StructType([*self.schema, rows.schema[_PART]])), label, is_split=True)
 
-    def draft_accepted(self, rows: DataFrame, is_rejected: Column, rejects: "Table") -> Draft:
-        """Draft the rows that pass and make the others the content of `rejects`, computing `rows` only once.
+    def draft_sorted_out(self, rows: DataFrame, is_rejected: Column, rejects: "Table") -> tuple[Draft, Draft]:
+        """Draft the rows that pass for this table and the others for `rejects`, computing `rows` only once.
 
         `rows` must have the columns of both tables in their declared types, and `is_rejected` is never null.
         """
-        both = self._write(rows, _ACCEPTED, split_by=~is_rejected)
-        parts, rejected = dict(both.parts), 0
-        if _REJECTED in parts:
-            rejected = rejects.replace(self._read({_REJECTED: parts.pop(_REJECTED)}, rejects.schema))
+        both = self._write(rows.withColumn(_PART, ~is_rejected), _ACCEPTED, is_split=True)
+        parts = dict(both.parts)
+        if set_aside := parts.pop(_REJECTED, None):
+            rejected = rejects.draft(self.read_parts({_REJECTED: set_aside}, rejects.schema))
+            OwnFolder.release(set_aside)
         else:
-            rejects.clear()
-        return Draft(both.folder, parts, both.rows - rejected, rejected)
+            rejected = Draft(OwnFolder(self.spark, rejects.data_folder, "rows"), {}, 0)
+        return Draft(both.folder, parts, both.rows - rejected.rows, rejected.rows), rejected
 
-    def commit(self, draft: Draft, keep: Collection[str] = ()) -> None:
-        """Switch the table to the draft's parts and those of its present ones that are to `keep`."""
-        kept = {label: path for label, path in self.parts().items() if label in keep} if keep else {}
-        self._switch_to({**kept, **draft.parts})
-        self._committed.append(draft.folder)
+    def with_other_parts(self, draft: Draft, outdated: Collection[str] = ()) -> Draft:
+        """A draft that also keeps the table's present parts, unless it replaces them or they are `outdated`."""
+        kept = {label: path for label, path in self.parts().items() if label not in outdated}
+        return replace(draft, parts={**kept, **draft.parts})
 
-    def unused_folders(self) -> list[str]:
-        """Folders that the table no longer reads. Those of earlier runs are left for their owner to delete."""
-        in_use = _top_folders(self.parts())
-        return [f"{self.data_folder}/{name}" for name in list_names(self.spark, self.data_folder) if name not in in_use]
-
-    def _read(self, parts: Mapping[str, str], schema: StructType | None = None) -> DataFrame:
-        if not parts:
-            return small_frame(self.spark, [], self.schema)
-        paths = [path if label == ATTACHED else f"{self.data_folder}/{path}" for label, path in parts.items()]
-        return self.spark.read.schema(schema or self.schema).parquet(*paths)
+    def commit(self, draft: Draft) -> int:
+        """Switch the table to the draft, and return the number of new rows."""
+        commit_together({self: draft})
+        return draft.rows
 
-    def _write(self, rows: DataFrame, label: str, split_by: Column | None) -> Draft:
-        folder, written = OwnFolder(self.spark, self.data_folder, "rows"), Observation()
-        rows = rows.observe(written, F.count("*").alias("rows"))
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced rows and failed writes, which the table no longer reads."""
+        parts = self.parts()
+        in_use, tops = set(parts.values()), _top_folders(parts)
+        names = [name for name in list_names(self.spark, self.data_folder) if name not in tops]
+        for top in {path.partition("/")[0] for label, path in parts.items() if label != ATTACHED} - in_use:
+            names += [f"{top}/{part}" for part in list_names(self.spark, f"{self.data_folder}/{top}")]
+        return [f"{self.data_folder}/{name}" for name in sorted(names) if name not in in_use]
+
+    def free_unused(self) -> list[str]:
+        """Delete those of the `unused_folders` that this run wrote, and return them. No write may be under way."""
+        return [path for path in self.unused_folders() if OwnFolder.release(path.removeprefix(f"{self.data_folder}/"))]
+
+    def footprint(self) -> DataFrame:
+        """One row with the `rows_on_disk` and `bytes_on_disk` of all data files kept for the table, in use or not."""
+        if not has_content(self.spark, self.data_folder):
+            return self.spark.sql("SELECT 0L AS rows_on_disk, 0L AS bytes_on_disk")
+        every_file = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
+        rows = self.spark.read.schema(self.schema).parquet(self.data_folder, **every_file)
+        files = self.spark.read.format("binaryFile").load(self.data_folder, **every_file)
+        size = files.agg(F.coalesce(F.sum("length"), F.lit(0))).scalar()
+        return rows.agg(F.count("*").alias("rows_on_disk")).withColumn("bytes_on_disk", size)
+
+    def _text_lengths(self) -> dict[str, Column]:
+        limited = [column.name for column in self.schema if self._max_text and column.dataType == TEXT]
+        return {name: F.coalesce(F.length(name), F.lit(0)) for name in limited}
+
+    def _write(self, rows: DataFrame, label: str, is_split: bool = False) -> Draft:
+        folder, written, lengths = OwnFolder(self.spark, self.data_folder, "rows"), Observation(), self._text_lengths()
+        longest = (F.max(length).alias(name) for name, length in lengths.items())
+        rows = rows.observe(written, F.count("*").alias("_rows"), *longest)
         try:
-            if split_by is None:
-                rows.write.parquet(folder.path)
-                parts = {label: folder.name}
-            else:
-                rows.withColumn(_PART, split_by).write.parquet(folder.path, partitionBy=_PART)
-                names = list_names(self.spark, folder.path)
-                parts = {name.replace(f"{_PART}=", f"{label}-"): f"{folder.name}/{name}" for name in names}
+            rows.write.parquet(folder.path, partitionBy=_PART if is_split else None)
+            measured = written.get
+            for name in lengths:
+                if (measured[name] or 0) > self._max_text:
+                    raise TextTooLong(self.name, name, measured[name], self._max_text)
         except Exception:
             folder.remove()
             raise
-        return Draft(folder, parts, written.get["rows"])
-
-    def _switch_to(self, parts: dict[str, str]) -> None:
-        """Note the new state, and free what this object wrote for states before the previous one."""
-        in_use = _top_folders(self.parts()) | _top_folders(parts)
-        self._journal.record(parts)
+        if not is_split:
+            return Draft(folder, {label: folder.name}, measured["_rows"])
+        folder.parts = list_names(self.spark, folder.path)
+        parts = {name.replace(f"{_PART}=", f"{label}-"): f"{folder.name}/{name}" for name in folder.parts}
+        return Draft(folder, parts, measured["_rows"])
+
+    def _after_switch(self, previous: Mapping[str, str], present: Mapping[str, str]) -> None:
+        """Free what this object wrote for states before the previous one."""
         self._on_change()
+        in_use = _top_folders(previous) | _top_folders(present)
         for folder in [folder for folder in self._committed if folder.name not in in_use]:
             folder.remove()
             self._committed.remove(folder)
 
 
+def commit_together(drafts: Mapping[Table, Draft], **remarks: Any) -> None:
+    """Switch tables that share a journal to their drafts with one note, which also keeps the `remarks`."""
+    _switch({table: draft.parts for table, draft in drafts.items()}, **remarks)
+    for table, draft in drafts.items():
+        table._committed.append(draft.folder)
+
+
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write `rows` to a new scratch table and read them back from it."""
     table = Table.in_scratch(rows.sparkSession, name, rows.schema)
@@ -167,5 +240,21 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return table.read()
 
 
+def _switch(states: Mapping[Table, Mapping[str, str]], **remarks: Any) -> None:
+    (journal,) = {table.journal for table in states}
+    note = previous = journal.latest()
+    for table, parts in states.items():
+        note = {**note, **remarks, table.name: parts} if table._shares_journal else parts
+    journal.record(note)
+    for table, parts in states.items():
+        table._after_switch(table.parts(previous), parts)
+
+
+def _conformed(rows: DataFrame, schema: StructType, load_time: datetime | None = None) -> DataFrame:
+    if LOAD_TIME_COLUMN in schema.names and LOAD_TIME_COLUMN not in map(str.lower, rows.columns):
+        rows = rows.withColumn(LOAD_TIME_COLUMN, time_literal(load_time or datetime.now()))
+    return rows.select(*schema.names).to(schema)
+
+
 def _top_folders(parts: Mapping[str, str]) -> set[str]:
     return {folder.partition("/")[0] for folder in parts.values()}

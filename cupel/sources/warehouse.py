@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from cupel.operators.shaping import labelled, stack
-from cupel.schemas import BRONZE, GOLD, GOLD_SCHEMAS, LAYERS, SCHEMAS, TABLES
+from cupel.schemas import BRONZE, GOLD, GOLD_SCHEMAS, LAYERS, MAX_TEXT_LENGTH, SCHEMAS, STORED_PREFIX, TABLES
 from cupel.session import side_by_side
 from cupel.sources import catalog
 from cupel.sources.folders import Journal, OwnFolder, absolute, list_names
@@ -39,7 +39,7 @@ class Warehouse:
         self._catalog_prefix = catalog_prefix
         self._installations = Journal(spark, f"{self.root}/installations")
         self._folder: str | None = None
-        self._own_folder: OwnFolder | None = None
+        self._star_journal: Journal | None = None
         self._tables: dict[tuple[str, str], Table] = {}
 
     @property
@@ -53,22 +53,22 @@ class Warehouse:
         """Create the layers and their twelve empty tables, or open the ones that exist.
 
         With `reset`, every table and view of an existing warehouse is dropped and an empty installation takes
-        its place. The old files are deleted if this object created them, and left to `unused_folders` if not.
+        its place. The old one is deleted if this run made it, and left to `unused_folders` if an earlier one did.
         """
         installation = self._installations.latest().get("folder")
         if not reset and self._folder == f"{self.root}/{installation}":
             return self
         dropped = None
         if reset or installation is None:
-            dropped, self._own_folder = self._own_folder, OwnFolder(self.spark, self.root, "data")
-            installation = self._own_folder.name
+            dropped, installation = installation, OwnFolder(self.spark, self.root, "data").name
             self._installations.record({"folder": installation})
         self._folder = f"{self.root}/{installation}"
+        self._star_journal = Journal(self.spark, f"{self._folder}/star_commits")
         self._tables.clear()
         if self.is_in_catalog:
             self._enter_in_catalog(reset)
         if dropped:
-            dropped.remove()
+            OwnFolder.release(dropped)
         return self
 
     def table(self, layer: str, name: str, schema: StructType | None = None) -> Table:
@@ -79,6 +79,8 @@ class Warehouse:
                 f"{self.folder}/{layer}/{name}",
                 schema or (GOLD_SCHEMAS if layer == GOLD else SCHEMAS[layer])[name],
                 on_change=partial(self._point_catalog_at, layer, name),
+                max_text=MAX_TEXT_LENGTH if layer in SCHEMAS else None,
+                shared_journal=self._star_journal if name.startswith(STORED_PREFIX) else None,
             )
         return self._tables[layer, name]
 
@@ -120,13 +122,22 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced rows and dropped installations, which may be deleted while no load is running."""
-        spark = self.spark
-        installations = [f"{self.root}/{name}" for name in list_names(spark, self.root) if name.startswith("data-")]
-        unused = [folder for folder in installations if folder != self.folder]
-        for layer in (*LAYERS, OPERATIONS):
-            for name in list_names(spark, f"{self.folder}/{layer}"):
-                unused += Table(spark, f"{self.folder}/{layer}/{name}", StructType()).unused_folders()
-        return unused
+        names = [name for name in list_names(self.spark, self.root) if name.startswith("data-")]
+        dropped = [folder for name in names if (folder := f"{self.root}/{name}") != self.folder]
+        return dropped + [folder for table in self._stored_tables() for folder in table.unused_folders()]
+
+    def free_unused(self) -> list[str]:
+        """Delete the replaced rows that this run wrote, and return their folders. No load may be running.
+
+        No table reads them any more, so a stop halfway harms none. Those of earlier runs stay in `unused_folders`.
+        """
+        return [folder for table in self._stored_tables() for folder in table.free_unused()]
+
+    def _stored_tables(self) -> Iterator[Table]:
+        for layer in LAYERS:
+            yield from (self.table(layer, name) for name in SCHEMAS.get(layer, GOLD_SCHEMAS))
+        for name in list_names(self.spark, f"{self.folder}/{OPERATIONS}"):
+            yield Table(self.spark, f"{self.folder}/{OPERATIONS}/{name}", StructType())
 
     def _enter_in_catalog(self, reset: bool) -> None:
         for layer, database in self.databases().items():

@@ -1,13 +1,14 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from cupel.session import build_session, settings
+from cupel.sources.folders import OwnFolder
 from cupel.sources.warehouse import Warehouse, named_scratch_warehouse
 from tests.awkward import awkward_tables
 from tests.support import AS_IF_LARGE, write_data_folder
@@ -40,13 +41,20 @@ def any_size(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[No
 
 
 @pytest.fixture(scope="session")
-def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def data_folders() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def small_data(data_folders: Path) -> str:
+    return str(data_folders / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_data(data_folders: Path) -> str:
+    return str(data_folders / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -64,3 +72,9 @@ def warehouse(spark: SparkSession) -> Iterator[Warehouse]:
     """An empty warehouse that is in the catalog."""
     with named_scratch_warehouse(spark) as named:
         yield named
+
+
+@pytest.fixture
+def start_new_run(monkeypatch: pytest.MonkeyPatch) -> Callable[[], None]:
+    """A function after which the library, like a new process, doesn't know of any folder that it made before."""
+    return lambda: monkeypatch.setattr(OwnFolder, "_made", {})

@@ -55,7 +55,7 @@ def parse_by_hand(line, schema):
 
 
 def texts_of(spark, *paths):
-    return [row.line_text for row in read_lines(spark, list(map(str, paths)), BRONZE_SCHEMAS[LOCATIONS]).collect()]
+    return [row.line_text for row in read_lines(spark, list(map(str, paths))).collect()]
 
 
 @pytest.mark.parametrize("table", BRONZE_SCHEMAS)
@@ -113,7 +113,17 @@ def test_the_volumes_of_a_long_file_are_read_as_one_file(spark, tmp_path):
     day, lines = date(2024, 12, 31), [f"{number},,,,,," for number in range(25)]
     records = [(day, "prd_info", 1, *line) for line in enumerate(["header", *lines], start=1)]
     folders = restore_deliveries(frame(spark, records, ARCHIVE_SCHEMA), str(tmp_path / "out"), lines_per_volume=10)
-    read = read_lines(spark, find_files(spark, folders[day])[PRODUCTS], BRONZE_SCHEMAS[PRODUCTS])
+    read = read_lines(spark, find_files(spark, folders[day])[PRODUCTS])
     assert len(list((tmp_path / "out").rglob("part-*"))) == 3
     assert bag(read.select("line_text")) == bag(zip(lines))
     assert read.select("source_file").distinct().count() == 1
+
+
+@pytest.mark.parametrize("first_line", ["", " ", "\t", "CU-0,DE"])
+def test_each_of_the_files_that_one_task_reads_loses_exactly_its_first_line(spark, tmp_path, first_line):
+    lines = ["CU-0,DE", "\t", "\x0b", "CU-1,US"]
+    for number in range(5):
+        (tmp_path / f"{number}.csv").write_bytes("\r\n".join([first_line, *lines]).encode())
+    one_task = {"spark.sql.files.minPartitionNum": "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+    with settings(spark, one_task):
+        assert texts_of(spark, tmp_path) == lines * 5

@@ -6,7 +6,7 @@ import pytest
 
 from cupel.plans.bronze_load import load_bronze, rejected_lines
 from cupel.plans.gold import FACT
-from cupel.plans.loading import WHOLE_LAYER, LoadFailed, audit_trail, run_load
+from cupel.plans.loading import WHOLE_LAYER, LoadFailed, Outcome, audit_trail, report_of, run_load
 from cupel.plans.silver_load import load_silver, resume_silver
 from cupel.plans.views import read_view
 from cupel.plans.workflows import latest_findings, run_warehouse
@@ -54,6 +54,20 @@ def test_ten_bad_lines_in_a_file_are_set_aside(warehouse, tmp_path):
     assert bag(rejected_lines(warehouse, SALES).drop("source_file")) == bag([("bad", "field_count")] * 10)
 
 
+def test_the_limit_holds_per_file_whatever_the_folders_are_called(warehouse, tmp_path):
+    source_dir = write_extracts(tmp_path / "nfs.volume-1", **{SALES: None})
+    folder = tmp_path / "nfs.volume-1" / "sales_details" / "disk.volume-2"
+    folder.mkdir(parents=True)
+    (tmp_path / "nfs.volume-1" / "cust_info.csv").write_text("\n1,,,,,,\n2,,,,,,")
+    for name in ("a.csv", "b.csv.volume-1"):
+        (folder / name).write_text("header" + "\nbad" * 6)
+    customers, _, sales, *_ = load_bronze(warehouse, source_dir).steps
+    assert (customers.good_rows, sales.status, sales.bad_rows) == (2, "loaded", 12)
+    (folder / "b.csv.volume-2").write_text("header" + "\n\t" * 5)
+    with pytest.raises(LoadFailed, match="b.csv has 11 bad lines"):
+        load_bronze(warehouse, source_dir)
+
+
 @pytest.mark.parametrize(("sales", "code"), [(["bad"] * 11, "TOO_MANY_BAD_LINES"), (None, "MISSING_EXTRACT")])
 def test_a_refused_extract_stops_the_load_and_keeps_the_old_rows(warehouse, tmp_path, sales, code):
     load_bronze(warehouse, write_extracts(tmp_path / "1", **ONE_OF_EACH), batch="first")
@@ -83,7 +97,7 @@ def test_a_failure_cancels_the_later_steps_instead_of_waiting_for_them(spark, wa
         return table.draft(table.read())
 
     with pytest.raises(LoadFailed, match="disk full") as failure:
-        run_load(warehouse, BRONZE, prepare, "night")
+        report_of(lambda: run_load(warehouse, BRONZE, prepare, "night"))
     assert not finished
     assert not failure.value.is_refusal
     assert statuses(failure.value.report) == "loaded failed skipped skipped skipped skipped"
@@ -99,6 +113,15 @@ def test_a_layer_is_audited_for_at_least_as_long_as_its_steps(warehouse, tmp_pat
         assert 0 <= step.duration_seconds <= whole.duration_seconds
 
 
+@pytest.mark.parametrize(
+    ("start", "end", "seconds"),
+    [("01 10:00:00.9", "01 10:00:01.1", 1), ("01 10:00:00.1", "01 10:00:00.9", 0), ("01 23:59", "03 00:00:05", 86465)],
+)
+def test_a_duration_counts_the_seconds_that_begin_within_it(start, end, seconds):
+    started_at, ended_at = (datetime.fromisoformat(f"2025-01-{moment}") for moment in (start, end))
+    assert Outcome(SALES, "loaded", started_at=started_at, ended_at=ended_at).duration_seconds == seconds
+
+
 def test_another_process_finishes_a_strict_load_that_stopped(spark, warehouse, tmp_path):
     load_bronze(warehouse, write_extracts(tmp_path / "1", **ONE_OF_EACH))
     load_silver(warehouse, datetime(2024, 12, 31))

@@ -1,5 +1,6 @@
 """Stored tables change in one step or not at all, and delete only what they wrote themselves."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -7,10 +8,11 @@ from pyspark import TaskContext
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from cupel.schemas import BIGINT, TEXT, schema_of
+from cupel.schemas import BIGINT, TEXT, TIMESTAMP, schema_of
+from cupel.sources.folders import Journal
 from cupel.sources.partitioned import PartitionedTable
 from cupel.sources.scratch import materialize, shared_folder
-from cupel.sources.tables import Table
+from cupel.sources.tables import Table, TextTooLong, commit_together
 from tests.support import bag, frame
 
 SCHEMA = schema_of(id=BIGINT, name=TEXT)
@@ -72,13 +74,16 @@ def test_rows_that_do_not_fit_the_schema_are_refused(spark, table, columns):
         table.append(frame(spark, [("1", "a")], columns))
 
 
-def test_folders_of_an_earlier_run_are_listed_but_never_deleted(spark, table):
+def test_folders_of_an_earlier_run_are_listed_but_never_deleted(spark, table, start_new_run):
     (earlier,) = Path(table.data_folder).iterdir()
+    start_new_run()
     later_run = reopened(table)
     for _ in range(3):
         later_run.replace(frame(spark, ROWS, SCHEMA))
     assert str(earlier) in later_run.unused_folders()
     assert len(list(Path(table.data_folder).iterdir())) == 3
+    assert len(later_run.free_unused()) == 1
+    assert later_run.unused_folders() == [str(earlier)]
 
 
 def test_attached_files_are_never_changed(spark, table, tmp_path):
@@ -92,14 +97,40 @@ def test_attached_files_are_never_changed(spark, table, tmp_path):
     assert sorted((tmp_path / "theirs").iterdir()) == files
 
 
-def test_rejected_rows_replace_those_of_the_run_before(spark, table):
-    rejects = Table.in_scratch(spark, "rejects", schema_of(id=BIGINT))
-    draft = table.draft_accepted(table.read(), F.isnull("name"), rejects)
-    table.commit(draft)
-    assert (draft.rows, draft.rejected) == (1, 2)
+def test_accepted_and_rejected_rows_replace_those_of_the_run_before_with_one_note(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path / "commits"))
+    table = Table(spark, str(tmp_path / "accepted"), SCHEMA, shared_journal=journal)
+    rejects = Table(spark, str(tmp_path / "rejects"), schema_of(id=BIGINT), shared_journal=journal)
+
+    def sort_out(rows):
+        accepted, rejected = table.draft_sorted_out(rows, F.isnull("name"), rejects)
+        commit_together({table: accepted, rejects: rejected})
+        return accepted.rows, accepted.rejected
+
+    assert sort_out(frame(spark, ROWS, SCHEMA)) == (1, 2)
     assert (bag(table.read()), bag(rejects.read())) == (bag(ROWS[:1]), bag([(2,), (2,)]))
-    table.commit(table.draft_accepted(table.read(), F.isnull("name"), rejects))
+    assert sort_out(table.read()) == (1, 0)
     assert rejects.read().count() == 0
+    assert len(list((tmp_path / "commits").glob("*.json"))) == 2
+
+
+@pytest.mark.parametrize("change", [Table.replace, Table.append])
+def test_overlong_text_refuses_the_whole_write(spark, table, change):
+    limited = Table(spark, table.folder, SCHEMA, max_text=3)
+    with pytest.raises(TextTooLong, match="table.name takes 3 characters, but a value has 4"):
+        change(limited, frame(spark, [(3, "ok"), (4, "abc ")], SCHEMA))
+    assert (bag(limited.read()), limited.unused_folders()) == (bag(ROWS), [])
+    assert change(limited, frame(spark, [(3, "😀😀😀"), (4, None)], SCHEMA)) == 2
+
+
+def test_an_omitted_load_time_is_filled_in_and_a_given_one_kept(spark):
+    table = Table.in_scratch(spark, "stamped", schema_of(id=BIGINT, dwh_create_date=TIMESTAMP))
+    given, chosen, started = datetime(2020, 1, 1), datetime(2021, 1, 1), datetime.now()
+    table.append(frame(spark, [(1, given)], table.schema), chosen)
+    table.append(spark.range(2, 3), chosen)
+    table.append(spark.range(3, 4))
+    times = dict(table.read().collect())
+    assert (times[1], times[2]) == (given, chosen) and started <= times[3] <= datetime.now()
 
 
 def test_a_rewrite_lays_out_a_plain_table_and_then_touches_only_affected_parts(spark, table):
@@ -109,6 +140,9 @@ def test_a_rewrite_lays_out_a_plain_table_and_then_touches_only_affected_parts(s
     assert laid_out.keys() == {"id-1", "id-2"}
     by_id.rewrite(frame(spark, [(2, None)], SCHEMA), lambda stored: stored.limit(0))
     assert table.parts() == {"id-1": laid_out["id-1"]}
+    assert f"{table.data_folder}/{laid_out['id-2']}" in table.free_unused()
+    assert table.free_unused() == []
+    assert table.footprint().first().rows_on_disk == table.read().count() == 1
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
