@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.text import UNKNOWN
-from cupel.operators.joins import lookup
 from cupel.operators.skew import HotKeys
 from cupel.plans.dictionary import DESCRIPTIONS
 from cupel.plans.gold import (
@@ -24,6 +23,9 @@ from cupel.plans.gold import (
     PRODUCT_COLUMNS,
     PRODUCT_DIMENSION,
     Dimension,
+    attach_both,
+    keyed_link,
+    sales_lines,
 )
 from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, GOLD, LOCATIONS, PRODUCTS, SALES, SILVER, WIDE_ATTRIBUTES
 from cupel.session import side_by_side
@@ -36,6 +38,11 @@ _RANGE_BITS = 12
 # One task picks the range bounds from those that at most this many others propose.
 _PROPOSING_TASKS = 1000
 
+# Equal dimension rows are numbered in runs of this many.
+_RUN_ROWS = 256
+# What `_numbered` is told of a row that stands for itself alone.
+_ONCE = "1L AS copies, 0L AS skipped"
+
 # The SQL form of `cupel.functions.text.match_key`.
 _MATCH_KEY = "upper(rtrim({}))"
 
@@ -53,28 +60,35 @@ class _ForeignKey:
         """SQL for the number of slices of a value of this key."""
         groups = self.hot_hashes.by_slice_count().items()
         cases = (f"WHEN xxhash64({key}) IN ({', '.join(map(str, hashes))}) THEN {count}" for count, hashes in groups)
-        return f"CASE {' '.join(cases)} ELSE 1 END"
+        return f"CASE {' '.join(cases)} ELSE 1 END" if groups else "1"
 
 
 _CUSTOMER_NUMBER = _ForeignKey(CUSTOMERS, _MATCH_KEY.format("cst_key"), salt="cst_id")
 _SOLD_PRODUCT = _ForeignKey(SALES, _MATCH_KEY.format("sls_prd_key"), salt="sls_cust_id, sls_order_dt, sls_due_dt")
 _BUYER = _ForeignKey(SALES, "sls_cust_id", salt="sls_prd_key, sls_order_dt, sls_due_dt")
+# An ERP table's salt is all the columns that the customer view takes from it.
+_ERP_IDS = (
+    _ForeignKey(DEMOGRAPHICS, _MATCH_KEY.format("cid"), salt="bdate, gen"),
+    _ForeignKey(LOCATIONS, _MATCH_KEY.format("cid"), salt="cntry"),
+)
 
 
 def publish_views(warehouse: Warehouse) -> None:
     """Create `dim_customers`, `dim_products` and `fact_sales` in the gold layer, replacing earlier ones.
 
-    The views slice the keys that are hot in silver now. One that turns hot later is left to adaptive execution.
+    The views slice the keys that are hot in silver now. One that turns hot later is left to adaptive execution
+    until `refresh_views` is called; the rows are right either way.
     """
 
     def with_hot_values(key: _ForeignKey) -> _ForeignKey:
         rows = warehouse.table(SILVER, key.table).read()
         return replace(key, hot_hashes=HotKeys.find(rows, F.xxhash64(F.expr(key.value))))
 
-    number, product, buyer = side_by_side(warehouse.spark, with_hot_values, [_CUSTOMER_NUMBER, _SOLD_PRODUCT, _BUYER])
+    keys = [_CUSTOMER_NUMBER, _SOLD_PRODUCT, _BUYER, *_ERP_IDS]
+    number, product, buyer, *erp_ids = side_by_side(warehouse.spark, with_hot_values, keys)
     silver, gold = warehouse.databases()[SILVER], warehouse.databases()[GOLD]
     definitions = {
-        CUSTOMER_DIMENSION.name: _customer_view(silver, number),
+        CUSTOMER_DIMENSION.name: _customer_view(silver, number, erp_ids),
         PRODUCT_DIMENSION.name: _product_view(silver),
         FACT: _fact_view(silver, gold, product, buyer),
     }
@@ -83,38 +97,85 @@ def publish_views(warehouse: Warehouse) -> None:
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {gold}.{name} ({columns}) AS {query}")
 
 
+def refresh_views(warehouse: Warehouse) -> None:
+    """After a change to silver, let the views, if there are any, slice the keys that are hot now."""
+    if warehouse.is_in_catalog and warehouse.spark.catalog.tableExists(warehouse.qualified(GOLD, FACT)):
+        publish_views(warehouse)
+
+
 def read_view(warehouse: Warehouse, name: str) -> DataFrame:
     """A published view, by its name in the catalog."""
     return warehouse.spark.table(warehouse.qualified(GOLD, name))
 
 
 def wide_sales_from_views(warehouse: Warehouse) -> DataFrame:
-    """The fact view joined to both dimension views by surrogate key. Silver must not be reloaded meanwhile."""
-    names = [FACT, *(dimension.name for dimension in DIMENSIONS)]
-    fact, *dimension_rows = side_by_side(warehouse.spark, lambda name: materialize(read_view(warehouse, name)), names)
-    wide = fact
-    for dimension, rows in zip(DIMENSIONS, dimension_rows, strict=True):
-        attributes = [name for name in WIDE_ATTRIBUTES if name in dimension.columns]
-        wide = lookup(wide, rows.select(dimension.key, *attributes), dimension.key, keys_like=fact)
-    return wide.select(*FACT_COLUMNS, *WIDE_ATTRIBUTES)
-
+    """The rows of the fact view with the attributes of both dimension views. Silver must not be reloaded meanwhile.
 
-def _customer_view(silver: str, number: _ForeignKey) -> str:
-    columns = {**CUSTOMER_COLUMNS, "gender": f"coalesce(nullif(cst_gndr, '{UNKNOWN}'), gen, '{UNKNOWN}')"}
-    erp = [(number, f"{silver}.{name}", _MATCH_KEY.format("cid")) for name in (DEMOGRAPHICS, LOCATIONS)]
-    rows = f"SELECT {_select_list(columns)} FROM {_left_joined(f'{silver}.{CUSTOMERS}', erp)}"
-    leading = f"SELECT struct(cst_id AS customer_id) AS place FROM {silver}.{CUSTOMERS}"
-    return _numbered(CUSTOMER_DIMENSION, rows, leading, leading_columns=1)
+    Each dimension view is read once. Its attributes come along in the join that gives the fact its key, so the sales
+    are shuffled at most twice.
+    """
+    stored = side_by_side(warehouse.spark, lambda one: materialize(read_view(warehouse, one.name)), DIMENSIONS)
+    links = [keyed_link(dimension, rows, WIDE_ATTRIBUTES) for dimension, rows in zip(DIMENSIONS, stored, strict=True)]
+    lines = sales_lines(warehouse.table(SILVER, SALES).read())
+    return attach_both(lines, *links).select(*FACT_COLUMNS, *WIDE_ATTRIBUTES)
+
+
+def _customer_view(silver: str, number: _ForeignKey, erp_ids: Sequence[_ForeignKey]) -> str:
+    gender = f"coalesce(nullif(cst_gndr, '{UNKNOWN}'), gen, '{UNKNOWN}')"
+    columns, customers = _select_list({**CUSTOMER_COLUMNS, "gender": gender}), f"{silver}.{CUSTOMERS}"
+    if not any(erp_id.hot_hashes for erp_id in erp_ids):
+        joined = _left_joined(customers, [(number, f"{silver}.{erp_id.table}", erp_id.value) for erp_id in erp_ids])
+        ids = f"SELECT struct(cst_id AS customer_id) AS place, 1 AS copies FROM {customers}"
+        return _numbered(CUSTOMER_DIMENSION, f"SELECT {columns}, {_ONCE} FROM {joined}", ids, ["customer_id"])
+
+    joined = f"(SELECT *, 1L AS copies FROM {customers})"
+    for erp_id in erp_ids:
+        joined = _with_counted_matches(joined, number, erp_id, f"{silver}.{erp_id.table}")
+    runs = f"""
+        SELECT * EXCEPT (copies), least(copies - skipped, {_RUN_ROWS}) AS copies
+        FROM (SELECT {columns}, copies, explode(sequence(0, copies - 1, {_RUN_ROWS})) AS skipped FROM {joined})"""
+    order = [*CUSTOMER_DIMENSION.key_order, "skipped"]
+    places = f"SELECT struct({', '.join(order)}) AS place, copies FROM unnumbered"
+    return _numbered(CUSTOMER_DIMENSION, runs, places, order)
+
+
+def _with_counted_matches(customers: str, number: _ForeignKey, erp_id: _ForeignKey, table: str) -> str:
+    """SQL for a left join to an ERP table that has hot ids of its own, in which `copies` counts equal rows.
+
+    The different rows of a hot id are dealt over shares, and its customers are copied to every share. A row without
+    copies makes sure that share 0 isn't empty while the id has any rows, so only there does no match mean none at all.
+    """
+    slices, shares = number.slices, erp_id.slices
+    return f"""(
+        SELECT * EXCEPT (id, slice, share, copies, matches), copies * coalesce(matches, 1) AS copies
+        FROM (
+            SELECT *, {number.value} AS id, pmod(hash({number.salt}), {slices(number.value)}) AS slice,
+                explode(sequence(0, {shares(number.value)} - 1)) AS share
+            FROM {customers}
+        )
+        LEFT JOIN (
+            SELECT *, explode(sequence(0, {slices("id")} - 1)) AS slice
+            FROM (
+                SELECT {erp_id.value} AS id, {erp_id.salt}, count(*) AS matches,
+                    pmod(hash({erp_id.salt}), {shares(erp_id.value)}) AS share
+                FROM {table} GROUP BY ALL
+                UNION ALL
+                SELECT DISTINCT {erp_id.value}, {", ".join("NULL" for _ in erp_id.salt.split(","))}, 0, 0
+                FROM {table} WHERE {shares(erp_id.value)} > 1
+            )
+        ) USING (id, slice, share)
+        WHERE coalesce(matches > 0, share = 0))"""
 
 
 def _product_view(silver: str) -> str:
     current = f"(SELECT * FROM {silver}.{PRODUCTS} WHERE prd_end_dt IS NULL)"
     rows = f"""
-        SELECT {_select_list(PRODUCT_COLUMNS)}
+        SELECT {_select_list(PRODUCT_COLUMNS)}, {_ONCE}
         FROM {current}
         LEFT JOIN {silver}.{CATEGORIES} ON {_MATCH_KEY.format("cat_id")} = {_MATCH_KEY.format("id")}"""
-    leading = f"SELECT struct(prd_start_dt AS start_date, prd_key AS product_number) AS place FROM {current}"
-    return _numbered(PRODUCT_DIMENSION, rows, leading, leading_columns=2)
+    place = "struct(prd_start_dt AS start_date, prd_key AS product_number)"
+    leading = f"SELECT {place} AS place, 1 AS copies FROM {current}"
+    return _numbered(PRODUCT_DIMENSION, rows, leading, ["start_date", "product_number"])
 
 
 def _fact_view(silver: str, gold: str, product: _ForeignKey, buyer: _ForeignKey) -> str:
@@ -145,23 +206,24 @@ def _left_joined(source: str, lookups: Sequence[tuple[_ForeignKey, str, str]]) -
     return f"(SELECT *, {', '.join(added)} FROM {source}) {' '.join(joins)}"
 
 
-def _numbered(dimension: Dimension, rows: str, places: str, leading_columns: int) -> str:
+def _numbered(dimension: Dimension, rows: str, places: str, leading_columns: Sequence[str]) -> str:
     """SQL that numbers `rows` like one ROW_NUMBER over all of them, but range by range.
 
-    `places` is a cheap query for the values of the first `leading_columns` of the key order. Those with the
-    smallest hashes become the range bounds: as evenly spread as a random sample, but the same in every branch
-    of the plan. A row finds its range by binary search, and the sizes of earlier ranges are added to its rank.
+    Each row stands for a run of `copies` equal ones, which follows on `skipped` more of them. `places` is a query
+    for the values of the `leading_columns` of the key order. Those with the smallest hashes per copy become the range
+    bounds: as evenly spread as a random sample, but the same in every branch of the plan. A row finds its range by
+    binary search, and the sizes of earlier ranges are added to its rank.
     """
-    order = ", ".join(dimension.key_order)
-    place = f"struct({', '.join(dimension.key_order[:leading_columns])})"
+    order = ", ".join([*dimension.key_order, "skipped"])
+    place = f"struct({', '.join(leading_columns)})"
     strides = ", ".join(str(2**bit) for bit in reversed(range(_RANGE_BITS)))
     return f"""
         WITH unnumbered AS ({rows}),
         cuts AS (
             SELECT sort_array(collect_set(place))
             FROM (
-                SELECT place FROM (SELECT /*+ COALESCE({_PROPOSING_TASKS}) */ place FROM ({places}))
-                ORDER BY xxhash64(place), place LIMIT {2**_RANGE_BITS - 1}
+                SELECT place FROM (SELECT /*+ COALESCE({_PROPOSING_TASKS}) */ * FROM ({places}))
+                ORDER BY shiftrightunsigned(xxhash64(place), 1) div copies, place LIMIT {2**_RANGE_BITS - 1}
             )
         ),
         ranged AS (
@@ -172,14 +234,17 @@ def _numbered(dimension: Dimension, rows: str, places: str, leading_columns: int
             FROM (SELECT *, (SELECT * FROM cuts) AS bounds FROM unnumbered)
         ),
         ranked AS (
-            SELECT *, row_number() OVER (PARTITION BY range_no ORDER BY {order}) AS rank_in_range FROM ranged
+            SELECT *,
+                sum(copies) OVER (PARTITION BY range_no ORDER BY {order} ROWS UNBOUNDED PRECEDING) AS rank_in_range
+            FROM ranged
         ),
         offsets AS (
             SELECT range_no, sum(max(rank_in_range)) OVER (ORDER BY range_no) - max(rank_in_range) AS rows_before
             FROM ranked GROUP BY range_no
         )
         SELECT /*+ BROADCAST(offsets) */
-            rows_before + rank_in_range AS {dimension.key}, {", ".join(dimension.columns)}
+            explode(sequence(rows_before + rank_in_range - copies + 1, rows_before + rank_in_range)) AS {dimension.key},
+            {", ".join(dimension.columns)}
         FROM ranked LEFT JOIN offsets USING (range_no)"""
 
 
