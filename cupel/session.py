@@ -13,12 +13,15 @@ Result = TypeVar("Result")
 
 BROADCAST_BYTES = "spark.cupel.broadcastBytes"
 HOT_KEY_ROWS = "spark.cupel.hotKeyRows"
+HISTORY_BUCKETS = "spark.cupel.historyBuckets"
 
 _SETTING_DEFAULTS = {
     # The largest measured, uncompressed size at which a lookup table is sent to every executor.
     BROADCAST_BYTES: 96 * 1024 * 1024,
     # A key with fewer rows than this is never worth splitting, whatever its share of the table.
     HOT_KEY_ROWS: 20_000,
+    # Into how many parts the product history is cut. After a change, the next merge lays it out anew.
+    HISTORY_BUCKETS: 32,
 }
 
 # Only speed depends on these. Results are the same in a session that was built elsewhere.

@@ -29,7 +29,7 @@ def stream_latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Table.in_scratch(spark, CUSTOMERS, silver.TRACKED_CUSTOMERS_SCHEMA)
     records = read_bronze(spark, data_dir)[CUSTOMERS].unionByName(read_changes(spark, data_dir)[CUSTOMERS])
     replay(records, lambda stream: silver.track_customers(stream, table))
-    return table.read()
+    return silver.latest_customers(table)
 
 
 def stream_daily_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cupel.incremental.customers import upsert_customers
 from cupel.operators.ordering import first_per_key
 from cupel.plans.silver import clean_sales, customer_precedence, standardize_customers
 from cupel.schemas import BIGINT, CLEAN_SCHEMAS, CUSTOMERS, extended
 from cupel.sources.tables import Table
-from cupel.streaming.sinks import append_batch
+from cupel.streaming.sinks import MERGE_AFTER_BATCHES, append_batch
 
 TRACKED_CUSTOMERS_SCHEMA = extended(CLEAN_SCHEMAS[CUSTOMERS], records_seen=BIGINT)
 
@@ -29,15 +28,24 @@ def append_new_sales(raw_lines: DataFrame, table: Table) -> DataStreamWriter:
     return cleaned.writeStream.outputMode("update").foreachBatch(partial(append_batch, table))
 
 
-def track_customers(raw_records: DataFrame, table: Table) -> DataStreamWriter:
+def track_customers(raw_records: DataFrame, table: Table, merge_after: int = MERGE_AFTER_BATCHES) -> DataStreamWriter:
     """Keep the best record of each customer in `table`, cleaned, with the number of its records seen so far.
 
-    The state holds the best raw record, because ties are decided on values that cleaning changes.
+    A batch appends only the customers that it changes, and `latest_customers` reads past their earlier rows. Those
+    are dropped after every `merge_after` batches. The state holds the best raw record, because ties are decided on
+    values that cleaning changes.
     """
     identified = raw_records.where(F.col("cst_id").isNotNull())
     best = first_per_key(identified, ["cst_id"], customer_precedence(), F.count("*").alias("records_seen"))
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        upsert_customers(table, changed, [-F.col("records_seen")])
+        if len(table.parts()) >= merge_after:
+            table.replace(latest_customers(table))
+        append_batch(table, changed, batch_id, merge_after)
 
     return standardize_customers(best).writeStream.outputMode("update").foreachBatch(write)
+
+
+def latest_customers(table: Table) -> DataFrame:
+    """The present row of each customer in a table that `track_customers` keeps."""
+    return first_per_key(table.read(), ["cst_id"], [-F.col("records_seen")])

@@ -71,11 +71,13 @@ def test_new_sales(raw, run, expected):
     assert_same_result(table.read(), expected("stream_silver_sales"))
 
 
-def test_latest_customers(spark, awkward_data, raw, run, expected):
+@pytest.mark.parametrize("merge_after", [1, 100])
+def test_latest_customers(spark, awkward_data, raw, run, expected, merge_after):
     table = run.table(silver.TRACKED_CUSTOMERS_SCHEMA)
     records = read_changes(spark, awkward_data)[CUSTOMERS].union(raw[CUSTOMERS])
-    run.feed(records, lambda stream: silver.track_customers(stream, table))
-    assert_same_result(table.read(), expected("stream_latest_customers"))
+    run.feed(records, lambda stream: silver.track_customers(stream, table, merge_after))
+    assert_same_result(silver.latest_customers(table), expected("stream_latest_customers"))
+    assert table.parts().keys() == {"all" if merge_after == 1 else "batch-0", "batch-1"}
 
 
 def test_category_sales(spark, awkward_data, raw, run, expected):
