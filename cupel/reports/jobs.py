@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupel.plans.gold import read_star
 from cupel.plans.silver import read_silver
-from cupel.reports import customers, estimates, products, sales
+from cupel.reports import backlog, customers, estimates, products, sales
 from cupel.schemas import CUSTOMERS, PRODUCTS, SALES
 from cupel.sources.inputs import SNAPSHOT_DAY
 from cupel.sources.tables import Table
@@ -23,6 +23,13 @@ def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_trend(read_star(spark, data_dir))
 
 
+def daily_order_backlog(
+    spark: SparkSession, data_dir: str, first_day: date = date(2021, 1, 1), last_day: date = date(2024, 12, 31)
+) -> DataFrame:
+    """For each day and category, what was ordered but not yet shipped, its value, and how much was past due."""
+    return backlog.daily_backlog(read_star(spark, data_dir), first_day, last_day)
+
+
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by year, category and country with all subtotals, ready for a dashboard."""
     return sales.cube(read_star(spark, data_dir))
