@@ -4,21 +4,24 @@ Each job works in a warehouse or table of its own in scratch space, and returns
 """
 
 from dataclasses import astuple
-from datetime import date, datetime
+from datetime import date, datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
+from cupel.functions.dates import day_literal
 from cupel.operators.shaping import labelled, merge_by_key, stack
 from cupel.plans.bronze_load import load_bronze
 from cupel.plans.dictionary import describe_star
 from cupel.plans.gold import CUSTOMER_DIMENSION, FACT, PRODUCT_DIMENSION, Star, read_star
-from cupel.plans.loading import FAILED, LoadFailed, audit_trail, report_of
+from cupel.plans.loading import FAILED, LOADED, LoadFailed, audit_trail, report_of
 from cupel.plans.silver import silver_layer
 from cupel.plans.silver_load import load_silver, resume_silver
+from cupel.plans.stored_star import store_star
 from cupel.plans.views import publish_views, read_view, wide_sales_from_views
-from cupel.plans.workflows import append_with_checks, export_wide_sales, run_warehouse, store_star
+from cupel.plans.workflows import append_what_fits, append_with_checks, export_wide_sales, run_warehouse
 from cupel.quality.profiles import gap_counts
 from cupel.schemas import (
     BIGINT,
@@ -30,18 +33,20 @@ from cupel.schemas import (
     DEMOGRAPHICS,
     EXTRACT_NAMES,
     INT,
+    LOAD_TIME_COLUMN,
     LOCATIONS,
     PRODUCTS,
     SALES,
     SILVER,
     STORED_PREFIX,
+    TABLES,
     TEXT,
     schema_of,
 )
 from cupel.session import side_by_side
 from cupel.sources.archive import data_lines, delivery_of, restore_deliveries
 from cupel.sources.catalog import describe_tables
-from cupel.sources.extracts import find_files, parse_good_lines, read_lines, validate_lines
+from cupel.sources.extracts import TOO_LONG, find_files, parse_good_lines, read_lines, validate_lines
 from cupel.sources.inputs import SNAPSHOT_TIME, read_archive, read_bronze, read_changes
 from cupel.sources.scratch import scratch_folder, small_frame
 from cupel.sources.tables import stored
@@ -96,10 +101,10 @@ def bronze_reject_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each archived delivery into bronze, oldest first, and report on every step of every night."""
     warehouse = scratch_warehouse(spark)
-    records = []
+    records, rows_after = [], dict.fromkeys(TABLES, 0)
     for day, source_dir in _restore(read_archive(spark, data_dir)).items():
         report = report_of(partial(load_bronze, warehouse, source_dir, day.isoformat()))
-        rows_after = warehouse.row_counts(BRONZE)
+        rows_after |= {step.table_name: step.rows_written for step in report.steps if step.status == LOADED}
         for number, step in enumerate(report.steps, start=1):
             name = step.table_name
             records.append((day, name, number, step.status, step.good_rows, step.bad_rows, rows_after[name]))
@@ -119,15 +124,31 @@ def load_audit(spark: SparkSession, data_dir: str, load_time: datetime = SNAPSHO
     """Run bronze and then silver for each archived delivery, and return the audit trail without its clock."""
     warehouse = scratch_warehouse(spark)
     for day, source_dir in _restore(read_archive(spark, data_dir)).items():
-        report = report_of(partial(load_bronze, warehouse, source_dir, day.isoformat()))
-        if report.overall.status != FAILED:
-            report_of(partial(load_silver, warehouse, load_time, batch=report.batch))
+        _load_night(warehouse, source_dir, day, load_time)
     delivery_date = F.col("batch").cast("date").alias("delivery_date")
     return audit_trail(warehouse).select(
         delivery_date, "layer", "table_name", "status", "rows_written", "error_message"
     )
 
 
+def warehouse_reclaim_storage(spark: SparkSession, data_dir: str, load_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Load every archived delivery, free the rows that were replaced, and measure what each table keeps on disk."""
+    root = scratch_folder(spark, "warehouse")
+    for day, source_dir in _restore(read_archive(spark, data_dir)).items():
+        _load_night(Warehouse(spark, root).set_up(), source_dir, day, load_time)
+    warehouse = Warehouse(spark, root).set_up()
+    warehouse.free_unused()
+
+    steps = audit_trail(warehouse).where(F.col("table_name").isin(*TABLES))
+    figures = [steps.groupBy("layer", "table_name").agg(F.sum("rows_written").alias("rows_loaded"))]
+    for layer in (BRONZE, SILVER):
+        for name in TABLES:
+            table = warehouse.table(layer, name)
+            held = table.read().agg(F.count("*").alias("row_count"))
+            figures += [labelled(part, layer=layer, table_name=name) for part in (held, table.footprint())]
+    return merge_by_key(figures, ["layer", "table_name"]).fillna({"rows_loaded": 0})
+
+
 def warehouse_files_to_gold(spark: SparkSession, data_dir: str, load_time: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Run a new warehouse on the latest delivery and return its wide sales, or no rows if bronze refuses it."""
     archive = read_archive(spark, data_dir)
@@ -225,6 +246,28 @@ def silver_checked_append(spark: SparkSession, data_dir: str, load_time: datetim
     return small_frame(spark, map(astuple, results), schema)
 
 
+def silver_guarded_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append every delivery's cleaned lines, overlong text included, and count what silver took and refused."""
+    warehouse, archive = scratch_warehouse(spark), read_archive(spark, data_dir)
+    days = sorted(day for (day,) in archive.select("delivery_date").distinct().collect())
+
+    def append_each_day(name: str) -> DataFrame:
+        lines, records = data_lines(archive).where(F.col("extract_name") == EXTRACT_NAMES[name]), []
+        for day in days:
+            load_time, schema = datetime.combine(day, time()), BRONZE_SCHEMAS[name]
+            raw = parse_good_lines(lines.where(F.col("delivery_date") == day_literal(day)), schema, [TOO_LONG])
+            cleaned = silver_layer({name: raw.select(*schema.names)}, load_time)[name].drop(LOAD_TIME_COLUMN)
+            insert = append_what_fits(warehouse, name, cleaned, load_time)
+            records.append((day, insert.stored + insert.set_aside, insert.set_aside, insert.refusal is not None))
+        reported = schema_of(delivery_date=DATE, offered_rows=BIGINT, too_long_rows=BIGINT, refused=BooleanType())
+        loaded_on = F.col(LOAD_TIME_COLUMN).cast("date").alias("delivery_date")
+        stamped = warehouse.table(SILVER, name).read().groupBy(loaded_on).agg(F.count("*").alias("stamped_rows"))
+        return labelled(stack([small_frame(spark, records, reported), stamped]), table_name=name)
+
+    figures = side_by_side(spark, append_each_day, TABLES)
+    return merge_by_key(figures, ["delivery_date", "table_name"]).fillna({"stamped_rows": 0})
+
+
 def gold_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension: CRM customers with the ERP's birthdate, country and fallback gender."""
     return read_star(spark, data_dir).keyed(CUSTOMER_DIMENSION)
@@ -292,6 +335,12 @@ def _refresh(spark: SparkSession, data_dir: str, name: str, load_time: datetime,
     return table.read()
 
 
+def _load_night(warehouse: Warehouse, source_dir: str, day: date, load_time: datetime) -> None:
+    report = report_of(partial(load_bronze, warehouse, source_dir, day.isoformat()))
+    if report.overall.status != FAILED:
+        report_of(partial(load_silver, warehouse, load_time, batch=report.batch))
+
+
 def _restore(archive: DataFrame) -> dict[date, str]:
     return restore_deliveries(archive, scratch_folder(archive.sparkSession, "deliveries"))
 
@@ -304,7 +353,7 @@ def _ingest(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
     def ingest(name: str) -> DataFrame:
         schema, paths = BRONZE_SCHEMAS[name], [path for files in deliveries for path in files[name]]
-        rows = parse_good_lines(read_lines(spark, paths, schema), schema)
+        rows = parse_good_lines(read_lines(spark, paths), schema)
         return stored(rows.select(delivery_of("source_file").alias("delivery_date"), *schema.names), name)
 
     return side_by_side(spark, ingest, names)

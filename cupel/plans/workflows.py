@@ -1,19 +1,19 @@
-"""Loads and checks put together: the nightly run from files to gold, storing gold, and the hand-run load."""
+"""Loads and checks put together: the nightly run from files to gold, exporting gold, and the hand-run loads."""
 
+import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from cupel.plans.bronze_load import load_bronze
-from cupel.plans.gold import DIMENSIONS, FACT, Star
+from cupel.plans.gold import Star
 from cupel.plans.loading import LoadReport
 from cupel.plans.silver import silver_layer
 from cupel.plans.silver_load import load_silver
 from cupel.plans.views import publish_views
-from cupel.quality.report import REPORT_SCHEMA, Inspection
+from cupel.quality.report import REPORT_SCHEMA, Inspection, silver_offenders
 from cupel.schemas import (
     BRONZE,
     CATEGORIES,
@@ -24,13 +24,16 @@ from cupel.schemas import (
     PRODUCTS,
     SALES,
     SILVER,
-    STORED_PREFIX,
+    SILVER_SCHEMAS,
     WIDE_SALES,
 )
 from cupel.session import side_by_side
-from cupel.sources.tables import Table
+from cupel.sources.scratch import materialized
+from cupel.sources.tables import Table, TextTooLong
 from cupel.sources.warehouse import OPERATIONS, Warehouse
 
+log = logging.getLogger(__name__)
+
 # Locations are checked against the silver customers, so they wait for them. The other tables stand alone.
 _APPEND_SEQUENCES = ((CUSTOMERS, LOCATIONS), (PRODUCTS,), (SALES,), (DEMOGRAPHICS,), (CATEGORIES,))
 
@@ -47,6 +50,15 @@ class CheckedAppend:
     silver_violations: int
 
 
+@dataclass(frozen=True)
+class Insert:
+    """How many rows `append_what_fits` stored and set aside, and the refusal that made it set them aside."""
+
+    stored: int
+    set_aside: int = 0
+    refusal: TextTooLong | None = None
+
+
 def run_warehouse(
     warehouse: Warehouse, source_dir: str, load_time: datetime | None = None, batch: str | None = None
 ) -> list[LoadReport]:
@@ -64,21 +76,6 @@ def run_warehouse(
     return [bronze_report, silver_report]
 
 
-def store_star(warehouse: Warehouse) -> dict[str, Table]:
-    """Write the rows of each gold view to a table `stored_<view>` beside it, and return the tables by view.
-
-    A view numbers and joins everything again for each query. These tables do that once, and don't follow silver.
-    All three are written before any is switched over, so a failed write leaves their keys in agreement.
-    """
-    star = Star(warehouse.layer(SILVER))
-    builders = {FACT: star.fact_sales, **{dimension.name: partial(star.keyed, dimension) for dimension in DIMENSIONS}}
-    tables = {view: warehouse.table(GOLD, STORED_PREFIX + view) for view in builders}
-    drafts = side_by_side(warehouse.spark, lambda view: tables[view].draft(builders[view]()), tables)
-    for table, draft in zip(tables.values(), drafts, strict=True):
-        table.commit(draft)
-    return tables
-
-
 def export_wide_sales(warehouse: Warehouse, star: Star | None = None) -> DataFrame:
     """Replace the gold table `sales_wide` with the wide form of a star, by default the warehouse's, and read it."""
     table = warehouse.table(GOLD, WIDE_SALES)
@@ -98,6 +95,31 @@ def latest_findings(warehouse: Warehouse) -> DataFrame:
     return _report_table(warehouse).read()
 
 
+def stored_offenders(warehouse: Warehouse, today: date) -> DataFrame:
+    """The records that fail a check in the silver tables as they are stored. Nothing is changed."""
+    return silver_offenders(warehouse.layer(SILVER), today)
+
+
+def append_what_fits(warehouse: Warehouse, name: str, rows: DataFrame, load_time: datetime | None = None) -> Insert:
+    """Append clean rows to a silver table. If it refuses them, put those at fault in `overlong_rows` and add the rest.
+
+    Rows without a load time get `load_time`, which by default is now.
+    """
+    table, load_time = warehouse.table(SILVER, name), load_time or datetime.now()
+    try:
+        return Insert(table.append(rows, load_time))
+    except TextTooLong as refusal:
+        log.warning("silver %s: refused: %s", name, refusal)
+        with materialized(rows) as offered:
+            set_aside = overlong_rows(warehouse, name).append(offered.where(table.is_too_long()), load_time)
+            return Insert(table.append(offered.where(~table.is_too_long()), load_time), set_aside, refusal)
+
+
+def overlong_rows(warehouse: Warehouse, name: str) -> Table:
+    """The uncut rows that a silver table refused for the length of their text."""
+    return warehouse.table(OPERATIONS, f"overlong_{name}", SILVER_SCHEMAS[name])
+
+
 def append_with_checks(
     warehouse: Warehouse, load_time: datetime, redefine: Collection[str] = (PRODUCTS, SALES)
 ) -> list[CheckedAppend]:

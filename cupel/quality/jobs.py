@@ -11,12 +11,15 @@ from cupel.operators.ordering import first_per_key, rank_within
 from cupel.operators.shaping import labelled, stack
 from cupel.plans.gold import Star, read_star
 from cupel.plans.silver import customer_precedence, read_silver, silver_layer
+from cupel.plans.silver_load import load_silver
+from cupel.plans.workflows import append_with_checks, stored_offenders
 from cupel.quality import checks, profiles, relationships, sales
 from cupel.quality.deliveries import volume_drift
 from cupel.quality.report import DISPLAYED_TEXT, PRIMARY_KEYS, Inspection
 from cupel.schemas import BRONZE, CATEGORIES, CUSTOMERS, DEMOGRAPHICS, GOLD, LOCATIONS, PRODUCTS, SALES, SILVER
-from cupel.sources.inputs import SNAPSHOT_TIME, Layer, read_archive, read_bronze
-from cupel.sources.tables import Table
+from cupel.sources.inputs import SNAPSHOT_TIME, Layer, read_archive, read_bronze, read_changes
+from cupel.sources.scratch import scratch_folder
+from cupel.sources.warehouse import scratch_warehouse
 
 # The columns that should hold only a few known values.
 CODED_COLUMNS = {
@@ -193,12 +196,21 @@ def sales_repair_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the clean sales into an accepted table and a quarantine, and return the quarantine with reasons."""
-    accepted = Table.in_scratch(spark, "accepted_sales", sales.ACCEPTED_SCHEMA)
-    quarantine = Table.in_scratch(spark, "quarantined_sales", sales.QUARANTINE_SCHEMA)
+    accepted, quarantine = sales.quarantine_tables(spark, scratch_folder(spark, "checked_sales"))
     sales.quarantine_sales(read_silver(spark, data_dir), accepted, quarantine)
     return quarantine.read()
 
 
+def check_stored_silver(spark: SparkSession, data_dir: str, load_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """The offenders in stored silver after a hand-run load on top of a full one, such as the ids that it doubled."""
+    warehouse = scratch_warehouse(spark)
+    warehouse.attach_bronze(data_dir)
+    load_silver(warehouse, load_time)
+    warehouse.append(BRONZE, {CUSTOMERS: read_changes(spark, data_dir)[CUSTOMERS]})
+    append_with_checks(warehouse, load_time)
+    return stored_offenders(warehouse, load_time.date())
+
+
 def price_outliers(spark: SparkSession, data_dir: str, factor: int = 5) -> DataFrame:
     """Clean lines whose price is more than `factor` times off their product's median."""
     return sales.unusual_prices(read_silver(spark, data_dir)[SALES], factor)

@@ -21,6 +21,7 @@ from cupel.schemas import (
     LOCATIONS,
     PRODUCTS,
     SALES,
+    SALES_DATES,
     SILVER,
     TABLES,
     TEXT,
@@ -108,5 +109,32 @@ class Inspection:
         return counts
 
 
+def silver_offenders(silver: Layer, today: date) -> DataFrame:
+    """What fails each check of silver: the `record_key`, the `value` at fault, and how many rows have both.
+
+    All row checks of a table share one scan.
+    """
+    record_keys = {CUSTOMERS: "cst_id", SALES: "sls_ord_num", DEMOGRAPHICS: "cid"}
+    shown = {
+        "firstname_spaces": F.col("cst_firstname"),
+        "lastname_spaces": F.col("cst_lastname"),
+        "date_order": F.array_join(F.array(*SALES_DATES).cast("array<string>"), ",", ""),
+        "birthdate": F.col("bdate").cast("string"),
+    }
+    repeated = checks.offending_keys(silver[CUSTOMERS], PRIMARY_KEYS[SILVER, CUSTOMERS])
+    repeated = repeated.select(F.col("key_value").cast("string").alias("record_key"), "tot_count")
+    listings = []
+    for name, key in record_keys.items():
+        findings = (
+            F.when(fails, F.struct(F.lit(check).alias("check_name"), shown[check].alias("value")))
+            for check, fails in row_checks(today)[SILVER, name].items()
+        )
+        failed = F.inline(F.array_compact(F.array(*findings)))
+        offending = silver[name].select(F.col(key).cast("string").alias("record_key"), failed)
+        counted = offending.groupBy("check_name", "record_key", "value").agg(F.count("*").alias("tot_count"))
+        listings.append(labelled(counted, table_name=name))
+    return stack([*listings, labelled(repeated, table_name=CUSTOMERS, check_name="primary_key")])
+
+
 def _count(check_name: str, findings: DataFrame) -> DataFrame:
     return labelled(findings.agg(F.count("*").alias("violations")), check_name=check_name)

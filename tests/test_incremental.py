@@ -10,13 +10,16 @@ from cupel.incremental.batches import apply_change_batch, rejected_changes
 from cupel.incremental.customers import merge_customer_batch
 from cupel.incremental.keys import KEY_MAP_SCHEMA, extend_key_map
 from cupel.incremental.products import HISTORY_SCHEMA, history_rows, merge_product_batch
-from cupel.incremental.sales import merge_sales_batch
+from cupel.incremental.sales import merge_sales_batch, ordered_between
+from cupel.incremental.star import carry_batch_to_star, refresh_star
 from cupel.plain_sql import plain_sql
+from cupel.plans.gold import FACT
 from cupel.plans.silver_load import load_silver, resume_silver
+from cupel.plans.stored_star import read_stored_star, star_tables
 from cupel.schemas import BRONZE_SCHEMAS, CUSTOMERS, LOAD_TIME_COLUMN, PRODUCTS, SALES, SILVER, SILVER_SCHEMAS
 from cupel.sources.inputs import BATCH_TIME, SNAPSHOT_TIME, read_changes
 from cupel.sources.tables import Table
-from tests.support import assert_same_result, bag, frame, sql_over
+from tests.support import assert_same_result, bag, frame, sql_over, write_data_folder
 
 
 def test_applying_a_batch_to_a_warehouse_twice_is_applying_it_once(spark, warehouse, awkward_data):
@@ -61,6 +64,8 @@ def test_an_order_that_moves_rewrites_only_its_old_and_new_month(spark):
     assert all(after[label] == before[label] for label in ("month-202401", "month-0"))
     assert bag(table.read().select("sls_ord_num")) == bag(zip("ABC"))
     assert rejects.read().count() == 1
+    in_march = ordered_between(table, date(2024, 3, 5), date(2024, 3, 5))
+    assert in_march.count() == 1 and all("part=202403" in file for file in in_march.inputFiles())
 
 
 def test_product_versions_close_shorten_and_reopen_each_other(spark):
@@ -83,3 +88,35 @@ def test_keys_once_given_never_change(spark):
     added = [extend_key_map(key_map, frame(spark, zip(ids), "cst_id bigint"), n) for n, ids in enumerate(loads, 1)]
     assert added == [2, 2, 0, 1]
     assert bag(key_map.read()) == bag([(10, 1, 1), (30, 2, 1), (5, 3, 2), (20, 4, 2), (1, 5, 4)])
+
+
+def test_a_small_batch_reaches_the_star_and_leaves_everything_else_as_it_is(spark, warehouse, tmp_path):
+    def version(number, key):
+        return number, f"AA-BB-{key}", None, None, None, datetime(2020, 1, 1), None
+
+    def line(order, key, month):
+        return order, key, 1, 20240001 + 100 * month, None, None, 5, 1, 5
+
+    def carry(name, **changes):
+        batch = read_changes(spark, write_data_folder(tmp_path / name, **changes))
+        carry_batch_to_star(warehouse, batch, name, BATCH_TIME)
+        return bag(read_stored_star(warehouse)[FACT].select("order_number", "product_key"))
+
+    tables = {
+        PRODUCTS: [version(1, "A"), version(2, "B"), version(3, "C")],
+        SALES: [line("kept", "A", 1), line("loses", "C", 2), line("gains", "0", 3)],
+    }
+    warehouse.attach_bronze(write_data_folder(tmp_path / "loaded", **tables))
+    load_silver(warehouse, SNAPSHOT_TIME)
+    refresh_star(warehouse)
+    products, fact = warehouse.table(SILVER, PRODUCTS), star_tables(warehouse)[FACT]
+    january = fact.parts()["month-202401"]
+
+    assert carry("first", crm_prd_delta=[version(3, "B")]) == bag([("kept", 1), ("loses", None), ("gains", None)])
+    buckets = products.parts()
+    # The key 3 went with product C, and is not given again.
+    assert carry("second", crm_prd_delta=[version(4, "0")]) == bag([("kept", 1), ("loses", None), ("gains", 4)])
+    assert fact.parts()["month-202401"] == january
+    assert len(products.parts().items() - buckets.items()) == 1
+    stamps = {1: SNAPSHOT_TIME, 2: BATCH_TIME, 3: BATCH_TIME, 4: BATCH_TIME}
+    assert bag(products.read().select("prd_id", LOAD_TIME_COLUMN)) == bag(stamps.items())

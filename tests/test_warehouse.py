@@ -1,20 +1,21 @@
 """Setting up, reopening and resetting a warehouse, and its gold views."""
 
 import re
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
 from cupel.plans.dictionary import DESCRIPTIONS
-from cupel.plans.gold import DIMENSIONS, FACT, read_star
+from cupel.plans.gold import CUSTOMER_DIMENSION, DIMENSIONS, FACT, read_star
 from cupel.plans.jobs import warehouse_init
 from cupel.plans.silver_load import load_silver
-from cupel.plans.views import publish_views, read_view
-from cupel.plans.workflows import store_star
+from cupel.plans.stored_star import store_star
+from cupel.plans.views import publish_views, read_view, refresh_views, wide_sales_from_views
 from cupel.schemas import BRONZE, BRONZE_SCHEMAS, CUSTOMERS, DEMOGRAPHICS, GOLD, LOCATIONS, SALES, SCHEMAS
 from cupel.session import settings
 from cupel.sources.catalog import names_in
+from cupel.sources.inputs import read_bronze
 from cupel.sources.warehouse import Warehouse
 from tests.support import AS_IF_LARGE, bag, executed_plan, frame, largest_partition, write_data_folder
 
@@ -55,16 +56,20 @@ def test_setting_up_again_keeps_the_data_unless_reset_is_asked_for(spark, tmp_pa
     assert set(Warehouse(spark, str(tmp_path)).set_up(reset=True).row_counts(BRONZE).values()) == {0}
 
 
-def test_a_reset_deletes_only_files_of_the_same_run(spark, tmp_path):
+def test_a_reset_deletes_only_files_of_the_same_run(spark, tmp_path, start_new_run):
     (tmp_path / "notes.txt").write_text("not the warehouse's")
     earlier = Warehouse(spark, str(tmp_path)).set_up()
     add_places(earlier)
+    start_new_run()
     later = Warehouse(spark, str(tmp_path)).set_up(reset=True)
     add_places(later)
     own_folder = Path(later.folder.removeprefix("file:"))
-    later.set_up(reset=True)
+    attached = write_data_folder(tmp_path / "inputs", **{LOCATIONS: PLACES})
+    later.attach_bronze(attached)
+    latest = Warehouse(spark, str(tmp_path)).set_up(reset=True)
     assert not own_folder.exists()
-    assert later.unused_folders() == [earlier.folder]
+    assert latest.unused_folders() == [earlier.folder]
+    assert bag(read_bronze(spark, attached)[LOCATIONS]) == bag(PLACES)
     assert (tmp_path / "notes.txt").exists()
 
 
@@ -126,3 +131,30 @@ def test_views_let_spark_split_keys_that_turn_hot_later(spark, warehouse, skewed
     # Both joins on the customer number, and the one on the buyer, whose 64-bit key the plan marks with an L.
     split_keys = re.findall(r"SortMergeJoin\(skew=true\) \[(\w+)#\d+(L?)", plan)
     assert set(split_keys) == {("key_0", ""), ("key_1", ""), ("key_1", "L")}
+
+
+def test_refreshed_views_spread_a_hot_erp_id_and_still_follow_a_reload(spark, warehouse, tmp_path):
+    customers = [(index, f"CU{index}" if index % 3 else None, *[None] * 5) for index in range(1000)]
+    different = [("CU1", date(1950, 1, 1) + timedelta(day), "F") for day in range(SKEWED_ROWS // 2)]
+    equal = [("CU2", None, "M")] * (SKEWED_ROWS // 2)
+    hot = write_data_folder(tmp_path / "hot", **{CUSTOMERS: customers, DEMOGRAPHICS: different + equal})
+    calm = write_data_folder(tmp_path / "calm", **{CUSTOMERS: customers, DEMOGRAPHICS: different[:2]})
+    publish_views(warehouse)
+    warehouse.attach_bronze(hot)
+    load_silver(warehouse)
+    with settings(spark, {**TINY_PARTITIONS, "spark.sql.shuffle.partitions": "16"}):
+        refresh_views(warehouse)
+        assert largest_partition(read_view(warehouse, "dim_customers")) < SKEWED_ROWS / 5
+    for data_dir in (hot, calm):
+        warehouse.attach_bronze(data_dir)
+        load_silver(warehouse)
+        assert bag(read_view(warehouse, "dim_customers")) == bag(read_star(spark, data_dir).keyed(CUSTOMER_DIMENSION))
+
+
+def test_the_wide_sales_of_the_views_are_shuffled_once_per_dimension(spark, warehouse, awkward_data):
+    with settings(spark, AS_IF_LARGE):
+        load_and_publish(warehouse, awkward_data)
+        wide = wide_sales_from_views(warehouse)
+        above_sales, _ = executed_plan(wide).split("FileScan parquet [sls_")
+    assert above_sales.count("Exchange") == 2
+    assert bag(wide) == bag(read_star(spark, awkward_data).wide_sales())
