@@ -35,8 +35,9 @@ _LEAST_EVIDENCE = 2.5
 _WEIGHT_COST = 0.5
 _STEPS = 400
 _STEP_SIZE = 0.2
-# The logit of a sentence without any telling word.
-_BIAS = -3.0
+# The logit of a sentence without any telling word, and the one that the leak starts from.
+_BIAS = -4.0
+_FIRST_LEAK = -6.0
 # What a sampled row counts for besides its text.
 _ROW_BYTES = 64
 
@@ -114,7 +115,7 @@ def fit_noisy_or(texts: Sequence[bytes], toxic: np.ndarray, counts: np.ndarray)
     """
     features = _telling_features(texts, toxic)
     holder, feature, owner = _occurrences(texts, features)
-    values = np.append(np.zeros(len(features)), _BIAS)
+    values = np.append(np.zeros(len(features)), _FIRST_LEAK)
     drift, spread = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
         weights, leak = values[:-1], values[-1]
