@@ -31,5 +31,5 @@ def with_components(rows: DataFrame, node: str, row_id: str, links: DataFrame) -
     roots = materialize(connected_components(links, shuffled_lookup).select(F.col("node").alias(node), "root"))
     rooted = materialize(shuffled_lookup(rows, roots, node).withColumn("root", F.coalesce("root", node)))
     groups = rooted.groupBy("root").agg(F.min(row_id).alias("component_id"), F.count("*").alias("members"))
-    labelled = shuffled_lookup(rooted, groups.where("members > 1").drop("members"), "root")
+    labelled = shuffled_lookup(rooted, materialize(groups.where("members > 1").drop("members")), "root")
     return labelled.withColumn("component_id", F.coalesce("component_id", row_id))
