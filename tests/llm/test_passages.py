@@ -4,7 +4,6 @@ import hashlib
 import random
 
 import numpy as np
-import pytest
 from hypothesis import given
 from hypothesis import settings as trials
 from hypothesis import strategies as st

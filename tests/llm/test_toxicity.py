@@ -64,9 +64,11 @@ def test_the_sample_stays_within_its_bounds(spark, monkeypatch):
     assert counts[toxic].sum() / counts.sum() == pytest.approx(0.25, abs=0.02)
 
 
-def test_the_job_is_right_on_held_out_labels(spark, medium_data):
-    labels = dict(table_rows(medium_data, "labels", "doc_id", "toxic"))
-    rows = toxicity_scores(spark, medium_data).collect()
+def test_the_job_is_right_on_held_out_labels(spark, data_folders):
+    data_dir = str(data_folders / "sf0.1")
+    labels = dict(table_rows(data_dir, "labels", "doc_id", "toxic"))
+    rows = toxicity_scores(spark, data_dir).collect()
     outcomes = bag((labels[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in labels)
-    assert len(rows) == len(table_rows(medium_data, "documents", "doc_id"))
-    assert outcomes[1, 1] > outcomes[1, 0] + outcomes[0, 1]
+    assert len(rows) == len(table_rows(data_dir, "documents", "doc_id"))
+    assert outcomes[1, 1] >= 0.8 * (outcomes[1, 1] + outcomes[1, 0]) > 50
+    assert outcomes[1, 1] >= 0.95 * (outcomes[1, 1] + outcomes[0, 1])
