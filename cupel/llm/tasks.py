@@ -20,27 +20,16 @@ Batches = Iterator[pa.RecordBatch]
 # Results go back to Spark whenever about this many bytes of input have been worked off.
 _FLUSH_BYTES = 1 << 20
 
-_supplied_applications: set[str] = set()
-
+# Spark's own limit of 64 MiB suits narrow rows. Texts fill it, and each task then holds several copies off the heap.
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 
-def ship_library(spark: SparkSession) -> None:
-    """Send the package to the executors, once per application, so that it needn't be installed on them."""
-    context = spark.sparkContext
-    if context.applicationId in _supplied_applications:
-        return
-    package, content = Path(__file__).parents[1], io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    path = scratch_folder(spark, "library") + ".zip"
-    write_file(spark, path, content.getvalue())
-    context.addPyFile(path)
-    _supplied_applications.add(context.applicationId)
+_supplied_applications: set[str] = set()
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function of this package."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -49,7 +38,7 @@ def per_row(spark: SparkSession, function: Callable[..., Any], result_type: str,
 
     The first column is the text or array to work on, and must not be null. Arrays arrive as numpy arrays.
     """
-    ship_library(spark)
+    _prepare(spark)
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -70,6 +59,28 @@ def per_row(spark: SparkSession, function: Callable[..., Any], result_type: str,
     return apply(F.struct(*(column.alias(f"argument_{at}") for at, column in enumerate(columns))))
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches, unless it has a bound of its own, and supply the executors."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
+    """Send the package to the executors, once per application, so that it needn't be installed on them."""
+    context = spark.sparkContext
+    if context.applicationId in _supplied_applications:
+        return
+    package, content = Path(__file__).parents[1], io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    path = scratch_folder(spark, "library") + ".zip"
+    write_file(spark, path, content.getvalue())
+    context.addPyFile(path)
+    _supplied_applications.add(context.applicationId)
+
+
 def _python_value(value: pa.Scalar) -> Any:
     if isinstance(value, pa.ListScalar) and value.is_valid:
         return value.values.drop_null().to_numpy()

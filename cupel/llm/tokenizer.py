@@ -3,8 +3,8 @@
 import json
 import re
 import unicodedata
-from collections.abc import Callable, Iterator
-from functools import cached_property, lru_cache
+from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -26,9 +26,9 @@ _FOLDING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "
 _WORD_END = re.compile(r"(?<=\S) ")
 _STRETCH_CHARS = 1 << 16
 
-# The ids of this many words are remembered, from the stretches whose words all have at most this many characters.
-_REMEMBERED_WORDS = 1 << 19
-_REMEMBERED_CHARS = 256
+# How many words each of the two generations of a `_WordCache` holds, and how long they may be.
+_REMEMBERED_WORDS = 250_000
+_REMEMBERED_CHARS = 64
 
 
 class Tokenizer:
@@ -51,10 +51,10 @@ class Tokenizer:
         self.size = max(ids.values()) + 1
         self._spellings = {token: spelling for spelling, token in ids.items()}
         letters = sorted(_BYTE_OF, key=_BYTE_OF.get)
-        self._inner_ids = [ids[letter] for letter in letters]
-        self._final_ids = [ids[letter + self._word_end] for letter in letters]
+        inner_ids, final_ids = ([ids[letter + end] for letter in letters] for end in ("", self._word_end))
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self.transducer = MergeTransducer([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
+        self._word_ids = _WordCache(self.transducer, inner_ids, final_ids)
 
     def encode(self, text: str, special_tokens: bool = True) -> Iterator[bytes]:
         """The ids of a text as little-endian 32-bit integers, a stretch at a time.
@@ -67,9 +67,7 @@ class Tokenizer:
                 yield self.special_ids[part].to_bytes(4, "little")
                 continue
             for stretch in _stretches(part, _STRETCH_CHARS):
-                words = self._words(stretch)
-                are_short = max(map(len, words), default=0) <= _REMEMBERED_CHARS
-                yield b"".join(map(self._remembered_ids if are_short else self._word_ids, words))
+                yield b"".join(map(self._word_ids.__getitem__, self._words(stretch)))
 
     def decoder(self, readable: bool = False) -> TextDecoder:
         """A decoder as the file defines it. A file that defines none gives the tokens' spellings between spaces.
@@ -90,15 +88,6 @@ class Tokenizer:
         normal = self._library.normalizer.normalize_str(stretch) if self._folds else stretch
         return [_bytes_of(found).decode() for found, _ in self._library.pre_tokenizer.pre_tokenize_str(normal)]
 
-    def _word_ids(self, word: str) -> bytes:
-        content = word.encode()
-        symbols = chain(map(self._inner_ids.__getitem__, content[:-1]), [self._final_ids[content[-1]]])
-        return b"".join([token.to_bytes(4, "little") for token in self.transducer.tokens(symbols)])
-
-    @cached_property
-    def _remembered_ids(self) -> Callable[[str], bytes]:
-        return lru_cache(_REMEMBERED_WORDS)(self._word_ids)
-
     @cached_property
     def _special(self) -> re.Pattern:
         return re.compile("(" + "|".join(map(re.escape, sorted(self.special_ids, key=len, reverse=True))) + ")")
@@ -131,6 +120,34 @@ class Tokenizer:
         return [content(self._spellings.get(token, "")) for token in range(self.size)]
 
 
+class _WordCache(dict[str, bytes]):
+    """The packed ids of any word. Recent words are remembered, and the others run through the transducer.
+
+    `inner_ids` and `final_ids` are the symbols for each byte inside a word and at its end.
+    """
+
+    def __init__(self, transducer: MergeTransducer, inner_ids: list[int], final_ids: list[int]):
+        super().__init__()
+        self._transducer, self._inner_ids, self._final_ids = transducer, inner_ids, final_ids
+        self._older: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._older.get(word) or self._encode(word.encode())
+        if len(self) >= _REMEMBERED_WORDS:
+            self._older = dict(self)
+            self.clear()
+        if len(word) <= _REMEMBERED_CHARS:
+            self[word] = ids
+        return ids
+
+    def _encode(self, word: bytes) -> bytes:
+        symbols = chain(map(self._inner_ids.__getitem__, word[:-1]), [self._final_ids[word[-1]]])
+        ids = bytearray()
+        for token in self._transducer.tokens(symbols):
+            ids += token.to_bytes(4, "little")
+        return bytes(ids)
+
+
 def _folds_text(definition: dict) -> bool:
     """Which of the two understood kinds a file is."""
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
