@@ -101,13 +101,16 @@ class KeyProbe:
             return F.struct(F.lit(column).alias("_column"), *values)
 
         sample = rows.select(*self._columns).sample(fraction, seed=0)
-        keys = sample.select(F.inline(F.array(*map(alone, self._columns))))
+        # The key of no column counts the whole sample, and so comes first.
+        keys = sample.select(F.inline(F.array(*map(alone, ["", *self._columns]))))
         counts = keys.groupBy(*keys.columns).agg(F.count("*").alias("_seen"))
-        even_share = F.sum("_seen") / len(self._columns) / all_slices
-        slice_size = counts.agg(F.greatest(even_share, F.lit(fewest_rows * fraction))).scalar()
-        for key in counts.withColumn("_slices", F.col("_seen") / slice_size).where("_slices > 1").collect():
-            # Powers of two leave few distinct counts, which keeps the expression in `slices` short.
-            found[key["_column"]][key[key["_column"]]] = 2 ** math.ceil(math.log2(key["_slices"]))
+        largest = counts.where(F.col("_seen") > fewest_rows * fraction).orderBy(F.desc("_seen"), "_column")
+        commonest = largest.limit(1 + all_slices * len(self._columns)).collect()
+        for key in commonest[1:]:
+            slices = key["_seen"] / max(commonest[0]["_seen"] / all_slices, fewest_rows * fraction)
+            if slices > 1:
+                # Powers of two leave few distinct counts, which keeps the expression in `slices` short.
+                found[key["_column"]][key[key["_column"]]] = 2 ** math.ceil(math.log2(slices))
         return found
 
 

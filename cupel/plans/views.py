@@ -217,6 +217,7 @@ def _numbered(dimension: Dimension, rows: str, places: str, leading_columns: Seq
     order = ", ".join([*dimension.key_order, "skipped"])
     place = f"struct({', '.join(leading_columns)})"
     strides = ", ".join(str(2**bit) for bit in reversed(range(_RANGE_BITS)))
+    # `ranged` uses each column below it once, so Spark merges the two selects and no row gets a copy of the bounds.
     return f"""
         WITH unnumbered AS ({rows}),
         cuts AS (
@@ -229,9 +230,9 @@ def _numbered(dimension: Dimension, rows: str, places: str, leading_columns: Seq
         ranged AS (
             SELECT * EXCEPT (bounds), aggregate(
                 array({strides}), 0,
-                (passed, stride) -> if(get(bounds, passed + stride - 1) <= {place}, passed + stride, passed)
+                (passed, stride) -> if(get(bounds, passed + stride - 1) <= place, passed + stride, passed)
             ) AS range_no
-            FROM (SELECT *, (SELECT * FROM cuts) AS bounds FROM unnumbered)
+            FROM (SELECT *, {place} AS place, (SELECT * FROM cuts) AS bounds FROM unnumbered)
         ),
         ranked AS (
             SELECT *,
