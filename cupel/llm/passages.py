@@ -4,7 +4,7 @@ A *window* is the first `min_length` bytes of a suffix. Its *anchor* is the subs
 smallest hash, so equal windows have equal anchors, and the anchor can name the window's bucket. Neighbouring
 windows mostly share their anchor, and travel together as one *excerpt* of the text.
 
-1. Only the anchors' hashes are shuffled, to find the buckets with more than one excerpt. The others need no sorting.
+1. Only the anchors' hashes are shuffled, to find the buckets that documents share. The others need no sorting.
 2. The excerpts of those buckets are dealt out in ranges of equal size, which cuts a hot bucket over many tasks.
 3. Each block of excerpts gets its suffix array (see `suffix_sort`). Equal windows are neighbours in it, and are
    removed from all documents but the first.
@@ -77,7 +77,8 @@ def _cut(documents: DataFrame, min_length: int) -> DataFrame:
     with (
         settings(spark, _FREE_SHUFFLES),
         materialized(_places_in_shared_buckets(texts, min_length)) as places,
-        materialized(_sort_buckets(texts, places, min_length)) as findings,
+        materialized(_excerpts_at(texts, places, min_length)) as excerpts,
+        materialized(_sort_buckets(excerpts, min_length)) as findings,
     ):
         spans = materialize(_spans_by_text(findings))
 
@@ -87,31 +88,35 @@ def _cut(documents: DataFrame, min_length: int) -> DataFrame:
 
 
 def _places_in_shared_buckets(texts: DataFrame, min_length: int) -> DataFrame:
-    """For each text, the `places` of those of its excerpts whose anchor may occur elsewhere too."""
+    """For each text, the `places` of those of its excerpts whose anchor another document may have too."""
     located = "doc_id long, text_hash long, place long"
     anchors = map_batches(texts, partial(_anchors, min_length), f"{located}, route long, shared boolean")
     shared = map_batches(anchors.repartition("route").sortWithinPartitions("route"), _keep_shared, located)
     return shared.groupBy(*_TEXT_KEY).agg(F.collect_set("place").alias("places"))
 
 
-def _sort_buckets(texts: DataFrame, places: DataFrame, min_length: int) -> DataFrame:
-    """The spans to remove, and with their bytes in `undecided`, the windows that another block may hold too."""
-    excerpts = map_batches(
+def _excerpts_at(texts: DataFrame, places: DataFrame, min_length: int) -> DataFrame:
+    """The bytes of each place. Neighbours overlap, so in this order they take little room when stored."""
+    return map_batches(
         texts.dropDuplicates(_TEXT_KEY).join(places, _TEXT_KEY),
         partial(_cut_excerpts, min_length),
         "doc_id long, text_hash long, place long, excerpt binary",
     )
+
+
+def _sort_buckets(excerpts: DataFrame, min_length: int) -> DataFrame:
+    """The spans to remove, and with their bytes in `undecided`, the windows that another block may hold too."""
     offset = F.col("place").bitwiseAND(_PLACE_MASK).cast("int")
-    bucketed = excerpts.withColumn("anchor", F.xxhash64(F.substring("excerpt", offset + 1, min_length // 2)))
-    ranges = bucketed.repartitionByRange("anchor", "excerpt", *_TEXT_KEY).sortWithinPartitions("anchor", "excerpt")
+    anchor = F.xxhash64(F.substring("excerpt", offset + 1, min_length // 2))
+    ranges = excerpts.repartitionByRange(anchor, "excerpt", *_TEXT_KEY).withColumn("anchor", anchor)
     findings = "doc_id long, text_hash long, start long, end long, undecided binary"
-    return map_batches(ranges, partial(_judge_blocks, min_length), findings)
+    return map_batches(ranges.sortWithinPartitions("anchor", "excerpt"), partial(_judge_blocks, min_length), findings)
 
 
 def _spans_by_text(findings: DataFrame) -> DataFrame:
     """Settle the undecided windows, and list each text's `spans`, with start and end packed into one number."""
     undecided = findings.where(F.col("undecided").isNotNull())
-    firsts = undecided.groupBy("undecided").agg(F.min("doc_id").alias("first_id"))
+    firsts = materialize(undecided.groupBy("undecided").agg(F.min("doc_id").alias("first_id")))
     late = shuffled_lookup(undecided, firsts, "undecided").where(F.col("doc_id") > F.col("first_id"))
     removed = findings.where(F.col("undecided").isNull()).unionByName(late.drop("first_id"))
     return removed.groupBy(*_TEXT_KEY).agg(F.collect_list(F.shiftleft("start", 32) + F.col("end")).alias("spans"))
@@ -149,28 +154,35 @@ def _anchors(min_length: int, batches: Batches) -> Batches:
 
 
 def _routed(stretches: list[tuple[int, int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    """Route one excerpt per anchor by its hash. The others are already known to be shared, and are scattered."""
+    """Route each anchor by its hash for the first text that has it. Its other excerpts are shared, and scattered."""
     doc_ids, text_hashes, places, hashes = zip(*stretches, strict=True)
     counts, hashes = [len(part) for part in places], np.concatenate(hashes)
+    stretch = np.repeat(np.arange(len(counts)), counts)
     # Distinct hashes are numbered as they first appear.
     numbers = pa.array(hashes).dictionary_encode().indices.to_numpy()
-    is_first = np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
+    first_stretch = stretch[np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0]
+    is_later = stretch != first_stretch[numbers]
     return pa.record_batch(
         {
             "doc_id": np.repeat(doc_ids, counts),
             "text_hash": np.repeat(text_hashes, counts),
             "place": np.concatenate(places),
-            "route": np.where(is_first, hashes, hashes + np.arange(len(hashes))),
-            "shared": np.bincount(numbers)[numbers] > 1,
+            "route": np.where(is_later, hashes + np.arange(len(hashes)), hashes),
+            "shared": np.bincount(numbers, is_later)[numbers] > 0,
         }
     )
 
 
 def _keep_shared(batches: Batches) -> Batches:
-    """The rows whose route equals a neighbour's. Those at the ends of a batch are kept to be safe."""
+    """The rows of the routes with several ids. Those at the ends of a batch are kept to be safe."""
     for batch in batches:
-        same = np.concatenate([[True], np.diff(batch["route"].to_numpy()) == 0, [True]])
-        yield batch.select([*_TEXT_KEY, "place"]).filter(pc.or_(batch["shared"], pa.array(same[:-1] | same[1:])))
+        doc_ids = batch["doc_id"].to_numpy()
+        opens = np.concatenate([[True], np.diff(batch["route"].to_numpy()) != 0])
+        firsts = np.flatnonzero(opens)
+        several = np.minimum.reduceat(doc_ids, firsts) < np.maximum.reduceat(doc_ids, firsts)
+        several[[0, -1]] = True
+        is_shared = pc.or_(batch["shared"], pa.array(several[np.cumsum(opens) - 1]))
+        yield batch.select([*_TEXT_KEY, "place"]).filter(is_shared)
 
 
 def _cut_excerpts(min_length: int, batches: Batches) -> Batches:
