@@ -174,15 +174,15 @@ def _routed(stretches: list[tuple[int, int, np.ndarray, np.ndarray]]) -> pa.Reco
 
 
 def _keep_shared(batches: Batches) -> Batches:
-    """The rows of the routes with several ids. Those at the ends of a batch are kept to be safe."""
+    """The rows of the routes that have several ids or are known to be shared, and to be safe, of a batch's ends."""
     for batch in batches:
         doc_ids = batch["doc_id"].to_numpy()
         opens = np.concatenate([[True], np.diff(batch["route"].to_numpy()) != 0])
         firsts = np.flatnonzero(opens)
-        several = np.minimum.reduceat(doc_ids, firsts) < np.maximum.reduceat(doc_ids, firsts)
-        several[[0, -1]] = True
-        is_shared = pc.or_(batch["shared"], pa.array(several[np.cumsum(opens) - 1]))
-        yield batch.select([*_TEXT_KEY, "place"]).filter(is_shared)
+        is_shared = np.logical_or.reduceat(batch["shared"].to_numpy(zero_copy_only=False), firsts)
+        is_shared |= np.minimum.reduceat(doc_ids, firsts) < np.maximum.reduceat(doc_ids, firsts)
+        is_shared[[0, -1]] = True
+        yield batch.select([*_TEXT_KEY, "place"]).filter(is_shared[np.cumsum(opens) - 1])
 
 
 def _cut_excerpts(min_length: int, batches: Batches) -> Batches:

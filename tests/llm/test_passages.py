@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 from cupel.llm import suffix_sort
 from cupel.llm.jobs import repeated_passages
 from cupel.llm.passages import find_repeated_passages, remove_repeated_passages
+from cupel.operators.shaping import stack
 from cupel.session import settings
-from tests.llm.corpus import ODD_DOCUMENTS, clashing_columns_survive, passages_by_hand, table_rows
+from tests.llm.corpus import ODD_DOCUMENTS, clashing_columns_survive, passages_by_hand, prose, table_rows
 from tests.support import AS_IF_LARGE, bag, frame
 
 
@@ -77,3 +78,11 @@ def test_buckets_that_are_cut_over_many_blocks_and_tasks_stay_exact(spark):
         found = bag(remove_repeated_passages(frame(spark, documents, "doc_id int, text string"), min_length=13))
     expected = zip(documents, passages_by_hand(documents, 13), strict=True)
     assert found == bag((doc_id, kept.decode()) for (doc_id, _), (_, kept) in expected)
+
+
+def test_a_repeated_id_loses_a_passage_in_every_task_that_reads_it(spark):
+    passage = prose("shared", 300)
+    tasks = [[(5, passage), (3, passage)], [(5, f"Own words.{passage}")]]
+    documents = stack(frame(spark, rows, "doc_id bigint, text string").coalesce(1) for rows in tasks)
+    with settings(spark, {"spark.sql.unionOutputPartitioning": "false"}):
+        assert bag(remove_repeated_passages(documents)) == bag([(3, passage), (5, ""), (5, "Own words.")])
