@@ -11,7 +11,7 @@ from cupel.baskets.pairs import ORDINARY_BASKET_LINES, Baskets
 from cupel.operators.joins import lookup
 from cupel.operators.ordering import number_rows
 from cupel.operators.shaping import stack
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import Passes, materialize
 
 
 def frequent_sets(
@@ -65,8 +65,8 @@ def _larger_sets(baskets: DataFrame, pairs: DataFrame, threshold: int) -> list[D
         "baskets",
     )
     # Each of these pairs is frequent, because `rest` holds only partners.
-    growing, levels = _grow(singles.where(F.size("rest") > 1)), []
-    while not (candidates := materialize(_grow(growing))).isEmpty():
+    growing, levels, passes = _grow(singles.where(F.size("rest") > 1)), [], Passes()
+    while not (candidates := passes.store(_grow(growing))).isEmpty():
         totals = candidates.groupBy("members").agg(F.sum("baskets").alias("baskets"))
         levels.append(materialize(totals.where(F.col("baskets") >= threshold)))
         growing = _pruned(candidates, levels[-1])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import lookup
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import Passes, materialize
 
 Lookup = Callable[..., DataFrame]
 
@@ -21,22 +21,25 @@ def connected_components(edges: DataFrame, join: Lookup = lookup) -> DataFrame:
     `edges` has two columns of non-null ids. Their direction and any repeats don't matter. `join` is `lookup`, or
     `shuffled_lookup` for a graph that is expected to be large.
     """
-    edges, merges = _stored_edges(edges.toDF("a", "b")), []
+    graphs, merges = Passes(), []
+    edges = graphs.store(_simple(edges.toDF("a", "b")))
     while not merges or not edges.isEmpty():
         merges.append(_merge_targets(edges, seed=len(merges)))
-        edges = _stored_edges(_follow(join, _follow(join, edges, "a", merges[-1]), "b", merges[-1], keys_like=edges))
+        contracted = _follow(join, _follow(join, edges, "a", merges[-1]), "b", merges[-1], keys_like=edges)
+        edges = graphs.store(_simple(contracted))
 
     # From the last pass backwards, so that each join is only as large as the graph of its own pass.
-    final = merges.pop()
+    final, finals = merges.pop(), Passes()
     for earlier in reversed(merges):
-        final = materialize(_follow(join, earlier, "target", final))
+        final = finals.store(_follow(join, earlier, "target", final))
     components = final.groupBy("target").agg(F.min("node").alias("root"), F.count("*").alias("size"))
     return join(final, materialize(components), "target").drop("target")
 
 
-def _stored_edges(edges: DataFrame) -> DataFrame:
+def _simple(edges: DataFrame) -> DataFrame:
+    """The edges without loops, repeats or direction."""
     proper = edges.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:

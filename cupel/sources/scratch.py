@@ -53,6 +53,21 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+class Passes:
+    """Stores the result of each pass of a loop, and then frees that of the pass before, from which it was made."""
+
+    def __init__(self) -> None:
+        self._latest: OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`. What the previous call returned can't be read afterwards."""
+        previous, self._latest = self._latest, _new_folder(rows.sparkSession, "stage")
+        stored = _write_and_read(rows, self._latest.path)
+        if previous:
+            previous.remove()
+        return stored
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows, such as the steps of a load, as a literal table that needs no Python worker to read."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

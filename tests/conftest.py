@@ -1,10 +1,13 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+import threading
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 from cupel.session import build_session, settings
@@ -78,3 +81,30 @@ def warehouse(spark: SparkSession) -> Iterator[Warehouse]:
 def start_new_run(monkeypatch: pytest.MonkeyPatch) -> Callable[[], None]:
     """A function after which the library, like a new process, doesn't know of any folder that it made before."""
     return lambda: monkeypatch.setattr(OwnFolder, "_made", {})
+
+
+@pytest.fixture
+def lost_shuffles(spark: SparkSession) -> Iterator[set[int]]:
+    """While the test runs, Spark forgets one task's output of each finished shuffle, as if its executor had died."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
+
+    def shuffles():
+        return set(map(int, tracker.shuffleStatuses().keySet().mkString(" ").split()))
+
+    earlier, lost, is_over = shuffles(), set(), threading.Event()
+
+    def lose_outputs():
+        while not is_over.wait(0.05):
+            for shuffle in shuffles() - earlier - lost:
+                # Spark may have cleaned the shuffle up in the meantime.
+                with suppress(Py4JError):
+                    if tracker.findMissingPartitions(shuffle).get().isEmpty():
+                        tracker.unregisterMapOutput(shuffle, 0, executor)
+                        lost.add(shuffle)
+
+    thread = threading.Thread(target=lose_outputs)
+    thread.start()
+    yield lost
+    is_over.set()
+    thread.join()

@@ -24,6 +24,11 @@ INPUT_SCHEMAS = {
 
 # Under these settings small data takes the paths of large data: nothing is broadcast, and hot keys are split.
 AS_IF_LARGE = {BROADCAST_BYTES: "-1", HOT_KEY_ROWS: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+MANY_TASKS = {
+    **AS_IF_LARGE,
+    "spark.sql.shuffle.partitions": "40",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 _SPARK_NAMES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz", "VARCHAR[]": "array<string>"}
 
