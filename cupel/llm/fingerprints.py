@@ -35,10 +35,16 @@ class OrderMinHash:
             raise ValueError("kmer_chars, tuple_length and entries must be positive")
 
     def columns(self, spark: SparkSession, *texts: Column | str) -> list[Column]:
-        """The signatures of one or more text columns, each an array of integers, from a single pass."""
+        """The signatures of one or more text columns, each an array of integers, from a single pass.
+
+        A text that the row before also had isn't hashed again.
+        """
+        latest: dict[bytes, np.ndarray] = {}
 
         def signatures(*row: bytes) -> list[np.ndarray]:
-            return [self.signature(text) for text in row]
+            nonlocal latest
+            latest = {text: latest[text] if text in latest else self.signature(text) for text in row}
+            return [latest[text] for text in row]
 
         together = per_row(spark, signatures, "array<array<int>>", *map(text_bytes, texts))
         return [together[at] for at in range(len(texts))]
