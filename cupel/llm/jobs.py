@@ -82,7 +82,7 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the `corpus_mix` takes, beside the size and target of its source."""
-    mix = corpus_mix(read_table(spark, data_dir, "documents"))
+    mix = corpus_mix(read_table(spark, data_dir, "documents").select("doc_id", "text", "source"))
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 

@@ -107,7 +107,7 @@ def _lay_out(documents: DataFrame, seed: int) -> DataFrame:
     """Each document's `size` and `start` on one line of tokens, which runs source by source in shuffled order."""
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+")).cast("long")
     sized = materialize(documents.select("doc_id", row_key(documents), "source", size.alias("size")))
-    summed = running_total(sized, [], ["source", F.xxhash64("row_key", F.lit(seed)), "row_key"], "size")
+    summed = running_total(sized, [], ["source", F.xxhash64("doc_id", "size", F.lit(seed)), "row_key"], "size")
     start = (F.col("running") - F.col("size")).alias("start")
     return materialize(summed.select(*sized.columns, group_key("source").alias("source_key"), start))
 
