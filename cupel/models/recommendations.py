@@ -19,7 +19,7 @@ from cupel.operators.skew import HotKeys
 from cupel.sources.scratch import materialize
 
 # By default, a rule "who orders a also orders b" needs this many shared orders and this confidence.
-LEAST_SHARED_ORDERS = 3
+LEAST_SHARED_ORDERS = 2
 LEAST_CONFIDENCE = 0.02
 # Confidences are kept in parts per million, which makes their sums, and so the ranking, the same in any order.
 _CERTAINTY = 1_000_000
