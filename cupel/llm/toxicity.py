@@ -10,15 +10,16 @@ sentences, and the trained model can then point at the offending ones.
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, cached_property
+from functools import cache, cached_property, partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.llm.columns import text_bytes, unfold, whole_row
 from cupel.llm.hashing import code_points, span_hashes
-from cupel.llm.tasks import per_row
+from cupel.llm.tasks import Batches, map_batches, per_row
 from cupel.sources.scratch import materialized, small_frame
 
 # A word is known by its first so many letters, which relates its inflected forms, and by all of them.
@@ -29,7 +30,8 @@ _SENTENCE_ENDS = ".!?\n…。！？"
 # A text is read in stretches that end with a sentence or else a word. A longer sentence counts as several.
 _STRETCH = re.compile(rf".{{1,65536}}(?:[{_SENTENCE_ENDS}]|\Z)|.{{1,65536}}\s|.{{65536}}", re.DOTALL)
 
-# A feature gets a weight only if the log-likelihood ratio for its being commoner in toxic documents is this high.
+# A feature gets a weight only if it is this many times commoner in toxic documents, with this log-likelihood ratio.
+_LEAST_LIFT = 1.5
 _LEAST_EVIDENCE = 2.5
 # What a unit of weight costs, in log-likelihood, and how the optimiser proceeds.
 _WEIGHT_COST = 0.5
@@ -61,25 +63,37 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that `labels`, with `doc_id` and `toxic` 0 or 1, marks. Only texts are looked at.
 
-    The model is fitted on a sample of at most `max_rows` ids and `max_bytes` of whole texts, half for each class,
-    chosen by the hash of the id and weighted back to the true proportions. Null ids and labels are ignored. An id
-    with conflicting labels is toxic, and all its texts take its label. Without toxic examples all scores are near 0.
+    The model is fitted on the `labelled_sample` of at most `max_rows` ids and `max_bytes`. Executors read its texts,
+    and only the places of the few telling features are gathered. Without toxic examples all scores are near 0.
+    """
+    with materialized(labelled_sample(documents, labels, max_rows, max_bytes)) as sample:
+        features = _telling_features(sample)
+        untrained = ToxicityModel(features, np.zeros(len(features)), _FIRST_LEAK)
+        result_type = "struct<sentences: int, holder: array<int>, feature: array<int>>"
+        found = per_row(sample.sparkSession, partial(_occurrences, untrained), result_type, F.col("text"))
+        examples = sample.select("doc_id", F.xxhash64("text").alias("tie"), "toxic", "stands_for", found.alias("found"))
+        return _fit(untrained, examples.toArrow().flatten().sort_by([("doc_id", "ascending"), ("tie", "ascending")]))
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """At most `max_rows` ids and `max_bytes` of whole texts, half for each class, chosen by the hash of the id.
+
+    Each row says whether it is `toxic`, and how many it `stands_for` to restore the true proportions. Null ids and
+    labels are ignored. An id with conflicting labels is toxic, and all its texts take its label.
     """
     marks = labels.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic")).dropna()
     texts = documents.select("doc_id", text_bytes().alias("text"))
     sizes = texts.groupBy("doc_id").agg(F.sum(F.length("text") + _ROW_BYTES).alias("bytes"))
-    chosen, stands_for = [], {}
+    chosen, thinning = [], {}
     with materialized(sizes.join(marks, "doc_id")) as labelled:
         for toxic, population in labelled.groupBy("toxic").count().collect():
             drawn = labelled.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id")).limit(max_rows // 2)
             ids = list(_fitting(drawn.select("doc_id", "bytes").collect(), max_bytes // 2))
             chosen += [(doc_id, toxic) for doc_id in ids]
-            stands_for[toxic] = population / max(len(ids), 1)
-    sample = texts.join(F.broadcast(small_frame(documents.sparkSession, chosen, marks.schema)), "doc_id").toArrow()
-    sample = sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    toxic = np.array(sample["toxic"].to_pylist(), bool)
-    counts = np.array([stands_for[label] for label in toxic.tolist()])
-    return fit_noisy_or(sample["text"].to_pylist(), toxic, counts / min(stands_for.values(), default=1))
+            thinning[toxic] = population / max(len(ids), 1)
+    sample = texts.join(F.broadcast(small_frame(documents.sparkSession, chosen, marks.schema)), "doc_id")
+    thinned = F.when(F.col("toxic"), thinning.get(True, 1.0)).otherwise(thinning.get(False, 1.0))
+    return sample.withColumn("stands_for", thinned / min(thinning.values(), default=1.0))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -108,29 +122,32 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return unfold(score_toxicity(documents.select("text", whole_row()), model, threshold).where("NOT toxic"))
 
 
-def fit_noisy_or(texts: Sequence[bytes], toxic: np.ndarray, counts: np.ndarray) -> ToxicityModel:
-    """Fit the model to a sample in which each text stands for `counts` texts, by projected Adam steps.
+def _fit(untrained: ToxicityModel, examples: pa.Table) -> ToxicityModel:
+    """Maximise the likelihood of the examples' labels, by projected Adam steps.
 
     No weight is negative, since no word excuses an insult, and each unit of weight has a cost, which leaves most at 0.
     """
-    features = _telling_features(texts, toxic)
-    holder, feature, owner = _occurrences(texts, features)
-    values = np.append(np.zeros(len(features)), _FIRST_LEAK)
+    toxic, counts, sentences = (examples[name].to_numpy() for name in ("toxic", "stands_for", "found.sentences"))
+    holders, found = (examples[name].combine_chunks() for name in ("found.holder", "found.feature"))
+    owner, feature = np.repeat(np.arange(len(toxic)), sentences), found.flatten().to_numpy()
+    holder = holders.flatten().to_numpy() + np.repeat(np.cumsum(sentences) - sentences, holders.value_lengths())
+
+    values = np.append(untrained.weights, untrained.leak)
     drift, spread = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
         weights, leak = values[:-1], values[-1]
         evidence = np.bincount(holder, weights[feature], len(owner))
-        hazards = _hazard(leak) + np.bincount(owner, _sentence_hazard(evidence), len(texts))
+        hazards = _hazard(leak) + np.bincount(owner, _sentence_hazard(evidence), len(toxic))
         # How the negative log-likelihood grows with each document's hazard, which is -log(1 - score).
         slopes = counts * np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
         by_sentence = slopes[owner] * _sigmoid(_BIAS + evidence)
-        by_weight = np.bincount(feature, by_sentence[holder], len(features)) + _WEIGHT_COST
+        by_weight = np.bincount(feature, by_sentence[holder], len(weights)) + _WEIGHT_COST
         gradient = np.append(by_weight, slopes.sum() * _sigmoid(leak))
         drift, spread = 0.9 * drift + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
         direction = drift / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
         values -= _STEP_SIZE * (1 - step / _STEPS) * direction
         np.maximum(weights, 0, out=weights)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], float(values[-1]))
+    return ToxicityModel(untrained.features[weights > 0], weights[weights > 0], float(values[-1]))
 
 
 @dataclass(frozen=True)
@@ -163,31 +180,41 @@ def _sentences(text: bytes) -> Iterator[_Sentences]:
         yield _Sentences(offset + starts[opens], offset + stop_of_word[opens], features, (np.cumsum(opens) - 1)[words])
 
 
-def _telling_features(texts: Sequence[bytes], toxic: np.ndarray) -> np.ndarray:
+def _telling_features(sample: DataFrame) -> np.ndarray:
     """The features that toxic documents hold clearly more often than their share of the sample explains."""
-    holders = np.zeros((2, 1 << _FEATURE_BITS), np.int32)
-    for text, label in zip(texts, toxic.tolist(), strict=True):
-        if found := [sentences.features for sentences in _sentences(text)]:
-            holders[int(label), np.concatenate(found)] += 1
-    features = np.flatnonzero(holders[1]).astype(np.int32)
-    in_clean, in_toxic = holders[:, features]
-    expected, seen = (holders[1].sum() + 1) / (holders.sum() + 2), in_toxic / (in_toxic + in_clean)
-    evidence = in_toxic * np.log(seen / expected) + in_clean * np.log(np.maximum(1 - seen, 1e-12) / (1 - expected))
-    return features[(seen > expected) & (evidence >= _LEAST_EVIDENCE)]
-
-
-def _occurrences(texts: Sequence[bytes], features: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each occurrence's sentence and feature, and for each such sentence its text."""
-    holders, found, owners = [np.zeros(0, int)], [np.zeros(0, int)], []
-    known = _FeatureSet(features)
-    for row, text in enumerate(texts):
-        for sentences in _sentences(text):
-            holder, feature = known.occurrences(sentences)
-            marked, holder = np.unique(holder, return_inverse=True)
-            holders.append(len(owners) + holder)
-            found.append(feature)
-            owners += [row] * len(marked)
-    return np.concatenate(holders), np.concatenate(found), np.array(owners, int)
+    by_batch = map_batches(sample.select("text", "toxic"), _count_holders, "feature int, holders long, toxic long")
+    sums = F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic")
+    with materialized(by_batch.groupBy("feature").agg(*sums)) as counts:
+        holders, toxic = counts.agg(*sums).fillna(0).first()
+        expected, seen = (toxic + 1) / (holders + 2), F.col("toxic") / F.col("holders")
+        in_clean = F.coalesce((1 - seen) * F.log((1 - seen) / (1 - expected)), F.lit(0.0))
+        evidence = F.col("holders") * (seen * F.log(seen / expected) + in_clean)
+        is_lifted = seen * (1 - expected) >= _LEAST_LIFT * expected * (1 - seen)
+        telling = counts.where(is_lifted & (evidence >= _LEAST_EVIDENCE))
+        return np.sort(telling.select("feature").toArrow()["feature"].to_numpy())
+
+
+def _count_holders(batches: Batches) -> Batches:
+    """For each feature of a batch, how many of its documents hold it, and how many toxic ones."""
+    for batch in batches:
+        parts = ([sentences.features for sentences in _sentences(text)] for text in batch["text"].to_pylist())
+        held = [np.unique(np.concatenate([np.zeros(0, np.int32), *features])) for features in parts]
+        features, index, holders = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
+        is_toxic = np.repeat(batch["toxic"].to_numpy(zero_copy_only=False), list(map(len, held)))
+        toxic = np.bincount(index[is_toxic], minlength=len(features))
+        yield pa.record_batch({"feature": features, "holders": holders, "toxic": toxic})
+
+
+def _occurrences(model: ToxicityModel, text: bytes) -> tuple[int, list[int], list[int]]:
+    """How many sentences hold one of the model's features, and each occurrence's sentence and feature among those."""
+    count, holders, features = 0, [], []
+    for sentences in _sentences(text):
+        holder, feature = model.known.occurrences(sentences)
+        marked, holder = np.unique(holder, return_inverse=True)
+        holders += (count + holder).tolist()
+        features += feature.tolist()
+        count += len(marked)
+    return count, holders, features
 
 
 class _FeatureSet:

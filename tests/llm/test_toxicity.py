@@ -3,9 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cupel.llm import toxicity
 from cupel.llm.jobs import toxicity_scores
-from cupel.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from cupel.llm.toxicity import drop_toxic, labelled_sample, score_toxicity, train_toxicity
 from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, clashing_columns_survive, prose, table_rows
 from tests.support import bag, frame
 
@@ -18,9 +17,12 @@ def document(number):
     return prose(number, 5 + number % 60) + "." + insult + prose(-number - 1, 20)
 
 
-def train(spark, labels, **bounds):
-    documents = frame(spark, [(number, document(number)) for number in range(400)] + [(1, None), (None, "")], TEXTS)
-    return train_toxicity(documents, frame(spark, labels, LABELS), **bounds)
+def documents(spark):
+    return frame(spark, [(number, document(number)) for number in range(400)] + [(1, None), (None, "")], TEXTS)
+
+
+def train(spark, labels):
+    return train_toxicity(documents(spark), frame(spark, labels, LABELS))
 
 
 @pytest.fixture(scope="module")
@@ -56,12 +58,11 @@ def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     assert all(0 <= row.score < 0.01 for row in scored.collect())
 
 
-def test_the_sample_stays_within_its_bounds(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "fit_noisy_or", lambda texts, toxic, counts: (texts, toxic, counts))
-    labels = [(number, int(number % 4 == 0)) for number in range(400)]
-    texts, toxic, counts = train(spark, labels, max_rows=60, max_bytes=20_000)
-    assert len(texts) <= 60 and sum(map(len, texts)) <= 20_000
-    assert counts[toxic].sum() / counts.sum() == pytest.approx(0.25, abs=0.02)
+def test_the_sample_stays_within_its_bounds(spark):
+    labels = frame(spark, [(number, int(number % 4 == 0)) for number in range(400)], LABELS)
+    sample = labelled_sample(documents(spark), labels, max_rows=60, max_bytes=20_000).toPandas()
+    assert len(sample) <= 60 and sum(map(len, sample.text)) <= 20_000
+    assert sample.stands_for[sample.toxic].sum() / sample.stands_for.sum() == pytest.approx(0.25, abs=0.02)
 
 
 def test_the_job_is_right_on_held_out_labels(spark, data_folders):
