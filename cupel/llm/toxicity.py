@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cupel.llm.columns import text_bytes, unfold, whole_row
 from cupel.llm.hashing import code_points, span_hashes
 from cupel.llm.tasks import Batches, map_batches, per_row
-from cupel.sources.scratch import materialized, small_frame
+from cupel.sources.scratch import materialize, materialized, small_frame
 
 # A word is known by its first so many letters, which relates its inflected forms, and by all of them.
 _STEM_LETTERS = (3, 4, 5, 6, 7)
@@ -66,32 +66,37 @@ def train_toxicity(
     The model is fitted on the `labelled_sample` of at most `max_rows` ids and `max_bytes`. Executors read its texts,
     and only the places of the few telling features are gathered. Without toxic examples all scores are near 0.
     """
-    with materialized(labelled_sample(documents, labels, max_rows, max_bytes)) as sample:
-        features = _telling_features(sample)
-        untrained = ToxicityModel(features, np.zeros(len(features)), _FIRST_LEAK)
-        result_type = "struct<sentences: int, holder: array<int>, feature: array<int>>"
-        found = per_row(sample.sparkSession, partial(_occurrences, untrained), result_type, F.col("text"))
-        examples = sample.select("doc_id", F.xxhash64("text").alias("tie"), "toxic", "stands_for", found.alias("found"))
-        return _fit(untrained, examples.toArrow().flatten().sort_by([("doc_id", "ascending"), ("tie", "ascending")]))
+    sample = labelled_sample(documents, labels, max_rows, max_bytes)
+    features = _telling_features(sample)
+    untrained = ToxicityModel(features, np.zeros(len(features)), _FIRST_LEAK)
+    result_type = "struct<sentences: int, holder: array<int>, feature: array<int>>"
+    found = per_row(sample.sparkSession, partial(_occurrences, untrained), result_type, F.col("text"))
+    examples = sample.select("doc_id", F.xxhash64("text").alias("tie"), "toxic", "stands_for", found.alias("found"))
+    return _fit(untrained, examples.toArrow().flatten().sort_by([("doc_id", "ascending"), ("tie", "ascending")]))
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """At most `max_rows` ids and `max_bytes` of whole texts, half for each class, chosen by the hash of the id.
 
     Each row says whether it is `toxic`, and how many it `stands_for` to restore the true proportions. Null ids and
-    labels are ignored. An id with conflicting labels is toxic, and all its texts take its label.
+    labels are ignored. An id with conflicting labels is toxic, and all its texts take its label. The corpus's texts
+    are read once, however often the sample is.
     """
     marks = labels.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic")).dropna()
-    texts = documents.select("doc_id", text_bytes().alias("text"))
-    sizes = texts.groupBy("doc_id").agg(F.sum(F.length("text") + _ROW_BYTES).alias("bytes"))
-    chosen, thinning = [], {}
-    with materialized(sizes.join(marks, "doc_id")) as labelled:
-        for toxic, population in labelled.groupBy("toxic").count().collect():
-            drawn = labelled.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id")).limit(max_rows // 2)
-            ids = list(_fitting(drawn.select("doc_id", "bytes").collect(), max_bytes // 2))
-            chosen += [(doc_id, toxic) for doc_id in ids]
-            thinning[toxic] = population / max(len(ids), 1)
-    sample = texts.join(F.broadcast(small_frame(documents.sparkSession, chosen, marks.schema)), "doc_id")
+    texts, lot = documents.select("doc_id", text_bytes().alias("text")), F.xxhash64("doc_id")
+    with materialized(documents.select("doc_id").distinct().join(marks, "doc_id")) as labelled:
+        populations = labelled.groupBy("toxic").count().collect()
+        halves = [labelled.where(kind).orderBy(lot).limit(max_rows // 2) for kind in ("toxic", "NOT toxic")]
+        drawn = materialize(texts.join(F.broadcast(halves[0].union(halves[1])), "doc_id"))
+
+    sizes = drawn.groupBy("toxic", "doc_id").agg(F.sum(F.length("text") + _ROW_BYTES).alias("bytes"))
+    in_order, chosen, thinning = sorted(sizes.select(lot, "*").collect()), [], {}
+    for toxic, population in populations:
+        ids = list(_fitting([(row.doc_id, row.bytes) for row in in_order if row.toxic == toxic], max_bytes // 2))
+        chosen += [(doc_id, toxic) for doc_id in ids]
+        thinning[toxic] = population / max(len(ids), 1)
+    kept = small_frame(documents.sparkSession, chosen, marks.schema)
+    sample = drawn.join(F.broadcast(kept), ["doc_id", "toxic"])
     thinned = F.when(F.col("toxic"), thinning.get(True, 1.0)).otherwise(thinning.get(False, 1.0))
     return sample.withColumn("stands_for", thinned / min(thinning.values(), default=1.0))
 

@@ -65,6 +65,25 @@ def test_the_sample_stays_within_its_bounds(spark):
     assert sample.stands_for[sample.toxic].sum() / sample.stands_for.sum() == pytest.approx(0.25, abs=0.02)
 
 
+def test_labels_without_a_document_take_no_place_in_the_sample(spark):
+    labels = frame(spark, [(number, int(number % 4 == 0)) for number in range(2, 4000)], LABELS)
+    sample = labelled_sample(documents(spark), labels, max_rows=60, max_bytes=1 << 20)
+    assert dict(sample.groupBy("toxic").count().collect()) == {True: 30, False: 30}
+
+
+def test_training_reads_each_text_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted_text(doc_id):
+        reads.add(1)
+        return "What a nincompoop." if doc_id % 2 else "What a day."
+
+    ids = spark.range(100).toDF("doc_id")
+    train_toxicity(ids.withColumn("text", counted_text("doc_id")), ids.withColumn("toxic", F.col("doc_id") % 2))
+    assert reads.value == 100
+
+
 def test_the_job_is_right_on_held_out_labels(spark, data_folders):
     data_dir = str(data_folders / "sf0.1")
     labels = dict(table_rows(data_dir, "labels", "doc_id", "toxic"))
