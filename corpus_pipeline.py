@@ -16,7 +16,7 @@ from cupel.llm.mixing import mixed_documents
 from cupel.llm.passages import remove_repeated_passages
 from cupel.llm.simhash import drop_near_duplicates
 from cupel.llm.toxicity import drop_toxic, train_toxicity
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import Passes
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -58,10 +58,13 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the data folder's documents. Each one's result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the data folder's documents. Each one's result is written as Parquet and read again.
+
+    It is freed once the next is written, so shared storage holds the results of at most two stages at a time.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), Passes()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = results.store(stage(spark, docs, sf_dir))
     return docs
 
 

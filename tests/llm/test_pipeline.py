@@ -1,5 +1,8 @@
 """Each stage of the corpus pipeline catches what is planted for it. All texts and the insult are made up."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 import tokenizers
 
@@ -85,5 +88,18 @@ def test_all_stages_but_the_last_keep_the_columns_up_to_date(results):
         assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in rows)
 
 
+def test_a_run_chains_the_stages_and_keeps_only_the_input_and_the_last_result(spark, tmp_path, monkeypatch):
+    files_read = []
+
+    def drop_first(spark, docs, data_dir):
+        files_read.append([Path(urlparse(file).path) for file in docs.inputFiles()])
+        return docs.where(f"doc_id <> {len(files_read)}")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("drop_first", drop_first)] * 3)
+    documents = [(number, prose(number, 5), "source") for number in range(1, 6)]
+    assert ids(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, documents, [])).collect()) == bag(zip([4, 5]))
+    assert [{file.exists() for file in files} for files in files_read] == [{True}, {False}, {False}]
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path, tokenizer_dir):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
