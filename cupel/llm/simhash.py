@@ -82,7 +82,8 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3, tile_rows:
     needs_a_look = F.expr(
         f"size(a.members) + size(b.members) > 2 OR bit_count(a.members[0] ^ b.members[0]) BETWEEN 1 AND {max_distance}"
     )
-    pairs = left.join(right, ["variant", "wildcard"]).where(met_once & needs_a_look)
+    # Spark estimates the variants by the files of their tiles, a hundredth of their size, and would broadcast them.
+    pairs = left.join(right.hint("merge"), ["variant", "wildcard"]).where(met_once & needs_a_look)
     spread = pairs.select(F.col("a.members").alias("a"), F.col("b.members").alias("b")).repartition("a", "b")
     return map_batches(spread, partial(_verify, max_distance), "a long, b long")
 

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cupel.session import build_session, settings
 from cupel.sources.folders import OwnFolder
@@ -83,6 +83,20 @@ def start_new_run(monkeypatch: pytest.MonkeyPatch) -> Callable[[], None]:
     return lambda: monkeypatch.setattr(OwnFolder, "_made", {})
 
 
+@pytest.fixture
+def written_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The physical plan of each DataFrame that is written while the test runs, as it is before any adaptation."""
+    plans, frames = [], type(spark.range(0))
+    write = frames.write.fget
+
+    def noted(rows: DataFrame):
+        plans.append(rows.select("*")._jdf.queryExecution().executedPlan().toString())
+        return write(rows)
+
+    monkeypatch.setattr(frames, "write", property(noted))
+    return plans
+
+
 @pytest.fixture
 def lost_shuffles(spark: SparkSession) -> Iterator[set[int]]:
     """While the test runs, Spark forgets one task's output of each finished shuffle, as if its executor had died."""

@@ -1,5 +1,6 @@
 """Each stage of the corpus pipeline catches what is planted for it. All texts and the insult are made up."""
 
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -103,3 +104,10 @@ def test_a_run_chains_the_stages_and_keeps_only_the_input_and_the_last_result(sp
 
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path, tokenizer_dir):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
+
+
+def test_the_search_for_near_duplicates_keeps_its_index_on_the_executors(spark, tmp_path, written_plans):
+    texts = {100: CLEAN[100], 102: CLEAN[102], 300: COPIES[300]}
+    docs = frame(spark, [(number, text, "source") for number, text in texts.items()], DOCUMENT_SCHEMA)
+    assert bag(corpus_pipeline.keep_one_per_group(spark, docs, str(tmp_path)).select("doc_id")) == bag([(100,), (102,)])
+    assert re.findall(r"(\w+Join) \[variant", "".join(written_plans)) == ["SortMergeJoin"]
