@@ -1,6 +1,7 @@
 """SimHash fingerprints and groups, against counting bits by hand and comparing all pairs."""
 
 import random
+import re
 
 import pytest
 
@@ -15,7 +16,7 @@ from tests.llm.corpus import (
     smallest_id,
     table_rows,
 )
-from tests.support import AS_IF_LARGE, bag, frame
+from tests.support import AS_IF_LARGE, bag, executed_plan, frame
 
 
 def close_groups(fingerprints, max_distance=3):
@@ -66,3 +67,9 @@ def test_crowded_segments_are_tiled_without_losing_or_adding_a_link(spark, max_d
     linked = {frozenset(link) for link in links}
     found = groups_by_hand(len(values), lambda a, b: signed[a] == signed[b] or {signed[a], signed[b]} in linked)
     assert found == close_groups(values, max_distance)
+
+
+def test_variants_are_not_broadcast_however_small_their_files_are(spark):
+    links = fingerprint_links(frame(spark, zip([0, 7, -1]), "fingerprint bigint"))
+    assert re.findall(r"(\w+Join) \[variant", executed_plan(links)) == ["SortMergeJoin"]
+    assert bag(links) == bag([(7, 0)])
