@@ -4,18 +4,19 @@ Products that are often ordered together with what a customer owns come first. E
 after those by its number of buyers, so a list is only short if the customer already has nearly everything.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.baskets.pairs import Baskets, ordered_products, pairs_with_item_counts
-from cupel.functions.numbers import whole_quotient
+from cupel.functions.numbers import total, whole_quotient
 from cupel.functions.text import match_key
-from cupel.operators.joins import lookup
+from cupel.operators.joins import fits_broadcast, lookup
 from cupel.operators.ordering import number_rows
-from cupel.operators.shaping import labelled, spread, stack
+from cupel.operators.shaping import spread, stack
 from cupel.operators.skew import HotKeys
+from cupel.operators.tiles import cut_into_tiles
 from cupel.sources.scratch import materialize
 
 # By default, a rule "who orders a also orders b" needs this many shared orders and this confidence.
@@ -44,16 +45,22 @@ def recommend(
     purchases = sales.select(F.col("sls_cust_id").alias("customer_id"), match_key("sls_prd_key").alias("product"))
     bought = materialize(purchases.distinct())
     # From here on a product is known by its rank in popularity.
-    ranks = number_rows(bought.groupBy("product").count(), [-F.col("count"), "product"], "rank").drop("count")
-    owned = lookup(bought, ranks, "product", "inner").drop("product")
-    rules, products = _rules(sales, ranks, least_orders, least_confidence), ranks.count()
+    popularity = number_rows(bought.groupBy("product").count(), [-F.col("count"), "product"], "rank")
+    ranks = popularity.drop("count")
+    owned = materialize(lookup(bought, ranks, "product", "inner").drop("product"))
+    rules, products = _listed(_rules(sales, ranks, least_orders, least_confidence)), ranks.count()
+    are_few, offers = fits_broadcast(rules), _count_offers(popularity, rules)
 
     def best_offers(owned: DataFrame, *layout: str) -> DataFrame:
-        owned = spread(owned, *layout)
-        by_rule = lookup(owned, rules, "rank", "inner").select("customer_id", "offer", "confidence")
-        popular = _popular_offers(owned, products, places, layout).withColumn("confidence", F.lit(0))
-        ruled_out = labelled(owned.withColumnRenamed("rank", "offer"), is_owned=True)
-        return _best(stack([by_rule, popular, ruled_out]), places)
+        def lay_out(rows: DataFrame) -> DataFrame:
+            return spread(rows, *layout, held_rows=offers)
+
+        if are_few:
+            with_rules = lay_out(owned).join(F.broadcast(rules), "rank", "left")
+        else:
+            with_rules = lay_out(lookup(owned, rules, "rank"))
+        popular = _popular_offers(owned, products, places, lay_out).withColumn("confidence", F.lit(0))
+        return _best(stack([_offers_by_rule(with_rules), popular]), places)
 
     # Offers far outnumber purchases. Gathering a customer's purchases in one task spares shuffling their offers.
     hot = HotKeys.find(bought, F.col("customer_id"))
@@ -79,14 +86,40 @@ def _rules(sales: DataFrame, ranks: DataFrame, least_orders: int, least_confiden
     return materialize(rules.where(F.col("confidence") >= round(least_confidence * _CERTAINTY)))
 
 
-def _popular_offers(owned: DataFrame, products: int, places: int, layout: Sequence[str]) -> DataFrame:
+def _listed(rules: DataFrame) -> DataFrame:
+    """The `rules` of each `rank` in lists of bounded length, with offer and confidence packed into one number."""
+    packed = F.col("offer") * _CERTAINTY + F.col("confidence")
+    tiles = cut_into_tiles(rules, "rank", "offer", _RANKS_PER_ROW).groupBy("rank", "tile")
+    return materialize(tiles.agg(F.collect_list(packed).alias("rules")).drop("tile"))
+
+
+def _count_offers(popularity: DataFrame, rules: DataFrame) -> int:
+    """About how many offers are weighed: for each purchase its rules, itself and one popular product."""
+    sized = popularity.join(rules.select("rank", F.size("rules").alias("rules")), "rank", "left").fillna({"rules": 0})
+    return sized.agg(total(F.col("count") * (F.col("rules") + 2))).first()[0]
+
+
+def _offers_by_rule(purchases: DataFrame) -> DataFrame:
+    """One offer for each of a purchase's `rules`, and one that marks the product itself as owned."""
+    rule, itself = F.col("rule"), F.array(F.lit(None).cast("bigint"))
+    return purchases.withColumn("rule", F.explode_outer(F.concat("rules", itself))).select(
+        "customer_id",
+        F.coalesce(whole_quotient(rule, _CERTAINTY), "rank").alias("offer"),
+        (rule % _CERTAINTY).alias("confidence"),
+        F.when(rule.isNull(), True).alias("is_owned"),
+    )
+
+
+def _popular_offers(
+    owned: DataFrame, products: int, places: int, lay_out: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """For each customer, enough of the most popular ranks that `places` of them must be new."""
     first, last = F.col("rank"), F.col("last")
     needs = owned.groupBy("customer_id").agg(F.least(F.count("*") + places, F.lit(products)).alias("last"))
     # A shared account can own most of the catalog, so the ranks are listed in pieces.
     pieces = needs.withColumn("rank", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))))
     ranks = F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, last))
-    return spread(pieces, *layout).select("customer_id", F.explode(ranks).alias("offer"))
+    return lay_out(pieces).select("customer_id", F.explode(ranks).alias("offer"))
 
 
 def _best(offers: DataFrame, places: int) -> DataFrame:

@@ -57,6 +57,11 @@ def shuffled_lookup(rows: DataFrame, table: DataFrame, key: str, keys_like: Data
     return _sliced_join(rows, table.where(F.col(key).isNotNull()), key, "left", "merge", hot_keys, HotKeys())
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table is, by its measured size, small enough to be sent to every executor."""
+    return measured_bytes(table) <= setting(table.sparkSession, BROADCAST_BYTES)
+
+
 def flag_known(
     rows: DataFrame, parents: DataFrame, key: str, flag: str, keys_like: DataFrame | None = None
 ) -> DataFrame:

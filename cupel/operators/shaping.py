@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.session import shuffle_partitions
+from cupel.session import partitions_for
 
 
 def labelled(rows: DataFrame, **labels: object) -> DataFrame:
@@ -25,9 +25,10 @@ def merge_by_key(frames: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.max(name).alias(name) for name in rows.columns if name not in keys))
 
 
-def spread(rows: DataFrame, *by: str) -> DataFrame:
+def spread(rows: DataFrame, *by: str, held_rows: int = 0) -> DataFrame:
     """Share rows out over all shuffle partitions before a step that multiplies them.
 
     Adaptive execution sizes tasks by their input, and would leave few rows with a large result to one task.
+    If the step keeps `held_rows` in memory in all, it gets as many more partitions as bound each task's share.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *by)
+    return rows.repartition(partitions_for(rows.sparkSession, held_rows), *by)

@@ -1,5 +1,6 @@
 """Spark sessions, the library's own settings, and running independent Spark work side by side."""
 
+import math
 from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
@@ -14,6 +15,7 @@ Result = TypeVar("Result")
 BROADCAST_BYTES = "spark.cupel.broadcastBytes"
 HOT_KEY_ROWS = "spark.cupel.hotKeyRows"
 HISTORY_BUCKETS = "spark.cupel.historyBuckets"
+TASK_ROWS = "spark.cupel.taskRows"
 
 _SETTING_DEFAULTS = {
     # The largest measured, uncompressed size at which a lookup table is sent to every executor.
@@ -22,8 +24,12 @@ _SETTING_DEFAULTS = {
     HOT_KEY_ROWS: 20_000,
     # Into how many parts the product history is cut. After a change, the next merge lays it out anew.
     HISTORY_BUCKETS: 32,
+    # About how many rows one task gets in the steps that hold all of theirs in memory.
+    TASK_ROWS: 1_000_000,
 }
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 # Only speed depends on these. Results are the same in a session that was built elsewhere.
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -63,10 +69,15 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle starts with."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    initial = spark.conf.get(_INITIAL_PARTITIONS, None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """The `shuffle_partitions`, or as many more as it takes to bound each task's share of some rows."""
+    return max(shuffle_partitions(spark), math.ceil(rows / setting(spark, TASK_ROWS)))
+
+
 def start_all(spark: SparkSession, work: Callable[[Item], Result], items: Collection[Item]) -> list[Future[Result]]:
     """Start `work` on a handful of items at once, so that a small table's job doesn't idle the cluster."""
     pool = ThreadPoolExecutor(max_workers=max(len(items), 1))

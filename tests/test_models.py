@@ -1,6 +1,10 @@
 """The models beat simple baselines on data that they haven't seen, and can't see past their cutoff."""
 
+import random
+import re
+from collections import Counter
 from datetime import date
+from itertools import permutations
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +16,8 @@ from cupel.models.demand import forecast_units
 from cupel.models.recommendations import recommend
 from cupel.plain_sql import plain_sql
 from cupel.schemas import SALES
-from tests.support import INPUT_SCHEMAS, assert_same_result, bag, frame, sql_over
+from cupel.session import HOT_KEY_ROWS, TASK_ROWS, settings
+from tests.support import AS_IF_LARGE, INPUT_SCHEMAS, assert_same_result, bag, frame, sql_over
 
 CLEAN_SALES = f"({plain_sql('silver_crm_sales_details')})"
 PURCHASES = f"""(
@@ -180,3 +185,28 @@ def test_odd_data_gives_each_past_buyer_as_many_new_products_as_there_are(spark,
         own = [offer for offer in offers if offer.customer_id == customer]
         assert [offer.position for offer in own] == list(range(1, min(5, len(new)) + 1))
         assert len({offer.product_number for offer in own} & new) == len(own)
+
+
+@pytest.mark.parametrize("size", [{}, {**AS_IF_LARGE, HOT_KEY_ROWS: "1000000"}], ids=["few_rules", "many_rules"])
+def test_offers_are_scored_in_bounded_tasks_without_being_shuffled(spark, written_plans, monkeypatch, size):
+    chance, catalog = random.Random(0), [f"P{number:02}" for number in range(25)]
+    orders = [(chance.randrange(40), chance.sample(catalog, 3)) for _ in range(90)]
+    owned = {(buyer, product) for buyer, basket in orders for product in basket}
+    buyers, sold = Counter(product for _, product in owned), Counter(one for _, basket in orders for one in basket)
+    shared = Counter(pair for _, basket in orders for pair in permutations(basket, 2))
+    rules = {(a, b): both * 1_000_000 // (sold[a] + 5) for (a, b), both in shared.items() if both >= 2}
+
+    expected = []
+    for buyer in {buyer for buyer, _ in owned}:
+        has = [product for product in catalog if (buyer, product) in owned]
+        merits = sorted((-sum(rules.get((a, b), 0) for a in has), -buyers[b], b) for b in buyers if b not in has)
+        expected += [(buyer, position, product) for position, (*_, product) in enumerate(merits[:5], start=1)]
+
+    monkeypatch.setattr("cupel.models.recommendations._RANKS_PER_ROW", 3)
+    lines = [(f"SO{number}", product, buyer) for number, (buyer, basket) in enumerate(orders) for product in basket]
+    with settings(spark, {**size, TASK_ROWS: "100"}):
+        offers = recommend(frame(spark, lines, "sls_ord_num string, sls_prd_key string, sls_cust_id bigint"), places=5)
+        assert bag(offers) == bag(expected)
+    (scoring,) = (plan for plan in written_plans if "row_number" in plan)
+    assert not re.search(r"hashpartitioning\([^)]*offer", scoring)
+    assert max(map(int, re.findall(r"hashpartitioning\(customer_id#\w+, (\d+)\)", scoring))) > 8
