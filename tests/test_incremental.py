@@ -15,7 +15,7 @@ from cupel.incremental.star import carry_batch_to_star, refresh_star
 from cupel.plain_sql import plain_sql
 from cupel.plans.gold import FACT
 from cupel.plans.silver_load import load_silver, resume_silver
-from cupel.plans.stored_star import read_stored_star, star_tables
+from cupel.plans.stored_star import keyed_facts, read_stored_star, star_tables
 from cupel.schemas import BRONZE_SCHEMAS, CUSTOMERS, LOAD_TIME_COLUMN, PRODUCTS, SALES, SILVER, SILVER_SCHEMAS
 from cupel.sources.inputs import BATCH_TIME, SNAPSHOT_TIME, read_changes
 from cupel.sources.tables import Table
@@ -120,3 +120,30 @@ def test_a_small_batch_reaches_the_star_and_leaves_everything_else_as_it_is(spar
     assert len(products.parts().items() - buckets.items()) == 1
     stamps = {1: SNAPSHOT_TIME, 2: BATCH_TIME, 3: BATCH_TIME, 4: BATCH_TIME}
     assert bag(products.read().select("prd_id", LOAD_TIME_COLUMN)) == bag(stamps.items())
+
+
+def test_a_new_match_rejoins_only_its_own_orders_and_no_month_is_gathered(
+    spark, warehouse, tmp_path, monkeypatch, written_plans
+):
+    def version(number, key):
+        return number, f"AA-BB-{key}", None, None, None, datetime(2020, 1, 1), None
+
+    sold = [("kept", "A"), ("kept", "A"), ("gains", "A"), ("gains", "B"), (None, "A"), (None, "B")]
+    lines = [(order, key, 1, 20240101, None, None, 5, 1, 5) for order, key in sold]
+    warehouse.attach_bronze(write_data_folder(tmp_path / "loaded", **{PRODUCTS: [version(1, "A")], SALES: lines}))
+    load_silver(warehouse, SNAPSHOT_TIME)
+    refresh_star(warehouse)
+    assert "REBALANCE" not in "".join(written_plans)
+
+    joined = []
+
+    def noted(lines, *star):
+        joined.extend(lines.select("order_number").collect())
+        return keyed_facts(lines, *star)
+
+    monkeypatch.setattr("cupel.incremental.star.keyed_facts", noted)
+    batch = read_changes(spark, write_data_folder(tmp_path / "batch", crm_prd_delta=[version(2, "B")]))
+    carry_batch_to_star(warehouse, batch, "night", BATCH_TIME)
+    assert bag(joined) == bag((order,) for order, _ in sold if order != "kept")
+    facts = read_stored_star(warehouse)[FACT].select("order_number", "product_key")
+    assert bag(facts) == bag((order, {"A": 1, "B": 2}[key]) for order, key in sold)
