@@ -1,11 +1,11 @@
 """What the gold columns mean. The catalog shows these texts as comments on the published views."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.numbers import total
 from cupel.operators.shaping import labelled, stack
-from cupel.plans.gold import CUSTOMER_DIMENSION, DIMENSIONS, FACT, PRODUCT_DIMENSION, Star
+from cupel.plans.gold import CUSTOMER_DIMENSION, DIMENSIONS, FACT, PRODUCT_DIMENSION, Star, attach_both
 
 DESCRIPTIONS = {
     CUSTOMER_DIMENSION.name: {
@@ -49,20 +49,23 @@ DESCRIPTIONS = {
 
 def describe_star(star: Star) -> DataFrame:
     """One row per gold column: its place, type and meaning, and how many of its rows lack a value."""
-    # Surrogate keys are never null in a dimension and null together with the natural key in the fact. So any
-    # number can stand in for them, and nothing has to be sorted.
+    # Surrogate keys are never null in a dimension, and null in the fact where a natural key has no match. So any
+    # number can stand in for them, nothing has to be sorted, and only sums per natural key meet a whole dimension.
     any_key = F.lit(1).cast("bigint")
-    views = {
-        dimension.name: star.rows(dimension).withColumns({dimension.key: any_key, "copies": F.lit(1)})
+    dimensions = [
+        _describe(dimension.name, star.rows(dimension).withColumns({dimension.key: any_key, "copies": F.lit(1)}))
         for dimension in DIMENSIONS
+    ]
+    links = star.links()
+    facts = attach_both(star.lines(), *links)
+    unmatched = {
+        dimension.key: link.count_unmatched(facts, "rows").scalar()
+        for dimension, link in zip(DIMENSIONS, links, strict=True)
     }
-    views[FACT] = star.facts(*(dimension.natural_column for dimension in DIMENSIONS)).withColumns(
-        {dimension.key: F.when(F.col(dimension.natural_column).isNotNull(), any_key) for dimension in DIMENSIONS}
-    )
-    return stack(labelled(_describe(rows, DESCRIPTIONS[name]), view_name=name) for name, rows in views.items())
+    return stack([*dimensions, _describe(FACT, facts.withColumns(dict.fromkeys(unmatched, any_key)), **unmatched)])
 
 
-def _describe(rows: DataFrame, descriptions: dict[str, str]) -> DataFrame:
+def _describe(view: str, rows: DataFrame, **null_counts: Column) -> DataFrame:
     types = dict(rows.dtypes)
     entries = [
         F.struct(
@@ -71,8 +74,8 @@ def _describe(rows: DataFrame, descriptions: dict[str, str]) -> DataFrame:
             F.lit(types[name]).alias("data_type"),
             F.lit(description).alias("description"),
             total("copies").alias("row_count"),
-            total(F.when(F.isnull(name), F.col("copies"))).alias("null_count"),
+            null_counts.get(name, total(F.when(F.isnull(name), F.col("copies")))).alias("null_count"),
         )
-        for ordinal, (name, description) in enumerate(descriptions.items(), start=1)
+        for ordinal, (name, description) in enumerate(DESCRIPTIONS[view].items(), start=1)
     ]
-    return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    return labelled(rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries")), view_name=view)

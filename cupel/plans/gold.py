@@ -165,6 +165,12 @@ class Link:
         keys = lines.select(*by, self.line_column).dropna(subset=self.line_column).distinct()
         return keys.join(self.entries, self.line_column).groupBy(*by).agg(total("_rows").alias(name))
 
+    def count_unmatched(self, lines: DataFrame, name: str) -> DataFrame:
+        """How many of the fact rows that the lines stand for lead to no dimension row, and so have a null key."""
+        sums = lines.groupBy(self.line_column).agg(F.sum("copies").alias("copies"))
+        unmatched = sums.join(self.entries.hint("merge"), self.line_column, "left").where(F.isnull("_rows"))
+        return unmatched.agg(total("copies").alias(name))
+
 
 def attach_both(lines: DataFrame, products: Link, customers: Link) -> DataFrame:
     """Attach both dimensions to sales lines, which are searched for hot keys at most once."""

@@ -5,12 +5,12 @@ import re
 import pytest
 
 from cupel.plans.gold import read_star
-from cupel.plans.jobs import gold_fact_sales, gold_sales_wide
+from cupel.plans.jobs import gold_data_dictionary, gold_fact_sales, gold_sales_wide
 from cupel.plans.silver import read_silver
 from cupel.quality import jobs as quality
 from cupel.reports.jobs import cohort_retention, monthly_sales_trend, sales_cube, sales_key_figures
 from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SALES
-from cupel.session import settings
+from cupel.session import BROADCAST_BYTES, settings
 from cupel.sources.extracts import validate_lines
 from cupel.sources.inputs import read_archive
 from tests.support import AS_IF_LARGE, executed_plan
@@ -82,3 +82,11 @@ def test_the_longest_expressions_stay_short_enough_to_be_compiled(spark, small_d
         validate_lines(read_archive(spark, small_data)).dropna().explain("codegen")
     sizes = map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))
     assert max(sizes) <= LONGEST_COMPILED_METHOD
+
+
+def test_the_dictionary_shuffles_only_sums_of_sales_when_the_dimensions_are_large(spark, medium_data):
+    # There is room to broadcast the repeated keys, but neither dimension.
+    with settings(spark, {BROADCAST_BYTES: "20000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        *above_each_scan, _ = executed_plan(gold_data_dictionary(spark, medium_data)).split("FileScan parquet [sls_")
+    assert above_each_scan
+    assert all("partial_sum" in above.rpartition("Exchange")[2] for above in above_each_scan)
