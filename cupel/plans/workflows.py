@@ -27,7 +27,7 @@ from cupel.schemas import (
     SILVER_SCHEMAS,
     WIDE_SALES,
 )
-from cupel.session import side_by_side
+from cupel.session import bounded_tasks, side_by_side
 from cupel.sources.scratch import materialized
 from cupel.sources.tables import Table, TextTooLong
 from cupel.sources.warehouse import OPERATIONS, Warehouse
@@ -78,8 +78,10 @@ def run_warehouse(
 
 def export_wide_sales(warehouse: Warehouse, star: Star | None = None) -> DataFrame:
     """Replace the gold table `sales_wide` with the wide form of a star, by default the warehouse's, and read it."""
-    table = warehouse.table(GOLD, WIDE_SALES)
-    table.replace((star or Star(warehouse.layer(SILVER))).wide_sales())
+    table, star = warehouse.table(GOLD, WIDE_SALES), star or Star(warehouse.layer(SILVER))
+    # A large catalog overflows Parquet's dictionaries. A product's texts then only compress if its rows are adjacent.
+    with bounded_tasks(warehouse.spark, star.lines().count()):
+        table.replace(star.wide_sales().sortWithinPartitions("product_key"))
     return table.read()
 
 

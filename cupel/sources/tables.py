@@ -63,6 +63,7 @@ class Table:
     the state it was opened on, and stays readable through the next change. New rows are taken by column name,
     and may be derived from the table itself. With `max_text`, every write that holds a longer text raises
     `TextTooLong`. Tables with one `shared_journal` can be switched over together, by `commit_together`.
+    `compression` names a Parquet codec to write with in place of the session's.
     """
 
     def __init__(
@@ -73,6 +74,7 @@ class Table:
         on_change: Callable[[], None] = lambda: None,
         max_text: int | None = None,
         shared_journal: Journal | None = None,
+        compression: str | None = None,
     ):
         self.spark = spark
         self.schema = schema
@@ -83,6 +85,7 @@ class Table:
         self._shares_journal = shared_journal is not None
         self._on_change = on_change
         self._max_text = max_text
+        self._compression = compression
         self._committed: list[OwnFolder] = []
 
     @classmethod
@@ -203,7 +206,7 @@ class Table:
         longest = (F.max(length).alias(name) for name, length in lengths.items())
         rows = rows.observe(written, F.count("*").alias("_rows"), *longest)
         try:
-            rows.write.parquet(folder.path, partitionBy=_PART if is_split else None)
+            rows.write.parquet(folder.path, partitionBy=_PART if is_split else None, compression=self._compression)
             measured = written.get
             for name in lengths:
                 if (measured[name] or 0) > self._max_text:

@@ -10,7 +10,17 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from cupel.operators.shaping import labelled, stack
-from cupel.schemas import BRONZE, GOLD, GOLD_SCHEMAS, LAYERS, MAX_TEXT_LENGTH, SCHEMAS, STORED_PREFIX, TABLES
+from cupel.schemas import (
+    BRONZE,
+    GOLD,
+    GOLD_SCHEMAS,
+    LAYERS,
+    MAX_TEXT_LENGTH,
+    SCHEMAS,
+    STORED_PREFIX,
+    TABLES,
+    WIDE_SALES,
+)
 from cupel.session import side_by_side
 from cupel.sources import catalog
 from cupel.sources.folders import Journal, OwnFolder, absolute, list_names
@@ -81,6 +91,7 @@ class Warehouse:
                 on_change=partial(self._point_catalog_at, layer, name),
                 max_text=MAX_TEXT_LENGTH if layer in SCHEMAS else None,
                 shared_journal=self._star_journal if name.startswith(STORED_PREFIX) else None,
+                compression="zstd" if name == WIDE_SALES else None,
             )
         return self._tables[layer, name]
 

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from cupel.plans.gold import read_star
@@ -84,6 +85,15 @@ def test_the_longest_expressions_stay_short_enough_to_be_compiled(spark, small_d
     assert max(sizes) <= LONGEST_COMPILED_METHOD
 
 
+def test_the_wide_table_is_stored_compactly_with_each_products_rows_adjacent(spark, small_data, any_size):
+    files = gold_sales_wide(spark, small_data).inputFiles()
+    assert files
+    for file in files:
+        keys = pq.read_table(file)["product_key"].drop_null().to_pylist()
+        assert keys == sorted(keys)
+        assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
 def test_the_dictionary_shuffles_only_sums_of_sales_when_the_dimensions_are_large(spark, medium_data):
     # There is room to broadcast the repeated keys, but neither dimension.
     with settings(spark, {BROADCAST_BYTES: "20000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
