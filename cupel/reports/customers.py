@@ -9,6 +9,8 @@ from cupel.functions.dates import day_literal, month_number, month_of
 from cupel.functions.numbers import share, total, whole_quotient
 from cupel.operators.joins import lookup
 from cupel.operators.ordering import running_total
+from cupel.operators.shaping import spread, stack
+from cupel.operators.skew import HotKeys
 from cupel.plans.gold import Star
 from cupel.sources.scratch import materialize
 
@@ -18,13 +20,26 @@ BEST_SCORE = 5
 def customer_summary(star: Star) -> DataFrame:
     """Orders, products, sales and first and last order of every customer, also those who bought nothing."""
     products, customers = star.links("product_key", "customer_key", "customer_id", "country")
-    bought = products.attach(star.lines()).groupBy("buyer").agg(
-        F.count_distinct("order_number").alias("orders"),
-        F.count_distinct("product_key").alias("products"),
-        total("sales_amount").alias("sales_amount"),
-        total("quantity").alias("quantity"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
+    lines, buyer = star.lines(), F.col("buyer")
+    hot, line_count = HotKeys.find(lines, buyer), lines.count()
+
+    def count_by_slice(rows: DataFrame, value: str, name: str, *also: Column) -> DataFrame:
+        # Counting ahead of the shuffle would hold the distinct values of a whole input split, however large.
+        # Equal values share a slice, so the counts of a buyer's slices add up.
+        sliced = rows.withColumn("slice", F.pmod(F.xxhash64(value), hot.slices(buyer)))
+        slices = spread(sliced, "buyer", "slice", held_rows=line_count).groupBy("buyer", "slice")
+        return slices.agg(F.count_distinct(value).alias(name), *also)
+
+    sums = [total(name).alias(name) for name in ("sales_amount", "quantity")]
+    dates = F.min("order_date").alias("first"), F.max("order_date").alias("last")
+    orders = count_by_slice(lines, "order_number", "orders", *dates)
+    goods = count_by_slice(products.attach(lines), "product_key", "products", *sums)
+    bought = stack([orders, goods]).groupBy("buyer").agg(
+        total("orders").alias("orders"),
+        total("products").alias("products"),
+        *sums,
+        F.min("first").alias("first_order_date"),
+        F.max("last").alias("last_order_date"),
     )
     everybody = customers.entries.select("buyer", "customer_key", "customer_id", "country")
     summary = lookup(everybody, materialize(bought), "buyer").drop("buyer").fillna(0)

@@ -9,9 +9,9 @@ from cupel.plans.gold import read_star
 from cupel.plans.jobs import gold_data_dictionary, gold_fact_sales, gold_sales_wide
 from cupel.plans.silver import read_silver
 from cupel.quality import jobs as quality
-from cupel.reports.jobs import cohort_retention, monthly_sales_trend, sales_cube, sales_key_figures
+from cupel.reports.jobs import cohort_retention, customer_report, monthly_sales_trend, sales_cube, sales_key_figures
 from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SALES
-from cupel.session import BROADCAST_BYTES, settings
+from cupel.session import BROADCAST_BYTES, TASK_ROWS, settings
 from cupel.sources.extracts import validate_lines
 from cupel.sources.inputs import read_archive
 from tests.support import AS_IF_LARGE, executed_plan
@@ -100,3 +100,14 @@ def test_the_dictionary_shuffles_only_sums_of_sales_when_the_dimensions_are_larg
         *above_each_scan, _ = executed_plan(gold_data_dictionary(spark, medium_data)).split("FileScan parquet [sls_")
     assert above_each_scan
     assert all("partial_sum" in above.rpartition("Exchange")[2] for above in above_each_scan)
+
+
+def test_a_customers_distinct_values_are_held_only_in_tasks_of_bounded_size(spark, small_data, written_plans):
+    lines = read_star(spark, small_data).lines().count()
+    with settings(spark, {TASK_ROWS: "200"}):
+        customer_report(spark, small_data)
+    (plan,) = (plan for plan in written_plans if "FileScan parquet [sls_" in plan)
+    for above in plan.split("FileScan parquet [sls_")[:-1]:
+        first_stage = above.rpartition("Exchange")[2]
+        assert not re.search("Aggregate|Expand", first_stage)
+        assert int(re.search(r"(\d+)\), REPARTITION", first_stage)[1]) >= lines / 200
