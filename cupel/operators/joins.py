@@ -12,6 +12,8 @@ from cupel.sources.scratch import materialize
 
 # A table that Spark estimates at this many times the broadcast limit isn't measured.
 _FAR_TOO_LARGE = 16
+# Files of this size make a broadcast of a few MB. Narrow rows take about seven times their stored size in a hash table.
+_TINY_TABLE_BYTES = 256 * 1024
 
 
 def lookup(
@@ -50,8 +52,12 @@ def lookup_each(rows: DataFrame, tables: Sequence[DataFrame], key: str) -> DataF
 
 
 def shuffled_lookup(rows: DataFrame, table: DataFrame, key: str, keys_like: DataFrame | None = None) -> DataFrame:
-    """A left `lookup` in a table with one row per key that grows with the data, and so isn't worth measuring."""
-    if spark_would_broadcast(table):
+    """A left `lookup` in a table with one row per key that grows with the data, and so isn't worth measuring.
+
+    Only a tiny table is broadcast, however high the session's threshold is. A broadcast stays in memory after its
+    join, so those of a loop add up.
+    """
+    if spark_would_broadcast(table) and estimated_bytes(table) <= _TINY_TABLE_BYTES:
         return rows.join(table, key, "left")
     hot_keys = HotKeys.find(rows if keys_like is None else keys_like, F.col(key))
     return _sliced_join(rows, table.where(F.col(key).isNotNull()), key, "left", "merge", hot_keys, HotKeys())

@@ -6,8 +6,10 @@ import re
 import pytest
 
 from cupel.llm.jobs import simhash_groups
+from cupel.llm.links import with_components
 from cupel.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
 from cupel.session import settings
+from cupel.sources.scratch import materialize
 from tests.llm.corpus import (
     ODD_DOCUMENTS,
     clashing_columns_survive,
@@ -73,3 +75,12 @@ def test_variants_are_not_broadcast_however_small_their_files_are(spark):
     links = fingerprint_links(frame(spark, zip([0, 7, -1]), "fingerprint bigint"))
     assert re.findall(r"(\w+Join) \[variant", executed_plan(links)) == ["SortMergeJoin"]
     assert bag(links) == bag([(7, 0)])
+
+
+def test_the_groups_of_many_near_copies_are_not_broadcast(spark, written_plans):
+    pairs = 40_000
+    rows = materialize(spark.range(2 * pairs).selectExpr("id AS doc_id", "xxhash64(id) AS fingerprint"))
+    links = spark.range(pairs).selectExpr("xxhash64(id) AS a", f"xxhash64(id + {pairs}) AS b")
+    grouped = with_components(rows, "fingerprint", "doc_id", links).select("doc_id", "component_id")
+    assert set(re.findall(r"(\w+Join) \[", "".join([*written_plans, executed_plan(grouped)]))) == {"SortMergeJoin"}
+    assert bag(grouped) == bag((doc_id, doc_id % pairs) for doc_id in range(2 * pairs))
