suffix_array_dedup: sort a text once, however often it is copied

Symptom: Removing repeated passages shuffled 8.4 times its input.
Evidence: Every excerpt of a copied text, and of its original, was shuffled to the suffix sort: 20.0 million excerpts and 1,066 MB on 0.51 GB, plus their places and spans.
Fix: Equal texts, told by SHA-256, count as one text under their smallest id and are cut whole under later ids. Only buckets that different texts share are sorted.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1302 -> 1212 s, shuffle 6.33 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 4.04 GB, longest task 20 -> 34 s, peak JVM execution memory of a task 268 -> 302 MB; at 6 GB of input CPU 14593 -> 10172 s, shuffle 79.25 -> 52.51 GB, spill 0.00 -> 0.00 GB, read 57.28 -> 47.48 GB, longest task 63 -> 48 s, peak JVM execution memory of a task 839 -> 872 MB; with hot keys, at 0.6 GB of input CPU 578 -> 586 s, shuffle 2.05 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.25 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 470 -> 268 MB.

@@ -4,11 +4,13 @@ A *window* is the first `min_length` bytes of a suffix. Its *anchor* is the subs
 smallest hash, so equal windows have equal anchors, and the anchor can name the window's bucket. Neighbouring
 windows mostly share their anchor, and travel together as one *excerpt* of the text.
 
-1. Only the anchors' hashes are shuffled, to find the buckets that documents share. The others need no sorting.
+1. Only the anchors' hashes are shuffled, to find the buckets that different texts share. The others need no sorting.
 2. The excerpts of those buckets are dealt out in ranges of equal size, which cuts a hot bucket over many tasks.
 3. Each block of excerpts gets its suffix array (see `suffix_sort`). Equal windows are neighbours in it, and are
    removed from all documents but the first.
 4. Where a bucket was cut, the windows that came first in their blocks are compared once more across the blocks.
+
+Equal texts, told by their SHA-256, count as one text under their smallest id. Under any later id they go as a whole.
 """
 
 from collections.abc import Iterator
@@ -17,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.llm.columns import text_bytes, unfold, whole_row
@@ -76,23 +78,33 @@ def _cut(documents: DataFrame, min_length: int) -> DataFrame:
     texts = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= min_length))
     with (
         settings(spark, _FREE_SHUFFLES),
-        materialized(_places_in_shared_buckets(texts, min_length)) as places,
+        materialized(texts.select(*_TEXT_KEY, _digest(), F.length("text").alias("length"))) as digests,
+        materialized(_places_in_shared_buckets(texts, digests, min_length)) as places,
         materialized(_excerpts_at(texts, places, min_length)) as excerpts,
         materialized(_sort_buckets(excerpts, min_length)) as findings,
     ):
-        spans = materialize(_spans_by_text(findings))
+        spans = materialize(_spans_by_text(findings, digests))
 
     result_type = "struct<removed_spans: array<struct<start: long, end: long>>, kept_bytes: binary, kept_text: string>"
     cut = per_row(spark, _cut_out, result_type, text_bytes("row.text"), F.col("spans"))
     return keyed.join(spans, _TEXT_KEY, "left").withColumn("cut", cut)
 
 
-def _places_in_shared_buckets(texts: DataFrame, min_length: int) -> DataFrame:
-    """For each text, the `places` of those of its excerpts whose anchor another document may have too."""
-    located = "doc_id long, text_hash long, place long"
-    anchors = map_batches(texts, partial(_anchors, min_length), f"{located}, route long, shared boolean")
-    shared = map_batches(anchors.repartition("route").sortWithinPartitions("route"), _keep_shared, located)
-    return shared.groupBy(*_TEXT_KEY).agg(F.collect_set("place").alias("places"))
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256)).alias("digest")
+
+
+def _places_in_shared_buckets(texts: DataFrame, digests: DataFrame, min_length: int) -> DataFrame:
+    """For each text under its smallest id, the `places` of the excerpts whose anchor another text may have too."""
+    contents = texts.select(F.xxhash64(_digest()).alias("content"), "text")
+    routed = "content long, place long, route long, shared boolean"
+    anchors = map_batches(contents, partial(_anchors, min_length), routed)
+    by_route = anchors.repartition("route").sortWithinPartitions("route")
+    shared = map_batches(by_route, _keep_shared, "content long, place long")
+    places = shared.groupBy("content").agg(F.collect_set("place").alias("places"))
+    originals = digests.groupBy("digest", "text_hash").agg(F.min("doc_id").alias("doc_id"))
+    originals = originals.select(*_TEXT_KEY, F.xxhash64("digest").alias("content"))
+    return places.join(originals.hint("merge"), "content").drop("content")
 
 
 def _excerpts_at(texts: DataFrame, places: DataFrame, min_length: int) -> DataFrame:
@@ -113,13 +125,20 @@ def _sort_buckets(excerpts: DataFrame, min_length: int) -> DataFrame:
     return map_batches(ranges.sortWithinPartitions("anchor", "excerpt"), partial(_judge_blocks, min_length), findings)
 
 
-def _spans_by_text(findings: DataFrame) -> DataFrame:
-    """Settle the undecided windows, and list each text's `spans`, with start and end packed into one number."""
-    undecided = findings.where(F.col("undecided").isNotNull())
-    firsts = materialize(undecided.groupBy("undecided").agg(F.min("doc_id").alias("first_id")))
-    late = shuffled_lookup(undecided, firsts, "undecided").where(F.col("doc_id") > F.col("first_id"))
-    removed = findings.where(F.col("undecided").isNull()).unionByName(late.drop("first_id"))
-    return removed.groupBy(*_TEXT_KEY).agg(F.collect_list(F.shiftleft("start", 32) + F.col("end")).alias("spans"))
+def _spans_by_text(findings: DataFrame, digests: DataFrame) -> DataFrame:
+    """Settle undecided windows and copied texts, and list each text's `spans`, with start and end in one number."""
+    is_undecided = F.col("undecided").isNotNull()
+    windows = findings.where(~is_undecided).unionByName(_held_earlier(findings.where(is_undecided), "undecided"))
+    parts = windows.select(*_TEXT_KEY, (F.shiftleft("start", 32) + F.col("end")).alias("span"))
+    wholes = _held_earlier(digests, "digest").select(*_TEXT_KEY, F.col("length").alias("span"))
+    return parts.unionByName(wholes).groupBy(*_TEXT_KEY).agg(F.collect_list("span").alias("spans"))
+
+
+def _held_earlier(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` also comes with a smaller id."""
+    holders = rows.groupBy(key).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    firsts = materialize(holders.where(F.col("first_id") < F.col("last_id")).drop("last_id"))
+    return shuffled_lookup(rows, firsts, key).where(F.col("doc_id") > F.col("first_id")).drop("first_id")
 
 
 def _excerpts_of(text: np.ndarray, min_length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -140,22 +159,25 @@ def _excerpts_of(text: np.ndarray, min_length: int) -> Iterator[tuple[np.ndarray
 
 
 def _anchors(min_length: int, batches: Batches) -> Batches:
-    stretches, count = [], 0
+    stretches, count, seen = [], 0, set()
     for batch in batches:
-        for doc_id, text_hash, text in zip(*batch.columns, strict=True):
+        for content, text in zip(batch["content"].to_pylist(), batch["text"], strict=True):
+            if content in seen:
+                continue
             for places, hashes in _excerpts_of(np.frombuffer(text.as_buffer(), np.uint8), min_length):
-                stretches.append((doc_id.as_py(), text_hash.as_py(), places, hashes))
+                stretches.append((content, places, hashes))
                 count += len(places)
                 if count >= _BATCH_EXCERPTS:
                     yield _routed(stretches)
-                    stretches, count = [], 0
+                    stretches, count, seen = [], 0, set()
+            seen.add(content)
     if stretches:
         yield _routed(stretches)
 
 
-def _routed(stretches: list[tuple[int, int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+def _routed(stretches: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     """Route each anchor by its hash for the first text that has it. Its other excerpts are shared, and scattered."""
-    doc_ids, text_hashes, places, hashes = zip(*stretches, strict=True)
+    contents, places, hashes = zip(*stretches, strict=True)
     counts, hashes = [len(part) for part in places], np.concatenate(hashes)
     stretch = np.repeat(np.arange(len(counts)), counts)
     # Distinct hashes are numbered as they first appear.
@@ -164,8 +186,7 @@ def _routed(stretches: list[tuple[int, int, np.ndarray, np.ndarray]]) -> pa.Reco
     is_later = stretch != first_stretch[numbers]
     return pa.record_batch(
         {
-            "doc_id": np.repeat(doc_ids, counts),
-            "text_hash": np.repeat(text_hashes, counts),
+            "content": np.repeat(contents, counts),
             "place": np.concatenate(places),
             "route": np.where(is_later, hashes + np.arange(len(hashes)), hashes),
             "shared": np.bincount(numbers, is_later)[numbers] > 0,
@@ -174,21 +195,21 @@ def _routed(stretches: list[tuple[int, int, np.ndarray, np.ndarray]]) -> pa.Reco
 
 
 def _keep_shared(batches: Batches) -> Batches:
-    """The rows of the routes that have several ids or are known to be shared, and to be safe, of a batch's ends."""
+    """The rows of the routes that have several texts or are known to be shared, and to be safe, of a batch's ends."""
     for batch in batches:
-        doc_ids = batch["doc_id"].to_numpy()
+        contents = batch["content"].to_numpy()
         opens = np.concatenate([[True], np.diff(batch["route"].to_numpy()) != 0])
         firsts = np.flatnonzero(opens)
         is_shared = np.logical_or.reduceat(batch["shared"].to_numpy(zero_copy_only=False), firsts)
-        is_shared |= np.minimum.reduceat(doc_ids, firsts) < np.maximum.reduceat(doc_ids, firsts)
+        is_shared |= np.minimum.reduceat(contents, firsts) < np.maximum.reduceat(contents, firsts)
         is_shared[[0, -1]] = True
-        yield batch.select([*_TEXT_KEY, "place"]).filter(is_shared[np.cumsum(opens) - 1])
+        yield batch.select(["content", "place"]).filter(is_shared[np.cumsum(opens) - 1])
 
 
 def _cut_excerpts(min_length: int, batches: Batches) -> Batches:
     for batch in batches:
         texts, owners = batch["text"].to_pylist(), pc.list_parent_indices(batch["places"]).to_numpy()
-        all_places = batch["places"].flatten().to_numpy()
+        all_places, lengths = batch["places"].flatten().to_numpy(), pc.binary_length(batch["text"]).to_numpy()
         for first in range(0, len(owners), _BATCH_EXCERPTS):
             rows, places = owners[first : first + _BATCH_EXCERPTS], all_places[first : first + _BATCH_EXCERPTS]
             starts = places >> 2 * _PLACE_BITS
@@ -196,7 +217,8 @@ def _cut_excerpts(min_length: int, batches: Batches) -> Batches:
             bounds = zip(rows.tolist(), starts.tolist(), ends.tolist(), strict=True)
             excerpts = pa.array([texts[row][start:end] for row, start, end in bounds], pa.binary())
             located = batch.select(_TEXT_KEY).take(rows).append_column("place", pa.array(places))
-            yield located.append_column("excerpt", excerpts)
+            # Two texts whose `content` hashes collide get each other's places too, which needn't fit them.
+            yield located.append_column("excerpt", excerpts).filter(ends <= lengths[rows])
 
 
 def _judge_blocks(min_length: int, batches: Batches) -> Batches:

@@ -4,11 +4,12 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import settings as trials
 from hypothesis import strategies as st
 
-from cupel.llm import suffix_sort
+from cupel.llm import passages, suffix_sort
 from cupel.llm.jobs import repeated_passages
 from cupel.llm.passages import find_repeated_passages, remove_repeated_passages
 from cupel.operators.shaping import stack
@@ -86,3 +87,30 @@ def test_a_repeated_id_loses_a_passage_in_every_task_that_reads_it(spark):
     documents = stack(frame(spark, rows, "doc_id bigint, text string").coalesce(1) for rows in tasks)
     with settings(spark, {"spark.sql.unionOutputPartitioning": "false"}):
         assert bag(remove_repeated_passages(documents)) == bag([(3, passage), (5, ""), (5, "Own words.")])
+
+
+def test_copies_go_as_a_whole_without_their_excerpts_being_shuffled(spark, monkeypatch, any_size):
+    sorted_rows, sort = [], passages._sort_buckets
+    monkeypatch.setattr(passages, "_sort_buckets", lambda *given: sorted_rows.append(given[0].count()) or sort(*given))
+    text = prose("copied", 2000)
+    tasks = [
+        [(9, text), (4, text), (None, text), (1, "short"), (2, text[:80])],
+        [(4, text), (9, text), (9, prose("own", 20)), (3, "short"), (5, None), (6, text[-80:])],
+        [(7, text), (8, None)],
+    ]
+    dealt = stack(frame(spark, rows, "doc_id int, text string").coalesce(1) for rows in tasks)
+    with settings(spark, {"spark.sql.unionOutputPartitioning": "false"}):
+        found = bag(find_repeated_passages(dealt).drop("kept_text"))
+    documents = [row for rows in tasks for row in rows]
+    expected = zip(documents, passages_by_hand(documents, 50), strict=True)
+    assert found == bag((*row, *result) for row, result in expected)
+    # Each copy has over a thousand excerpts.
+    assert sorted_rows[0] < 100
+
+
+def test_a_place_beyond_the_end_of_its_text_gives_no_excerpt():
+    text = prose("longer", 40).encode()
+    ((places, _),) = passages._excerpts_of(np.frombuffer(text, np.uint8), 50)
+    batch = pa.record_batch({"doc_id": [1], "text_hash": [2], "text": [text[:100]], "places": [places[[0, -1]]]})
+    (cut,) = passages._cut_excerpts(50, [batch])
+    assert cut["place"].to_pylist() == [places[0]]
