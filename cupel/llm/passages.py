@@ -1,8 +1,9 @@
 """Removing the passages that an earlier document already holds, with a suffix array that is built in buckets.
 
-A *window* is the first `min_length` bytes of a suffix. Its *anchor* is the substring of half that length with the
-smallest hash, so equal windows have equal anchors, and the anchor can name the window's bucket. Neighbouring
-windows mostly share their anchor, and travel together as one *excerpt* of the text.
+A *window* is the first `min_length` bytes of a suffix. Its *seed* is the substring of about a tenth of that length with
+the smallest hash. Its *anchor* is the good half of the window that starts with the seed or, if there is no room for
+that, ends with it (a mod-minimizer). Equal windows have equal anchors, so the anchor can name the window's bucket.
+Neighbouring windows mostly share their anchor, and travel together as one *excerpt* of the text.
 
 1. Only the anchors' hashes are shuffled, to find the buckets that different texts share. The others need no sorting.
 2. The excerpts of those buckets are dealt out in ranges of equal size, which cuts a hot bucket over many tasks.
@@ -23,11 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.llm.columns import text_bytes, unfold, whole_row
-from cupel.llm.hashing import kmer_hashes
+from cupel.llm.hashing import kmer_hashes, span_hashes
 from cupel.llm.suffix_sort import sort_suffixes
 from cupel.llm.tasks import Batches, map_batches, per_row
 from cupel.operators.joins import shuffled_lookup
-from cupel.session import settings
+from cupel.session import settings, shuffle_partitions
 from cupel.sources.scratch import materialize, materialized
 
 _TEXT_KEY = ["doc_id", "text_hash"]
@@ -35,9 +36,12 @@ _TEXT_KEY = ["doc_id", "text_hash"]
 # Each step's result is stored, so its shuffle files can go at once and needn't wait for a garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-# An excerpt's `place` packs its start, its number of windows and its anchor's offset; the last two get these bits.
-_PLACE_BITS = 15
-_PLACE_MASK = (1 << _PLACE_BITS) - 1
+# Up to this `min_length`, an excerpt's `place` fits into 64 bits. See `_located`.
+_LONGEST_WINDOW = (1 << 15) - 1
+
+# Hashes don't compress, so a route has only these bits to tell apart the anchors of one partition.
+# Anchors that meet by chance are sorted needlessly, which changes no result.
+_ROUTE_BITS = 32
 
 # What a task holds at once: windows being hashed, excerpts being handed on, and bytes of windows being sorted.
 _STRETCH_WINDOWS = 1 << 16
@@ -70,8 +74,8 @@ def remove_repeated_passages(documents: DataFrame, min_length: int = 50) -> Data
 
 
 def _cut(documents: DataFrame, min_length: int) -> DataFrame:
-    if not 2 <= min_length <= _PLACE_MASK:
-        raise ValueError(f"min_length must be from 2 to {_PLACE_MASK}, not {min_length}")
+    if not 2 <= min_length <= _LONGEST_WINDOW:
+        raise ValueError(f"min_length must be from 2 to {_LONGEST_WINDOW}, not {min_length}")
     spark = documents.sparkSession
     keyed = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), whole_row())
     texts = keyed.select(*_TEXT_KEY, text_bytes("row.text").alias("text"))
@@ -97,8 +101,9 @@ def _digest() -> Column:
 def _places_in_shared_buckets(texts: DataFrame, digests: DataFrame, min_length: int) -> DataFrame:
     """For each text under its smallest id, the `places` of the excerpts whose anchor another text may have too."""
     contents = texts.select(F.xxhash64(_digest()).alias("content"), "text")
-    routed = "content long, place long, route long, shared boolean"
-    anchors = map_batches(contents, partial(_anchors, min_length), routed)
+    route_bits = _ROUTE_BITS + shuffle_partitions(texts.sparkSession).bit_length()
+    routed = "shared boolean, content long, route long, place long"
+    anchors = map_batches(contents, partial(_anchors, min_length, route_bits), routed)
     by_route = anchors.repartition("route").sortWithinPartitions("route")
     shared = map_batches(by_route, _keep_shared, "content long, place long")
     places = shared.groupBy("content").agg(F.collect_set("place").alias("places"))
@@ -118,8 +123,9 @@ def _excerpts_at(texts: DataFrame, places: DataFrame, min_length: int) -> DataFr
 
 def _sort_buckets(excerpts: DataFrame, min_length: int) -> DataFrame:
     """The spans to remove, and with their bytes in `undecided`, the windows that another block may hold too."""
-    offset = F.col("place").bitwiseAND(_PLACE_MASK).cast("int")
-    anchor = F.xxhash64(F.substring("excerpt", offset + 1, min_length // 2))
+    choices = _anchor_choices(min_length)
+    offset = (F.col("place") % choices).cast("int")
+    anchor = F.xxhash64(F.substring("excerpt", offset + 1, min_length - choices + 1))
     ranges = excerpts.repartitionByRange(anchor, "excerpt", *_TEXT_KEY).withColumn("anchor", anchor)
     findings = "doc_id long, text_hash long, start long, end long, undecided binary"
     return map_batches(ranges.sortWithinPartitions("anchor", "excerpt"), partial(_judge_blocks, min_length), findings)
@@ -130,7 +136,7 @@ def _spans_by_text(findings: DataFrame, digests: DataFrame) -> DataFrame:
     is_undecided = F.col("undecided").isNotNull()
     windows = findings.where(~is_undecided).unionByName(_held_earlier(findings.where(is_undecided), "undecided"))
     parts = windows.select(*_TEXT_KEY, (F.shiftleft("start", 32) + F.col("end")).alias("span"))
-    wholes = _held_earlier(digests, "digest").select(*_TEXT_KEY, F.col("length").alias("span"))
+    wholes = _held_earlier(digests, "digest").select(*_TEXT_KEY, F.col("length").alias("span")).distinct()
     return parts.unionByName(wholes).groupBy(*_TEXT_KEY).agg(F.collect_list("span").alias("spans"))
 
 
@@ -141,24 +147,37 @@ def _held_earlier(rows: DataFrame, key: str) -> DataFrame:
     return shuffled_lookup(rows, firsts, key).where(F.col("doc_id") > F.col("first_id")).drop("first_id")
 
 
+def _anchor_choices(min_length: int) -> int:
+    """At how many offsets of a window its anchor can start. The seed can start at twice as many."""
+    return (min_length - max(min_length // 10, 1) + 1) // 2
+
+
+def _located(places: np.ndarray, min_length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What the places stand for: each excerpt's start, its number of windows and its anchor's offset."""
+    choices = _anchor_choices(min_length)
+    return places // choices**2, places // choices % choices + 1, places % choices
+
+
 def _excerpts_of(text: np.ndarray, min_length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The places of a text's excerpts and the hashes of their anchors, stretch by stretch."""
-    choices = min_length - min_length // 2 + 1
+    choices = _anchor_choices(min_length)
     for first in range(0, len(text) - min_length + 1, _STRETCH_WINDOWS):
-        hashes = kmer_hashes(text[first : first + _STRETCH_WINDOWS + min_length - 1], min_length // 2)
+        stretch = text[first : first + _STRETCH_WINDOWS + min_length - 1]
+        hashes = kmer_hashes(stretch, min_length - 2 * choices + 1)
         # With the position in the lower half, a sliding minimum finds the leftmost of the smallest hashes.
         best, covered = (hashes & 0xFFFFFFFF00000000) | np.arange(len(hashes), dtype=np.uint64), 1
-        while covered < choices:
-            step = min(covered, choices - covered)
+        while covered < 2 * choices:
+            step = min(covered, 2 * choices - covered)
             best, covered = np.minimum(best[:-step], best[step:]), covered + step
-        bounds = np.concatenate([[0], np.flatnonzero(best[1:] != best[:-1]) + 1, [len(best)]])
-        starts = bounds[:-1]
-        anchors = (best[starts] & 0xFFFFFFFF).view(np.int64)
-        places = ((first + starts) << 2 * _PLACE_BITS) | ((bounds[1:] - starts) << _PLACE_BITS) | (anchors - starts)
-        yield places, hashes[anchors].view(np.int64)
+        seeds = (best & 0xFFFFFFFF).view(np.int64)
+        chosen = np.where(seeds - np.arange(len(seeds)) < choices, seeds, seeds - choices)
+        bounds = np.concatenate([[0], np.flatnonzero(chosen[1:] != chosen[:-1]) + 1, [len(chosen)]])
+        starts, anchors = bounds[:-1], chosen[bounds[:-1]]
+        places = ((first + starts) * choices + bounds[1:] - starts - 1) * choices + anchors - starts
+        yield places, span_hashes(stretch, anchors, anchors + min_length - choices + 1).view(np.int64)
 
 
-def _anchors(min_length: int, batches: Batches) -> Batches:
+def _anchors(min_length: int, route_bits: int, batches: Batches) -> Batches:
     stretches, count, seen = [], 0, set()
     for batch in batches:
         for content, text in zip(batch["content"].to_pylist(), batch["text"], strict=True):
@@ -168,15 +187,18 @@ def _anchors(min_length: int, batches: Batches) -> Batches:
                 stretches.append((content, places, hashes))
                 count += len(places)
                 if count >= _BATCH_EXCERPTS:
-                    yield _routed(stretches)
+                    yield _routed(stretches, route_bits)
                     stretches, count, seen = [], 0, set()
             seen.add(content)
     if stretches:
-        yield _routed(stretches)
+        yield _routed(stretches, route_bits)
 
 
-def _routed(stretches: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    """Route each anchor by its hash for the first text that has it. Its other excerpts are shared, and scattered."""
+def _routed(stretches: list[tuple[int, np.ndarray, np.ndarray]], route_bits: int) -> pa.RecordBatch:
+    """Route each anchor by its hash for the first text that has it.
+
+    Its other excerpts are known to be shared. Those of one stretch stay together, on an arbitrary route.
+    """
     contents, places, hashes = zip(*stretches, strict=True)
     counts, hashes = [len(part) for part in places], np.concatenate(hashes)
     stretch = np.repeat(np.arange(len(counts)), counts)
@@ -184,12 +206,14 @@ def _routed(stretches: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBat
     numbers = pa.array(hashes).dictionary_encode().indices.to_numpy()
     first_stretch = stretch[np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0]
     is_later = stretch != first_stretch[numbers]
+    unused_bits = 64 - route_bits
+    routes = np.where(is_later, hashes.sum() + stretch, hashes >> unused_bits)
     return pa.record_batch(
         {
+            "shared": np.bincount(numbers, is_later)[numbers] > 0,
             "content": np.repeat(contents, counts),
+            "route": routes << unused_bits,
             "place": np.concatenate(places),
-            "route": np.where(is_later, hashes + np.arange(len(hashes)), hashes),
-            "shared": np.bincount(numbers, is_later)[numbers] > 0,
         }
     )
 
@@ -212,8 +236,8 @@ def _cut_excerpts(min_length: int, batches: Batches) -> Batches:
         all_places, lengths = batch["places"].flatten().to_numpy(), pc.binary_length(batch["text"]).to_numpy()
         for first in range(0, len(owners), _BATCH_EXCERPTS):
             rows, places = owners[first : first + _BATCH_EXCERPTS], all_places[first : first + _BATCH_EXCERPTS]
-            starts = places >> 2 * _PLACE_BITS
-            ends = starts + ((places >> _PLACE_BITS) & _PLACE_MASK) + min_length - 1
+            starts, counts, _ = _located(places, min_length)
+            ends = starts + counts + min_length - 1
             bounds = zip(rows.tolist(), starts.tolist(), ends.tolist(), strict=True)
             excerpts = pa.array([texts[row][start:end] for row, start, end in bounds], pa.binary())
             located = batch.select(_TEXT_KEY).take(rows).append_column("place", pa.array(places))
@@ -231,8 +255,9 @@ def _judge_blocks(min_length: int, batches: Batches) -> Batches:
 def _judge(block: pa.RecordBatch, min_length: int) -> Batches:
     """The findings for a block of excerpts that is sorted by anchor and bytes."""
     doc_ids, places, anchors = (block[name].to_numpy() for name in ("doc_id", "place", "anchor"))
-    rows, shifts = _windows(places)
-    starts = (places >> 2 * _PLACE_BITS)[rows] + shifts
+    excerpt_starts, counts, _ = _located(places, min_length)
+    rows, shifts = _windows(counts)
+    starts = excerpt_starts[rows] + shifts
     is_late = _first_holders(block, rows, shifts, min_length) < doc_ids[rows]
 
     def findings(first: np.ndarray, last: np.ndarray, undecided: list[bytes | None]) -> pa.RecordBatch:
@@ -259,12 +284,13 @@ def _first_holders(block: pa.RecordBatch, rows: np.ndarray, shifts: np.ndarray,
     is_new = np.concatenate([[True], pc.not_equal(excerpts[1:], excerpts[:-1]).to_numpy(zero_copy_only=False)])
     distinct = np.flatnonzero(is_new)
     text = np.frombuffer(b"".join(excerpts.take(distinct).to_pylist()), np.uint8)
-    owners, offsets = _windows(places[distinct])
+    _, counts, anchor_offsets = _located(places[distinct], min_length)
+    owners, offsets = _windows(counts)
     suffixes = np.arange(len(owners)) + owners * (min_length - 1)
 
     # Equal windows also have their anchor at the same distance from their start.
     anchor_numbers = np.cumsum(np.diff(anchors[distinct], prepend=anchors[0]) != 0)
-    buckets = (anchor_numbers * min_length + (places[distinct] & _PLACE_MASK))[owners] - offsets
+    buckets = (anchor_numbers * min_length + anchor_offsets)[owners] - offsets
     suffix_array, shared = sort_suffixes(text, suffixes, buckets, min_length)
 
     opens_run = shared < min_length
@@ -274,10 +300,9 @@ def _first_holders(block: pa.RecordBatch, rows: np.ndarray, shifts: np.ndarray,
     return holders[np.flatnonzero(offsets == 0)[np.cumsum(is_new) - 1][rows] + shifts]
 
 
-def _windows(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every window of these excerpts, the index of its excerpt and how far into it the window starts."""
-    counts = (places >> _PLACE_BITS) & _PLACE_MASK
-    owners = np.repeat(np.arange(len(places)), counts)
+def _windows(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For excerpts with these numbers of windows, each window's excerpt and how far into it the window starts."""
+    owners = np.repeat(np.arange(len(counts)), counts)
     return owners, np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
 
 

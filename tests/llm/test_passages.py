@@ -114,3 +114,27 @@ def test_a_place_beyond_the_end_of_its_text_gives_no_excerpt():
     batch = pa.record_batch({"doc_id": [1], "text_hash": [2], "text": [text[:100]], "places": [places[[0, -1]]]})
     (cut,) = passages._cut_excerpts(50, [batch])
     assert cut["place"].to_pylist() == [places[0]]
+
+
+@trials(deadline=None, database=None)
+@given(st.lists(st.sampled_from([b"a", b"b", b"\x00", b"ab" * 9, bytes(range(70))]), max_size=40), st.integers(2, 64))
+def test_excerpts_hold_each_window_once_and_give_equal_windows_equal_anchors(pieces, length):
+    text, windows, anchors = b"".join(pieces), [], {}
+    for places, hashes in passages._excerpts_of(np.frombuffer(text, np.uint8), length):
+        for start, count, offset, anchor_hash in zip(*passages._located(places, length), hashes, strict=True):
+            for at in range(start, start + count):
+                anchor = (start + offset - at, anchor_hash)
+                assert anchors.setdefault(text[at : at + length], anchor) == anchor
+                windows.append(at)
+    assert windows == list(range(len(text) - length + 1))
+
+
+def test_anchors_are_few_and_their_rows_narrow():
+    # The text spans several stretches, and the second one holds all its anchors again.
+    text = random.Random(0).randbytes(200_000)
+    (rows,) = passages._anchors(50, 40, [pa.record_batch({"content": [1, 2], "text": [text, text + b"!"]})])
+    contents, routes, places = (rows[name].to_numpy() for name in ("content", "route", "place"))
+    assert (contents == 1).sum() < len(text) / 15
+    assert not (routes % 2**24).any()
+    assert places.max() < len(text) * 2**10
+    assert len(set(routes[contents == 2])) < 10
