gold_publish_views: stop repeating scans of the silver tables

Symptom: Publishing and counting the views read 41.8 million rows from tables that hold 6.5 million.
Evidence: The sales were scanned once per foreign key to find hot values. Each stage also built both dimensions twice, for their own count and inside the fact view, because separate queries share no shuffle.
Fix: Work on the same table goes into one query: one probe finds both hot keys of the sales, and the three views are counted together by name, so Spark reuses the dimensions' scans and shuffles. The views are defined as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1856 -> 1598 s, shuffle 4.74 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 3.57 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 438 -> 438 MB; at 6 GB of input CPU 9021 -> 6227 s, shuffle 34.08 -> 26.34 GB, spill 0.00 -> 0.00 GB, read 23.80 -> 21.72 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 587 -> 587 MB; with hot keys, at 1 GB of input CPU 1717 -> 1269 s, shuffle 4.69 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 3.44 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 438 -> 438 MB.

@@ -323,10 +323,9 @@ def _completeness(view: str, rows: DataFrame) -> DataFrame:
 
 
 def _view_completeness(warehouse: Warehouse, stage: int) -> list[tuple]:
-    def count(view: str) -> tuple:
-        return stage, view, *_completeness(view, read_view(warehouse, view)).first()
-
-    return side_by_side(warehouse.spark, count, _UNMATCHED)
+    """Count all views in one query, so that a dimension's scans and shuffles serve both it and the fact."""
+    counts = stack(labelled(_completeness(view, read_view(warehouse, view)), view_name=view) for view in _UNMATCHED)
+    return [(stage, row.view_name, row.row_count, row.incomplete_rows) for row in counts.collect()]
 
 
 def _refresh(spark: SparkSession, data_dir: str, name: str, load_time: datetime, strict: bool = False) -> DataFrame:

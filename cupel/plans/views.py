@@ -6,12 +6,13 @@ A stored view is SQL text and can't write intermediate results, so it can't use
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.text import UNKNOWN
-from cupel.operators.skew import HotKeys
+from cupel.operators.skew import HotKeys, KeyProbe
 from cupel.plans.dictionary import DESCRIPTIONS
 from cupel.plans.gold import (
     CUSTOMER_COLUMNS,
@@ -80,12 +81,13 @@ def publish_views(warehouse: Warehouse) -> None:
     until `refresh_views` is called; the rows are right either way.
     """
 
-    def with_hot_values(key: _ForeignKey) -> _ForeignKey:
-        rows = warehouse.table(SILVER, key.table).read()
-        return replace(key, hot_hashes=HotKeys.find(rows, F.xxhash64(F.expr(key.value))))
+    def with_hot_values(keys: Sequence[_ForeignKey]) -> list[_ForeignKey]:
+        hashes = {f"_hash_{place}": F.xxhash64(F.expr(key.value)) for place, key in enumerate(keys)}
+        probe = KeyProbe(warehouse.table(SILVER, keys[0].table).read().withColumns(hashes), *hashes)
+        return [replace(key, hot_hashes=probe.hot_keys(name)) for key, name in zip(keys, hashes, strict=True)]
 
-    keys = [_CUSTOMER_NUMBER, _SOLD_PRODUCT, _BUYER, *_ERP_IDS]
-    number, product, buyer, *erp_ids = side_by_side(warehouse.spark, with_hot_values, keys)
+    keys_by_table = [[_CUSTOMER_NUMBER], [_SOLD_PRODUCT, _BUYER], *([erp_id] for erp_id in _ERP_IDS)]
+    number, product, buyer, *erp_ids = chain(*side_by_side(warehouse.spark, with_hot_values, keys_by_table))
     silver, gold = warehouse.databases()[SILVER], warehouse.databases()[GOLD]
     definitions = {
         CUSTOMER_DIMENSION.name: _customer_view(silver, number, erp_ids),

@@ -5,16 +5,17 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from cupel.plain_sql import plain_sql
 from cupel.plans.gold import read_star
-from cupel.plans.jobs import gold_data_dictionary, gold_fact_sales, gold_sales_wide
+from cupel.plans.jobs import gold_data_dictionary, gold_fact_sales, gold_publish_views, gold_sales_wide
 from cupel.plans.silver import read_silver
 from cupel.quality import jobs as quality
 from cupel.reports.jobs import cohort_retention, customer_report, monthly_sales_trend, sales_cube, sales_key_figures
 from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SALES
-from cupel.session import BROADCAST_BYTES, TASK_ROWS, settings
+from cupel.session import BROADCAST_BYTES, HOT_KEY_ROWS, TASK_ROWS, settings
 from cupel.sources.extracts import validate_lines
 from cupel.sources.inputs import read_archive
-from tests.support import AS_IF_LARGE, executed_plan
+from tests.support import AS_IF_LARGE, assert_same_result, executed_plan, sql_over
 
 # The JVM interprets a longer method instead of compiling it, which is tens of times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -75,6 +76,21 @@ def test_large_sales_are_read_only_a_few_times_in_all(spark, small_data, monkeyp
     assert 0 < sum(plan.count("FileScan parquet [sls_") for plan in plans) <= most_scans
 
 
+def test_publishing_and_counting_the_views_repeats_no_scan(spark, awkward_data, monkeypatch):
+    executed, frames = [], type(spark.range(0))
+    collect = frames.collect
+    monkeypatch.setattr(frames, "collect", lambda rows: executed.append(rows) or collect(rows))
+    with settings(spark, {**AS_IF_LARGE, HOT_KEY_ROWS: "50"}):
+        counts = gold_publish_views(spark, awkward_data)
+    plans = [rows._jdf.queryExecution().executedPlan().toString() for rows in executed]
+    final_plans = "".join(plan.partition("\n+- == Initial Plan ==")[0] for plan in plans)
+    # One search for hot keys, and one count for each of the two stages.
+    assert len(re.findall(r"FileScan parquet [\w.]*\[sls_", final_plans)) == 3
+    assert len(re.findall(rf"FileScan parquet [\w.]*{CATEGORIES}", final_plans)) == 2
+    assert len(re.findall(rf"FileScan parquet [\w.]*{LOCATIONS}\[cid#\d+,cntry", final_plans)) == 2
+    assert_same_result(counts, sql_over(awkward_data).sql(plain_sql("gold_publish_views")))
+
+
 def test_the_longest_expressions_stay_short_enough_to_be_compiled(spark, small_data, capsys):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         read_star(spark, small_data).wide_sales().explain("codegen")
