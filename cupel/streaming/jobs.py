@@ -2,13 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.operators.sizes import estimated_bytes
 from cupel.plans.gold import PRODUCT_DIMENSION, read_star
 from cupel.schemas import CLEAN_SCHEMAS, CUSTOMERS, SALES
+from cupel.session import bounded_tasks
 from cupel.sources.inputs import read_archive, read_bronze, read_changes
 from cupel.sources.tables import Table
 from cupel.streaming import bronze, monitors, silver
 from cupel.streaming.landing import replay
 
+# Turns the size of the sales files into a number of lines. It is low, so that tasks come out too small if anything.
+_LEAST_LINE_BYTES = 8
+
 
 def stream_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the archived lines to six typed tables and a quarantine, and count what each delivery left there."""
@@ -20,7 +25,10 @@ def stream_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean sales that a stream of raw lines leaves, each distinct raw line once."""
     table = Table.in_scratch(spark, SALES, CLEAN_SCHEMAS[SALES])
-    replay(read_bronze(spark, data_dir)[SALES], lambda lines: silver.append_new_sales(lines, table))
+    sales = read_bronze(spark, data_dir)[SALES]
+    # Before and after the shuffle, a task holds all its distinct lines of a batch in memory.
+    with bounded_tasks(spark, estimated_bytes(sales) // _LEAST_LINE_BYTES):
+        replay(sales, lambda lines: silver.append_new_sales(lines, table))
     return table.read()
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from cupel.session import bounded_tasks
 from cupel.sources.folders import list_names, make_folder, move
 from cupel.sources.scratch import scratch_folder
 
@@ -17,6 +18,8 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Each partition keeps this buffer between batches. At the default of 64, those of one executor add up to gigabytes.
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16",
 }
 
 
@@ -41,9 +44,13 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> Str
             spark.conf.unset(name)
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything that has arrived since the query last ran, then stop it."""
-    start(spark, writer.trigger(availableNow=True), checkpoint).awaitTermination()
+def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, batch_rows: int = 0) -> None:
+    """Process everything that has arrived since the query last ran, in tasks of bounded size, then stop it.
+
+    A new checkpoint gets enough state partitions for batches of `batch_rows`, and keeps their number for good.
+    """
+    with bounded_tasks(spark, batch_rows):
+        start(spark, writer.trigger(availableNow=True), checkpoint).awaitTermination()
 
 
 def replay(rows: DataFrame, query: Callable[[DataFrame], DataStreamWriter], arrivals: int = 3) -> None:

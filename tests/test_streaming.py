@@ -6,9 +6,11 @@ from pyspark.errors import StreamingQueryException
 from cupel.plain_sql import plain_sql
 from cupel.plans.gold import PRODUCT_DIMENSION, read_star
 from cupel.schemas import BIGINT, CLEAN_SCHEMAS, CUSTOMERS, SALES, schema_of
+from cupel.session import TASK_ROWS, settings
 from cupel.sources.inputs import read_archive, read_bronze, read_changes
 from cupel.sources.tables import Table
 from cupel.streaming import bronze, monitors, silver
+from cupel.streaming.jobs import stream_silver_sales
 from cupel.streaming.landing import catch_up, read_landing
 from cupel.streaming.sinks import append_batch
 from tests.support import assert_same_result, bag, frame, sql_over
@@ -71,6 +73,38 @@ def test_new_sales(raw, run, expected):
     assert_same_result(table.read(), expected("stream_silver_sales"))
 
 
+@pytest.fixture
+def task_bounds(spark, monkeypatch):
+    """For each batch of new sales, the most bytes that a task reads and the number of state partitions."""
+    bounds = []
+
+    def noted(table, rows, batch_id):
+        bounds.append((spark._jconf.filesMaxPartitionBytes(), rows.rdd.getNumPartitions()))
+        append_batch(table, rows, batch_id)
+
+    monkeypatch.setattr(silver, "append_batch", noted)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        yield bounds
+
+
+def test_the_sales_job_gets_more_tasks_as_its_lines_outgrow_one(spark, awkward_data, expected, task_bounds):
+    with settings(spark, {TASK_ROWS: "200"}):
+        assert_same_result(stream_silver_sales(spark, awkward_data), expected("stream_silver_sales"))
+    ((split_bytes, partitions),) = set(task_bounds)
+    assert split_bytes == 16 << 20
+    assert partitions > 1
+
+
+def test_catching_up_bounds_the_tasks_and_restores_the_settings(spark, raw, tmp_path, expected, task_bounds):
+    raw[SALES].write.parquet(f"{tmp_path}/landing")
+    lines = read_landing(spark, f"{tmp_path}/landing", raw[SALES].schema)
+    table = Table.in_scratch(spark, SALES, CLEAN_SCHEMAS[SALES])
+    catch_up(spark, silver.append_new_sales(lines, table), f"{tmp_path}/checkpoint", batch_rows=3_000_000)
+    assert task_bounds == [(16 << 20, 3)]
+    assert (spark._jconf.filesMaxPartitionBytes(), spark.conf.get("spark.sql.shuffle.partitions")) == (128 << 20, "1")
+    assert_same_result(table.read(), expected("stream_silver_sales"))
+
+
 @pytest.mark.parametrize("merge_after", [1, 100])
 def test_latest_customers(spark, awkward_data, raw, run, expected, merge_after):
     table = run.table(silver.TRACKED_CUSTOMERS_SCHEMA)
